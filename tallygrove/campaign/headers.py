@@ -1,0 +1,35 @@
+"""Compare the headers of campaign files with the declared schema.
+
+Files are read by position, so two swapped columns would be mixed up without any error.
+"""
+
+from __future__ import annotations
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallygrove.schemas import CONTACT_FIELDS
+from tallygrove.sources.delimited import split_fields
+from tallygrove.sources.lines import is_blank
+
+
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file of a line archive: the positions at which its header differs, and its number of data lines.
+
+    ASCII case does not matter and a dot equals an underscore. A file without line 1 differs everywhere.
+    """
+    is_header = F.col("line_no") == 1
+    files = lines.groupBy("file_name").agg(F.count_if(~is_header & ~is_blank(F.col("line_text"))).alias("data_lines"))
+    headers = lines.where(is_header).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    folded = F.translate("header", ascii_uppercase + ".", ascii_lowercase + "_")
+    found = headers.select("file_name", split_fields(folded, CONTACT_FIELDS).alias("found"))
+
+    def if_different(name: str) -> Column:
+        return F.when(~F.col("found")[name].eqNullSafe(name), name)
+
+    differing = F.array_compact(F.array(*map(if_different, CONTACT_FIELDS.names)))
+    return files.join(found, "file_name", "left").select(
+        "file_name", F.size(differing).alias("mismatches"), F.get(differing, 0).alias("first_mismatch"), "data_lines"
+    )
