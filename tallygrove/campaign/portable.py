@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.encoder import Encoder
-from tallygrove.errors import TrainingDataError
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 
@@ -24,8 +23,6 @@ def as_mllib_stages(spark: SparkSession, encoder: Encoder, handle_invalid: str =
     """
     if handle_invalid not in ("error", "skip"):
         raise ValueError(f"handle_invalid is 'error' or 'skip', not {handle_invalid!r}")
-    if not encoder.values(OUTCOME):
-        raise TrainingDataError("the encoder was fitted without any usable row")
     varying = [field for field in CATEGORIES if len(encoder.values(field)) > 1]
     prefixed = ", ".join(f"concat('{_PREFIX}', {field}) AS {field}_value" for field in CATEGORIES)
     stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")]

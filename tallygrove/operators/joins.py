@@ -45,14 +45,14 @@ class KeySpread:
         return cls(stored["rows"], dict(stored["slices"]))
 
 
-def measure_spread(rows: DataFrame, key: str, min_slice_rows: int = MIN_SLICE_ROWS) -> KeySpread:
+def measure_spread(rows: DataFrame, key: str) -> KeySpread:
     """Count all rows by the hash bucket of their key.
 
     Only the key column is read, and each task reports at most ``BUCKETS`` counts however many keys it sees.
     """
     counts = dict(rows.groupBy(_bucket(key)).count().collect())
     total = sum(counts.values())
-    slice_rows = max(min_slice_rows, 2 * total // BUCKETS)
+    slice_rows = max(MIN_SLICE_ROWS, 2 * total // BUCKETS)
     slices = {bucket: ceil(count / slice_rows) for bucket, count in counts.items() if count > slice_rows}
     return KeySpread(total, slices)
 

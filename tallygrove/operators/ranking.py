@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrove.session import shuffle_partitions
 from tallygrove.sources.scratch import Scratch
 
 _RANGE = "_range"
@@ -38,7 +39,11 @@ def rank_rows(rows: DataFrame, order: Sequence[Column], place: str, accumulate:
         everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried.append(F.sum(f"cumulative_{accumulate}").over(everything).alias(f"total_{accumulate}"))
 
+    # Hashing the numbers of the ranges would give some tasks several ranges and others none.
+    placed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(totals.select(_RANGE, *carried)), _RANGE).withColumns(
-        {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    ).drop(_RANGE)
+    return (
+        placed.join(F.broadcast(totals.select(_RANGE, *carried)), _RANGE)
+        .withColumns({name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .drop(_RANGE)
+    )

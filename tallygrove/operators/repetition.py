@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.session import shuffle_partitions
+
 BLOCK_COPIES = 10_000
 
 _FIRST = "_first_copy"
@@ -19,7 +21,6 @@ def repeat_rows(rows: DataFrame, times: Column, most: int, block_copies: int = B
     if most > block_copies:
         blocks = F.explode(F.sequence(first, last, F.lit(block_copies).cast("bigint")))
         # The number is stated because adaptive execution would merge these few rows into one partition.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumn(_FIRST, blocks).repartition(partitions, _FIRST, *rows.columns)
+        rows = rows.withColumn(_FIRST, blocks).repartition(shuffle_partitions(rows.sparkSession), _FIRST, *rows.columns)
         first, last = F.col(_FIRST), F.least(F.col(_FIRST) + (block_copies - 1), last)
     return rows.withColumn("copy_no", F.explode(F.sequence(first, last))).drop(_FIRST)

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Start a Spark session and read its settings."""
 
 from __future__ import annotations
 
@@ -18,3 +18,7 @@ def build_session(local: bool = False) -> SparkSession:
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

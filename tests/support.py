@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.schemas import TABLES
+from tallygrove.sources.filesystem import StorePath
 
 # With these settings a few rows behave like many: nothing is broadcast and shuffles keep their partitions.
 AS_IF_LARGE = {
@@ -81,3 +84,33 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was finally run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_count(hits: int, trials: int, chance: float) -> None:
+    """``hits`` lies within five binomial standard deviations of what ``chance`` leads one to expect."""
+    assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
+
+
+def assert_share(outcomes: Sequence[bool], chance: float) -> None:
+    assert outcomes
+    assert_count(sum(outcomes), len(outcomes), chance)
+
+
+class SimulatedStop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_publishing(nth: int = 1, after_marker: bool = False) -> Iterator[None]:
+    """Stop the ``nth`` publishing when all its data is written, just before or after it is marked finished."""
+    write_text, calls = StorePath.write_text, count(1)
+
+    def write_or_stop(path: StorePath, text: str) -> None:
+        stops = next(calls) == nth
+        if after_marker or not stops:
+            write_text(path, text)
+        if stops:
+            raise SimulatedStop
+
+    with patch.object(StorePath, "write_text", write_or_stop):
+        yield
