@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.campaign.records import are_filled
 from tallygrove.errors import TrainingDataError
+from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import Version
@@ -126,7 +127,9 @@ class Encoder:
 def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
     """``status`` for every prospect, and ``features`` for those whose status is ``ok``."""
     features = F.when(F.col("status") == "ok", encoder.features())
-    return prospects.select("*", encoder.status()).select("prospect_id", "status", features.alias("features"))
+    # Status and features in one generated method would make it too long for the JVM to compile.
+    judged = computed_once(prospects.select("prospect_id", *NUMERICS, *CATEGORIES, encoder.status()))
+    return judged.select("prospect_id", "status", features.alias("features"))
 
 
 def sparse_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:

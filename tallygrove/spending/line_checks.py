@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType
 
 from tallygrove.functions.parsing import INTEGER, NUMBER, matches, parse_as, parse_integer, without_commas
+from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import EXECUTIONS, INSTITUTIONS, WHOLE_UNITS
 from tallygrove.sources.delimited import SEPARATOR, split_fields
 from tallygrove.sources.lines import is_blank
@@ -47,8 +48,8 @@ def _check(lines: DataFrame, layout: list[str], rules: Mapping[str, Callable[[Co
         found = F.struct(F.lit(positions[name] + 1).alias("field_no"), reason.alias("reason"))
         return F.when(text.isNull() | ~rules[name](text), found)
 
-    checked = fields.withColumn("fault", F.coalesce(*map(fault, rules)))
-    return checked.withColumn(INSTITUTION, F.col(INSTITUTION).try_cast("bigint")).drop("fields")
+    checked = computed_once(fields.drop("fields").withColumn("fault", F.coalesce(*map(fault, rules))))
+    return checked.withColumn(INSTITUTION, F.col(INSTITUTION).try_cast("bigint"))
 
 
 def check_institution_lines(lines: DataFrame) -> DataFrame:
