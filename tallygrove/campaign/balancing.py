@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.campaign.records import RECORD, Labelled
+from tallygrove.campaign.records import RECORD, Labelled, labelled_outcomes, usable
 from tallygrove.functions.draws import choose, uniform_draw
 from tallygrove.operators.repetition import repeat_rows
+from tallygrove.schemas import OUTCOME
 
 SEED = 42
 
@@ -65,26 +66,40 @@ def split_after_oversampling(labelled: Labelled, seed: int = SEED) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordSplit:
-    """Records divided before any is repeated: all of them with their ``side``, and the training side."""
+    """Usable contacts with their ``side``, divided before any is repeated.
 
-    records: DataFrame
-    training: Labelled
+    ``sizes`` holds the outcomes of label 0 and label 1, each with its number of records by side.
+    """
+
+    rows: DataFrame
+    sizes: dict[str, dict[str, int]]
+
+    def labelled(self, *sides: str) -> Labelled:
+        """The labelled records of ``sides``, or of all sides if none is named."""
+        frequencies = {outcome: sum(size[side] for side in sides or size) for outcome, size in self.sizes.items()}
+        return Labelled.of(self.rows.where(on_side(*sides)) if sides else self.rows, frequencies)
 
     def training_rows(self) -> DataFrame:
         """The training side, balanced."""
-        return oversample(self.training)
+        return oversample(self.labelled(TRAIN))
 
     def test_rows(self) -> DataFrame:
         """The test side, each record once."""
-        return self.records.where(on_side(TEST))
+        return self.labelled(TEST).records
 
     def usage(self) -> DataFrame:
         """Each record's ``side`` and the number of ``copies`` in which it is used there."""
-        copies = F.when(on_side(TRAIN) & (F.col("label") == 1), self.training.balance.ratio).otherwise(1)
-        return self.records.select(RECORD, "label", "side", copies.cast("bigint").alias("copies"))
-
-
-def split_before_oversampling(labelled: Labelled, seed: int = SEED) -> RecordSplit:
-    """Divide the records 80/20, so that no test record is ever trained on."""
-    records = divide_records(labelled.records, TWO_SIDES, seed)
-    return RecordSplit(records, Labelled.count(records.where(on_side(TRAIN))))
+        copies = F.when(on_side(TRAIN) & (F.col("label") == 1), self.labelled(TRAIN).balance.ratio).otherwise(1)
+        return self.labelled().records.select(RECORD, "label", "side", copies.cast("bigint").alias("copies"))
+
+
+def split_before_oversampling(
+    contacts: DataFrame, chances: Mapping[str, float] = TWO_SIDES, seed: int = SEED
+) -> RecordSplit:
+    """Divide the records so that no test record is ever trained on. One pass finds the labels and all sizes."""
+    rows = divide_records(usable(contacts), chances, seed)
+    counts = rows.groupBy(OUTCOME).agg(
+        F.count("*").alias("count"), *(F.count_if(on_side(side)).alias(side) for side in chances)
+    )
+    outcomes = labelled_outcomes(counts).collect()
+    return RecordSplit(rows, {row[OUTCOME]: {side: row[side] for side in chances} for row in outcomes})

@@ -14,8 +14,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrove.campaign.records import are_filled
+from tallygrove.campaign.records import RECORD, are_filled
 from tallygrove.errors import TrainingDataError
+from tallygrove.functions.constants import constant_array
 from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
@@ -27,6 +28,7 @@ ENCODER = "encoder"
 MAX_DICTIONARY_ENTRIES = 10_000
 
 _DICTIONARY = "field string, category string, frequency bigint, category_index int"
+_NO_SLOT = -1
 
 
 def category_dictionary(rows: DataFrame) -> DataFrame:
@@ -81,6 +83,10 @@ class Encoder:
     def values(self, field: str) -> list[str]:
         return list(self.frequencies[field])
 
+    def varying_categories(self) -> list[str]:
+        """The categories with several values; the others get no indicator."""
+        return [field for field in CATEGORIES if len(self.frequencies[field]) > 1]
+
     @property
     def slots(self) -> list[Slot]:
         indicators = [Slot(field, value) for field in CATEGORIES for value in self.values(field)[:-1]]
@@ -88,9 +94,22 @@ class Encoder:
 
     def features(self) -> Column:
         """The column ``features``, an array of doubles. A value that was never seen sets no indicator."""
-        blocks = [self._indicators(field) for field in CATEGORIES if len(self.frequencies[field]) > 1]
+        blocks = map(self._indicators, self.varying_categories())
         return F.concat(F.array(*NUMERICS), *blocks).alias("features", metadata=self._attributes())
 
+    def nonzero_entries(self) -> list[Column]:
+        """The columns ``slots`` and ``slot_values``. Their cost does not depend on the width of the vector."""
+        slots = [F.when(F.col(field) != 0, slot).otherwise(_NO_SLOT) for slot, field in enumerate(NUMERICS)]
+        last_slot = len(NUMERICS) - 1
+        for field in self.varying_categories():
+            own = range(last_slot + 1, last_slot + len(self.frequencies[field]))
+            slots.append(F.get(constant_array([_NO_SLOT, *own, _NO_SLOT], "int"), self._position(field)))
+            last_slot = own[-1]
+        filled = F.array_remove(F.array(*slots), _NO_SLOT)
+        numbers = F.array_remove(F.array(*NUMERICS), 0.0)
+        ones = F.array_repeat(F.lit(1.0), F.size(filled) - F.size(numbers))
+        return [filled.alias("slots"), F.concat(numbers, ones).alias("slot_values")]
+
     def label(self) -> Column:
         """The column ``label``: the index of the outcome, which exceeds 1 for its rarer spellings."""
         return (self._position(OUTCOME) - 1).alias("label")
@@ -106,7 +125,7 @@ class Encoder:
 
     def _position(self, field: str) -> Column:
         """The index of a row's value plus 1, or 0 if it has none."""
-        return F.array_position(F.lit(self.values(field)).cast("array<string>"), F.col(field)).cast("int")
+        return F.array_position(constant_array(self.values(field), "string"), F.col(field)).cast("int")
 
     def _indicators(self, field: str) -> Column:
         # Every pattern of indicators is a slice of one constant array: zeros, a single 1, zeros.
@@ -134,14 +153,8 @@ def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
 
 def sparse_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Per record, the non-zero ``slots`` of its vector and the ``slot_values`` there."""
-    marked = F.transform("features", lambda value, slot: F.when(value != 0, slot).otherwise(-1))
-    return rows.select("record_id", encoder.features(), encoder.label()).select(
-        "record_id",
-        F.lit(len(encoder.slots)).alias("vector_size"),
-        F.array_remove(marked, -1).alias("slots"),
-        F.array_remove("features", 0.0).alias("slot_values"),
-        "label",
-    )
+    size = F.lit(len(encoder.slots)).alias("vector_size")
+    return rows.select(RECORD, size, *encoder.nonzero_entries(), encoder.label())
 
 
 def describe_slots(rows: DataFrame) -> DataFrame:

@@ -26,9 +26,12 @@ FOREST = "forest"
 SETTINGS_COLUMNS = "threshold double, max_depth int, max_bins int, num_trees int"
 
 # Each task ships statistics for every open node, so a task should not have too few rows either.
-_MIN_TASK_ROWS = 12_000
+_MIN_TASK_ROWS = 33_000
 _MAX_TASK_ROWS = 1_000_000
 
+# Every running fit keeps its own binned copy of the training rows on the executors.
+_FITS_AT_ONCE = 3
+
 # Declaring both labels saves MLlib a pass, and gives two probabilities even if one label is absent.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -104,7 +107,7 @@ def load_forest(version: Version) -> Forest:
 
 
 def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Sequence[_Item]) -> list[_Result]:
-    """Run ``work`` for all ``items`` at once. A fit leaves the executors idle between tree levels."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    """Run ``work`` for several ``items`` at once. A fit leaves the executors idle between tree levels."""
+    with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from itertools import zip_longest
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.encoder import Encoder
+from tallygrove.campaign.records import RECORD
+from tallygrove.operators.repetition import repeat_rows
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 
+HANDLE_INVALID = ("error", "skip")
+
 # MLlib names each indicator after its value and refuses an empty name, so all values get a prefix.
 _PREFIX = "="
 
 
 def as_mllib_stages(spark: SparkSession, encoder: Encoder, handle_invalid: str = "error") -> PipelineModel:
-    """A model that adds the same ``features`` as ``encoder``, as a vector. No data is read to build it.
+    """A model that adds the ``features`` of ``encoder`` as a vector, and its ``label`` if there is an outcome.
 
-    ``handle_invalid`` says what becomes of a row with a null or an unknown value: ``error`` or ``skip``.
+    No contacts are read to build it. ``handle_invalid`` says what becomes of a row with a null or an unknown
+    value: ``error`` or ``skip``.
     """
-    if handle_invalid not in ("error", "skip"):
-        raise ValueError(f"handle_invalid is 'error' or 'skip', not {handle_invalid!r}")
-    varying = [field for field in CATEGORIES if len(encoder.values(field)) > 1]
+    if handle_invalid not in HANDLE_INVALID:
+        raise ValueError(f"handle_invalid is one of {HANDLE_INVALID}, not {handle_invalid!r}")
+    varying = encoder.varying_categories()
     prefixed = ", ".join(f"concat('{_PREFIX}', {field}) AS {field}_value" for field in CATEGORIES)
-    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")]
-    for field in CATEGORIES:
-        values = [_PREFIX + value for value in encoder.values(field)]
-        stages.append(StringIndexerModel.from_labels(values, f"{field}_value", f"{field}_index", handle_invalid))
     indicators = [f"{field}_indicators" for field in varying]
-    if varying:
-        no_rows = small_table(spark, [], ", ".join(f"{field} string" for field in CATEGORIES))
-        one_hot = OneHotEncoder(inputCols=[f"{field}_index" for field in varying], outputCols=indicators)
-        stages.append(one_hot.fit(PipelineModel(stages).transform(no_rows)))
-    assembler = VectorAssembler(inputCols=[*NUMERICS, *indicators], outputCol="features")
-    return PipelineModel([*stages, assembler.setHandleInvalid(handle_invalid)])
+    one_hot = OneHotEncoder(inputCols=[f"{field}_index" for field in varying], outputCols=indicators)
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+        StringIndexer(
+            inputCols=[f"{field}_value" for field in CATEGORIES],
+            outputCols=[f"{field}_index" for field in CATEGORIES],
+            handleInvalid=handle_invalid,
+        ),
+        # An outcome that was never seen gets the next free label, which training leaves out.
+        StringIndexer(inputCol=OUTCOME, outputCol="label", handleInvalid="keep"),
+        *([one_hot] if varying else []),
+        VectorAssembler(inputCols=[*NUMERICS, *indicators], outputCol="features", handleInvalid=handle_invalid),
+    ]
+    return Pipeline(stages=stages).fit(_rows_in_index_order(spark, encoder))
 
 
 def nonzero_features(rows: DataFrame, stages: PipelineModel) -> DataFrame:
     """One row per record and non-zero ``slot`` of the vector that ``stages`` give it."""
     entries = stages.transform(rows).select(
-        "record_id", F.posexplode(vector_to_array("features")).alias("slot", "slot_value")
+        RECORD, F.posexplode(vector_to_array("features")).alias("slot", "slot_value")
     )
     return entries.where(F.col("slot_value") != 0)
+
+
+def _rows_in_index_order(spark: SparkSession, encoder: Encoder) -> DataFrame:
+    """Rows in which each value is commoner than the next, so that an indexer numbers them like ``encoder``."""
+    fields = (*CATEGORIES, OUTCOME)
+    by_index = list(zip_longest(*map(encoder.values, fields)))
+    rows = [(*values, len(by_index) - index) for index, values in enumerate(by_index)]
+    columns = "".join(f"{field} string, " for field in fields) + "times int"
+    return repeat_rows(small_table(spark, rows, columns), F.col("times"), most=len(rows))

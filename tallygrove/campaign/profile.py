@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.campaign.records import Labelled, are_filled, usable
+from tallygrove.campaign.records import are_filled, count_labels, usable
 from tallygrove.functions.metrics import ratio
 from tallygrove.operators.quantiles import approximate_quantiles
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
@@ -51,15 +51,12 @@ def numeric_cut_points(contacts: DataFrame, percent_points: Sequence[int] = BIN_
     return approximate_quantiles(values, "field", "value", percent_points).withColumnRenamed("quantile", "cut_point")
 
 
-def subscription_rates(labelled: Labelled) -> DataFrame:
+def subscription_rates(contacts: DataFrame) -> DataFrame:
     """The share of label 1 for each category value, and its ``lift`` over the share among all records."""
-    cells = labelled.records.unpivot("label", CATEGORIES, "field", "category")
-    values = cells.groupBy("field", "category").agg(
-        F.count("*").alias("contact_rows"), F.sum("label").alias("positive_rows")
-    )
+    cells = usable(contacts).unpivot(OUTCOME, CATEGORIES, "field", "category")
     rate = ratio(F.col("positive_rows"), F.col("contact_rows"))
-    overall_rate = ratio(F.lit(labelled.balance.positives), F.lit(labelled.balance.rows))
-    return values.withColumns({"positive_rate": rate, "lift": ratio(rate, overall_rate)})
+    figures = {"positive_rate": rate, "lift": ratio(rate, F.col("overall_rate"))}
+    return count_labels(cells, "field", "category").withColumns(figures).drop("overall_rate")
 
 
 def category_coverage(contacts: DataFrame, prospects: DataFrame) -> DataFrame:

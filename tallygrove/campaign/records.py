@@ -7,6 +7,7 @@ compared exactly, and ties go to the text that comes first by code points.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,9 +47,12 @@ class Labelled:
     balance: Balance
 
     @classmethod
-    def count(cls, records: DataFrame) -> Labelled:
-        label = F.col("label")
-        return cls(records, Balance(*records.agg(F.count_if(label == 0), F.count_if(label == 1)).first()))
+    def of(cls, rows: DataFrame, frequencies: Mapping[str, int]) -> Labelled:
+        """Label usable ``rows`` whose outcomes have been counted; the first two outcomes become 0 and 1."""
+        (negative, negatives), (positive, positives) = [*frequencies.items(), (None, 0), (None, 0)][:2]
+        outcome = F.col(OUTCOME)
+        records = rows.where(outcome.isin(negative, positive)).withColumn("label", (outcome != negative).cast("int"))
+        return cls(records, Balance(negatives, positives))
 
 
 def are_filled(*fields: str) -> Column:
@@ -72,14 +76,33 @@ def _commonest_first() -> list[Column]:
     return [F.desc("count"), F.asc(OUTCOME)]
 
 
+def labelled_outcomes(counts: DataFrame) -> DataFrame:
+    """Of one row per outcome with its ``count``, those of label 0 and label 1, in this order."""
+    return counts.orderBy(_commonest_first()).limit(2)
+
+
 def label_contacts(contacts: DataFrame) -> Labelled:
     """The usable contacts that have one of the two commonest outcomes, with their ``label``."""
     rows = usable(contacts)
-    commonest = rows.groupBy(OUTCOME).count().orderBy(_commonest_first()).take(2)
-    (negative, negatives), (positive, positives) = [*commonest, (None, 0), (None, 0)][:2]
-    outcome = F.col(OUTCOME)
-    records = rows.where(outcome.isin(negative, positive)).withColumn("label", (outcome != negative).cast("int"))
-    return Labelled(records, Balance(negatives, positives))
+    return Labelled.of(rows, dict(labelled_outcomes(rows.groupBy(OUTCOME).count()).collect()))
+
+
+def count_labels(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group of usable ``rows``: its labelled ``contact_rows``, and the ``positive_rows`` among them.
+
+    ``overall_rate`` is the share of label 1 over all groups. Which outcomes have a label is read off the
+    same counts, so the rows are scanned only once; the windows and the broadcast see those two outcomes.
+    """
+    # The join would add this filter to one use of the counts alone, and Spark could no longer share them.
+    counts = rows.where(F.col(OUTCOME).isNotNull()).groupBy(*keys, OUTCOME).count()
+    outcomes = labelled_outcomes(counts.groupBy(OUTCOME).agg(F.sum("count").alias("count")))
+    ranked = outcomes.withColumn("label", F.row_number().over(Window.orderBy(_commonest_first())) - 1)
+    contact_rows, positive_rows = F.sum("count"), F.sum(F.col("count") * F.col("label"))
+    both = Window.partitionBy()
+    labels = ranked.select(OUTCOME, "label", (positive_rows.over(both) / contact_rows.over(both)).alias("overall_rate"))
+    return counts.join(F.broadcast(labels), OUTCOME).groupBy(*keys, "overall_rate").agg(
+        contact_rows.alias("contact_rows"), positive_rows.alias("positive_rows")
+    )
 
 
 def class_balance(contacts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tallygrove.campaign.balancing import (
     TEST,
     TRAIN,
     TWO_SIDES,
+    RecordSplit,
     divide_copies,
     find_leaks,
     on_side,
@@ -22,45 +23,43 @@ from tallygrove.campaign.classifier import Classifier
 from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.evaluation import CONFUSION_COLUMNS, Confusion, sweep_thresholds
 from tallygrove.campaign.forest import fit_forest, side_by_side, training_set, with_scores
-from tallygrove.campaign.records import RECORD, Labelled
+from tallygrove.campaign.records import RECORD
 from tallygrove.sources.tables import small_table
 
 
-def holdout_predictions(labelled: Labelled, seed: int = SEED) -> DataFrame:
+def holdout_predictions(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """Score all records with a forest that has seen only the training side."""
-    split = split_before_oversampling(labelled, seed)
-    classifier = Classifier.fit(Encoder.fit(split.training.records), split.training, seed=seed)
-    return classifier.score(split.records).select(RECORD, "label", "side", "probability", "prediction")
+    split, classifier = _fit_on_training_side(contacts, seed)
+    return classifier.score(split.labelled().records).select(RECORD, "label", "side", "probability", "prediction")
 
 
-def holdout_sweep(labelled: Labelled, seed: int = SEED) -> DataFrame:
+def holdout_sweep(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """How each threshold trades missed subscribers against wasted calls on the test side."""
-    sweep = sweep_thresholds(holdout_predictions(labelled, seed).where(on_side(TEST)))
-    labelled_rows = F.lit(labelled.balance.rows).cast("bigint").alias("labelled_rows")
+    split, classifier = _fit_on_training_side(contacts, seed)
+    labelled_rows = F.lit(split.labelled().balance.rows).cast("bigint").alias("labelled_rows")
+    sweep = sweep_thresholds(classifier.score(split.test_rows()))
     return sweep.select("threshold_pct", labelled_rows, "tp", "fp", "fn", "tn", "weighted_f1")
 
 
-def field_importances(labelled: Labelled, seed: int = SEED) -> DataFrame:
+def field_importances(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """Which fields drive a forest that is fitted on all records, balanced."""
-    importances = Classifier.fit(Encoder.fit(labelled.records), labelled, seed=seed).field_importances()
+    importances = Classifier.fit_on_all(contacts, seed=seed).field_importances()
     rows = [(field, share, place) for place, (field, share) in enumerate(importances.items(), start=1)]
-    return small_table(labelled.records.sparkSession, rows, "field string, importance double, place int")
+    return small_table(contacts.sparkSession, rows, "field string, importance double, place int")
 
 
-def compare_balancing(labelled: Labelled, seed: int = SEED) -> DataFrame:
+def compare_balancing(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """Test results without balancing, with balancing before the split, and with balancing after it."""
-    split = split_before_oversampling(labelled, seed)
-    once = split.records.withColumn("copy_no", F.lit(1).cast("bigint"))
+    split = split_before_oversampling(contacts, seed=seed)
+    labelled, training = split.labelled(), split.labelled(TRAIN).balance
+    once = labelled.records.withColumn("copy_no", F.lit(1).cast("bigint"))
     variants = {
-        "none": (once, split.training.balance.rows),
+        "none": (once, training.rows),
         "before_split": (
             divide_copies(oversample(labelled), TWO_SIDES, seed),
             labelled.balance.copies * TWO_SIDES[TRAIN],
         ),
-        "after_split": (
-            split.training_rows().unionByName(once.where(on_side(TEST))),
-            split.training.balance.copies,
-        ),
+        "after_split": (split.training_rows().unionByName(once.where(on_side(TEST))), training.copies),
     }
     features = Encoder.fit(labelled.records).features()
 
@@ -72,6 +71,11 @@ def compare_balancing(labelled: Labelled, seed: int = SEED) -> DataFrame:
         confusion = Confusion.count(with_scores(encoded.where(on_side(TEST)), forest))
         return balancing, labelled.balance.rows, find_leaks(copies).where("leaked").count(), *astuple(confusion)
 
-    spark = labelled.records.sparkSession
+    spark = contacts.sparkSession
     columns = f"balancing string, labelled_rows bigint, leaked_records bigint, {CONFUSION_COLUMNS}"
     return small_table(spark, side_by_side(spark, test, list(variants)), columns)
+
+
+def _fit_on_training_side(contacts: DataFrame, seed: int) -> tuple[RecordSplit, Classifier]:
+    split = split_before_oversampling(contacts, seed=seed)
+    return split, Classifier.fit(split.labelled(TRAIN), seed=seed)

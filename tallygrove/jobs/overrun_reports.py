@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallygrove.errors import RejectedInputError
-from tallygrove.operators.exact_sum import exact_net
 from tallygrove.schemas import CENTS, CENTS_TOTAL, NO_ID, WHOLE_UNITS, WHOLE_UNITS_TOTAL
 from tallygrove.sources.delimited import SEPARATOR, read_executions, read_institutions, run_stamp, write_report
 from tallygrove.sources.lines import read_text_lines
+from tallygrove.sources.scratch import Scratch
 from tallygrove.spending import reports
-from tallygrove.spending.line_checks import (
-    accepted,
-    check_execution_lines,
-    check_institution_lines,
-    strict_rejects,
-)
-from tallygrove.spending.totals import INSTITUTION, names_someone
+from tallygrove.spending.line_checks import check_institution_lines, is_rejected, strict_rejects
+from tallygrove.spending.line_totals import strict_overruns, tally_lines
 
 log = logging.getLogger(__name__)
 
@@ -107,28 +102,26 @@ def report_by_id(
 ) -> WrittenReport:
     """Write unquoted ``id;overrun;nome`` lines, validating every input line and summing exactly.
 
-    Rejected lines are stored as Parquet in a second folder that ends in ``_rejected``. With ``strict``, any
-    rejected line stops the job before it writes.
+    Rejected lines are stored as Parquet, with their number of ``copies``, in a second folder that ends in
+    ``_rejected``. With ``strict``, any rejected line stops the job before it writes.
     """
-    institution_lines = read_text_lines(spark, institutions_path)
-    execution_lines = read_text_lines(spark, executions_path)
     path = f"{output_prefix}_{run_stamp(run_time)}"
-
-    rejects = strict_rejects(institution_lines, execution_lines)
     rejected_path = None if strict else f"{path}_rejected"
-    if rejected_path:
-        rejects.write.mode("errorifexists").parquet(rejected_path)
-    elif reject := rejects.first():
-        raise RejectedInputError(
-            f"field {reject.field_no} is {reject.reason} in a line of {reject.file_name}: {reject.line_text!r}"
-        )
-
-    payments = accepted(check_execution_lines(execution_lines)).where(names_someone(INSTITUTION))
-    amounts = payments.withColumns({name: F.trim(name) for name in ("valor_total", "valor_contrato")})
-    totals = exact_net(amounts, INSTITUTION, plus="valor_total", minus="valor_contrato")
-    overruns = totals.where(F.col("sign") > 0).withColumnRenamed("net", "overrun")
-    rows = reports.name_each(overruns, accepted(check_institution_lines(institution_lines)))
-    rows.select(F.concat_ws(SEPARATOR, *rows.columns)).write.mode("errorifexists").text(path)
+    with Scratch(spark) as scratch:
+        # Rejects and report both come from these two tables, so each input is read once.
+        registry = scratch.materialize(check_institution_lines(read_text_lines(spark, institutions_path)), "registry")
+        payments = scratch.materialize(tally_lines(read_text_lines(spark, executions_path)), "payments")
+
+        rejects = strict_rejects(registry.withColumn("copies", F.lit(1)), payments, "file_name", "line_text", "copies")
+        if rejected_path:
+            rejects.write.mode("errorifexists").parquet(rejected_path)
+        elif reject := rejects.orderBy("file_name", "line_text").first():
+            raise RejectedInputError(
+                f"field {reject.field_no} is {reject.reason} in a line of {reject.file_name}: {reject.line_text!r}"
+            )
+
+        rows = reports.name_each(strict_overruns(payments).where(F.col("sign") > 0), registry.where(~is_rejected()))
+        rows.select(F.concat_ws(SEPARATOR, *rows.columns)).write.mode("errorifexists").text(path)
 
     written = spark.read.text(path)
     log.info("wrote %s, for example:\n%s", path, "\n".join(row.value for row in written.take(PREVIEW_LINES)))

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.campaign.balancing import SEED
 from tallygrove.campaign.classifier import Classifier, with_call_order
-from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.forest import DEFAULT_SETTINGS, ForestSettings
-from tallygrove.campaign.records import label_contacts, usable
 from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.versions import VersionedFolder, publish_table
 
@@ -17,7 +15,7 @@ def publish_classifier(
     contacts: DataFrame, model_folder: str, settings: ForestSettings = DEFAULT_SETTINGS, seed: int = SEED
 ) -> Classifier:
     """Fit encoder and balanced forest on all contacts, without tuning, and publish them together."""
-    classifier = Classifier.fit(Encoder.fit(usable(contacts)), label_contacts(contacts), settings, seed)
+    classifier = Classifier.fit_on_all(contacts, settings, seed)
     with VersionedFolder(contacts.sparkSession, model_folder).publish() as version:
         classifier.save(contacts.sparkSession, version)
     return classifier

@@ -1,13 +1,15 @@
 """Exact sums of numbers that are given as text and may have any size or precision.
 
 Doubles would report 0.1 + 0.2 - 0.3 as above zero, differently for each order of the rows, and a Spark
-decimal ends at 38 digits. So a number is cut into terms of at most 18 digits times a power of ten. Terms
-with the same power are added by an ordinary aggregation, and the few sums of a key are then combined from
-the highest power down. An everyday amount is a single term, its cents.
+decimal ends at 38 digits. So only everyday amounts are added as decimals. Any other number is cut into terms
+of at most 18 digits times a power of ten. Terms with the same power are added by an ordinary aggregation, and
+the few sums of a key are then combined from the highest power down.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,41 @@ from tallygrove.functions.parsing import matches
 _TERM_DIGITS = 18
 _EVERYDAY_AMOUNT = r"[+-]?[0-9]{1,16}(?:\.[0-9]{0,2})?"
 _LARGEST_EXPONENT = 1e15
+_WIDE = "decimal(38,0)"
+
+
+def tally(rows: DataFrame, keys: Sequence[str], plus: str, minus: str) -> DataFrame:
+    """Condense ``rows`` for ``exact_net``: per ``keys``, everyday amounts are added and other numbers counted.
+
+    The columns ``plus`` and ``minus`` hold well-formed numbers without surrounding spaces, ``NaN`` or null.
+    ``copies`` is the number of rows that a row of the result stands for.
+    """
+    is_everyday = matches(F.col(plus), _EVERYDAY_AMOUNT) & matches(F.col(minus), _EVERYDAY_AMOUNT)
+    difference = F.col(plus).try_cast("decimal(18,2)") - F.col(minus).try_cast("decimal(18,2)")
+    unusual = F.col("everyday").isNull()
+    return (
+        rows.withColumn("everyday", F.when(is_everyday, difference))
+        .groupBy(*keys, F.when(unusual, F.col(plus)).alias("plus"), F.when(unusual, F.col(minus)).alias("minus"))
+        .agg(F.count("*").alias("copies"), F.sum(F.col("everyday").cast("decimal(24,2)")).alias("everyday"))
+    )
 
 
-def exact_net(rows: DataFrame, key: str, plus: str, minus: str) -> DataFrame:
-    """Per ``key``, the sum of the column ``plus`` less the sum of the column ``minus``.
+def exact_net(tallied: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` of a ``tally``, the sum of its ``plus`` column less the sum of its ``minus`` column.
 
-    Both columns hold well-formed numbers without surrounding spaces, or ``NaN``. The result has ``net``, the
-    sum as a double, and ``sign``, which is exact even where a double underflows. Both are null for a key
-    with any ``NaN``.
+    The result has ``net``, the sum as a double, and ``sign``, which is exact even where a double underflows.
+    Both are null for a key with any ``NaN``.
     """
-    numbers = rows.select(key, F.stack(F.lit(2), F.lit(1), plus, F.lit(-1), minus).alias("side", "text"))
-    terms = numbers.select(key, "side", F.inline(_terms(F.col("text"))))
-    by_power = terms.groupBy(key, "power").agg(
-        F.sum((F.col("side") * F.col("digits")).cast("decimal(26,0)")).alias("digits")
+    cents = tallied.where(F.col("everyday").isNotNull()).select(
+        key, F.lit(-2).alias("power"), (F.col("everyday") * 100).cast(_WIDE).alias("digits")
     )
+    numbers = tallied.where(F.col("everyday").isNull()).selectExpr(
+        key, "stack(2, copies, plus, -copies, minus) AS (times, text)"
+    )
+    terms = numbers.select(key, "times", F.inline(_terms(F.col("text")))).select(
+        key, "power", (F.col("times") * F.col("digits").cast("decimal(18,0)")).alias("digits")
+    )
+    by_power = cents.unionByName(terms).groupBy(key, "power").agg(F.sum("digits").alias("digits"))
     by_key = by_power.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("power", "digits")), asc=False).alias("terms"),
         F.bool_and(F.col("power").isNotNull()).alias("defined"),
@@ -47,15 +70,6 @@ def _term(power: Column, digits: Column, kind: str = "bigint") -> Column:
 
 
 def _terms(text: Column) -> Column:
-    cents = text.try_cast("decimal(18,2)") * 100
-    return (
-        F.when(matches(text, _EVERYDAY_AMOUNT), F.array(_term(F.lit(-2), cents)))
-        .when(text == "NaN", F.array(_term(F.lit(None), F.lit(None))))
-        .otherwise(_cut_into_terms(text))
-    )
-
-
-def _cut_into_terms(text: Column) -> Column:
     whole = F.regexp_extract(text, r"\A[+-]?([0-9]*)", 1)
     digits = F.concat(whole, F.regexp_extract(text, r"\.([0-9]*)", 1))
     written = F.coalesce(F.regexp_extract(text, r"[eE](.+)", 1).try_cast("double"), F.lit(0.0))
@@ -67,16 +81,15 @@ def _cut_into_terms(text: Column) -> Column:
         power = exponent + F.length(whole) - position * _TERM_DIGITS - F.length(piece)
         return _term(power, sign * piece.cast("bigint"))
 
-    return F.transform(pieces, term)
+    return F.when(text == "NaN", F.array(_term(F.lit(None), F.lit(None)))).otherwise(F.transform(pieces, term))
 
 
 def _combine(terms: Column) -> Column:
     """Fold terms in order of falling power. One that lies 37 digits below the total cannot change it."""
-    wide = "decimal(38,0)"
 
     def add(total: Column, term: Column) -> Column:
         rescaled = F.concat_ws("E", total["digits"], total["power"] - term["power"]).try_cast("decimal(37,0)")
         rescaled = F.when(total["digits"] == 0, 0).otherwise(rescaled)
-        return F.when(rescaled.isNull(), total).otherwise(_term(term["power"], rescaled + term["digits"], wide))
+        return F.when(rescaled.isNull(), total).otherwise(_term(term["power"], rescaled + term["digits"], _WIDE))
 
-    return F.aggregate(terms, _term(F.lit(0), F.lit(0), wide), add)
+    return F.aggregate(terms, _term(F.lit(0), F.lit(0), _WIDE), add)

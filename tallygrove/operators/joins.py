@@ -14,6 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.constants import constant_array
+
 BUCKETS = 4096
 MIN_SLICE_ROWS = 25_000
 
@@ -33,8 +35,8 @@ class KeySpread:
     slices: dict[int, int]
 
     def slices_of(self, key: str) -> Column:
-        counts = ",".join(str(self.slices.get(bucket, 1)) for bucket in range(BUCKETS))
-        return F.get(F.expr(f"array({counts})"), _bucket(key))
+        counts = [self.slices.get(bucket, 1) for bucket in range(BUCKETS)]
+        return F.get(constant_array(counts, "int"), _bucket(key))
 
     def to_json(self) -> dict[str, Any]:
         """A form that can be kept beside a stored table, which then has to be measured only once."""
@@ -45,12 +47,12 @@ class KeySpread:
         return cls(stored["rows"], dict(stored["slices"]))
 
 
-def measure_spread(rows: DataFrame, key: str) -> KeySpread:
-    """Count all rows by the hash bucket of their key.
+def measure_spread(rows: DataFrame, key: str, weight: str | None = None) -> KeySpread:
+    """Count all rows by the hash bucket of their key. ``weight`` names a column of counts already made.
 
-    Only the key column is read, and each task reports at most ``BUCKETS`` counts however many keys it sees.
+    No other column is read, and each task reports at most ``BUCKETS`` counts however many keys it sees.
     """
-    counts = dict(rows.groupBy(_bucket(key)).count().collect())
+    counts = dict(rows.groupBy(_bucket(key)).agg(F.sum(weight or F.lit(1))).collect())
     total = sum(counts.values())
     slice_rows = max(MIN_SLICE_ROWS, 2 * total // BUCKETS)
     slices = {bucket: ceil(count / slice_rows) for bucket, count in counts.items() if count > slice_rows}
@@ -64,7 +66,8 @@ def lookup_join(
 
     The rows of an overfull bucket are dealt into slices, and the table's rows for that bucket are repeated
     once per slice. Pass ``spread`` to reuse a measurement, or one taken on a cheaper frame with the same
-    keys; it affects only the balance of the tasks, never the result.
+    keys; it affects only the balance of the tasks, never the result. Dealing looks at every column of
+    ``rows``, so leave out beforehand those that are not needed.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {_LOOKUP_KINDS}, not {how!r}")
@@ -74,7 +77,7 @@ def lookup_join(
     if not spread.slices:
         return rows.join(table, key, how)
     slices = spread.slices_of(key)
-    # The partition number separates even identical rows, and is the same when a task is run again.
-    dealt = rows.withColumn(_SLICE, F.spark_partition_id() % slices)
+    # Content separates the rows of one task and the partition number identical rows. Neither changes on a retry.
+    dealt = rows.withColumn(_SLICE, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
     repeated = table.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [key, _SLICE], how).drop(_SLICE)

@@ -11,7 +11,7 @@ from tallygrove.sources.tables import read_table
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count both labels and work out how often the rarer one has to be repeated."""
-    return records.class_balance(read_table(spark, data_dir, "bank_contacts"))
+    return records.class_balance(_contacts(spark, data_dir))
 
 
 CLASS_BALANCE_SQL = f"""
@@ -44,12 +44,12 @@ def split_after_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_before_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the records 80/20 and balance the training side alone."""
-    return balancing.split_before_oversampling(_labelled(spark, data_dir)).usage()
+    return balancing.split_before_oversampling(_contacts(spark, data_dir)).usage()
 
 
 def threshold_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count predictions against labels at each threshold, scoring by the subscription rate of a segment."""
-    return evaluation.confusion_cells(evaluation.segment_sweep(_labelled(spark, data_dir).records))
+    return evaluation.confusion_cells(evaluation.segment_sweep(_contacts(spark, data_dir)))
 
 
 THRESHOLD_CONFUSION_COUNTS_SQL = f"""
@@ -69,7 +69,7 @@ SELECT threshold_pct, label, prediction, sum(n)::BIGINT AS row_count FROM cells
 
 def threshold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 of the segment scores at each threshold, and pick the best one."""
-    return evaluation.class_metrics(evaluation.segment_sweep(_labelled(spark, data_dir).records))
+    return evaluation.class_metrics(evaluation.segment_sweep(_contacts(spark, data_dir)))
 
 
 THRESHOLD_CLASS_METRICS_SQL = f"""
@@ -88,5 +88,9 @@ SELECT *, rank() OVER (ORDER BY round(weighted_f1, 12) DESC, threshold_pct DESC)
 """
 
 
+def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bank_contacts")
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> records.Labelled:
-    return records.label_contacts(read_table(spark, data_dir, "bank_contacts"))
+    return records.label_contacts(_contacts(spark, data_dir))

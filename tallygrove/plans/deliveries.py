@@ -56,9 +56,9 @@ LOAD_BANK_CONTACTS_SQL = f"WITH {sql.PARSED_CONTACTS} SELECT * EXCLUDE (duration
 
 def strict_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the place and first fault of every line on which the strict report would stop."""
-    return line_checks.strict_rejects(
-        read_table(spark, data_dir, "institution_lines"), read_table(spark, data_dir, "execution_lines")
-    ).drop("line_text")
+    institutions = line_checks.check_institution_lines(read_table(spark, data_dir, "institution_lines"))
+    executions = line_checks.check_execution_lines(read_table(spark, data_dir, "execution_lines"))
+    return line_checks.strict_rejects(institutions, executions, "line_id", "file_name", "line_no")
 
 
 STRICT_LINE_REJECTS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.campaign import encoder, portable, profile
-from tallygrove.campaign.records import label_contacts, usable
+from tallygrove.campaign.records import usable
 from tallygrove.jobs import preparation
 from tallygrove.plans import sql
 from tallygrove.schemas import CATEGORIES, NUMERICS
@@ -45,7 +45,7 @@ def contact_numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
 
 def subscription_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of customers subscribe more or less often than the average."""
-    return profile.subscription_rates(label_contacts(read_table(spark, data_dir, "bank_contacts")))
+    return profile.subscription_rates(read_table(spark, data_dir, "bank_contacts"))
 
 
 SUBSCRIPTION_RATE_BY_CATEGORY_SQL = f"""

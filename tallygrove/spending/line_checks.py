@@ -19,6 +19,8 @@ from tallygrove.sources.delimited import SEPARATOR, split_fields
 from tallygrove.sources.lines import is_blank
 from tallygrove.spending.totals import INSTITUTION
 
+FAULT = ("field_no", "reason")
+
 FIELD_VERDICTS = ("readable", "absent", "malformed", "too_large")
 _READABLE, _ABSENT, _MALFORMED, _TOO_LARGE = range(len(FIELD_VERDICTS))
 
@@ -36,47 +38,44 @@ def _is_any_text(text: Column) -> Column:
 
 
 def _check(lines: DataFrame, layout: list[str], rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Add a text column for each field in ``rules``, and ``fault``, which is null on an acceptable line."""
+    """Add a text column for each field in ``rules``, and the ``FAULT`` columns, null on an acceptable line."""
     positions = {name: layout.index(name) for name in rules}
-    trimmed = F.nullif(F.rtrim("line_text", F.lit(SEPARATOR)), F.lit(""))
-    split = lines.withColumn("fields", F.split(trimmed, SEPARATOR, max(positions.values()) + 2))
+    line = F.col("line_text")
+    # Trimming costs as much as splitting, and few lines need it.
+    trimmed = F.when(line.endswith(SEPARATOR), F.rtrim(line, F.lit(SEPARATOR))).otherwise(line)
+    split = lines.withColumn("fields", F.split(F.nullif(trimmed, F.lit("")), SEPARATOR, max(positions.values()) + 2))
     fields = split.withColumns({name: F.get("fields", position) for name, position in positions.items()})
 
-    def fault(name: str) -> Column:
-        text = F.col(name)
-        reason = F.when(text.isNull(), "missing").when(text == "", "empty").otherwise("malformed")
-        found = F.struct(F.lit(positions[name] + 1).alias("field_no"), reason.alias("reason"))
-        return F.when(text.isNull() | ~rules[name](text), found)
-
-    checked = computed_once(fields.drop("fields").withColumn("fault", F.coalesce(*map(fault, rules))))
-    return checked.withColumn(INSTITUTION, F.col(INSTITUTION).try_cast("bigint"))
+    faults = [F.when(F.col(name).isNull() | ~rule(F.col(name)), positions[name] + 1) for name, rule in rules.items()]
+    faulty = F.try_element_at("fields", "field_no")
+    reason = F.when(faulty.isNull(), "missing").when(faulty == "", "empty").otherwise("malformed")
+    checked = fields.withColumn("field_no", F.coalesce(*faults)).withColumn("reason", F.when(is_rejected(), reason))
+    return computed_once(checked.drop("fields").withColumn(INSTITUTION, F.col(INSTITUTION).try_cast("bigint")))
 
 
 def check_institution_lines(lines: DataFrame) -> DataFrame:
-    """Registry lines with ``id_instituicao``, ``nome`` and their first ``fault``."""
+    """Registry lines with ``id_instituicao``, ``nome`` and their first fault."""
     return _check(lines, INSTITUTIONS.names, {INSTITUTION: _is_integer, "nome": _is_any_text})
 
 
 def check_execution_lines(lines: DataFrame) -> DataFrame:
-    """Spending lines with ``id_instituicao``, both amounts still as text, and their first ``fault``."""
+    """Spending lines with ``id_instituicao``, both amounts still as text, and their first fault."""
     rules = {INSTITUTION: _is_integer, "valor_contrato": _is_amount, "valor_total": _is_amount}
     return _check(lines, EXECUTIONS.names, rules)
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("fault").isNull())
+def is_rejected() -> Column:
+    """Whether a checked line has a fault."""
+    return F.col("field_no").isNotNull()
 
 
-def strict_rejects(institution_lines: DataFrame, execution_lines: DataFrame) -> DataFrame:
-    """The lines of both inputs that fail the strict reading, with ``source``, ``field_no`` and ``reason``."""
+def strict_rejects(checked_institutions: DataFrame, checked_executions: DataFrame, *kept: str) -> DataFrame:
+    """The rejected lines of both inputs: their ``source``, the columns ``kept``, ``field_no`` and ``reason``."""
 
-    def rejects(source: str, lines: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        faulty = check(lines).where(F.col("fault").isNotNull())
-        return faulty.select(F.lit(source).alias("source"), *lines.columns, "fault.*")
+    def rejects(source: str, checked: DataFrame) -> DataFrame:
+        return checked.where(is_rejected()).select(F.lit(source).alias("source"), *kept, *FAULT)
 
-    return rejects("institution_lines", institution_lines, check_institution_lines).unionByName(
-        rejects("execution_lines", execution_lines, check_execution_lines)
-    )
+    return rejects("institution_lines", checked_institutions).union(rejects("execution_lines", checked_executions))
 
 
 def _verdict(text: Column, kind: DataType) -> Column:

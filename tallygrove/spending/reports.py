@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import ratio
 from tallygrove.operators.components import connected_components
-from tallygrove.operators.joins import lookup_join, measure_spread
+from tallygrove.operators.joins import KeySpread, lookup_join, measure_spread
 from tallygrove.operators.ranking import rank_rows
 from tallygrove.schemas import EXECUTIONS
+from tallygrove.sources.scratch import Scratch
 from tallygrove.spending.totals import (
     INSTITUTION,
     NAME,
@@ -24,16 +25,20 @@ from tallygrove.spending.totals import (
     institution_totals,
     is_overpaid,
     money_sum,
-    names_someone,
     or_zero,
     registered,
 )
 
 
-def totals_by_name(institutions: DataFrame, totals: DataFrame) -> DataFrame:
+def registry_spread(institutions: DataFrame) -> KeySpread:
+    """How the registry rows are spread over ids, for callers of ``totals_by_name`` that can measure it best."""
+    return measure_spread(registered(institutions), INSTITUTION)
+
+
+def totals_by_name(institutions: DataFrame, totals: DataFrame, spread: KeySpread | None = None) -> DataFrame:
     """Add up ``institution_totals`` by name and tax id, once for every registry row of an id."""
     entries = registered(institutions).select(INSTITUTION, *NAME)
-    return lookup_join(entries, totals, INSTITUTION).groupBy(*NAME).agg(
+    return lookup_join(entries, totals, INSTITUTION, spread=spread).groupBy(*NAME).agg(
         F.sum("execution_rows").alias("execution_rows"), money_sum("overrun").alias("overrun")
     )
 
@@ -48,7 +53,7 @@ def by_name_without_repeats(institutions: DataFrame, executions: DataFrame) -> D
     """The report by name with rows that were delivered twice, in either table, taken once."""
     totals = institution_totals(executions.select(EXECUTIONS.names).distinct())
     entries = registered(institutions).select(INSTITUTION, *NAME).distinct()
-    return totals_by_name(entries, totals).where(is_overpaid())
+    return totals_by_name(entries, totals, registry_spread(institutions)).where(is_overpaid())
 
 
 def name_each(overruns: DataFrame, institutions: DataFrame) -> DataFrame:
@@ -108,7 +113,8 @@ def statement(institutions: DataFrame, executions: DataFrame) -> DataFrame:
 def largest_overruns(institutions: DataFrame, executions: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` registered ids with the largest overrun; ties go to the smaller id."""
     order = [F.desc("overrun"), F.asc(INSTITUTION)]
-    leaders = _overpaid_and_registered(institutions, executions).orderBy(*order).limit(count)
+    overpaid = institution_overruns(executions).where(is_overpaid())
+    leaders = overpaid.join(institution_names(institutions), INSTITUTION).orderBy(*order).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), INSTITUTION, "nome", "overrun")
 
 
@@ -124,10 +130,16 @@ def execution_detail(institutions: DataFrame, executions: DataFrame) -> DataFram
     """Every execution, overpaid or underpaid, that adds up to the overrun of a reported id."""
     own_columns = ["id_execucao", "data_assinatura", "valor_contrato", "valor_total", "difference"]
     evidence = counting(executions).where(F.col("difference") != 0).select(INSTITUTION, *own_columns)
-    spread = measure_spread(executions.where(names_someone(INSTITUTION)), INSTITUTION)
-    return lookup_join(
-        evidence, _overpaid_and_registered(institutions, executions), INSTITUTION, spread=spread
-    ).select(INSTITUTION, "nome", *own_columns, F.col("overrun").alias("institution_overrun"))
+    names = institution_names(institutions).withColumn("is_registered", F.lit(True))
+    ids = institution_totals(executions).join(names, INSTITUTION, "left")
+    # Written out, the ids have a size by which Spark can choose the join. Unreported ids are written too,
+    # because their executions reach the join all the same and may be the hot ones.
+    ids = Scratch(executions.sparkSession).materialize(ids, "ids")
+    spread = measure_spread(ids, INSTITUTION, weight="execution_rows")
+    reported = ids.where(is_overpaid() & F.col("is_registered"))
+    return lookup_join(evidence, reported, INSTITUTION, spread=spread).select(
+        INSTITUTION, "nome", *own_columns, F.col("overrun").alias("institution_overrun")
+    )
 
 
 def worst_executions(executions: DataFrame, count: int = 3) -> DataFrame:
@@ -142,7 +154,3 @@ def worst_executions(executions: DataFrame, count: int = 3) -> DataFrame:
     return worst.join(overpayments, INSTITUTION).select(
         INSTITUTION, "place", "id_execucao", "difference", share.alias("share")
     )
-
-
-def _overpaid_and_registered(institutions: DataFrame, executions: DataFrame) -> DataFrame:
-    return institution_overruns(executions).where(is_overpaid()).join(institution_names(institutions), INSTITUTION)

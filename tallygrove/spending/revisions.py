@@ -52,11 +52,11 @@ def changes_to_totals(
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return counting(rows).select(INSTITUTION, "difference", F.lit(sign).alias("sign"))
+        return counting(rows).select(EXECUTION, INSTITUTION, "difference", F.lit(sign).alias("sign"))
 
     newly_revised = winners.where("newly_revised").select(EXECUTION)
-    superseded = lookup_join(counting(originals), newly_revised, EXECUTION, "left_semi", spread)
-    entries = signed(winners, 1).union(signed(superseded, -1))
+    superseded = lookup_join(signed(originals, -1), newly_revised, EXECUTION, "left_semi", spread)
+    entries = signed(winners, 1).unionByName(superseded)
     if earlier_winners is not None:
         entries = entries.union(signed(earlier_winners, -1))
     return entries.groupBy(INSTITUTION).agg(

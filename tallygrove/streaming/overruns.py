@@ -13,7 +13,7 @@ from tallygrove.jobs.stored_totals import StoredTotals
 from tallygrove.schemas import EXECUTIONS
 from tallygrove.sources.versions import TABLE, VersionedFolder
 from tallygrove.spending.breakdowns import by_signing_month
-from tallygrove.spending.reports import totals_by_name
+from tallygrove.spending.reports import registry_spread, totals_by_name
 from tallygrove.spending.totals import NAME, institution_totals
 from tallygrove.streaming.runner import start
 
@@ -31,12 +31,15 @@ class LiveReportByName:
         self._totals = StoredTotals(spark, NAME)
 
     def start(self, executions: DataFrame, institutions: DataFrame, interval: str | None = None) -> StreamingQuery:
+        spread = registry_spread(institutions)
+
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             earlier = self._versions.current()
             # A stop between publishing and the checkpoint makes Spark deliver the same batch again.
             if earlier is None or earlier.notes["batch_id"] < batch_id:
+                changes = totals_by_name(institutions, institution_totals(batch), spread)
                 with self._versions.publish(batch_id=batch_id) as version:
-                    self._totals.add(totals_by_name(institutions, institution_totals(batch)), earlier, version)
+                    self._totals.add(changes, earlier, version)
 
         return start(executions.writeStream.foreachBatch(add_batch), self._folder, interval)
 

@@ -62,7 +62,7 @@ def test_only_the_training_side_is_repeated(spark, data_dir):
     training = Counter(row.label for row in usage if row.side == "train")
     assert all(row.copies == (training[0] // training[row.label] if row.side == "train" else 1) for row in usage)
 
-    split = split_before_oversampling(label_contacts(read_table(spark, data_dir, "bank_contacts")))
+    split = split_before_oversampling(read_table(spark, data_dir, "bank_contacts"))
     for side, delivered in (("train", split.training_rows()), ("test", split.test_rows())):
         expected = [(row.record_id, row.copies) for row in usage if row.side == side]
         assert_rows(delivered.groupBy("record_id").count(), expected)
@@ -74,7 +74,7 @@ def test_sides_do_not_depend_on_layout_or_on_other_records(spark, small_data):
     assert_rows(split_after_oversampling(label_contacts(shuffled)), split_after_oversampling(label_contacts(contacts)))
 
     def sides(rows, **options):
-        return set(split_before_oversampling(label_contacts(rows), **options).usage().drop("copies").collect())
+        return set(split_before_oversampling(rows, **options).usage().drop("copies").collect())
 
     assert sides(shuffled.where("age < 50")) < sides(contacts)
     assert sides(contacts, seed=7) != sides(contacts)

@@ -68,6 +68,17 @@ def test_exported_stages_fail_on_or_skip_what_they_cannot_encode(spark):
         as_mllib_stages(spark, encoder).transform(rows).collect()
 
 
+def test_exported_stages_label_contacts_and_need_no_outcome_for_prospects(spark, odd_data):
+    rows = usable(read_table(spark, odd_data, "bank_contacts"))
+    encoder = Encoder.fit(rows)
+    stages = as_mllib_stages(spark, encoder)
+    assert_rows(stages.transform(rows).select("record_id", "label"), rows.select("record_id", encoder.label()))
+    assert_rows(
+        stages.transform(rows.drop("y")).select("record_id", vector_to_array("features")),
+        rows.select("record_id", encoder.features()),
+    )
+
+
 def test_free_text_in_a_category_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(encoder_module, "MAX_DICTIONARY_ENTRIES", 20)
     with pytest.raises(TrainingDataError, match="free text"):

@@ -11,12 +11,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallygrove.operators import joins
+from tallygrove.operators import components, joins
 from tallygrove.operators.components import connected_components
-from tallygrove.operators.exact_sum import exact_net
+from tallygrove.operators.exact_sum import exact_net, tally
 from tallygrove.operators.joins import KeySpread, lookup_join, measure_spread
 from tallygrove.operators.ranking import rank_rows
 from tallygrove.operators.repetition import repeat_rows
+from tallygrove.sources.filesystem import write_and_read
 from tallygrove.sources.tables import small_table
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
@@ -48,6 +49,16 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark):
         assert largest_task(lookup_join(rows, table, "key")) < 900
 
 
+def test_lookup_spreads_a_hot_key_that_comes_from_a_single_file(spark, tmp_path):
+    rows = spark.range(9000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    rows = write_and_read(rows, str(tmp_path / "rows"))
+    table = rows.groupBy("key").agg(F.count("*").alias("size"))
+    spread = measure_spread(table, "key", weight="size")
+    assert spread == measure_spread(rows, "key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task(lookup_join(rows, table, "key", spread=spread)) < 900
+
+
 def test_lookup_refuses_what_salting_would_get_wrong(spark):
     longs, ints = spark.range(3), spark.range(3).selectExpr("int(id) AS id")
     with pytest.raises(ValueError, match="full"):
@@ -100,7 +111,9 @@ def components_by_flooding(links):
         pytest.param([(node * 7 % 311, node * node % 307) for node in range(170)], id="many shapes"),
     ],
 )
-def test_components_equal_flooding(spark, links):
+@pytest.mark.parametrize("last_step_edges", [0, 150, components.LAST_STEP_EDGES])
+def test_components_equal_flooding(spark, monkeypatch, links, last_step_edges):
+    monkeypatch.setattr(components, "LAST_STEP_EDGES", last_step_edges)
     found = connected_components(small_table(spark, links, "a bigint, b bigint"), "a", "b")
     members = dict(found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
     assert sorted(members.values()) == components_by_flooding(links)
@@ -108,7 +121,8 @@ def test_components_equal_flooding(spark, links):
 
 
 def net_of(spark, rows):
-    return exact_net(small_table(spark, rows, "key int, plus string, minus string"), "key", "plus", "minus")
+    numbers = small_table(spark, rows, "key int, plus string, minus string")
+    return exact_net(tally(numbers, ["key"], "plus", "minus"), "key")
 
 
 def test_exact_sum_where_doubles_and_decimals_fail(spark):
@@ -123,9 +137,10 @@ def test_exact_sum_where_doubles_and_decimals_fail(spark):
         (5, "7", "1"),
         (6, "1E400", "1"),
         (7, "-.5", "+12."),
+        *[(8, "0.125", "1E-3"), (8, "1.50", "0.25")] * 3,
     ]
     expected = [(1, 0.0, 0), (2, 0.01, 1), (3, 1e-60, 1), (4, 0.0, 1), (5, None, None)]
-    assert_rows(net_of(spark, rows), [*expected, (6, float("inf"), 1), (7, -12.5, -1)])
+    assert_rows(net_of(spark, rows), [*expected, (6, float("inf"), 1), (7, -12.5, -1), (8, 4.122, 1)])
 
 
 NUMBERS = st.from_regex(r"[+-]?([019]{1,45}(\.[019]{0,45})?|\.[0-9]{1,4})([eE][+-]?[0-9]{1,2})?", fullmatch=True)

@@ -88,6 +88,14 @@ def test_by_id_writes_plain_lines_and_sets_rejects_aside(spark, paths, caplog):
     assert_rows(rejects, [("107", 6, "empty"), ("111", 3, "empty"), ("113", 6, "malformed")])
 
 
+def test_by_id_accounts_for_repeated_rejects_of_both_inputs(spark, paths):
+    write_text(Path(paths[0]), ["1;1;Alfa", "x", "x"])
+    write_text(Path(paths[1]), [";;1;;;1;2", "", "", ""])
+    rejects = spark.read.parquet(report_by_id(spark, *paths).rejected_path)
+    expected = [("institution_lines", "x", 2), ("execution_lines", "", 3)]
+    assert_rows(rejects.groupBy("source", "line_text").sum("copies"), expected)
+
+
 def test_strict_by_id_stops_before_it_writes(spark, paths):
     with pytest.raises(RejectedInputError, match="spending.csv"):
         report_by_id(spark, *paths, strict=True)
