@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.campaign.records import RECORD, are_filled
 from tallygrove.errors import TrainingDataError
-from tallygrove.functions.constants import constant_array
-from tallygrove.operators.projection import computed_once
+from tallygrove.functions.constants import constant
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import Version
@@ -29,14 +28,20 @@ MAX_DICTIONARY_ENTRIES = 10_000
 
 _DICTIONARY = "field string, category string, frequency bigint, category_index int"
 _NO_SLOT = -1
+# Ready-made indicators take space that grows with the square of their number.
+_MAX_READY_MADE_INDICATORS = 100
 
 
-def category_dictionary(rows: DataFrame) -> DataFrame:
-    """Frequency and index of every value of the categories and the outcome, in one pass over usable rows."""
+def category_frequencies(rows: DataFrame) -> DataFrame:
+    """The ``frequency`` of every value of the categories and the outcome, in one pass over usable rows."""
     cells = rows.unpivot([], (*CATEGORIES, OUTCOME), "field", "category")
-    values = cells.groupBy("field", "category").agg(F.count("*").alias("frequency"))
+    return cells.groupBy("field", "category").agg(F.count("*").alias("frequency"))
+
+
+def category_dictionary(rows: DataFrame) -> DataFrame:
+    """``category_frequencies`` with each value's index. The window sees one row per value."""
     commonest_first = Window.partitionBy("field").orderBy(F.desc("frequency"), "category")
-    return values.withColumn("category_index", F.row_number().over(commonest_first) - 1)
+    return category_frequencies(rows).withColumn("category_index", F.row_number().over(commonest_first) - 1)
 
 
 class Slot(NamedTuple):
@@ -55,19 +60,19 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame) -> Encoder:
         """Fit on usable rows."""
-        return cls._from_dictionary(category_dictionary(rows))
+        return cls._from_frequencies(category_frequencies(rows))
 
     @classmethod
     def load(cls, spark: SparkSession, version: Version) -> Encoder:
-        return cls._from_dictionary(spark.read.schema(_DICTIONARY).parquet(version.part(ENCODER)))
+        return cls._from_frequencies(spark.read.schema(_DICTIONARY).parquet(version.part(ENCODER)))
 
     @classmethod
-    def _from_dictionary(cls, dictionary: DataFrame) -> Encoder:
-        entries = dictionary.take(MAX_DICTIONARY_ENTRIES + 1)
+    def _from_frequencies(cls, counted: DataFrame) -> Encoder:
+        entries = counted.take(MAX_DICTIONARY_ENTRIES + 1)
         if len(entries) > MAX_DICTIONARY_ENTRIES:
             raise TrainingDataError(f"the categories have over {MAX_DICTIONARY_ENTRIES} values; is one free text?")
         frequencies: dict[str, dict[str, int]] = {field: {} for field in (*CATEGORIES, OUTCOME)}
-        for entry in sorted(entries, key=lambda entry: entry.category_index):
+        for entry in sorted(entries, key=lambda entry: (-entry.frequency, entry.category)):
             frequencies[entry.field][entry.category] = entry.frequency
         return cls(frequencies)
 
@@ -92,19 +97,23 @@ class Encoder:
         indicators = [Slot(field, value) for field in CATEGORIES for value in self.values(field)[:-1]]
         return [Slot(field, None) for field in NUMERICS] + indicators
 
-    def features(self) -> Column:
-        """The column ``features``, an array of doubles. A value that was never seen sets no indicator."""
-        blocks = map(self._indicators, self.varying_categories())
-        return F.concat(F.array(*NUMERICS), *blocks).alias("features", metadata=self._attributes())
+    def features(self, keep_unknown: bool = True) -> Column:
+        """The column ``features``, an array of doubles.
+
+        A value that was never seen sets no indicator; without ``keep_unknown`` it makes the array null.
+        """
+        blocks = [F.array(*NUMERICS)]
+        for field in CATEGORIES:
+            indicators, none = self._indicators(field), F.expr(f"array_repeat(0D, {self._width(field)})")
+            blocks.append(F.coalesce(indicators, none) if keep_unknown else indicators)
+        return F.concat(*blocks).alias("features", metadata=self._attributes())
 
     def nonzero_entries(self) -> list[Column]:
-        """The columns ``slots`` and ``slot_values``. Their cost does not depend on the width of the vector."""
+        """The columns ``slots`` and ``slot_values``, found without spelling out the zeros between them."""
         slots = [F.when(F.col(field) != 0, slot).otherwise(_NO_SLOT) for slot, field in enumerate(NUMERICS)]
-        last_slot = len(NUMERICS) - 1
         for field in self.varying_categories():
-            own = range(last_slot + 1, last_slot + len(self.frequencies[field]))
-            slots.append(F.get(constant_array([_NO_SLOT, *own, _NO_SLOT], "int"), self._position(field)))
-            last_slot = own[-1]
+            own = {slot.category: number for number, slot in enumerate(self.slots) if slot.field == field}
+            slots.append(F.coalesce(_look_up(field, own, "int"), F.lit(_NO_SLOT)))
         filled = F.array_remove(F.array(*slots), _NO_SLOT)
         numbers = F.array_remove(F.array(*NUMERICS), 0.0)
         ones = F.array_repeat(F.lit(1.0), F.size(filled) - F.size(numbers))
@@ -112,26 +121,23 @@ class Encoder:
 
     def label(self) -> Column:
         """The column ``label``: the index of the outcome, which exceeds 1 for its rarer spellings."""
-        return (self._position(OUTCOME) - 1).alias("label")
+        return _look_up(OUTCOME, self._indexes(OUTCOME), "int").alias("label")
 
-    def status(self) -> Column:
-        """The column ``status``: ``incomplete``, else ``unseen`` for an unknown value, else ``ok``."""
-        return (
-            F.when(~are_filled(*NUMERICS, *CATEGORIES), "incomplete")
-            .when(F.least(*map(self._position, CATEGORIES)) == 0, "unseen")
-            .otherwise("ok")
-            .alias("status")
-        )
+    def _indexes(self, field: str) -> dict[str, int]:
+        return {value: index for index, value in enumerate(self.frequencies[field])}
 
-    def _position(self, field: str) -> Column:
-        """The index of a row's value plus 1, or 0 if it has none."""
-        return F.array_position(constant_array(self.values(field), "string"), F.col(field)).cast("int")
+    def _width(self, field: str) -> int:
+        return max(len(self.frequencies[field]) - 1, 0)
 
     def _indicators(self, field: str) -> Column:
+        """The indicators of a row's value, or null if the value has no index."""
+        width, indexes = self._width(field), self._indexes(field)
+        if width <= _MAX_READY_MADE_INDICATORS:
+            patterns = {value: [float(slot == index) for slot in range(width)] for value, index in indexes.items()}
+            return _look_up(field, patterns, "array<double>")
         # Every pattern of indicators is a slice of one constant array: zeros, a single 1, zeros.
-        width = len(self.frequencies[field]) - 1
-        ribbon = F.expr(f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))")
-        return F.slice(ribbon, width + 2 - self._position(field), width)
+        ribbon = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
+        return F.slice(ribbon, width + 1 - _look_up(field, indexes, "int"), width)
 
     def _attributes(self) -> dict[str, Any]:
         """Column metadata that names the slots and tells MLlib which of them are indicators."""
@@ -143,12 +149,21 @@ class Encoder:
         return {"ml_attr": {"attrs": present, "num_attrs": len(self.slots)}}
 
 
+def _look_up(field: str, table: dict[str, Any], kind: str) -> Column:
+    return F.try_element_at(constant(table, f"map<string, {kind}>"), field)
+
+
 def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
-    """``status`` for every prospect, and ``features`` for those whose status is ``ok``."""
-    features = F.when(F.col("status") == "ok", encoder.features())
-    # Status and features in one generated method would make it too long for the JVM to compile.
-    judged = computed_once(prospects.select("prospect_id", *NUMERICS, *CATEGORIES, encoder.status()))
-    return judged.select("prospect_id", "status", features.alias("features"))
+    """A prospect's ``status`` is ``incomplete``, else ``unseen`` for an unknown value, else ``ok``.
+
+    Only those that are ``ok`` get ``features``.
+    """
+    complete = F.col("complete")
+    encoded = prospects.withColumn("complete", are_filled(*NUMERICS, *CATEGORIES)).withColumn(
+        "features", F.when(complete, encoder.features(keep_unknown=False))
+    )
+    status = F.when(~complete, "incomplete").when(F.col("features").isNull(), "unseen").otherwise("ok")
+    return encoded.select("prospect_id", status.alias("status"), "features")
 
 
 def sparse_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:

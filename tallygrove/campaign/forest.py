@@ -11,8 +11,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.balancing import SEED
@@ -26,7 +27,7 @@ FOREST = "forest"
 SETTINGS_COLUMNS = "threshold double, max_depth int, max_bins int, num_trees int"
 
 # Each task ships statistics for every open node, so a task should not have too few rows either.
-_MIN_TASK_ROWS = 33_000
+_MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 1_000_000
 
 # Every running fit keeps its own binned copy of the training rows on the executors.
@@ -59,18 +60,21 @@ def as_vectors(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def training_set(copies: DataFrame, size: float) -> Iterator[DataFrame]:
+def training_set(copies: DataFrame, size: float, features: Column | str = "features") -> Iterator[DataFrame]:
     """Lay about ``size`` copies out for training, and keep them cached inside the block.
 
     MLlib draws its bootstrap by a row's position. Placing and ordering copies by their identity makes the
     forest independent of the input's layout, and makes a recomputed partition equal to the lost one.
+    ``features`` is computed only then, so that the shuffle carries the fields and not their wider vector.
     """
     cores = copies.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(size / _MAX_TASK_ROWS), min(cores, ceil(size / _MIN_TASK_ROWS)), 1)
     identity = (RECORD, "copy_no")
     placed = copies.repartition(tasks, *identity).sortWithinPartitions(*identity)
     label = F.col("label").cast("double").alias("label", metadata=_TWO_LABELS)
-    rows = as_vectors(placed.select("features", label)).persist()
+    dense = as_vectors(placed.select(features, label)).withColumnRenamed("features", "dense")
+    # The assembler makes the vectors sparse, which halves the cache and shortens MLlib's passes over it.
+    rows = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense").persist()
     try:
         if rows.count() == 0:
             raise TrainingDataError("there are no rows to train on")

@@ -1,7 +1,4 @@
-"""Compare the headers of campaign files with the declared schema.
-
-Files are read by position, so two swapped columns would be mixed up without any error.
-"""
+"""Check archived campaign files before they are prepared: their headers and their data lines."""
 
 from __future__ import annotations
 
@@ -10,14 +7,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.campaign.records import faulty_fields, is_usable
+from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import CONTACT_FIELDS
 from tallygrove.sources.delimited import split_fields
-from tallygrove.sources.lines import is_blank
+from tallygrove.sources.lines import PLACE, is_blank, parse_lines
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file of a line archive: the positions at which its header differs, and its number of data lines.
 
+    Files are read by position, so two swapped columns would otherwise be mixed up without any error.
     ASCII case does not matter and a dot equals an underscore. A file without line 1 differs everywhere.
     """
     is_header = F.col("line_no") == 1
@@ -33,3 +33,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return files.join(found, "file_name", "left").select(
         "file_name", F.size(differing).alias("mismatches"), F.get(differing, 0).alias("first_mismatch"), "data_lines"
     )
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """The place and the ``faulty_fields`` of every data line that preparation would reject."""
+    contacts = parse_lines(lines.where(F.col("line_no") != 1), CONTACT_FIELDS, *PLACE)
+    return computed_once(contacts).where(~is_usable()).select(*PLACE, faulty_fields())

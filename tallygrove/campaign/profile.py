@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygrove.campaign.records import are_filled, count_labels, usable
 from tallygrove.functions.metrics import ratio
 from tallygrove.operators.quantiles import approximate_quantiles
+from tallygrove.operators.ranking import rank_rows
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 
@@ -47,8 +48,8 @@ def column_audit(contacts: DataFrame) -> DataFrame:
 
 def numeric_cut_points(contacts: DataFrame, percent_points: Sequence[int] = BIN_PERCENT_POINTS) -> DataFrame:
     """Approximate quantiles of the finite values of each numeric, whatever the other fields hold."""
-    values = contacts.unpivot([], NUMERICS, "field", "value").where(F.abs("value") < float("inf"))
-    return approximate_quantiles(values, "field", "value", percent_points).withColumnRenamed("quantile", "cut_point")
+    quantiles = approximate_quantiles(_finite_values(contacts), "field", "value", percent_points)
+    return quantiles.withColumnRenamed("quantile", "cut_point")
 
 
 def subscription_rates(contacts: DataFrame) -> DataFrame:
@@ -64,13 +65,8 @@ def category_coverage(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
 
     Values marked ``unseen``, or shares that have drifted apart, mean that the encoder should be refitted.
     """
-    both = usable(contacts).select(*CATEGORIES, F.lit(True).alias("is_contact")).union(
-        prospects.select(*CATEGORIES, F.lit(False))
-    )
-    cells = both.unpivot("is_contact", CATEGORIES, "field", "category").where(F.col("category").isNotNull())
-    values = cells.groupBy("field", "category").agg(
-        F.count_if("is_contact").alias("contact_rows"), F.count_if(~F.col("is_contact")).alias("prospect_rows")
-    )
+    cells = _both(usable(contacts), prospects, CATEGORIES).unpivot("is_contact", CATEGORIES, "field", "category")
+    values = _count_sides(cells.where(F.col("category").isNotNull()), "field", "category")
 
     def share(count: str) -> Column:
         return ratio(F.col(count), F.sum(count).over(Window.partitionBy("field")))
@@ -82,3 +78,45 @@ def category_coverage(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
             "unseen": F.col("contact_rows") == 0,
         }
     )
+
+
+def numeric_drift(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
+    """How far each numeric has moved from usable contacts to prospects: the exact Kolmogorov-Smirnov distance.
+
+    ``distance`` is the largest gap between the two shares of finite values at or below any one value, and
+    ``at_value`` the smallest value with that gap. Both are null unless both sides have values.
+    """
+    values = _count_sides(_finite_values(_both(usable(contacts), prospects, NUMERICS), "is_contact"), "field", "value")
+    # One row per numeric.
+    sizes = values.groupBy("field").agg(
+        F.sum("contact_rows").alias("contact_values"), F.sum("prospect_rows").alias("prospect_values")
+    )
+
+    def product(one: str, other: str) -> Column:
+        return F.col(one).cast("decimal(18,0)") * F.col(other).cast("decimal(18,0)")
+
+    # Scaled by both sizes the steps are whole numbers, and those of a field add up to 0. So one running sum over
+    # all fields starts afresh in each, and no field has to pass through a single task.
+    step = product("contact_rows", "prospect_values") - product("prospect_rows", "contact_values")
+    steps = values.join(F.broadcast(sizes), "field").withColumn("step", step)
+    gaps = rank_rows(steps, [F.asc("field"), F.asc("value")], "place", accumulate="step")
+    widest = gaps.groupBy("field", "contact_values", "prospect_values").agg(
+        F.min(F.struct((-F.abs("cumulative_step")).alias("negated_gap"), "value")).alias("widest")
+    )
+    distance = ratio(F.abs("widest.negated_gap"), product("contact_values", "prospect_values"))
+    figures = {"distance": distance, "at_value": F.when(distance.isNotNull(), F.col("widest.value"))}
+    return widest.withColumns(figures).drop("widest")
+
+
+def _finite_values(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.unpivot(kept, NUMERICS, "field", "value").where(F.abs("value") < float("inf"))
+
+
+def _both(contacts: DataFrame, prospects: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return contacts.select(*fields, F.lit(True).alias("is_contact")).union(prospects.select(*fields, F.lit(False)))
+
+
+def _count_sides(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(
+        F.count_if("is_contact").alias("contact_rows"), F.count_if(~F.col("is_contact")).alias("prospect_rows")
+    )

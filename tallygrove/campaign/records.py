@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.schemas import CALL_LENGTH, CATEGORIES, NUMERICS, OUTCOME
+from tallygrove.schemas import CALL_LENGTH, CATEGORIES, CONTACT_FIELDS, NUMERICS, OUTCOME
 
 RECORD = "record_id"
 
@@ -67,6 +67,12 @@ def is_usable() -> Column:
     return are_filled(*NUMERICS, *CATEGORIES, OUTCOME)
 
 
+def faulty_fields() -> Column:
+    """The column ``faulty_fields``: the names, in file order, of the fields that make a contact unusable."""
+    required = [name for name in CONTACT_FIELDS.names if name != CALL_LENGTH]
+    return F.array_compact(F.array(*(F.when(~are_filled(name), name) for name in required))).alias("faulty_fields")
+
+
 def usable(contacts: DataFrame) -> DataFrame:
     """The usable contacts, without the call length."""
     return contacts.where(is_usable()).drop(CALL_LENGTH)

@@ -21,9 +21,10 @@ from tallygrove.campaign.balancing import (
 )
 from tallygrove.campaign.classifier import Classifier
 from tallygrove.campaign.encoder import Encoder
-from tallygrove.campaign.evaluation import CONFUSION_COLUMNS, Confusion, sweep_thresholds
+from tallygrove.campaign.evaluation import CONFUSION_COLUMNS, Confusion, call_gains, sweep_thresholds
 from tallygrove.campaign.forest import fit_forest, side_by_side, training_set, with_scores
 from tallygrove.campaign.records import RECORD
+from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
 
 
@@ -41,6 +42,15 @@ def holdout_sweep(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     return sweep.select("threshold_pct", labelled_rows, "tp", "fp", "fn", "tn", "weighted_f1")
 
 
+def holdout_gains(contacts: DataFrame, seed: int = SEED) -> DataFrame:
+    """How many of the test side's subscribers are reached by calling each further tenth of it."""
+    split, classifier = _fit_on_training_side(contacts, seed)
+    scored = classifier.score(split.test_rows()).select(RECORD, "label", "probability")
+    # Ranking reads its input twice, and the forest should be walked only once.
+    scored = Scratch(contacts.sparkSession).materialize(scored, "scores")
+    return call_gains(scored, size=split.labelled(TEST).balance.rows, repeats=split.labelled(TRAIN).balance.ratio)
+
+
 def field_importances(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """Which fields drive a forest that is fitted on all records, balanced."""
     importances = Classifier.fit_on_all(contacts, seed=seed).field_importances()
@@ -65,10 +75,9 @@ def compare_balancing(contacts: DataFrame, seed: int = SEED) -> DataFrame:
 
     def test(balancing: str) -> tuple:
         copies, training_size = variants[balancing]
-        encoded = copies.select("*", features)
-        with training_set(encoded.where(on_side(TRAIN)), training_size) as rows:
+        with training_set(copies.where(on_side(TRAIN)), training_size, features) as rows:
             forest = fit_forest(rows, seed=seed)
-        confusion = Confusion.count(with_scores(encoded.where(on_side(TEST)), forest))
+        confusion = Confusion.count(with_scores(copies.where(on_side(TEST)).select("label", features), forest))
         return balancing, labelled.balance.rows, find_leaks(copies).where("leaked").count(), *astuple(confusion)
 
     spark = contacts.sparkSession

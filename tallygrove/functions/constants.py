@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Sequence[int | str], element_type: str) -> Column:
-    """``values`` as one literal. ``F.lit`` would put a node for each of them into the plan."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+def constant(value: list | dict, kind: str) -> Column:
+    """An array or a map of type ``kind`` as one literal. ``F.lit`` would put a node per element into the plan."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.constants import constant_array
+from tallygrove.functions.constants import constant
 
 BUCKETS = 4096
 MIN_SLICE_ROWS = 25_000
@@ -36,7 +36,7 @@ class KeySpread:
 
     def slices_of(self, key: str) -> Column:
         counts = [self.slices.get(bucket, 1) for bucket in range(BUCKETS)]
-        return F.get(constant_array(counts, "int"), _bucket(key))
+        return F.get(constant(counts, "array<int>"), _bucket(key))
 
     def to_json(self) -> dict[str, Any]:
         """A form that can be kept beside a stored table, which then has to be measured only once."""

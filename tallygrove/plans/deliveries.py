@@ -6,14 +6,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.campaign.headers import check_headers
+from tallygrove.campaign.line_checks import check_headers, unusable_lines
 from tallygrove.jobs import loading, overrun_reports
 from tallygrove.plans import sql
-from tallygrove.schemas import CONTACT_FIELDS, EXECUTIONS
-from tallygrove.sources.lines import delivered_files
+from tallygrove.schemas import CALL_LENGTH, CONTACT_FIELDS, EXECUTIONS, NUMERICS
+from tallygrove.sources.lines import PLACE, delivered_files
 from tallygrove.sources.scratch import scratch_path
 from tallygrove.sources.tables import read_table
-from tallygrove.spending import line_checks
+from tallygrove.spending import line_checks, line_totals
 
 
 def load_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def strict_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the place and first fault of every line on which the strict report would stop."""
     institutions = line_checks.check_institution_lines(read_table(spark, data_dir, "institution_lines"))
     executions = line_checks.check_execution_lines(read_table(spark, data_dir, "execution_lines"))
-    return line_checks.strict_rejects(institutions, executions, "line_id", "file_name", "line_no")
+    return line_checks.strict_rejects(institutions, executions, *PLACE)
 
 
 STRICT_LINE_REJECTS_SQL = f"""
@@ -128,17 +128,37 @@ SELECT file_name, len(differing)::INT AS mismatches, differing[1] AS first_misma
 """
 
 
+def contact_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the place and the faulty fields of every campaign line on which strict preparation would stop."""
+    return unusable_lines(read_table(spark, data_dir, "bank_contact_lines"))
+
+
+_NAMES_IF_FAULTY = ", ".join(
+    f"CASE WHEN {f'isfinite({name}) IS NOT TRUE' if name in NUMERICS else f'{name} IS NULL'} THEN '{name}' END"
+    for name in CONTACT_FIELDS.names
+    if name != CALL_LENGTH
+)
+
+CONTACT_LINE_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, list_filter([{_NAMES_IF_FAULTY}], lambda name: name IS NOT NULL) AS faulty_fields
+FROM (SELECT line_id, file_name, line_no, {sql.CONTACT_COLUMNS} FROM {sql.lenient_fields('bank_contact_lines')})
+WHERE line_no <> 1 AND len(faulty_fields) > 0
+"""
+
+
 def overrun_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lenient report job, from the files to a CSV of overpaid names in whole units."""
     return overrun_reports.report_by_name(spark, *_report_paths(spark, data_dir)).rows
 
 
-OVERRUN_REPORT_BY_NAME_SQL = f"""
-WITH payments AS (
+_LENIENT_PAYMENTS = f"""payments AS (
     SELECT {sql.as_integer('f[3]')} AS id_instituicao,
            {sql.as_amount('f[7]', 'DECIMAL(10, 0)')} - {sql.as_amount('f[6]', 'DECIMAL(10, 0)')} AS difference
     FROM {sql.lenient_fields('execution_lines')}
-)
+)"""
+
+OVERRUN_REPORT_BY_NAME_SQL = f"""
+WITH {_LENIENT_PAYMENTS}
 SELECT nome, cnpj, sum(difference)::DECIMAL(21, 0) AS overrun
 FROM payments JOIN ({LOAD_INSTITUTIONS_SQL}) USING (id_instituicao)
 WHERE id_instituicao <> -1 GROUP BY nome, cnpj HAVING overrun > 0
@@ -159,20 +179,39 @@ def overrun_report_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Exact for amounts of up to 24 whole digits and 12 decimals; the job itself has no such limit.
-OVERRUN_REPORT_BY_ID_SQL = f"""
-WITH payments AS (
+_STRICT_SUMS = f"""strict_payments AS (
     SELECT {sql.as_integer('f[3]')} AS id_instituicao,
            try_cast(f[7] AS DECIMAL(36, 12)) - try_cast(f[6] AS DECIMAL(36, 12)) AS difference
     FROM {sql.strict_fields('execution_lines')}
     WHERE {sql.is_strict_amount('f[6]')} AND {sql.is_strict_amount('f[7]')}
-), overruns AS (
-    SELECT id_instituicao, sum(difference)::VARCHAR::DOUBLE AS overrun FROM payments WHERE id_instituicao <> -1
-    GROUP BY id_instituicao HAVING sum(difference) > 0 AND count(difference) = count(*)
-), entries AS (
+), strict_sums AS (
+    SELECT id_instituicao, sum(difference)::VARCHAR::DOUBLE AS overrun FROM strict_payments WHERE id_instituicao <> -1
+    GROUP BY id_instituicao HAVING count(difference) = count(*)
+)"""
+
+OVERRUN_REPORT_BY_ID_SQL = f"""
+WITH {_STRICT_SUMS}, entries AS (
     SELECT {sql.as_integer('f[1]')} AS id_instituicao, f[3] AS nome
     FROM {sql.strict_fields('institution_lines')} WHERE f[3] IS NOT NULL
 )
-SELECT id_instituicao, overrun, nome FROM overruns JOIN entries USING (id_instituicao)
+SELECT id_instituicao, overrun, nome FROM strict_sums JOIN entries USING (id_instituicao) WHERE overrun > 0
+"""
+
+
+def overrun_disputed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids that only one of the two report jobs takes for overpaid, because they read the lines differently."""
+    return line_totals.disputed_overruns(read_table(spark, data_dir, "execution_lines"))
+
+
+OVERRUN_DISPUTED_IDS_SQL = f"""
+WITH {_STRICT_SUMS}, {_LENIENT_PAYMENTS}, lenient_sums AS (
+    SELECT id_instituicao, sum(difference)::DECIMAL(21, 0) AS lenient_overrun
+    FROM payments WHERE id_instituicao <> -1 GROUP BY id_instituicao
+)
+SELECT id_instituicao, lenient_overrun, overrun AS strict_overrun,
+       CASE WHEN lenient_overrun > 0 THEN 'lenient' ELSE 'strict' END AS overpaid_under
+FROM lenient_sums FULL JOIN strict_sums USING (id_instituicao)
+WHERE coalesce(lenient_overrun > 0, false) <> coalesce(overrun > 0, false)
 """
 
 

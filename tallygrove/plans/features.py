@@ -75,6 +75,29 @@ FROM dictionary FULL JOIN arrivals USING (field, category) WHERE field <> 'y'
 """
 
 
+def prospect_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric of the prospects has moved from what the forest was trained on."""
+    return profile.numeric_drift(
+        read_table(spark, data_dir, "bank_contacts"), read_table(spark, data_dir, "bank_prospects")
+    )
+
+
+PROSPECT_NUMERIC_DRIFT_SQL = f"""
+WITH {sql.DICTIONARY}, cells AS (
+    SELECT field, value, 1 AS contact, 0 AS prospect FROM {sql.cells('usable', NUMERICS)}
+    UNION ALL
+    SELECT field, value, 0, 1 FROM {sql.cells('bank_prospects', NUMERICS)} WHERE isfinite(value)
+), gaps AS (
+    SELECT field, value, sum(contact) OVER whole AS contacts, sum(prospect) OVER whole AS prospects,
+           abs(sum(contact) OVER so_far * prospects - sum(prospect) OVER so_far * contacts) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY field), so_far AS (PARTITION BY field ORDER BY value)
+)
+SELECT field, contacts::BIGINT AS contact_values, prospects::BIGINT AS prospect_values,
+       gap / nullif(contacts * prospects, 0) AS distance, CASE WHEN distance IS NOT NULL THEN value END AS at_value
+FROM gaps QUALIFY row_number() OVER (PARTITION BY field ORDER BY gap DESC, value) = 1
+"""
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the dictionaries that number the values of the categories and the outcome."""
     return preparation.publish_encoder(read_table(spark, data_dir, "bank_contacts"), scratch_path(spark, "encoder"))

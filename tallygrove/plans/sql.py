@@ -69,12 +69,12 @@ def is_strict_amount(text: str) -> str:
     return f"regexp_full_match({text}, ' *({NUMBER}|NaN) *')"
 
 
-_CONTACT_COLUMNS = ", ".join(
+CONTACT_COLUMNS = ", ".join(
     f"{as_double(f'f[{position}]') if name in NUMERICS else f'f[{position}]'} AS {name}"
     for position, name in enumerate(CONTACT_FIELDS.names, start=1)
 )
 
-PARSED_CONTACTS = f"parsed AS (SELECT {_CONTACT_COLUMNS} FROM {lenient_fields('bank_contact_lines')} WHERE line_no <> 1)"
+PARSED_CONTACTS = f"parsed AS (SELECT {CONTACT_COLUMNS} FROM {lenient_fields('bank_contact_lines')} WHERE line_no <> 1)"
 
 IS_COMPLETE = " AND ".join(
     [*(f"coalesce(isfinite({name}), false)" for name in NUMERICS), *(f"{name} IS NOT NULL" for name in CATEGORIES)]
@@ -83,7 +83,10 @@ IS_COMPLETE = " AND ".join(
 
 def cells(table: str, fields: tuple[str, ...]) -> str:
     """One row of ``table`` per field, with the ``field``, its ``position`` and its ``value``."""
-    selects = (f"SELECT *, '{name}' AS field, {at} AS position, {name} AS value FROM {table}" for at, name in enumerate(fields))
+    selects = (
+        f"SELECT *, '{name}' AS field, {position} AS position, {name} AS value FROM {table}"
+        for position, name in enumerate(fields)
+    )
     return f"({' UNION ALL '.join(selects)})"
 
 

@@ -41,9 +41,13 @@ EXECUTIONS = schema_of(
     data_final=DateType(),
 )
 
-EXECUTION_REVISIONS = StructType(
-    [*schema_of(revision_id=LongType(), revised_at=TimestampNTZType()), *EXECUTIONS]
-)
+EXECUTION_REVISIONS = StructType([*schema_of(revision_id=LongType(), revised_at=TimestampNTZType()), *EXECUTIONS])
+
+
+def executions_in(money: DecimalType) -> StructType:
+    """``EXECUTIONS`` with another type for its two amounts."""
+    return schema_of(**{field.name: money if field.dataType == CENTS else field.dataType for field in EXECUTIONS})
+
 
 CONTACT_FIELDS = schema_of(
     age=DoubleType(),

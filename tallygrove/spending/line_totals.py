@@ -1,4 +1,4 @@
-"""Overruns straight from spending lines, under the strict reading and without any rounding."""
+"""Overruns straight from spending lines: exact ones under the strict reading, and how the lenient one differs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.exact_sum import exact_net, tally
+from tallygrove.operators.projection import computed_once
+from tallygrove.schemas import WHOLE_UNITS, WHOLE_UNITS_TOTAL, executions_in
+from tallygrove.sources.lines import parse_lines
+from tallygrove.sources.scratch import Scratch
 from tallygrove.spending.line_checks import FAULT, check_execution_lines, is_rejected
-from tallygrove.spending.totals import INSTITUTION, names_someone
+from tallygrove.spending.totals import INSTITUTION, institution_overruns, names_someone, or_zero
+
+_AMOUNTS = ("valor_total", "valor_contrato")
 
 
 def tally_lines(lines: DataFrame) -> DataFrame:
@@ -17,7 +23,7 @@ def tally_lines(lines: DataFrame) -> DataFrame:
     and ``copies`` counts equal ones.
     """
     if_rejected = {name: F.when(is_rejected(), F.col(name)) for name in lines.columns}
-    if_accepted = {name: F.when(~is_rejected(), F.trim(name)) for name in ("valor_total", "valor_contrato")}
+    if_accepted = {name: F.when(~is_rejected(), F.trim(name)) for name in _AMOUNTS}
     checked = check_execution_lines(lines).withColumns(if_rejected | if_accepted)
     return tally(checked, [INSTITUTION, *lines.columns, *FAULT], plus="valor_total", minus="valor_contrato")
 
@@ -26,3 +32,20 @@ def strict_overruns(tallied: DataFrame) -> DataFrame:
     """Per institution of ``tally_lines``, its ``overrun`` as a double and the exact ``sign``; null with a NaN."""
     payments = tallied.where(~is_rejected() & names_someone(INSTITUTION))
     return exact_net(payments, INSTITUTION).withColumnRenamed("net", "overrun")
+
+
+def disputed_overruns(lines: DataFrame) -> DataFrame:
+    """Ids that are overpaid under one reading of the lines and not under the other, named in ``overpaid_under``.
+
+    The lenient reading drops commas and rounds to whole units; the strict one allows spaces and keeps every
+    digit. An overrun is null if its reading finds no sum for the id.
+    """
+    executions = computed_once(parse_lines(lines, executions_in(WHOLE_UNITS)).select(INSTITUTION, *_AMOUNTS))
+    lenient = institution_overruns(executions).select(
+        INSTITUTION, F.col("overrun").cast(WHOLE_UNITS_TOTAL).alias("lenient_overrun")
+    )
+    tallied = Scratch(lines.sparkSession).materialize(tally_lines(lines.select("line_text")), "payments")
+    strict = strict_overruns(tallied).withColumnRenamed("overrun", "strict_overrun")
+    strictly, leniently = or_zero("sign") > 0, or_zero("lenient_overrun") > 0
+    disputed = lenient.join(strict, INSTITUTION, "full").where(strictly != leniently)
+    return disputed.withColumn("overpaid_under", F.when(strictly, "strict").otherwise("lenient")).drop("sign")
