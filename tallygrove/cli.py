@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrove.campaign.portable import HANDLE_INVALID
 from tallygrove.catalog import named_queries
 from tallygrove.errors import TallygroveError
 from tallygrove.jobs import loading, overrun_reports, preparation, revisions, scoring, training
@@ -31,6 +32,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
     return publish_table(rows, output) if output else rows
 
 
+def train_untuned(spark: SparkSession, contacts_path: str, model_folder: str, seed: int) -> None:
+    """Fit and save encoder and forest from typed contacts, with the default settings."""
+    scoring.publish_classifier(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed=seed)
+
+
 def train_leak_free(spark: SparkSession, contacts_path: str, model_folder: str, seed: int) -> DataFrame:
     """Tune and save encoder and forest from typed contacts, keeping the test records out of it."""
     return training.train_leak_free(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed=seed)
@@ -96,6 +102,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "use_sql": {"action": "store_true", "help": "run the report as a SQL statement"},
     "keep_cents": {"action": "store_true", "help": "do not round amounts to whole units"},
     "seed": {"type": int, "default": training.SEED, "help": "seed of the splits and the forest"},
+    "handle_invalid": {"choices": HANDLE_INVALID, "default": "error", "help": "for nulls and unknown values"},
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "output": {"help": "publish the result in this folder"},
 }
@@ -114,6 +121,7 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "train": training.train,
     "build-model": training.build_model,
     "train-leak-free": train_leak_free,
+    "train-untuned": train_untuned,
     "score": score,
     "stream-landing": stream_landing,
     "stream-by-name": stream_by_name,

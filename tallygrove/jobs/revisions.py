@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.errors import SetupError
 from tallygrove.jobs.stored_totals import StoredTotals
-from tallygrove.operators.joins import KeySpread, measure_spread
 from tallygrove.schemas import EXECUTION_REVISIONS, EXECUTIONS
 from tallygrove.sources.tables import fingerprint, read_parquet
-from tallygrove.sources.versions import TABLE, VersionedFolder, resolve_table
+from tallygrove.sources.versions import TABLE, VersionedFolder, publish_table, resolve_table
 from tallygrove.spending.revisions import (
     EXECUTION,
     changes_to_totals,
@@ -51,7 +50,7 @@ class ExecutionStore:
     def start_from(self, executions: DataFrame) -> None:
         """Store the starting table, unless this store already has one."""
         if self._originals.current() is None:
-            with self._originals.publish(spread=measure_spread(executions, EXECUTION).to_json()) as version:
+            with self._originals.publish() as version:
                 executions.select(EXECUTIONS.names).write.parquet(version.part(TABLE))
 
     def merge(self, revisions: DataFrame) -> None:
@@ -68,9 +67,8 @@ class ExecutionStore:
 
     def table(self) -> DataFrame:
         """The current executions, with the ``revision_id`` that each comes from or null."""
-        start = self._originals.require()
-        originals = _read_executions(self._spark, start.part(TABLE))
-        return revised_executions(originals, self._merged(_WINNERS), KeySpread.from_json(start.notes["spread"]))
+        originals = _read_executions(self._spark, self._originals.require().part(TABLE))
+        return revised_executions(originals, self._merged(_WINNERS))
 
     def rejected(self) -> DataFrame:
         """Every revision set aside so far, once."""
@@ -99,8 +97,7 @@ class RevisedTotals:
         source = fingerprint(spark, resolve_table(spark, executions_path))
         stored = self._versions.current()
         if stored is None:
-            spread = measure_spread(self._originals, EXECUTION).to_json()
-            with self._versions.publish(source=source, spread=spread, revised=False) as version:
+            with self._versions.publish(source=source, revised=False) as version:
                 self._totals.write(institution_totals(self._originals), version)
         elif stored.notes["source"] != source:
             raise SetupError(f"the totals in {folder} started from other files than those in {executions_path}")
@@ -111,8 +108,7 @@ class RevisedTotals:
         earlier_winners = _read_revisions(self._spark, earlier.part(_WINNERS)) if earlier.notes["revised"] else None
         with self._versions.publish(**earlier.notes | {"revised": True}) as version:
             winners = version.store(winning_revisions(revisions, earlier_winners), _WINNERS)
-            spread = KeySpread.from_json(earlier.notes["spread"])
-            self._totals.add(changes_to_totals(self._originals, earlier_winners, winners, spread), earlier, version)
+            self._totals.add(changes_to_totals(self._originals, earlier_winners, winners), earlier, version)
         return report_movements(self._totals.read(earlier), self._totals.read(version))
 
     def totals(self) -> DataFrame:
@@ -124,12 +120,17 @@ class RevisedTotals:
         return self._totals.report(self._versions.require())
 
 
-def merge_revisions(spark: SparkSession, executions_path: str, revisions_path: str, store_folder: str) -> DataFrame:
-    """Merge Parquet revisions into the store, which starts from the executions on its first run."""
+def merge_revisions(
+    spark: SparkSession, executions_path: str, revisions_path: str, store_folder: str, output: str | None = None
+) -> DataFrame:
+    """Merge Parquet revisions into the store, which starts from the executions on its first run.
+
+    With ``output``, the merged table is also published there as plain Parquet, for the reports to read.
+    """
     store = ExecutionStore(spark, store_folder)
     store.start_from(_read_executions(spark, executions_path))
     store.merge(_read_revisions(spark, revisions_path))
-    return store.table()
+    return publish_table(store.table(), output) if output else store.table()
 
 
 def refresh_totals(spark: SparkSession, executions_path: str, revisions_path: str, store_folder: str) -> DataFrame:

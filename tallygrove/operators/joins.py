@@ -1,24 +1,26 @@
-"""A many-to-one join that splits hot keys over many tasks.
+"""Many-to-one joins that split hot keys over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The usual lookup
 table here is an aggregate on the join key, which is not shuffled again, so the split is made by salting.
-Nothing is forced into a broadcast: Spark still broadcasts the table if it finds it small enough.
+Spark still broadcasts the table if it finds it small enough.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from math import ceil
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallygrove.functions.constants import constant
+from tallygrove.session import broadcast_limit
 
 BUCKETS = 4096
 MIN_SLICE_ROWS = 25_000
 
+_ID_BYTES = 8
 _SLICE = "_slice"
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -38,14 +40,6 @@ class KeySpread:
         counts = [self.slices.get(bucket, 1) for bucket in range(BUCKETS)]
         return F.get(constant(counts, "array<int>"), _bucket(key))
 
-    def to_json(self) -> dict[str, Any]:
-        """A form that can be kept beside a stored table, which then has to be measured only once."""
-        return {"rows": self.rows, "slices": [list(entry) for entry in sorted(self.slices.items())]}
-
-    @classmethod
-    def from_json(cls, stored: dict[str, Any]) -> KeySpread:
-        return cls(stored["rows"], dict(stored["slices"]))
-
 
 def measure_spread(rows: DataFrame, key: str, weight: str | None = None) -> KeySpread:
     """Count all rows by the hash bucket of their key. ``weight`` names a column of counts already made.
@@ -81,3 +75,17 @@ def lookup_join(
     dealt = rows.withColumn(_SLICE, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
     repeated = table.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [key, _SLICE], how).drop(_SLICE)
+
+
+def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join with ``ids``, a single column of distinct 64-bit ids.
+
+    Spark takes a few ids that are filtered out of a large table to be large too, and shuffles all ``rows``.
+    So they are counted here and broadcast if they fit the session's limit; beyond it this is a ``lookup_join``.
+    """
+    (key,) = ids.schema
+    if key.dataType != LongType():
+        raise TypeError(f"only 64-bit ids have a known size, and {key.name} is {key.dataType.simpleString()}")
+    if ids.count() * _ID_BYTES <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(ids), key.name, how)
+    return lookup_join(rows, ids, key.name, how)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
+_BYTE_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(local: bool = False) -> SparkSession:
     """Start a session; unless ``local`` is set, master and sizing are left to ``spark-submit``."""
@@ -13,6 +17,7 @@ def build_session(local: bool = False) -> SparkSession:
     if local:
         builder = (
             builder.master("local[*]")
+            .config("spark.driver.memory", os.environ.get("SPARK_DRIVER_MEMORY", "4g"))
             .config("spark.sql.shuffle.partitions", os.cpu_count() or 1)
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
@@ -22,3 +27,10 @@ def build_session(local: bool = False) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)

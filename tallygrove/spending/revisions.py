@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.operators.joins import KeySpread, lookup_join
+from tallygrove.operators.joins import match_ids
 from tallygrove.schemas import EXECUTION_REVISIONS, EXECUTIONS
 from tallygrove.spending.totals import INSTITUTION, counting, money_sum, or_zero
 
@@ -35,17 +35,15 @@ def winning_revisions(revisions: DataFrame, earlier_winners: DataFrame | None =
     return winners.select(EXECUTION, "state.*", "newly_revised")
 
 
-def revised_executions(originals: DataFrame, winners: DataFrame, spread: KeySpread | None = None) -> DataFrame:
+def revised_executions(originals: DataFrame, winners: DataFrame) -> DataFrame:
     """The current executions, with the ``revision_id`` that each comes from or null."""
-    untouched = lookup_join(originals, winners.select(EXECUTION), EXECUTION, "left_anti", spread)
+    untouched = match_ids(originals, winners.select(EXECUTION), "left_anti")
     return winners.select(*EXECUTIONS.names, "revision_id").unionByName(
         untouched.select(EXECUTIONS.names), allowMissingColumns=True
     )
 
 
-def changes_to_totals(
-    originals: DataFrame, earlier_winners: DataFrame | None, winners: DataFrame, spread: KeySpread | None = None
-) -> DataFrame:
+def changes_to_totals(originals: DataFrame, earlier_winners: DataFrame | None, winners: DataFrame) -> DataFrame:
     """What must be added to ``institution_totals`` when ``winners`` take the place of ``earlier_winners``.
 
     Of the originals, only the rows that are revised for the first time are summed again.
@@ -55,7 +53,7 @@ def changes_to_totals(
         return counting(rows).select(EXECUTION, INSTITUTION, "difference", F.lit(sign).alias("sign"))
 
     newly_revised = winners.where("newly_revised").select(EXECUTION)
-    superseded = lookup_join(signed(originals, -1), newly_revised, EXECUTION, "left_semi", spread)
+    superseded = match_ids(signed(originals, -1), newly_revised, "left_semi")
     entries = signed(winners, 1).unionByName(superseded)
     if earlier_winners is not None:
         entries = entries.union(signed(earlier_winners, -1))

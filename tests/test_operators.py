@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tallygrove.operators import components, joins
 from tallygrove.operators.components import connected_components
 from tallygrove.operators.exact_sum import exact_net, tally
-from tallygrove.operators.joins import KeySpread, lookup_join, measure_spread
+from tallygrove.operators.joins import lookup_join, match_ids, measure_spread
 from tallygrove.operators.ranking import rank_rows
 from tallygrove.operators.repetition import repeat_rows
 from tallygrove.sources.filesystem import write_and_read
 from tallygrove.sources.tables import small_table
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -65,11 +65,19 @@ def test_lookup_refuses_what_salting_would_get_wrong(spark):
         lookup_join(longs, longs, "id", "full")
     with pytest.raises(TypeError, match="same type"):
         lookup_join(longs, ints, "id")
-
-
-def test_a_spread_survives_being_stored():
-    spread = KeySpread(100, {7: 3, 2: 5})
-    assert KeySpread.from_json(spread.to_json()) == spread
+    with pytest.raises(TypeError, match="known size"):
+        match_ids(ints, ints, "left_semi")
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "broadcast"), [("1KB", True), ("1023", False), ("-1", False)])
+def test_ids_are_broadcast_only_within_the_limit_of_the_session(spark, how, limit, broadcast):
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id END AS id")
+    ids = spark.range(100_000).where("id < 128")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        matched = match_ids(rows, ids, how)
+        assert ("BroadcastHashJoin" in executed_plan(matched)) == broadcast
+        assert_rows(matched, rows.join(ids, "id", how))
 
 
 def test_ranking_carries_places_and_sums_across_ranges(spark):
