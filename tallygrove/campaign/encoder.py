@@ -25,11 +25,11 @@ ENCODER = "encoder"
 
 # The dictionaries travel inside the query plan and set the width of every vector.
 MAX_DICTIONARY_ENTRIES = 10_000
+# Looking a value's indicators up is fastest, but the table grows with the square of their number.
+MAX_READY_MADE_INDICATORS = 100
 
 _DICTIONARY = "field string, category string, frequency bigint, category_index int"
 _NO_SLOT = -1
-# Ready-made indicators take space that grows with the square of their number.
-_MAX_READY_MADE_INDICATORS = 100
 
 
 def category_frequencies(rows: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ class Encoder:
     def _indicators(self, field: str) -> Column:
         """The indicators of a row's value, or null if the value has no index."""
         width, indexes = self._width(field), self._indexes(field)
-        if width <= _MAX_READY_MADE_INDICATORS:
+        if width <= MAX_READY_MADE_INDICATORS:
             patterns = {value: [float(slot == index) for slot in range(width)] for value, index in indexes.items()}
             return _look_up(field, patterns, "array<double>")
         # Every pattern of indicators is a slice of one constant array: zeros, a single 1, zeros.

@@ -54,7 +54,9 @@ def numeric_cut_points(contacts: DataFrame, percent_points: Sequence[int] = BIN_
 
 def subscription_rates(contacts: DataFrame) -> DataFrame:
     """The share of label 1 for each category value, and its ``lift`` over the share among all records."""
-    cells = usable(contacts).unpivot(OUTCOME, CATEGORIES, "field", "category")
+    # With ``unpivot`` in place of ``stack``, Spark does not see that both uses of the counts are the same scan.
+    pairs = ", ".join(f"'{field}', {field}" for field in CATEGORIES)
+    cells = usable(contacts).selectExpr(OUTCOME, f"stack({len(CATEGORIES)}, {pairs}) AS (field, category)")
     rate = ratio(F.col("positive_rows"), F.col("contact_rows"))
     figures = {"positive_rate": rate, "lift": ratio(rate, F.col("overall_rate"))}
     return count_labels(cells, "field", "category").withColumns(figures).drop("overall_rate")

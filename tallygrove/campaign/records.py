@@ -99,8 +99,7 @@ def count_labels(rows: DataFrame, *keys: str) -> DataFrame:
     ``overall_rate`` is the share of label 1 over all groups. Which outcomes have a label is read off the
     same counts, so the rows are scanned only once; the windows and the broadcast see those two outcomes.
     """
-    # The join would add this filter to one use of the counts alone, and Spark could no longer share them.
-    counts = rows.where(F.col(OUTCOME).isNotNull()).groupBy(*keys, OUTCOME).count()
+    counts = rows.groupBy(*keys, OUTCOME).count()
     outcomes = labelled_outcomes(counts.groupBy(OUTCOME).agg(F.sum("count").alias("count")))
     ranked = outcomes.withColumn("label", F.row_number().over(Window.orderBy(_commonest_first())) - 1)
     contact_rows, positive_rows = F.sum("count"), F.sum(F.col("count") * F.col("label"))

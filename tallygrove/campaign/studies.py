@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from tallygrove.campaign.balancing import (
 from tallygrove.campaign.classifier import Classifier
 from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.evaluation import CONFUSION_COLUMNS, Confusion, call_gains, sweep_thresholds
-from tallygrove.campaign.forest import fit_forest, side_by_side, training_set, with_scores
+from tallygrove.campaign.forest import fit_forest, training_set, with_scores
 from tallygrove.campaign.records import RECORD
+from tallygrove.session import side_by_side
 from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
 
@@ -82,7 +84,7 @@ def compare_balancing(contacts: DataFrame, seed: int = SEED) -> DataFrame:
 
     spark = contacts.sparkSession
     columns = f"balancing string, labelled_rows bigint, leaked_records bigint, {CONFUSION_COLUMNS}"
-    return small_table(spark, side_by_side(spark, test, list(variants)), columns)
+    return small_table(spark, side_by_side(spark, *(partial(test, balancing) for balancing in variants)), columns)
 
 
 def _fit_on_training_side(contacts: DataFrame, seed: int) -> tuple[RecordSplit, Classifier]:

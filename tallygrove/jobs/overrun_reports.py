@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from tallygrove.errors import RejectedInputError
 from tallygrove.schemas import CENTS, CENTS_TOTAL, NO_ID, WHOLE_UNITS, WHOLE_UNITS_TOTAL
+from tallygrove.session import side_by_side
 from tallygrove.sources.delimited import SEPARATOR, read_executions, read_institutions, run_stamp, write_report
 from tallygrove.sources.lines import read_text_lines
 from tallygrove.sources.scratch import Scratch
@@ -109,8 +110,11 @@ def report_by_id(
     rejected_path = None if strict else f"{path}_rejected"
     with Scratch(spark) as scratch:
         # Rejects and report both come from these two tables, so each input is read once.
-        registry = scratch.materialize(check_institution_lines(read_text_lines(spark, institutions_path)), "registry")
-        payments = scratch.materialize(tally_lines(read_text_lines(spark, executions_path)), "payments")
+        registry, payments = side_by_side(
+            spark,
+            lambda: scratch.materialize(check_institution_lines(read_text_lines(spark, institutions_path)), "registry"),
+            lambda: scratch.materialize(tally_lines(read_text_lines(spark, executions_path)), "payments"),
+        )
 
         rejects = strict_rejects(registry.withColumn("copies", F.lit(1)), payments, "file_name", "line_text", "copies")
         if rejected_path:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.errors import SetupError
 from tallygrove.jobs.stored_totals import StoredTotals
 from tallygrove.schemas import EXECUTION_REVISIONS, EXECUTIONS
+from tallygrove.session import side_by_side
 from tallygrove.sources.tables import fingerprint, read_parquet
 from tallygrove.sources.versions import TABLE, VersionedFolder, publish_table, resolve_table
 from tallygrove.spending.revisions import (
-    EXECUTION,
     changes_to_totals,
     report_movements,
     revised_executions,
@@ -62,8 +62,11 @@ class ExecutionStore:
             earlier_winners = _read_revisions(self._spark, earlier.part(_WINNERS))
             rejected = rejected.union(_read_revisions(self._spark, earlier.part(_REJECTED)))
         with self._revisions.publish() as version:
-            winning_revisions(revisions, earlier_winners).write.parquet(version.part(_WINNERS))
-            rejected.distinct().write.parquet(version.part(_REJECTED))
+            side_by_side(
+                self._spark,
+                lambda: version.store(winning_revisions(revisions, earlier_winners), _WINNERS),
+                lambda: version.store(rejected.distinct(), _REJECTED),
+            )
 
     def table(self) -> DataFrame:
         """The current executions, with the ``revision_id`` that each comes from or null."""

@@ -32,8 +32,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     scratch = Scratch(links.sparkSession)
     edges = scratch.materialize(_both_ways(links, one, other), "edges")
     steps: list[tuple[DataFrame, KeySpread]] = []
-    while (spread := measure_spread(edges, "node")).rows > LAST_STEP_EDGES:
-        groups = _form_groups(edges, seed=len(steps))
+    while edges.count() > LAST_STEP_EDGES:
+        groups, spread = _form_groups(edges, seed=len(steps)), measure_spread(edges, "node")
         steps.append((groups, spread))
         edges = scratch.materialize(_contract(edges, groups, spread), "edges")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallygrove.functions.constants import constant
-from tallygrove.session import broadcast_limit
+from tallygrove.session import broadcast_limit, estimated_bytes
 
 BUCKETS = 4096
 MIN_SLICE_ROWS = 25_000
@@ -31,9 +31,8 @@ def _bucket(key: str) -> Column:
 
 @dataclass(frozen=True)
 class KeySpread:
-    """How many rows there are, and into how many slices each overfull hash bucket of keys is cut."""
+    """Into how many slices each overfull hash bucket of keys is cut."""
 
-    rows: int
     slices: dict[int, int]
 
     def slices_of(self, key: str) -> Column:
@@ -45,12 +44,13 @@ def measure_spread(rows: DataFrame, key: str, weight: str | None = None) -> KeyS
     """Count all rows by the hash bucket of their key. ``weight`` names a column of counts already made.
 
     No other column is read, and each task reports at most ``BUCKETS`` counts however many keys it sees.
+    Rows that Spark would broadcast whole cannot overload a task, and are not counted.
     """
+    if weight is None and estimated_bytes(rows) <= broadcast_limit(rows.sparkSession):
+        return KeySpread({})
     counts = dict(rows.groupBy(_bucket(key)).agg(F.sum(weight or F.lit(1))).collect())
-    total = sum(counts.values())
-    slice_rows = max(MIN_SLICE_ROWS, 2 * total // BUCKETS)
-    slices = {bucket: ceil(count / slice_rows) for bucket, count in counts.items() if count > slice_rows}
-    return KeySpread(total, slices)
+    slice_rows = max(MIN_SLICE_ROWS, 2 * sum(counts.values()) // BUCKETS)
+    return KeySpread({bucket: ceil(count / slice_rows) for bucket, count in counts.items() if count > slice_rows})
 
 
 def lookup_join(

@@ -10,6 +10,7 @@ from tallygrove.campaign.line_checks import check_headers, unusable_lines
 from tallygrove.jobs import loading, overrun_reports
 from tallygrove.plans import sql
 from tallygrove.schemas import CALL_LENGTH, CONTACT_FIELDS, EXECUTIONS, NUMERICS
+from tallygrove.session import side_by_side
 from tallygrove.sources.lines import PLACE, delivered_files
 from tallygrove.sources.scratch import scratch_path
 from tallygrove.sources.tables import read_table
@@ -216,8 +217,9 @@ WHERE coalesce(lenient_overrun > 0, false) <> coalesce(overrun > 0, false)
 
 
 def _report_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    return (
-        delivered_files(spark, data_dir, "institution_lines"),
-        delivered_files(spark, data_dir, "execution_lines"),
-        scratch_path(spark, "overruns"),
+    institutions, executions = side_by_side(
+        spark,
+        lambda: delivered_files(spark, data_dir, "institution_lines"),
+        lambda: delivered_files(spark, data_dir, "execution_lines"),
     )
+    return institutions, executions, scratch_path(spark, "overruns")

@@ -1,11 +1,18 @@
-"""Start a Spark session and read its settings."""
+"""Start a Spark session, read its settings and estimates, and run independent steps on it at once."""
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+# A step may hold much on the executors: every running fit has its own binned copy of the training rows.
+_STEPS_AT_ONCE = 3
 
 _BYTE_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -34,3 +41,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of ``rows`` when it plans a join. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent ``steps`` so that each uses the executors that the others leave idle; return their results."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in started]

@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrove.schemas import TABLES
 from tallygrove.sources.filesystem import StorePath
@@ -86,6 +87,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def assert_count(hits: int, trials: int, chance: float) -> None:
     """``hits`` lies within five binomial standard deviations of what ``chance`` leads one to expect."""
     assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))

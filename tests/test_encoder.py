@@ -22,6 +22,12 @@ from tests.support import assert_rows
 ONES = [1.0] * len(NUMERICS)
 
 
+@pytest.fixture(params=["narrow", "wide"])
+def narrow_or_wide(request, monkeypatch):
+    if request.param == "wide":
+        monkeypatch.setattr(encoder_module, "MAX_READY_MADE_INDICATORS", 0)
+
+
 def with_jobs(spark, jobs):
     return frame(spark, "bank_contacts", [contact(number, job=job) for number, job in enumerate(jobs)])
 
@@ -31,6 +37,7 @@ def test_values_go_by_frequency_then_by_code_points(spark):
     assert encoder.values("job") == ["c", "", "B", "b", "Ａ", "\U0001f3e6"]
 
 
+@pytest.mark.usefixtures("narrow_or_wide")
 def test_the_last_value_and_unknown_values_set_no_indicator(spark):
     encoder = Encoder.fit(with_jobs(spark, "baccd"))
     vectors = with_jobs(spark, "cabdz").select("job", encoder.features())
@@ -38,6 +45,7 @@ def test_the_last_value_and_unknown_values_set_no_indicator(spark):
     assert_rows(vectors, [(job, ONES + block) for job, block in blocks.items()])
 
 
+@pytest.mark.usefixtures("narrow_or_wide")
 def test_incomplete_comes_before_unseen(spark):
     prospects = [contact(1), contact(2, job="z"), contact(3, job="z", age=float("nan")), contact(4, loan=None)]
     encoded = encode_prospects(frame(spark, "bank_prospects", prospects), Encoder.fit(with_jobs(spark, "ab")))

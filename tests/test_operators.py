@@ -29,10 +29,6 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
-def largest_task(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id END AS key", "id % 2 AS payload")

@@ -3,7 +3,7 @@
 import pytest
 
 from tallygrove.catalog import named_queries
-from tallygrove.operators import joins
+from tallygrove.operators import components, joins
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 EXACT = {name: query for name, query in named_queries().items() if query.sql}
@@ -17,6 +17,7 @@ def test_on_the_sample_tables(spark, medium_data, query):
 
 def test_on_odd_rows_with_hot_keys_split(spark, odd_data, monkeypatch, query):
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(components, "LAST_STEP_EDGES", 4)
     with settings(spark, AS_IF_LARGE):
         assert_matches_sql(query.run(spark, odd_data), query.sql, odd_data)
 

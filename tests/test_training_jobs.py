@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 
 from tallygrove.campaign.forest import load_forest
@@ -10,7 +12,7 @@ from tallygrove.campaign.selection import CopySplit
 from tallygrove.campaign.tuning import Grid
 from tallygrove.errors import TrainingDataError
 from tallygrove.jobs.scoring import load_classifier, publish_call_list, publish_classifier
-from tallygrove.jobs.training import TrainingReport, build_model, train, train_leak_free
+from tallygrove.jobs.training import TRIALS, TrainingReport, build_model, train, train_leak_free
 from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import VersionedFolder, read_published
@@ -37,6 +39,9 @@ def test_training_takes_vectors_and_saves_the_winner(spark, tmp_path):
     assert (forest.getMaxDepth(), forest.getNumTrees) == (settings.max_depth, settings.num_trees)
     assert forest.getThresholds()[1] == settings.threshold
     assert TrainingReport.load(version) == report
+    trials = read_published(spark, f"{tmp_path}/model", TRIALS)
+    assert trials.count() == len(SMALL_GRID.settings())
+    assert_rows(trials.where("is_best").select("max_depth", "num_trees"), [(settings.max_depth, settings.num_trees)])
 
 
 @pytest.mark.parametrize(("labels", "message"), [([0, 0, 2], "label 1 has no rows"), ([0, 1, 1], "rarer")])
@@ -47,6 +52,20 @@ def test_training_refuses_labels_that_cannot_be_balanced(spark, tmp_path, labels
     assert finished_versions(tmp_path / "model") == []
 
 
+def test_training_refuses_vectors_of_different_lengths(spark):
+    table = small_table(spark, [([1.0], 0), ([1.0, 2.0], 0), ([1.0], 1)], TABLE_COLUMNS)
+    with Scratch(spark) as scratch, pytest.raises(TrainingDataError, match="differ in length"):
+        CopySplit.of(table, scratch)
+
+
+def test_training_takes_vectors_with_indexed_categories(spark, tmp_path):
+    rows = spark.range(600).selectExpr("string(id % 6) AS kind", "double(id % 6 IN (1, 4)) AS label")
+    stages = [StringIndexer(inputCol="kind", outputCol="index"), VectorAssembler(inputCols=["index"], outputCol="features")]
+    Pipeline(stages=stages).fit(rows).transform(rows).write.parquet(f"{tmp_path}/table")
+    train(spark, f"{tmp_path}/table", f"{tmp_path}/model", Grid((50,), depths=(1, 2), bins=(10,), tree_counts=(3,)))
+    assert_rows(read_published(spark, f"{tmp_path}/model", TRIALS).select("weighted_f1"), [(1.0,), (1.0,)])
+
+
 def test_identical_rows_are_divided_independently(spark):
     table = small_table(spark, [([0.0], 0)] * 3000 + [([1.0], 1)] * 7, TABLE_COLUMNS)
     with Scratch(spark) as scratch:
