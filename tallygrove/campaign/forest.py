@@ -53,6 +53,22 @@ def as_vectors(rows: DataFrame) -> DataFrame:
     return rows.select(*(vector if name == "features" else name for name in rows.columns))
 
 
+def has_plain_features(rows: DataFrame) -> bool:
+    """Whether all slots are numbers or indicators, so that a fork can compare one slot with one bound."""
+    return "nominal" not in rows.schema["features"].metadata["ml_attr"].get("attrs", {})
+
+
+def _as_training_vectors(rows: DataFrame) -> DataFrame:
+    if has_plain_features(rows):
+        # An indicator splits the same way as a number, and deep fits are a quarter faster on numbers. Like any
+        # number, it gets no split if it is constant in the 10,000 or so rows from which MLlib takes its bins.
+        width = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+    # The assembler makes the vectors sparse, which halves the cache and shortens MLlib's passes over it.
+    dense = as_vectors(rows).withColumnRenamed("features", "dense")
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+
+
 @contextmanager
 def training_set(copies: DataFrame, size: float, features: Column | str = "features") -> Iterator[DataFrame]:
     """Lay about ``size`` copies out for training, and keep them cached inside the block.
@@ -66,9 +82,7 @@ def training_set(copies: DataFrame, size: float, features: Column | str = "featu
     identity = (RECORD, "copy_no")
     placed = copies.repartition(tasks, *identity).sortWithinPartitions(*identity)
     label = F.col("label").cast("double").alias("label", metadata=_TWO_LABELS)
-    dense = as_vectors(placed.select(features, label)).withColumnRenamed("features", "dense")
-    # The assembler makes the vectors sparse, which halves the cache and shortens MLlib's passes over it.
-    rows = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense").persist()
+    rows = _as_training_vectors(placed.select(features, label)).persist()
     try:
         if rows.count() == 0:
             raise TrainingDataError("there are no rows to train on")
