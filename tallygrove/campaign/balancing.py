@@ -87,11 +87,6 @@ class RecordSplit:
         """The test side, each record once."""
         return self.labelled(TEST).records
 
-    def usage(self) -> DataFrame:
-        """Each record's ``side`` and the number of ``copies`` in which it is used there."""
-        copies = F.when(on_side(TRAIN) & (F.col("label") == 1), self.labelled(TRAIN).balance.ratio).otherwise(1)
-        return self.labelled().records.select(RECORD, "label", "side", copies.cast("bigint").alias("copies"))
-
 
 def split_before_oversampling(
     contacts: DataFrame, chances: Mapping[str, float] = TWO_SIDES, seed: int = SEED

@@ -27,9 +27,6 @@ SETTINGS_COLUMNS = "threshold double, max_depth int, max_bins int, num_trees int
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 1_000_000
 
-# Every running fit keeps its own binned copy of the training rows on the executors.
-_FITS_AT_ONCE = 3
-
 # Declaring both labels saves MLlib a pass, and gives two probabilities even if one label is absent.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 

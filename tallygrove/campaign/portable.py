@@ -25,17 +25,19 @@ _PREFIX = "="
 def as_mllib_stages(spark: SparkSession, encoder: Encoder, handle_invalid: str = "error") -> PipelineModel:
     """A model that adds the ``features`` of ``encoder`` as a vector, and its ``label`` if there is an outcome.
 
-    No contacts are read to build it. ``handle_invalid`` says what becomes of a row with a null or an unknown
-    value: ``error`` or ``skip``.
+    No contacts are read to build it. ``handle_invalid`` says what becomes of a row with a null, an unknown
+    value or a number that is not finite: ``error`` or ``skip``.
     """
     if handle_invalid not in HANDLE_INVALID:
         raise ValueError(f"handle_invalid is one of {HANDLE_INVALID}, not {handle_invalid!r}")
     varying = encoder.varying_categories()
     prefixed = ", ".join(f"concat('{_PREFIX}', {field}) AS {field}_value" for field in CATEGORIES)
+    finite = ", ".join(f"if(abs({field}) < double('Infinity'), {field}, NULL) AS {field}_value" for field in NUMERICS)
+    numbers = [f"{field}_value" for field in NUMERICS]
     indicators = [f"{field}_indicators" for field in varying]
     one_hot = OneHotEncoder(inputCols=[f"{field}_index" for field in varying], outputCols=indicators)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {prefixed}, {finite} FROM __THIS__"),
         StringIndexer(
             inputCols=[f"{field}_value" for field in CATEGORIES],
             outputCols=[f"{field}_index" for field in CATEGORIES],
@@ -44,7 +46,7 @@ def as_mllib_stages(spark: SparkSession, encoder: Encoder, handle_invalid: str =
         # An outcome that was never seen gets the next free label, which training leaves out.
         StringIndexer(inputCol=OUTCOME, outputCol="label", handleInvalid="keep"),
         *([one_hot] if varying else []),
-        VectorAssembler(inputCols=[*NUMERICS, *indicators], outputCol="features", handleInvalid=handle_invalid),
+        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features", handleInvalid=handle_invalid),
     ]
     return Pipeline(stages=stages).fit(_rows_in_index_order(spark, encoder))
 
@@ -62,5 +64,5 @@ def _rows_in_index_order(spark: SparkSession, encoder: Encoder) -> DataFrame:
     fields = (*CATEGORIES, OUTCOME)
     by_index = list(zip_longest(*map(encoder.values, fields)))
     rows = [(*values, len(by_index) - index) for index, values in enumerate(by_index)]
-    columns = "".join(f"{field} string, " for field in fields) + "times int"
-    return repeat_rows(small_table(spark, rows, columns), F.col("times"), most=len(rows))
+    values = small_table(spark, rows, "".join(f"{field} string, " for field in fields) + "times int")
+    return repeat_rows(values.withColumns(dict.fromkeys(NUMERICS, F.lit(0.0))), F.col("times"), most=len(rows))

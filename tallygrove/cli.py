@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.campaign.portable import HANDLE_INVALID
 from tallygrove.catalog import named_queries
 from tallygrove.errors import TallygroveError
-from tallygrove.jobs import loading, overrun_reports, preparation, revisions, scoring, training
+from tallygrove.jobs import loading, overrun_reports, preparation, revisions, scoring, splitting, training
 from tallygrove.schemas import BANK_CONTACTS, BANK_PROSPECTS, EXECUTION_REVISIONS, EXECUTIONS, INSTITUTIONS, LINES
 from tallygrove.session import build_session
 from tallygrove.sources.tables import read_parquet
@@ -32,6 +32,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
     return publish_table(rows, output) if output else rows
 
 
+def split(spark: SparkSession, contacts_path: str, output_folder: str, seed: int) -> DataFrame:
+    """Divide typed contacts 80/20, and publish the balanced training side and the test side."""
+    return splitting.publish_split(read_parquet(spark, contacts_path, BANK_CONTACTS), output_folder, seed)
+
+
 def train_untuned(spark: SparkSession, contacts_path: str, model_folder: str, seed: int) -> None:
     """Fit and save encoder and forest from typed contacts, with the default settings."""
     scoring.publish_classifier(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed=seed)
@@ -118,6 +123,7 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "refresh-totals": revisions.refresh_totals,
     "prepare": preparation.prepare,
     "export-encoder": preparation.export_encoder,
+    "split": split,
     "train": training.train,
     "build-model": training.build_model,
     "train-leak-free": train_leak_free,

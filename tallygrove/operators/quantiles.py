@@ -7,20 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The rank of a returned value is off by at most this fraction of its group.
-RANK_ERROR = 0.0002
+from tallygrove.functions.constants import constant
+from tallygrove.functions.lanes import merge_lane
+
+# A KLL sketch of this size takes under 1 MB. It is exact up to that many values, and beyond them misses the
+# rank by less than 0.0001 of the group in 99 cases of 100.
+_SKETCH_SIZE = 1 << 15
 
 
 def approximate_quantiles(rows: DataFrame, key: str, value: str, percent_points: Sequence[int]) -> DataFrame:
     """``percent_point``, the exact ``value_count`` and the ``quantile``, which is one of the group's values.
 
-    Each task condenses its values into a small summary per group, and only summaries are shuffled.
+    ``value`` names a column of doubles. Each task condenses its values into one sketch per group, and only
+    sketches are shuffled.
     """
-    fractions = [point / 100 for point in percent_points]
-    groups = rows.groupBy(key).agg(
-        F.count(value).alias("value_count"),
-        F.percentile_approx(value, fractions, round(1 / RANK_ERROR)).alias("quantiles"),
+    lanes = rows.where(F.col(value).isNotNull()).select(key, value, merge_lane()).groupBy(key, "lane").agg(
+        F.count("*").alias("value_count"), F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch")
+    )
+    fractions = F.lit([point / 100 for point in percent_points])
+    groups = lanes.groupBy(key).agg(
+        F.sum("value_count").alias("value_count"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", _SKETCH_SIZE), fractions).alias("quantiles"),
     )
     points = groups.select(key, "value_count", F.posexplode("quantiles").alias("position", "quantile"))
-    percent_point = F.get(F.lit(list(percent_points)), "position")
+    percent_point = F.get(constant(list(percent_points), "array<int>"), "position")
     return points.select(key, percent_point.alias("percent_point"), "value_count", "quantile")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.campaign import balancing, evaluation, records
+from tallygrove.jobs.splitting import publish_split
 from tallygrove.plans import sql
+from tallygrove.sources.scratch import scratch_path
 from tallygrove.sources.tables import read_table
 
 
@@ -43,8 +45,8 @@ def split_after_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_before_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the records 80/20 and balance the training side alone."""
-    return balancing.split_before_oversampling(_contacts(spark, data_dir)).usage()
+    """Divide the records 80/20, balance the training side alone and store both sides."""
+    return publish_split(_contacts(spark, data_dir), scratch_path(spark, "split"))
 
 
 def threshold_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.lanes import merge_lane
 from tallygrove.functions.metrics import ratio
 from tallygrove.operators.quantiles import approximate_quantiles
 from tallygrove.schemas import NO_ID
@@ -21,7 +22,6 @@ _PARTIES = {
 }
 # 2^14 entries give a standard error of 0.8%, and exact counts up to that many ids.
 _SKETCH_BITS = 14
-_MERGE_LANES = 256
 
 
 def _signed_year() -> Column:
@@ -41,10 +41,10 @@ def overpaid_parties(executions: DataFrame) -> DataFrame:
     """How many institutions, projects and tenders have an overpaid execution, per signing year and overall.
 
     A theta sketch depends only on the set of ids it has seen, so neither the order nor repeats of rows move
-    an estimate. The sketches of the scan tasks are merged in lanes first, so no task receives them all.
+    an estimate.
     """
     overpaid = executions.where(F.col("valor_total") > F.col("valor_contrato")).select(
-        _signed_year(), (F.spark_partition_id() % _MERGE_LANES).alias("lane"), *_PARTIES.values()
+        _signed_year(), merge_lane(), *_PARTIES.values()
     )
     sketches = [
         F.theta_sketch_agg(F.nullif(F.col(ids), F.lit(NO_ID)), _SKETCH_BITS).alias(name)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallygrove.campaign.balancing import oversample, split_after_oversampling, split_before_oversampling
 from tallygrove.campaign.records import Balance, class_balance, label_contacts
 from tallygrove.functions.draws import choose
+from tallygrove.jobs.splitting import publish_split
 from tallygrove.plans import classes
 from tallygrove.sources.tables import read_table
+from tallygrove.sources.versions import read_published
 from tests.datasets import contact, frame
 from tests.support import assert_rows, assert_share
 
@@ -55,15 +57,16 @@ def test_copies_are_divided_independently_and_leaks_are_marked(spark, data_dir):
     assert_share(leaks, 1 - 0.8**ratio - 0.2**ratio)
 
 
-def test_only_the_training_side_is_repeated(spark, data_dir):
+def test_only_the_training_side_is_repeated(spark, data_dir, tmp_path):
     usage = classes.split_before_oversampling(spark, data_dir).collect()
     for label in (0, 1):
         assert_share([row.side == "train" for row in usage if row.label == label], 0.8)
     training = Counter(row.label for row in usage if row.side == "train")
     assert all(row.copies == (training[0] // training[row.label] if row.side == "train" else 1) for row in usage)
 
-    split = split_before_oversampling(read_table(spark, data_dir, "bank_contacts"))
-    for side, delivered in (("train", split.training_rows()), ("test", split.test_rows())):
+    assert_rows(publish_split(read_table(spark, data_dir, "bank_contacts"), str(tmp_path)), usage)
+    for side in ("train", "test"):
+        delivered = read_published(spark, str(tmp_path), side)
         expected = [(row.record_id, row.copies) for row in usage if row.side == side]
         assert_rows(delivered.groupBy("record_id").count(), expected)
 
@@ -74,7 +77,7 @@ def test_sides_do_not_depend_on_layout_or_on_other_records(spark, small_data):
     assert_rows(split_after_oversampling(label_contacts(shuffled)), split_after_oversampling(label_contacts(contacts)))
 
     def sides(rows, **options):
-        return set(split_before_oversampling(rows, **options).usage().drop("copies").collect())
+        return set(split_before_oversampling(rows, **options).labelled().records.collect())
 
     assert sides(shuffled.where("age < 50")) < sides(contacts)
     assert sides(contacts, seed=7) != sides(contacts)

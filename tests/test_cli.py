@@ -1,11 +1,15 @@
 """The command line, run inside the test session."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tallygrove.catalog import named_queries
 from tallygrove.cli import main
+from tallygrove.jobs.revisions import ExecutionStore
+from tallygrove.sources.tables import read_table, table_path
 from tallygrove.sources.versions import read_published
 from tests.datasets import EDGE_EXECUTION_LINES, EDGE_INSTITUTION_LINES, write_text
+from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,6 +49,25 @@ def test_archived_lines_can_be_streamed(spending, tmp_path, capsys):
     assert "|12|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_merged_revisions_can_be_published_for_the_reports(spark, odd_data, tmp_path):
+    inputs = [table_path(odd_data, name) for name in ("executions", "execution_revisions")]
+    main(["merge-revisions", *inputs, f"{tmp_path}/store", "--output", f"{tmp_path}/data/executions.parquet"])
+    merged = ExecutionStore(spark, f"{tmp_path}/store").table()
+    assert_rows(read_table(spark, f"{tmp_path}/data", "executions"), merged.drop("revision_id"))
+
+
+def test_a_model_is_fitted_exported_and_used(spark, odd_data, tmp_path):
+    contacts, prospects = (table_path(odd_data, name) for name in ("bank_contacts", "bank_prospects"))
+    assert main(["split", contacts, f"{tmp_path}/split", "--seed", "7"]) == 0
+    assert main(["train-untuned", contacts, f"{tmp_path}/model"]) == 0
+    assert main(["export-encoder", f"{tmp_path}/model", f"{tmp_path}/stages", "--handle-invalid", "skip"]) == 0
+    assert main(["score", prospects, f"{tmp_path}/model", f"{tmp_path}/calls"]) == 0
+
+    encodable = PipelineModel.load(f"{tmp_path}/stages/v000001/stages").transform(spark.read.parquet(prospects))
+    scored = read_published(spark, f"{tmp_path}/calls").where("status = 'ok'")
+    assert_rows(encodable.select("prospect_id"), scored.select("prospect_id"))
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

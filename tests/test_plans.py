@@ -24,7 +24,8 @@ def scans(plan, table):
 
 def test_the_report_reads_three_columns_and_pushes_its_filters(plan_of):
     (scan,) = scans(plan_of("overrun_by_name_cents"), "executions")
-    assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == ["id_instituicao", "valor_contrato", "valor_total"]
+    columns = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
+    assert columns == ["id_instituicao", "valor_contrato", "valor_total"]
     assert "Not(EqualTo(id_instituicao,-1))" in scan.partition("PushedFilters")[2]
 
 
@@ -64,7 +65,13 @@ def test_the_top_ten_need_no_global_sort(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["strict_line_rejects", "contact_line_rejects", "contact_feature_entries", "encode_prospects", "oversample_minority"],
+    [
+        "strict_line_rejects",
+        "contact_line_rejects",
+        "contact_feature_entries",
+        "encode_prospects",
+        "oversample_minority",
+    ],
 )
 def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(plan_of, name):
     assert not re.search("Exchange|Python", plan_of(name))

@@ -60,7 +60,10 @@ def test_training_refuses_vectors_of_different_lengths(spark):
 
 def test_training_takes_vectors_with_indexed_categories(spark, tmp_path):
     rows = spark.range(600).selectExpr("string(id % 6) AS kind", "double(id % 6 IN (1, 4)) AS label")
-    stages = [StringIndexer(inputCol="kind", outputCol="index"), VectorAssembler(inputCols=["index"], outputCol="features")]
+    stages = [
+        StringIndexer(inputCol="kind", outputCol="index"),
+        VectorAssembler(inputCols=["index"], outputCol="features"),
+    ]
     Pipeline(stages=stages).fit(rows).transform(rows).write.parquet(f"{tmp_path}/table")
     train(spark, f"{tmp_path}/table", f"{tmp_path}/model", Grid((50,), depths=(1, 2), bins=(10,), tree_counts=(3,)))
     assert_rows(read_published(spark, f"{tmp_path}/model", TRIALS).select("weighted_f1"), [(1.0,), (1.0,)])
@@ -106,7 +109,8 @@ def test_test_records_have_no_influence_on_the_leak_free_model(spark, tmp_path):
     contacts = learnable_contacts(700)
     first = train_leak_free(frame(spark, "bank_contacts", contacts), str(tmp_path), SMALL_GRID)
     held_out = {row.record_id for row in first.where("side = 'test'").collect()}
-    altered = [row | {"job": "new", "age": 99.0, "y": "no"} if row["record_id"] in held_out else row for row in contacts]
+    changes = {"job": "new", "age": 99.0, "y": "no"}
+    altered = [row | changes if row["record_id"] in held_out else row for row in contacts]
     second = train_leak_free(frame(spark, "bank_contacts", altered), str(tmp_path), SMALL_GRID)
 
     assert_rows(second.where("side != 'test'"), first.where("side != 'test'"))
