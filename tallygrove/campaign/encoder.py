@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.campaign.records import RECORD, are_filled
 from tallygrove.errors import TrainingDataError
-from tallygrove.functions.constants import constant
+from tallygrove.functions.constants import constant_array, look_up
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import Version
@@ -113,7 +113,7 @@ class Encoder:
         slots = [F.when(F.col(field) != 0, slot).otherwise(_NO_SLOT) for slot, field in enumerate(NUMERICS)]
         for field in self.varying_categories():
             own = {slot.category: number for number, slot in enumerate(self.slots) if slot.field == field}
-            slots.append(F.coalesce(_look_up(field, own, "int"), F.lit(_NO_SLOT)))
+            slots.append(F.coalesce(look_up(field, own, "int"), F.lit(_NO_SLOT)))
         filled = F.array_remove(F.array(*slots), _NO_SLOT)
         numbers = F.array_remove(F.array(*NUMERICS), 0.0)
         ones = F.array_repeat(F.lit(1.0), F.size(filled) - F.size(numbers))
@@ -121,7 +121,7 @@ class Encoder:
 
     def label(self) -> Column:
         """The column ``label``: the index of the outcome, which exceeds 1 for its rarer spellings."""
-        return _look_up(OUTCOME, self._indexes(OUTCOME), "int").alias("label")
+        return look_up(OUTCOME, self._indexes(OUTCOME), "int").alias("label")
 
     def _indexes(self, field: str) -> dict[str, int]:
         return {value: index for index, value in enumerate(self.frequencies[field])}
@@ -134,10 +134,10 @@ class Encoder:
         width, indexes = self._width(field), self._indexes(field)
         if width <= MAX_READY_MADE_INDICATORS:
             patterns = {value: [float(slot == index) for slot in range(width)] for value, index in indexes.items()}
-            return _look_up(field, patterns, "array<double>")
+            return look_up(field, patterns, "array<double>")
         # Every pattern of indicators is a slice of one constant array: zeros, a single 1, zeros.
-        ribbon = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
-        return F.slice(ribbon, width + 1 - _look_up(field, indexes, "int"), width)
+        ribbon = constant_array([0.0] * width + [1.0] + [0.0] * width, "double")
+        return F.slice(ribbon, width + 1 - look_up(field, indexes, "int"), width)
 
     def _attributes(self) -> dict[str, Any]:
         """Column metadata that names the slots and tells MLlib which of them are indicators."""
@@ -149,10 +149,6 @@ class Encoder:
         return {"ml_attr": {"attrs": present, "num_attrs": len(self.slots)}}
 
 
-def _look_up(field: str, table: dict[str, Any], kind: str) -> Column:
-    return F.try_element_at(constant(table, f"map<string, {kind}>"), field)
-
-
 def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
     """A prospect's ``status`` is ``incomplete``, else ``unseen`` for an unknown value, else ``ok``.
 

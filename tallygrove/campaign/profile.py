@@ -12,6 +12,7 @@ from tallygrove.functions.metrics import ratio
 from tallygrove.operators.quantiles import approximate_quantiles
 from tallygrove.operators.ranking import rank_rows
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
+from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
 
 # Every fifth percent covers the cuts for 5, 10 and 20 equally filled bins.
@@ -88,7 +89,8 @@ def numeric_drift(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
     ``distance`` is the largest gap between the two shares of finite values at or below any one value, and
     ``at_value`` the smallest value with that gap. Both are null unless both sides have values.
     """
-    values = _count_sides(_finite_values(_both(usable(contacts), prospects, NUMERICS), "is_contact"), "field", "value")
+    cells = _finite_values(_both(usable(contacts), prospects, NUMERICS), "is_contact")
+    values = Scratch(contacts.sparkSession).materialize(_count_sides(cells, "field", "value"), "values")
     # One row per numeric.
     sizes = values.groupBy("field").agg(
         F.sum("contact_rows").alias("contact_values"), F.sum("prospect_rows").alias("prospect_values")

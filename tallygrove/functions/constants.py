@@ -1,13 +1,24 @@
-"""Small lookup tables that travel inside the query plan."""
+"""Small lookup tables that travel inside the query plan as single literals.
+
+``F.lit`` would put a node for each element into the plan, which slows every later step of building it.
+"""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: list | dict, kind: str) -> Column:
-    """An array or a map of type ``kind`` as one literal. ``F.lit`` would put a node per element into the plan."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def constant_array(values: Iterable[Any], kind: str) -> Column:
+    """An array of ``values``, which have the SQL type ``kind``."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>", {"mode": "FAILFAST"})
+
+
+def look_up(text: str, table: Mapping[str, Any], kind: str) -> Column:
+    """The entry of ``table``, of SQL type ``kind``, for the value of the column ``text``; null without one."""
+    entries = F.map_from_arrays(constant_array(table, "string"), constant_array(table.values(), kind))
+    return F.try_element_at(entries, text)

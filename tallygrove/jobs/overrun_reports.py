@@ -29,10 +29,11 @@ INSTITUTIONS_VIEW = "instituicoes"
 EXECUTIONS_VIEW = "execucoes"
 PREVIEW_LINES = 10
 
-# Both sides are aggregated before they are joined, which Spark does not do by itself.
+# Both sides are aggregated before they are joined, which Spark does not do by itself. The hint makes the totals
+# reach the join through a shuffle of their own; only then can Spark split an id that has very many names.
 BY_NAME_STATEMENT = f"""
 WITH totals AS (
-    SELECT id_instituicao, sum(valor_total - valor_contrato) AS own_overrun
+    SELECT /*+ REBALANCE */ id_instituicao, sum(valor_total - valor_contrato) AS own_overrun
     FROM {EXECUTIONS_VIEW}
     WHERE id_instituicao != {NO_ID}
     GROUP BY id_instituicao

@@ -52,6 +52,12 @@ def test_incomplete_comes_before_unseen(spark):
     assert_rows(encoded, [(1, "ok", [*ONES, 1]), (2, "unseen", None), (3, "incomplete", None), (4, "incomplete", None)])
 
 
+def test_very_long_values_and_control_characters_are_told_apart(spark):
+    jobs = ["\x00", '"\n\\', "x" * 100_000, "x" * 100_001]
+    vectors = with_jobs(spark, jobs).select("record_id", Encoder.fit(with_jobs(spark, jobs)).features())
+    assert_rows(vectors, [(index, ONES + [slot == index for slot in range(3)]) for index in range(4)])
+
+
 def test_vectors_and_labels_equal_those_of_fitted_mllib_stages(spark, medium_data):
     rows = usable(read_table(spark, medium_data, "bank_contacts"))
     indexes, indicators = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("index", "indicators"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallygrove.catalog import named_queries
+from tallygrove.jobs.overrun_reports import BY_NAME_STATEMENT, EXECUTIONS_VIEW, INSTITUTIONS_VIEW
 from tallygrove.operators import joins
 from tallygrove.sources.tables import read_spending
 from tallygrove.spending import reports
@@ -86,3 +87,18 @@ def test_the_executions_of_a_hot_institution_are_split_for_the_detail(spark, tmp
         detail = reports.execution_detail(*read_spending(spark, write_data(tmp_path, tables)))
         assert "_slice" in executed_plan(detail)
         assert largest_task(detail) < 700
+
+
+def test_the_statement_lets_spark_split_an_id_with_very_many_names(spark):
+    numbers = spark.range(30_000, numPartitions=8)
+    registry = numbers.selectExpr("if(id % 3 = 0, 0, id) AS id_instituicao", "md5(string(id)) AS nome", "'1' AS cnpj")
+    registry.createOrReplaceTempView(INSTITUTIONS_VIEW)
+    spending = numbers.selectExpr("id % 100 AS id_instituicao", "1 AS valor_contrato", "2 AS valor_total")
+    spending.createOrReplaceTempView(EXECUTIONS_VIEW)
+    as_if_skew_mattered = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    with settings(spark, AS_IF_LARGE | as_if_skew_mattered):
+        assert "skew=true" in executed_plan(spark.sql(BY_NAME_STATEMENT))
