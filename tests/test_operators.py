@@ -19,7 +19,7 @@ from tallygrove.operators.ranking import rank_rows
 from tallygrove.operators.repetition import repeat_rows
 from tallygrove.sources.filesystem import write_and_read
 from tallygrove.sources.tables import small_table
-from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
+from tests.support import AS_IF_LARGE, assert_rows, executed_plan, largest_task, settings
 
 
 @pytest.fixture(autouse=True)
