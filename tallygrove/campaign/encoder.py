@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.records import RECORD, are_filled
-from tallygrove.errors import TrainingDataError
+from tallygrove.errors import SetupError, TrainingDataError
 from tallygrove.functions.constants import constant_array, look_up
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
+from tallygrove.sources.filesystem import StorePath
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import Version
 
@@ -62,8 +63,14 @@ class Encoder:
         """Fit on usable rows."""
         return cls._from_frequencies(category_frequencies(rows))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, version: Version) -> bool:
+        return StorePath(spark, version.part(ENCODER)).exists()
+
     @classmethod
     def load(cls, spark: SparkSession, version: Version) -> Encoder:
+        if not cls.is_saved(spark, version):
+            raise SetupError(f"{version.path} holds no encoder")
         return cls._from_frequencies(spark.read.schema(_DICTIONARY).parquet(version.part(ENCODER)))
 
     @classmethod

@@ -1,4 +1,8 @@
-"""Fit MLlib random forests on rows with ``features`` and ``label``, and score rows with them."""
+"""Fit MLlib random forests on rows with ``features`` and ``label``, and score rows with them.
+
+``features`` is an array of doubles with MLlib's column metadata, which states at least its length.
+``Encoder.features`` and ``CopySplit`` both provide that.
+"""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.campaign.portable import HANDLE_INVALID
@@ -173,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, spark = arguments.pop("function"), build_session(arguments.pop("local"))
     try:
         result = function(spark, **arguments)
-    except TallygroveError as error:
+    except (TallygroveError, AnalysisException) as error:
         log.error("error: %s", error)
         return 1
     if isinstance(result, training.TrainingReport):

@@ -82,10 +82,14 @@ def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
     Spark takes a few ids that are filtered out of a large table to be large too, and shuffles all ``rows``.
     So they are counted here and broadcast if they fit the session's limit; beyond it this is a ``lookup_join``.
+    A semi join also filters by their range, so that a scan can skip the files and row groups outside it.
     """
     (key,) = ids.schema
     if key.dataType != LongType():
         raise TypeError(f"only 64-bit ids have a known size, and {key.name} is {key.dataType.simpleString()}")
-    if ids.count() * _ID_BYTES <= broadcast_limit(rows.sparkSession):
+    count, lowest, highest = ids.agg(F.count("*"), F.min(key.name), F.max(key.name)).first()
+    if how == "left_semi":
+        rows = rows.where(F.col(key.name).between(lowest, highest))
+    if count * _ID_BYTES <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(ids), key.name, how)
     return lookup_join(rows, ids, key.name, how)

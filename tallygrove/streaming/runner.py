@@ -22,7 +22,11 @@ MAX_BATCH_BYTES = 1 << 40
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files at ``path``, those already there and those that arrive later."""
+    """The Parquet files at ``path``, those already there and those that arrive later.
+
+    Every file that the stream has not seen adds its rows. So if ``path`` is a published output, each version
+    must hold new rows only, and the stream must be run once for each.
+    """
     path = resolve_table(spark, path)
     if StorePath(spark, path).is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.

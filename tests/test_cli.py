@@ -34,6 +34,11 @@ def test_rejected_input_gives_a_message_and_a_failing_status(registry, spending,
     assert "field 6 is empty" in caplog.text
 
 
+def test_a_missing_input_gives_a_message_and_a_failing_status(tmp_path, caplog):
+    assert main(["load-executions", f"{tmp_path}/nowhere", f"{tmp_path}/executions"]) == 1
+    assert "does not exist" in caplog.text
+
+
 def test_loaded_tables_form_a_data_folder(spark, registry, spending, tmp_path, capsys):
     main(["load-institutions", registry, f"{tmp_path}/data/institutions.parquet"])
     main(["load-executions", spending, f"{tmp_path}/data/executions.parquet"])

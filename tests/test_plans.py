@@ -7,15 +7,18 @@ import pytest
 from tallygrove.catalog import named_queries
 from tallygrove.jobs.overrun_reports import BY_NAME_STATEMENT, EXECUTIONS_VIEW, INSTITUTIONS_VIEW
 from tallygrove.operators import joins
-from tallygrove.sources.tables import read_spending
+from tallygrove.operators.joins import match_ids
+from tallygrove.sources.tables import read_spending, read_table
 from tallygrove.spending import reports
 from tests.datasets import execution, write_data
 from tests.support import AS_IF_LARGE, executed_plan, largest_task, settings
 
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
+
 
 @pytest.fixture
 def plan_of(spark, small_data):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+    with settings(spark, AS_IF_LARGE | WHOLE_PLANS):
         yield lambda name: executed_plan(named_queries()[name].run(spark, small_data))
 
 
@@ -102,3 +105,13 @@ def test_the_statement_lets_spark_split_an_id_with_very_many_names(spark):
     }
     with settings(spark, AS_IF_LARGE | as_if_skew_mattered):
         assert "skew=true" in executed_plan(spark.sql(BY_NAME_STATEMENT))
+
+
+def test_looking_ids_up_reads_only_their_range_and_nothing_without_ids(spark, small_data):
+    executions = read_table(spark, small_data, "executions")
+    ids = spark.range(5, 9).toDF("id_execucao")
+    with settings(spark, WHOLE_PLANS):
+        plan = executed_plan(match_ids(executions, ids, "left_semi"))
+        assert "GreaterThanOrEqual(id_execucao,5), LessThanOrEqual(id_execucao,8)" in plan
+        plan = executed_plan(match_ids(executions, ids.where("id_execucao < 0"), "left_semi"))
+        assert scans(plan, "executions") == []

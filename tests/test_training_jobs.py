@@ -10,7 +10,8 @@ from pyspark.ml.linalg import Vectors
 from tallygrove.campaign.forest import load_forest
 from tallygrove.campaign.selection import CopySplit
 from tallygrove.campaign.tuning import Grid
-from tallygrove.errors import TrainingDataError
+from tallygrove.errors import SetupError, TrainingDataError
+from tallygrove.jobs.preparation import prepare
 from tallygrove.jobs.scoring import load_classifier, publish_call_list, publish_classifier
 from tallygrove.jobs.training import TRIALS, TrainingReport, build_model, train, train_leak_free
 from tallygrove.sources.scratch import Scratch
@@ -42,6 +43,17 @@ def test_training_takes_vectors_and_saves_the_winner(spark, tmp_path):
     trials = read_published(spark, f"{tmp_path}/model", TRIALS)
     assert trials.count() == len(SMALL_GRID.settings())
     assert_rows(trials.where("is_best").select("max_depth", "num_trees"), [(settings.max_depth, settings.num_trees)])
+    with pytest.raises(SetupError, match="no encoder"):
+        load_classifier(spark, f"{tmp_path}/model")
+
+
+def test_a_model_trained_on_a_prepared_folder_can_score_prospects(spark, tmp_path):
+    source = write_text(tmp_path / "campaign.csv", [HEADER, *map(contact_line, learnable_contacts(500))])
+    prepare(spark, source, f"{tmp_path}/prepared")
+    train(spark, f"{tmp_path}/prepared", f"{tmp_path}/model", SMALL_GRID)
+    prospects = [contact(1, age=30.0, poutcome="untried"), contact(2, age=78.0, poutcome="accepted")]
+    calls = publish_call_list(frame(spark, "bank_prospects", prospects), f"{tmp_path}/model", f"{tmp_path}/calls")
+    assert_rows(calls.select("prospect_id", "call_order"), [(2, 1), (1, 2)])
 
 
 @pytest.mark.parametrize(("labels", "message"), [([0, 0, 2], "label 1 has no rows"), ([0, 1, 1], "rarer")])
