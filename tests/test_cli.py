@@ -1,5 +1,7 @@
 """The command line, run inside the test session."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -78,3 +80,9 @@ def test_help_lists_every_query(capsys):
         main(["query", "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in named_queries())
+
+
+def test_the_written_list_has_every_query_with_its_purpose():
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8").splitlines()
+    listed = [line.split(" | ")[:2] for line in lines if line.startswith("| `")]
+    assert listed == [[f"| `{name}`", query.purpose] for name, query in named_queries().items()]
