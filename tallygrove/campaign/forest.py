@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallygrove.campaign.balancing import SEED
 from tallygrove.campaign.records import RECORD
-from tallygrove.errors import TrainingDataError
 from tallygrove.sources.versions import Version
 
 Forest = RandomForestClassificationModel
@@ -59,12 +58,21 @@ def has_plain_features(rows: DataFrame) -> bool:
     return "nominal" not in rows.schema["features"].metadata["ml_attr"].get("attrs", {})
 
 
+def _width(rows: DataFrame) -> int:
+    return rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
+def _blank_row(rows: DataFrame) -> DataFrame:
+    """Stands in for no rows, which MLlib refuses. It gives a forest without forks that predicts label 0."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), _width(rows)))
+    return rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label", metadata=_TWO_LABELS))
+
+
 def _as_training_vectors(rows: DataFrame) -> DataFrame:
     if has_plain_features(rows):
         # An indicator splits the same way as a number, and deep fits are a quarter faster on numbers. Like any
         # number, it gets no split if it is constant in the 10,000 or so rows from which MLlib takes its bins.
-        width = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": _width(rows)}})
     # The assembler makes the vectors sparse, which halves the cache and shortens MLlib's passes over it.
     dense = as_vectors(rows).withColumnRenamed("features", "dense")
     return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
@@ -85,9 +93,7 @@ def training_set(copies: DataFrame, size: float, features: Column | str = "featu
     label = F.col("label").cast("double").alias("label", metadata=_TWO_LABELS)
     rows = _as_training_vectors(placed.select(features, label)).persist()
     try:
-        if rows.count() == 0:
-            raise TrainingDataError("there are no rows to train on")
-        yield rows
+        yield rows if rows.count() else _blank_row(rows)
     finally:
         rows.unpersist()
 

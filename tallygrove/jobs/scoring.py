@@ -12,12 +12,20 @@ from tallygrove.sources.versions import VersionedFolder, publish_table
 
 
 def publish_classifier(
-    contacts: DataFrame, model_folder: str, settings: ForestSettings = DEFAULT_SETTINGS, seed: int = SEED
+    contacts: DataFrame,
+    model_folder: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    seed: int = SEED,
+    *,
+    allow_empty: bool = False,
 ) -> Classifier:
-    """Fit encoder and balanced forest on all contacts, without tuning, and publish them together."""
+    """Fit encoder and balanced forest on all contacts, without tuning, and publish them together.
+
+    Having no usable contact is an error, unless ``allow_empty`` is set; such a classifier scores nobody.
+    """
     classifier = Classifier.fit_on_all(contacts, settings, seed)
     with VersionedFolder(contacts.sparkSession, model_folder).publish() as version:
-        classifier.save(contacts.sparkSession, version)
+        classifier.save(contacts.sparkSession, version, allow_empty)
     return classifier
 
 

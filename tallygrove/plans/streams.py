@@ -86,7 +86,7 @@ FROM differences WHERE id_instituicao <> -1 GROUP BY id_instituicao HAVING overr
 def stream_prospect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a classifier, and score the prospects with it as they arrive."""
     model_folder = scratch_path(spark, "model")
-    publish_classifier(read_table(spark, data_dir, "bank_contacts"), model_folder)
+    publish_classifier(read_table(spark, data_dir, "bank_contacts"), model_folder, allow_empty=True)
     live = LiveProspectScores(spark, scratch_path(spark, "scores"))
     wait_for(live.start(stream_table(spark, data_dir, "bank_prospects"), model_folder))
     return live.scores()
