@@ -3,25 +3,17 @@
 In each step every node joins the member of its neighbourhood that has the smallest hash, and the edges
 are redrawn between the groups so formed. The graph shrinks by a constant factor each time, so a chain of
 length n takes about log n steps and all steps together cost a small multiple of the first. See Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020. The last steps would each start
-jobs for a handful of edges, so what remains below ``LAST_STEP_EDGES`` is merged in one.
+Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import KeySpread, lookup_join, measure_spread
 from tallygrove.sources.scratch import Scratch
 
-# Under 2 MB for 64-bit nodes.
-LAST_STEP_EDGES = 100_000
-
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``component`` for every node that ``links`` connects to a different one.
@@ -32,12 +24,13 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     scratch = Scratch(links.sparkSession)
     edges = scratch.materialize(_both_ways(links, one, other), "edges")
     steps: list[tuple[DataFrame, KeySpread]] = []
-    while edges.count() > LAST_STEP_EDGES:
-        groups, spread = _form_groups(edges, seed=len(steps)), measure_spread(edges, "node")
+    while not edges.isEmpty():
+        groups = scratch.materialize(_form_groups(edges, seed=len(steps)), "groups")
+        spread = measure_spread(edges, "node")
         steps.append((groups, spread))
         edges = scratch.materialize(_contract(edges, groups, spread), "edges")
 
-    components = _merge_remainder(edges)
+    components = steps.pop()[0] if steps else edges.toDF("node", "component")
     for groups, spread in reversed(steps):
         # A group has at most one member more than its name has neighbours, so the same spread applies.
         later = components.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
@@ -69,20 +62,3 @@ def _contract(edges: DataFrame, groups: DataFrame, spread: KeySpread) -> DataFra
         return renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
 
     return rename_and_turn(rename_and_turn(edges)).where(F.col("node") != F.col("neighbour")).distinct()
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        ends = np.hstack([[column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in received])
-        nodes, positions = np.unique(ends.ravel(), return_inverse=True)
-        one, other = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, root[one], root[other])
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "component").schema)
