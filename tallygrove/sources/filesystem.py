@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet to the new folder ``path``, and return them from there."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -19,6 +19,10 @@ class StorePath:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._store = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same outside this session."""
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -38,11 +42,14 @@ class StorePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file so that it appears with all of its text or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file so that it appears with all of its content or not at all."""
         draft = self._path.suffix(".draft")
         stream = self._store.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._store.rename(draft, self._path):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 from itertools import count
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise SetupError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrove-"))
-    return context.getCheckpointDir()
+    return _local_folder(spark)
+
+
+@cache
+def _local_folder(spark: SparkSession) -> str:
+    path = Path(tempfile.gettempdir(), f"tallygrove-{uuid.uuid4().hex}").as_uri()
+    OwnFolder(spark, path).remove_when_application_ends()
+    return path
 
 
 class Scratch:
