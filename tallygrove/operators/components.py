@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-In each step every node joins the member of its neighbourhood that has the smallest hash, and the edges
+In each step every node joins the member of its neighbourhood that has the largest hash, and the edges
 are redrawn between the groups so formed. The graph shrinks by a constant factor each time, so a chain of
 length n takes about log n steps and all steps together cost a small multiple of the first. See Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020.
+Brand and Todor, "In-database connected component analysis", ICDE 2020. Every other step prefers the
+member with the most edges, which takes a hub and all its leaves at once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.draws import uniform_draw
 from tallygrove.operators.joins import KeySpread, lookup_join, measure_spread
 from tallygrove.sources.scratch import Scratch
 
@@ -25,8 +27,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = scratch.materialize(_both_ways(links, one, other), "edges")
     steps: list[tuple[DataFrame, KeySpread]] = []
     while not edges.isEmpty():
-        groups = scratch.materialize(_form_groups(edges, seed=len(steps)), "groups")
         spread = measure_spread(edges, "node")
+        groups = scratch.materialize(_form_groups(edges, spread, step=len(steps)), "groups")
         steps.append((groups, spread))
         edges = scratch.materialize(_contract(edges, groups, spread), "edges")
 
@@ -47,13 +49,17 @@ def _both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
     return links.where(F.col(one) != F.col(other)).select(F.inline(F.array(edge(one, other), edge(other, one))))
 
 
-def _form_groups(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    nearest = edges.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("neighbour"))
-    name = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
-    return nearest.select("node", name.alias("component"))
+def _form_groups(edges: DataFrame, spread: KeySpread, step: int) -> DataFrame:
+    chance = uniform_draw("node", seed=step)
+    if step % 2:
+        offers = edges.withColumn("priority", chance)
+    else:
+        priorities = edges.groupBy("node").agg((F.count("*") + chance).alias("priority"))
+        offers = lookup_join(edges, priorities, "node", spread=spread)
+    # A node offers its name to its neighbours and to itself.
+    receiver = F.explode(F.array("node", "neighbour")).alias("node")
+    received = offers.select(receiver, F.col("node").alias("name"), "priority")
+    return received.groupBy("node").agg(F.max_by("name", "priority").alias("component"))
 
 
 def _contract(edges: DataFrame, groups: DataFrame, spread: KeySpread) -> DataFrame:
