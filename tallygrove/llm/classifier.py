@@ -137,7 +137,8 @@ def _features(column: pa.Array, bucket_bits: int) -> Iterator[np.ndarray]:
     eights = texts.eight_bytes().copy()
     grams = {size: bucket((eights & np.uint64((1 << 8 * size) - 1)) | np.uint64(size << 48)) for size in _GRAM_BYTES}
     hashes, word_bounds = hash_words(column)
-    words, pairs = bucket(hashes), bucket(hashes[:-1] * _SPREAD + hashes[1:])
+    # As a difference, every doubled word is the same pair, so stuttering is recognised in words never seen.
+    words, pairs = bucket(hashes), bucket(np.diff(hashes))
     for row in range(len(column)):
         (start, end), (first, last) = texts.bounds[row : row + 2], word_bounds[row : row + 2]
         runs = [buckets[start : end - size + 1] for size, buckets in grams.items()]

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.llm import classifier, html_text, mixing, packing, quality_rules, token_files
+from tallygrove.llm import (
+    classifier,
+    html_text,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    ppm,
+    quality_rules,
+    token_files,
+    unigrams,
+)
+from tallygrove.llm.block_lookup import TextBlocks
 from tallygrove.llm.tables import read_documents, read_labels, read_pages
 from tallygrove.llm.tokenizing import TOKEN_TYPE, Vocabulary
 from tallygrove.sources.scratch import scratch_path
@@ -20,6 +32,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that match an earlier line of the corpus."""
+    return line_dedup.deduplicate_lines(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids there."""
     sequences = packing.pack_documents(read_documents(spark, data_dir), Vocabulary.load(spark, PACKING_END_ID))
@@ -30,6 +47,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by partial matching and by word counts, both learned from six sevenths."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
+    blocks, training = TextBlocks(docs), docs.where(~held_out)
+    baseline = unigrams.score_unigrams(blocks, unigrams.count_tokens(training))
+    scores = ppm.score_ppm(blocks, ppm.train_ppm(training)).join(baseline, "row_id")
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn and repeat at most three times."""
     return mixing.mix_sources(read_documents(spark, data_dir), mixing.weights_in_turn(SOURCE_WEIGHTS)).shares()
@@ -49,6 +77,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs, quality_rules.fit_references(docs))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where two are linked if 75% of their five-word shingles are common to both."""
+    return jaccard_join.similarity_components(read_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is of good quality, learned from two thirds of the labels."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)

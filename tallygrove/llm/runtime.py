@@ -19,7 +19,12 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "tallygrove.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Working tables hold texts and hashes, which no dictionary shortens. Small row groups let readers split them.
-_TABLE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
+_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+}
 
 
 def ship_library(spark: SparkSession) -> None:
