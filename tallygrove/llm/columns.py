@@ -42,11 +42,15 @@ def hash_each(values: Column) -> Column:
     return F.transform(values, lambda value: F.xxhash64(value))
 
 
+def join_runs(runs: Column, following: Column, following_width: int = 1) -> Column:
+    """The hashes of longer runs of words, from those of ``runs`` and of the run that follows each."""
+    return F.zip_with(runs, following, lambda run, after: F.shiftleft(run, following_width).bitwiseXOR(after))
+
+
 def window_hashes(word_hashes: Column, width: int) -> Column:
     """A hash for each run of ``width`` words, given the 64-bit hashes of the words; none if there are fewer."""
     count = F.greatest(F.size(word_hashes) - (width - 1), F.lit(0))
-    shifted = [F.slice(word_hashes, offset + 1, count) for offset in range(width)]
-    return reduce(lambda left, right: F.zip_with(left, right, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b)), shifted)
+    return reduce(join_runs, [F.slice(word_hashes, offset + 1, count) for offset in range(width)])
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -157,10 +157,9 @@ def _signatures(suspects: DataFrame, threshold: Threshold, width: int) -> DataFr
     size = F.col("traits.size")
     largest = F.greatest(threshold.largest_partner(size, F.col("traits.private")), size)
     banded = suspects.withColumn("band", F.explode(F.sequence(_band(threshold.smallest_partner(size)), _band(largest))))
-    plans = banded.select(
-        "set_id", "text", "band", _segments(threshold).alias("segments"), (F.col("band") == _band(size)).alias("indexed")
-    )
-    return map_batches(plans, sign, "signature long, whole boolean, segment int, set_id long, band int, indexed boolean")
+    plans = banded.withColumns({"segments": _segments(threshold), "indexed": F.col("band") == _band(size)})
+    columns = "signature long, whole boolean, segment int, set_id long, band int, indexed boolean"
+    return map_batches(plans.drop("traits"), sign, columns)
 
 
 def _allocate(suspects: DataFrame, threshold: Threshold, width: int, work: Workspace) -> DataFrame:

@@ -16,15 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.columns import (
-    has_word,
-    hash_each,
-    text_or_empty,
-    whole_quotient,
-    window_hashes,
-    with_new_text,
-    words,
-)
+from tallygrove.llm.columns import has_word, hash_each, join_runs, text_or_empty, whole_quotient, with_new_text, words
 from tallygrove.llm.jaccard import Threshold
 from tallygrove.llm.linking import candidate_pairs, central_postings, with_both_sides
 from tallygrove.llm.prefix_filter import may_match, rare_prefixes, shared_tokens
@@ -83,13 +75,20 @@ def _kept_lines(docs: DataFrame, threshold: Threshold, token_words: int) -> Data
 
 
 def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
-    """Replace ``line`` by its distinct ``tokens`` in rising order. Each generator makes its array only once."""
-    others = [name for name in lines.columns if name != "line"]
-    hashed = lines.select(*others, F.explode(F.array(hash_each(words(F.lower("line"))))).alias("hashes"))
-    filler = F.array_repeat(F.lit(0).cast("bigint"), token_words - F.size("hashes"))
-    padded = hashed.withColumn("hashes", F.concat("hashes", filler))
-    runs = padded.select(*others, F.explode(F.array(window_hashes(F.col("hashes"), token_words))).alias("tokens"))
-    return runs.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    """Replace ``line`` by its distinct ``tokens`` in rising order. Runs grow by doubling, in few passes."""
+
+    def extended(width: int, by: str, by_width: int) -> Column:
+        count = F.size("runs") - by_width
+        return join_runs(F.slice("runs", 1, count), F.slice(by, width + 1, count), by_width)
+
+    filler = F.array_repeat(F.lit(0).cast("bigint"), token_words - F.size("words"))
+    lines = lines.withColumn("words", hash_each(words(F.lower("line")))).withColumn("words", F.concat("words", filler))
+    lines, width = lines.withColumn("runs", F.col("words")), 1
+    for digit in f"{token_words:b}"[1:]:
+        lines, width = lines.withColumn("runs", extended(width, "runs", width)), 2 * width
+        if digit == "1":
+            lines, width = lines.withColumn("runs", extended(width, "words", 1)), width + 1
+    return lines.withColumn("tokens", F.sort_array(F.array_distinct("runs"))).drop("line", "words", "runs")
 
 
 def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) -> DataFrame:
@@ -127,9 +126,9 @@ def _screen(lines: DataFrame, work: Workspace) -> DataFrame:
 def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> DataFrame:
     """All ``tokens`` of the suspects, made from their documents, as storing those of all lines would cost more."""
     wanted = suspects.groupBy("place.doc").agg(F.collect_list(F.struct("set_id", "place")).alias("wanted"))
-    found = texts.dropDuplicates(["doc"]).join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
-    lines = found.select("lines", F.inline("wanted"))
-    return _with_tokens(lines.select("set_id", "place", F.get("lines", "place.line_no").alias("line")), token_words)
+    found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
+    lines = found.select("lines", F.inline("wanted")).withColumn("line", F.get("lines", "place.line_no"))
+    return _with_tokens(lines.drop("lines").dropDuplicates(["set_id"]), token_words)
 
 
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
@@ -144,5 +143,7 @@ def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> D
         matches = pairs.where(threshold.is_reached_by(F.col("one_tokens"), F.col("other_tokens")))
         return work.materialize(matches.select(F.col("one").alias("set_id")).distinct(), "matched")
 
-    settled = matched(prefixes, work.materialize(central_postings(prefixes), "centres"))
+    # A passage that is broken into lines in several ways has a centre for each length.
+    length_class = F.floor(4 * F.log2("traits.size"))
+    settled = matched(prefixes, work.materialize(central_postings(prefixes, length_class), "centres"))
     return settled.union(matched(prefixes.join(settled, "set_id", "left_anti"), prefixes))

@@ -16,10 +16,10 @@ from tallygrove.llm.runtime import Workspace
 from tallygrove.operators.components import connected_components
 
 
-def central_postings(postings: DataFrame) -> DataFrame:
-    """The posting of the most central set in each list."""
+def central_postings(postings: DataFrame, *classes: Column) -> DataFrame:
+    """The posting of the most central set in each list, or in each of its ``classes``."""
     best = F.max_by(F.struct(*postings.columns), F.struct("centrality", "set_id"))
-    return postings.groupBy("key").agg(best.alias("best")).select("best.*")
+    return postings.groupBy("key", *classes).agg(best.alias("best")).select("best.*")
 
 
 def candidate_pairs(probes: DataFrame, postings: DataFrame, condition: Column) -> DataFrame:

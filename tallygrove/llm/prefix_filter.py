@@ -46,7 +46,7 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> Dat
         F.array(*bitmap).alias("bitmap"),
     )
     centrality = F.sum(F.log("count")).over(whole) / F.col("size")
-    ranked = shared_tokens(tokens, work).select("token", "set_id", centrality.alias("centrality"), traits.alias("traits"))
+    ranked = shared_tokens(tokens, work).withColumns({"centrality": centrality, "traits": traits}).drop("size", "count")
     return ranked.where(F.col("traits.remaining") >= threshold.smallest_partner(F.col("traits.size")))
 
 
