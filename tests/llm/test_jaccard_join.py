@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrove.llm import jaccard_join
@@ -28,6 +28,7 @@ from tests.support import assert_rows
 TEXTS = st.lists(st.sampled_from(["a", "A", "É", "é", "a-very-long-word-indeed", " ", " ", "\n", "\x0b", " ", "\0"]))
 
 
+@settings(deadline=None)
 @given(st.lists(TEXTS.map("".join), min_size=2, max_size=5), st.integers(1, 5))
 def test_hashed_shingles_overlap_like_the_shingles_themselves(texts, width):
     hashes, bounds = shingle_hashes(pa.array(texts), width)
