@@ -1,9 +1,9 @@
 """Exact sums of numbers that are given as text and may have any size or precision.
 
 Doubles would report 0.1 + 0.2 - 0.3 as above zero, differently for each order of the rows, and a Spark
-decimal ends at 38 digits. So only everyday amounts are added as decimals. Any other number is cut into terms
-of at most 18 digits times a power of ten. Terms with the same power are added by an ordinary aggregation, and
-the few sums of a key are then combined from the highest power down.
+decimal ends at 38 digits. So only everyday amounts, of up to 16 digits and 8 decimals, are added as decimals. Any
+other number is cut into terms of at most 18 digits times a power of ten. Terms with the same power are added by an
+ordinary aggregation, and the few sums of a key that has any are then combined from the highest power down.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.parsing import matches
 
 _TERM_DIGITS = 18
-_EVERYDAY_AMOUNT = r"[+-]?[0-9]{1,16}(?:\.[0-9]{0,2})?"
+_EVERYDAY_AMOUNT = r"[+-]?[0-9]{1,16}(?:\.[0-9]{0,8})?"
 _LARGEST_EXPONENT = 1e15
 _WIDE = "decimal(38,0)"
 
@@ -28,12 +28,12 @@ def tally(rows: DataFrame, keys: Sequence[str], plus: str, minus: str) -> DataFr
     ``copies`` is the number of rows that a row of the result stands for.
     """
     is_everyday = matches(F.col(plus), _EVERYDAY_AMOUNT) & matches(F.col(minus), _EVERYDAY_AMOUNT)
-    difference = F.col(plus).try_cast("decimal(18,2)") - F.col(minus).try_cast("decimal(18,2)")
+    difference = F.col(plus).try_cast("decimal(24,8)") - F.col(minus).try_cast("decimal(24,8)")
     unusual = F.col("everyday").isNull()
     return (
         rows.withColumn("everyday", F.when(is_everyday, difference))
         .groupBy(*keys, F.when(unusual, F.col(plus)).alias("plus"), F.when(unusual, F.col(minus)).alias("minus"))
-        .agg(F.count("*").alias("copies"), F.sum(F.col("everyday").cast("decimal(24,2)")).alias("everyday"))
+        .agg(F.count("*").alias("copies"), F.sum(F.col("everyday").cast("decimal(28,8)")).alias("everyday"))
     )
 
 
@@ -43,25 +43,26 @@ def exact_net(tallied: DataFrame, key: str) -> DataFrame:
     The result has ``net``, the sum as a double, and ``sign``, which is exact even where a double underflows.
     Both are null for a key with any ``NaN``.
     """
-    cents = tallied.where(F.col("everyday").isNotNull()).select(
-        key, F.lit(-2).alias("power"), (F.col("everyday") * 100).cast(_WIDE).alias("digits")
-    )
-    numbers = tallied.where(F.col("everyday").isNull()).selectExpr(
+    everyday = F.col("everyday")
+    decimals = tallied.where(everyday.isNotNull()).groupBy(key).agg(F.sum(everyday).alias("everyday"))
+    numbers = tallied.where(everyday.isNull()).selectExpr(
         key, "stack(2, copies, plus, -copies, minus) AS (times, text)"
     )
     terms = numbers.select(key, "times", F.inline(_terms(F.col("text")))).select(
         key, "power", (F.col("times") * F.col("digits").cast("decimal(18,0)")).alias("digits")
     )
-    by_power = cents.unionByName(terms).groupBy(key, "power").agg(F.sum("digits").alias("digits"))
+    by_power = terms.groupBy(key, "power").agg(F.sum("digits").alias("digits"))
     by_key = by_power.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("power", "digits")), asc=False).alias("terms"),
+        F.collect_list(F.struct("power", "digits")).alias("terms"),
         F.bool_and(F.col("power").isNotNull()).alias("defined"),
     )
-    combined = by_key.select(key, F.when(F.col("defined"), _combine(F.col("terms"))).alias("total"))
+    all_terms = F.sort_array(F.concat("terms", _terms(F.coalesce(everyday.cast("string"), F.lit("0")))), asc=False)
+    combined = decimals.join(by_key, key, "full").withColumn("total", F.when(F.col("defined"), _combine(all_terms)))
+    plain = F.when(F.col("terms").isNull(), everyday.cast("double"))
     return combined.select(
         key,
-        F.concat_ws("E", "total.digits", "total.power").try_cast("double").alias("net"),
-        F.signum("total.digits").cast("int").alias("sign"),
+        F.coalesce(plain, F.concat_ws("E", "total.digits", "total.power").try_cast("double")).alias("net"),
+        F.coalesce(F.signum(plain), F.signum("total.digits")).cast("int").alias("sign"),
     )
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import ratio
+from tallygrove.operators.joins import lookup_join
 from tallygrove.schemas import NO_ID
+from tallygrove.sources.scratch import Scratch
 from tallygrove.spending.totals import (
     INSTITUTION,
     counting,
@@ -63,16 +65,18 @@ def by_project(executions: DataFrame) -> DataFrame:
 def by_tender(executions: DataFrame) -> DataFrame:
     """Tenders whose contracts ended above the awarded value, with the institutions paid under them.
 
-    Executions are reduced to one row per tender and institution first, so the task that builds a tender's
-    list receives nothing but the entries of that list.
+    Executions are reduced to one row per tender and institution first, and lists are built only for the tenders
+    that are reported, so the task that builds one receives nothing but entries of the result.
     """
-    tenders = _by_payee_within(executions, "id_licitacao").groupBy("id_licitacao").agg(
+    tender = "id_licitacao"
+    payees = Scratch(executions.sparkSession).materialize(_by_payee_within(executions, tender), "payees")
+    overpaid = payees.groupBy(tender).agg(*_sums("overrun")).where(is_overpaid()).select(tender)
+    return lookup_join(payees, overpaid, tender, "left_semi").groupBy(tender).agg(
         F.min("first_signed").alias("first_signed"),
         *_sums("contracted", "overrun"),
         ratio(F.sum("overrun"), F.sum("contracted")).alias("overrun_ratio"),
         F.sort_array(F.collect_list("payee")).alias("institution_ids"),
     )
-    return tenders.where(is_overpaid())
 
 
 def by_person(executions: DataFrame) -> DataFrame:

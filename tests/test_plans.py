@@ -8,8 +8,10 @@ from tallygrove.catalog import named_queries
 from tallygrove.jobs.overrun_reports import BY_NAME_STATEMENT, EXECUTIONS_VIEW, INSTITUTIONS_VIEW
 from tallygrove.operators import joins
 from tallygrove.operators.joins import match_ids
+from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import read_spending, read_table
-from tallygrove.spending import reports
+from tallygrove.spending import breakdowns, reports
+from tallygrove.spending.line_totals import tally_lines
 from tests.datasets import execution, write_data
 from tests.support import AS_IF_LARGE, executed_plan, largest_task, settings
 
@@ -42,7 +44,6 @@ def test_the_report_reads_three_columns_and_pushes_its_filters(plan_of):
         ("overrun_in_force_by_month", "executions"),
         ("overrun_monthly_balance", "executions"),
         ("overrun_parties_approx", "executions"),
-        ("overrun_by_tender", "executions"),
         ("execution_coverage", "executions"),
         ("execution_file_audit", "execution_lines"),
         ("class_balance", "bank_contacts"),
@@ -57,6 +58,31 @@ def test_a_large_table_is_read_once_and_summed_before_its_first_shuffle(plan_of,
     assert "partial_" in plan.partition(scan)[0].rpartition("Exchange")[2]
 
 
+def test_tenders_are_summed_in_one_scan_and_one_within_contract_gets_no_list(spark, tmp_path, monkeypatch):
+    stored, materialize = [], Scratch.materialize
+
+    def watch(scratch, rows, label):
+        stored.append(executed_plan(rows))
+        return materialize(scratch, rows, label)
+
+    monkeypatch.setattr(Scratch, "materialize", watch)
+    rows = [execution(0, 1, 100, 101, id_licitacao=1), *(execution(n, n, 9, 8, id_licitacao=2) for n in range(900))]
+    with settings(spark, AS_IF_LARGE | WHOLE_PLANS):
+        executions = read_table(spark, write_data(tmp_path, {"executions": rows}), "executions")
+        plan = executed_plan(breakdowns.by_tender(executions))
+    (scan,) = scans("\n".join([*stored, plan]), "executions")
+    assert "partial_" in stored[0].partition(scan)[0].rpartition("Exchange")[2]
+    above_the_filter, _, below = plan.partition("LeftSemi")
+    assert "collect_list" in above_the_filter
+    assert "overrun" in below
+    assert "collect_list" not in below
+
+
+def test_amounts_with_three_decimals_shrink_to_one_row_per_id(spark):
+    lines = spark.range(3000).selectExpr("format_string('1;1;%d;0;0;%d.125;%d.375', id % 5, id, 2 * id) AS line_text")
+    assert tally_lines(lines).count() == 5
+
+
 def test_the_worst_executions_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of("overrun_worst_executions"))
 
