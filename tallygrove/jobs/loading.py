@@ -1,29 +1,47 @@
-"""Load delivered files into typed Parquet tables. Each load replaces the table published before."""
+"""Load delivered files into typed Parquet tables.
+
+A load replaces the table published before. With ``append`` it adds one more delivery instead, to a table that a
+stream can follow; loading the same unchanged files again then adds nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallygrove.schemas import LINES
 from tallygrove.sources.delimited import read_contacts, read_executions, read_institutions
+from tallygrove.sources.deliveries import append_delivery, holds_deliveries
 from tallygrove.sources.lines import archive_lines
+from tallygrove.sources.tables import fingerprint, read_parquet
 from tallygrove.sources.versions import publish_table
 
 
-def load_institutions(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+def load_institutions(spark: SparkSession, input_path: str, output_folder: str, append: bool = False) -> DataFrame:
     """Registry files, without losing rows to bad fields."""
-    return publish_table(read_institutions(spark, input_path), output_folder)
+    return _store(read_institutions(spark, input_path), input_path, output_folder, append)
 
 
-def load_executions(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+def load_executions(spark: SparkSession, input_path: str, output_folder: str, append: bool = False) -> DataFrame:
     """Spending files, with amounts in exact cents and day-first dates."""
-    return publish_table(read_executions(spark, input_path), output_folder)
+    return _store(read_executions(spark, input_path), input_path, output_folder, append)
 
 
-def load_contacts(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+def load_contacts(spark: SparkSession, input_path: str, output_folder: str, append: bool = False) -> DataFrame:
     """Campaign files, without the call length."""
-    return publish_table(read_contacts(spark, input_path), output_folder)
+    return _store(read_contacts(spark, input_path), input_path, output_folder, append)
 
 
-def load_lines(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+def load_lines(spark: SparkSession, input_path: str, output_folder: str, append: bool = False) -> DataFrame:
     """Any text files, unparsed, as the line archive that the audits read."""
-    return publish_table(archive_lines(spark, input_path), output_folder)
+    lines = archive_lines(spark, input_path)
+    if append and holds_deliveries(spark, output_folder):
+        (first_free,) = read_parquet(spark, output_folder, LINES).agg(F.max("line_id") + 1).first()
+        lines = lines.withColumn("line_id", F.col("line_id") + (first_free or 0))
+    return _store(lines, input_path, output_folder, append)
+
+
+def _store(rows: DataFrame, input_path: str, output_folder: str, append: bool) -> DataFrame:
+    if append:
+        return append_delivery(rows, output_folder, source=fingerprint(rows.sparkSession, input_path))
+    return publish_table(rows, output_folder)

@@ -1,30 +1,38 @@
 """Keep stored executions and stored totals current under revisions.
 
 Both stores publish each step as one new version. A step that stops leaves the earlier state readable and
-can simply be run again, and so can a step that succeeded.
+can simply be run again, and so can a step that succeeded. Executions are kept in buckets by their id, so a step
+reads and rewrites only the buckets that its batch touches.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrove.errors import SetupError
 from tallygrove.jobs.stored_totals import StoredTotals
+from tallygrove.operators.joins import split_by_ids
 from tallygrove.schemas import EXECUTION_REVISIONS, EXECUTIONS
 from tallygrove.session import side_by_side
+from tallygrove.sources.buckets import BucketedTable
 from tallygrove.sources.tables import fingerprint, read_parquet
-from tallygrove.sources.versions import TABLE, VersionedFolder, publish_table, resolve_table
+from tallygrove.sources.versions import Version, VersionedFolder, publish_table, resolve_table
 from tallygrove.spending.revisions import (
+    CONTRIBUTION,
+    EXECUTION,
+    STATE,
     changes_to_totals,
     report_movements,
-    revised_executions,
+    unrevised,
     unusable_revisions,
     winning_revisions,
 )
 from tallygrove.spending.totals import INSTITUTION, institution_totals
 
-_WINNERS = "winners"
-_REJECTED = "rejected"
+_CHANGES = "changes"
 
 
 def _read_executions(spark: SparkSession, path: str) -> DataFrame:
@@ -35,84 +43,106 @@ def _read_revisions(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, EXECUTION_REVISIONS)
 
 
-class ExecutionStore:
-    """A stored copy of the executions into which revisions are merged.
+class _Merge(NamedTuple):
+    """What a batch does to the ``buckets`` it touches: ``winners`` replace the ``withdrawn``, the ``rest`` stay."""
 
-    The copy is written once. A merge rewrites only the winning revisions, which are laid over the copy when
-    the table is read, so its cost follows the number of revised executions and not the size of the table.
-    """
+    buckets: list[int]
+    withdrawn: DataFrame
+    winners: DataFrame
+    rest: DataFrame
+
+    @classmethod
+    def of(cls, revisions: DataFrame, table: BucketedTable, earlier: Version) -> _Merge:
+        batch = revisions.where(F.col(EXECUTION).isNotNull())
+        buckets = table.buckets_of(batch, earlier)
+        withdrawn, rest = split_by_ids(table.read(earlier, buckets), batch.select(EXECUTION).distinct())
+        return cls(buckets, withdrawn, winning_revisions(batch, withdrawn), rest)
+
+    def write(self, table: BucketedTable, earlier: Version, version: Version) -> None:
+        table.replace(self.rest.union(self.winners), self.buckets, earlier, version)
+
+
+class ExecutionStore:
+    """A stored copy of the executions into which revisions are merged. Reading it is a plain scan."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._originals = VersionedFolder(spark, f"{folder}/originals")
-        self._revisions = VersionedFolder(spark, f"{folder}/revisions")
+        self._versions = VersionedFolder(spark, folder)
+        self._rows = BucketedTable(spark, "executions", EXECUTION, STATE)
+        self._rejected_path = f"{folder}/rejected"
 
     def start_from(self, executions: DataFrame) -> None:
         """Store the starting table, unless this store already has one."""
-        if self._originals.current() is None:
-            with self._originals.publish() as version:
-                executions.select(EXECUTIONS.names).write.parquet(version.part(TABLE))
+        if self._versions.current() is None:
+            with self._versions.publish(revised=False) as version:
+                self._rows.create(unrevised(executions), version)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch of revisions and set those without an execution id aside."""
-        earlier = self._revisions.current()
+        earlier = self._versions.require()
         rejected = unusable_revisions(revisions).select(EXECUTION_REVISIONS.names)
-        earlier_winners = None
-        if earlier is not None:
-            earlier_winners = _read_revisions(self._spark, earlier.part(_WINNERS))
-            rejected = rejected.union(_read_revisions(self._spark, earlier.part(_REJECTED)))
-        with self._revisions.publish() as version:
+        with self._versions.publish(revised=True) as version:
             side_by_side(
                 self._spark,
-                lambda: version.store(winning_revisions(revisions, earlier_winners), _WINNERS),
-                lambda: version.store(rejected.distinct(), _REJECTED),
+                lambda: _Merge.of(revisions, self._rows, earlier).write(self._rows, earlier, version),
+                lambda: rejected.write.mode("append").parquet(self._rejected_path),
             )
 
     def table(self) -> DataFrame:
         """The current executions, with the ``revision_id`` that each comes from or null."""
-        originals = _read_executions(self._spark, self._originals.require().part(TABLE))
-        return revised_executions(originals, self._merged(_WINNERS))
+        return self._rows.read(self._versions.require()).drop("revised_at")
 
     def rejected(self) -> DataFrame:
         """Every revision set aside so far, once."""
-        return self._merged(_REJECTED)
-
-    def _merged(self, part: str) -> DataFrame:
-        version = self._revisions.current()
-        if version is None:
+        if not self._versions.require().notes["revised"]:
             return self._spark.createDataFrame([], EXECUTION_REVISIONS)
-        return _read_revisions(self._spark, version.part(part))
+        return _read_revisions(self._spark, self._rejected_path).distinct()
 
 
 class RevisedTotals:
     """Stored overrun totals per institution, updated from revisions instead of being computed anew.
 
-    The totals start from the Parquet table at ``executions_path``. That table is consulted for the rows
-    that a revision withdraws, so it must stay as it is.
+    The totals start from the Parquet table at ``executions_path``. What each execution contributes is stored with
+    them, so that a revision can withdraw it. Rows added to that table later would be missed, so it must stay as it is.
     """
 
     def __init__(self, spark: SparkSession, executions_path: str, folder: str) -> None:
         self._spark = spark
-        self._originals = _read_executions(spark, executions_path)
         self._versions = VersionedFolder(spark, folder)
         self._totals = StoredTotals(spark, (INSTITUTION,))
+        self._contributions = BucketedTable(spark, "contributions", EXECUTION, CONTRIBUTION)
 
         source = fingerprint(spark, resolve_table(spark, executions_path))
         stored = self._versions.current()
         if stored is None:
-            with self._versions.publish(source=source, revised=False) as version:
-                self._totals.write(institution_totals(self._originals), version)
+            originals = unrevised(_read_executions(spark, executions_path)).select(CONTRIBUTION.names)
+            with self._versions.publish(source=source) as version:
+                side_by_side(
+                    spark,
+                    lambda: self._contributions.create(originals, version),
+                    lambda: self._totals.add(institution_totals(originals), None, version),
+                )
         elif stored.notes["source"] != source:
             raise SetupError(f"the totals in {folder} started from other files than those in {executions_path}")
 
-    def apply(self, revisions: DataFrame) -> DataFrame:
-        """Update the totals from a batch of revisions, and return who moved on the report."""
+    def apply(self, revisions: DataFrame) -> None:
+        """Update the totals from a batch of revisions."""
+        earlier = self._versions.require()
+        merge = _Merge.of(revisions, self._contributions, earlier)
+        changes = changes_to_totals(merge.withdrawn, merge.winners)
+        with self._versions.publish(source=earlier.notes["source"]) as version:
+            side_by_side(
+                self._spark,
+                lambda: merge.write(self._contributions, earlier, version),
+                lambda: self._totals.add(version.store(changes, _CHANGES), earlier, version),
+            )
+
+    def refresh(self, revisions: DataFrame) -> DataFrame:
+        """``apply`` a batch, and return who moved on the report."""
         earlier = self._versions.require()
-        earlier_winners = _read_revisions(self._spark, earlier.part(_WINNERS)) if earlier.notes["revised"] else None
-        with self._versions.publish(**earlier.notes | {"revised": True}) as version:
-            winners = version.store(winning_revisions(revisions, earlier_winners), _WINNERS)
-            self._totals.add(changes_to_totals(self._originals, earlier_winners, winners), earlier, version)
-        return report_movements(self._totals.read(earlier), self._totals.read(version))
+        self.apply(revisions)
+        changes = self._spark.read.parquet(self._versions.require().part(_CHANGES))
+        return report_movements(self._totals.read(earlier, changes.select(INSTITUTION)), changes)
 
     def totals(self) -> DataFrame:
         """The current totals of all ids, whatever their sign."""
@@ -138,4 +168,4 @@ def merge_revisions(
 
 def refresh_totals(spark: SparkSession, executions_path: str, revisions_path: str, store_folder: str) -> DataFrame:
     """Update the stored totals from Parquet revisions, and return who moved on the report."""
-    return RevisedTotals(spark, executions_path, store_folder).apply(_read_revisions(spark, revisions_path))
+    return RevisedTotals(spark, executions_path, store_folder).refresh(_read_revisions(spark, revisions_path))

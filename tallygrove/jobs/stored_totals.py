@@ -1,23 +1,28 @@
 """Overrun totals as a part of a published version, for the jobs that update them step by step.
 
-Groups at or below zero are off the report but must be remembered, since later rows may lift them again. The
-totals are therefore partitioned by ``reported``, and ``totals/reported=yes`` is the stored report.
+A step stores only its changes, and the totals are the sum of a few such layers. A layer is folded into the new one
+when the layers after it have grown as large as it is. So there are about log n layers after n steps, and the bulk
+of the totals is rewritten only once as much has changed. Groups at or below zero are off the report but are
+remembered, since later rows may lift them again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
+from tallygrove.operators.joins import match_ids
 from tallygrove.schemas import CENTS_TOTAL, INSTITUTIONS, schema_of
+from tallygrove.session import estimated_bytes
 from tallygrove.sources.versions import Version
 from tallygrove.spending.totals import is_overpaid, money_sum
 
 _PART = "totals"
-_FIGURES = schema_of(execution_rows=LongType(), overrun=CENTS_TOTAL, reported=StringType())
+_FIGURES = schema_of(execution_rows=LongType(), overrun=CENTS_TOTAL)
 
 
 @dataclass(frozen=True)
@@ -27,29 +32,34 @@ class StoredTotals:
     spark: SparkSession
     keys: tuple[str, ...]
 
-    def write(self, totals: DataFrame, version: Version) -> None:
-        reported = F.when(is_overpaid(), "yes").otherwise("no")
-        totals.withColumn("reported", reported).write.partitionBy("reported").parquet(version.part(_PART))
-
     def add(self, changes: DataFrame, earlier: Version | None, version: Version) -> None:
-        """Write the totals of ``earlier`` plus ``changes`` into ``version``."""
-        if earlier is not None:
-            summed = self.read(earlier).unionByName(changes).groupBy(*self.keys).agg(
-                F.sum("execution_rows").alias("execution_rows"), money_sum("overrun").alias("overrun")
-            )
-            changes = summed.where(F.col("execution_rows") > 0)
-        self.write(changes, version)
-
-    def read(self, version: Version) -> DataFrame:
-        """All groups, whatever their sign."""
-        return self._stored(version).drop("reported")
+        """Let ``version`` have the totals of ``earlier`` plus ``changes``, which has one row per group."""
+        layers = earlier.borrowed(_PART) if earlier else []
+        sizes = [estimated_bytes(self._scan(version, [layer])) for layer in layers]
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers))
+        if folded := layers[kept:]:
+            changes = self._summed(self._scan(version, folded).unionByName(changes))
+        version.store(changes, _PART)
+        version.borrow(_PART, [*layers[:kept], version.name])
+
+    def read(self, version: Version | None, ids: DataFrame | None = None) -> DataFrame:
+        """All groups whatever their sign, or those of the distinct ``ids``; none if nothing has been stored yet."""
+        layers = version.borrowed(_PART) if version else []
+        rows = self._scan(version, layers)
+        if ids is not None:
+            rows = match_ids(rows, ids, "left_semi")
+        return self._summed(rows) if len(layers) > 1 else rows
 
     def report(self, version: Version | None) -> DataFrame:
-        """The overpaid groups; none if nothing has been stored yet."""
-        return self._stored(version).where(F.col("reported") == "yes").drop("reported")
+        """The overpaid groups."""
+        return self.read(version).where(is_overpaid())
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = F.sum("execution_rows").alias("execution_rows"), money_sum("overrun").alias("overrun")
+        return rows.groupBy(*self.keys).agg(*sums).where("execution_rows != 0 OR overrun != 0")
 
-    def _stored(self, version: Version | None) -> DataFrame:
+    def _scan(self, version: Version | None, layers: Sequence[str]) -> DataFrame:
         schema = StructType([*(INSTITUTIONS[key] for key in self.keys), *_FIGURES])
-        if version is None:
+        if not layers:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(version.part(_PART))
+        return self.spark.read.schema(schema).parquet(*(version.part_of(layer, _PART) for layer in layers))

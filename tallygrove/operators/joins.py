@@ -77,19 +77,28 @@ def lookup_join(
     return dealt.join(repeated, [key, _SLICE], how).drop(_SLICE)
 
 
-def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join with ``ids``, a single column of distinct 64-bit ids.
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of ``ids``, a single column of distinct 64-bit ids, and the other rows.
 
     Spark takes a few ids that are filtered out of a large table to be large too, and shuffles all ``rows``.
     So they are counted here and broadcast if they fit the session's limit; beyond it this is a ``lookup_join``.
-    A semi join also filters by their range, so that a scan can skip the files and row groups outside it.
+    The first part also filters by their range, so that a scan can skip the files and row groups outside it.
     """
     (key,) = ids.schema
     if key.dataType != LongType():
         raise TypeError(f"only 64-bit ids have a known size, and {key.name} is {key.dataType.simpleString()}")
     count, lowest, highest = ids.agg(F.count("*"), F.min(key.name), F.max(key.name)).first()
-    if how == "left_semi":
-        rows = rows.where(F.col(key.name).between(lowest, highest))
     if count * _ID_BYTES <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(ids), key.name, how)
-    return lookup_join(rows, ids, key.name, how)
+        ids, spread = F.broadcast(ids), KeySpread({})
+    else:
+        spread = measure_spread(rows, key.name)
+    in_range = rows.where(F.col(key.name).between(lowest, highest))
+    return (
+        lookup_join(in_range, ids, key.name, "left_semi", spread),
+        lookup_join(rows, ids, key.name, "left_anti", spread),
+    )
+
+
+def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """One part of ``split_by_ids``: the ``left_semi`` or the ``left_anti`` join."""
+    return dict(zip(("left_semi", "left_anti"), split_by_ids(rows, ids), strict=True))[how]

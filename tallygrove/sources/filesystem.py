@@ -16,7 +16,8 @@ class StorePath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = context._jvm.org.apache.hadoop.fs.Path
+        self._path = self._parse(path)
         self._store = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -34,6 +35,13 @@ class StorePath:
         found = self._store.globStatus(self._path.suffix(f"/{pattern}"))
         return [status.getPath().getName() for status in found or ()]
 
+    def rename(self, path: str) -> None:
+        """Move to ``path``, which must not exist, and stand for that place from now on."""
+        target = self._parse(path)
+        if self._store.exists(target) or not self._store.rename(self._path, target):
+            raise OSError(f"could not move {self._path} to {path}")
+        self._path = target
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

@@ -16,7 +16,7 @@ from tallygrove.sources.versions import resolve_table
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, a folder of them, or the table that one of the jobs has published at ``path``."""
-    return spark.read.schema(schema).parquet(resolve_table(spark, path))
+    return spark.read.schema(schema).parquet(resolve_table(spark, path)).select(schema.names)
 
 
 def table_path(data_dir: str, name: str) -> str:

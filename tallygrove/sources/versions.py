@@ -29,6 +29,7 @@ from tallygrove.sources.filesystem import OwnFolder, StorePath, write_and_read
 TABLE = "table"
 
 _MARKER = "_FINISHED"
+_HOLDERS = "holders"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 
 
@@ -39,9 +40,30 @@ class Version:
     path: str
     notes: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def part(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def part_of(self, holder: str, name: str) -> str:
+        """The part ``name`` of the version called ``holder`` in the same output."""
+        return f"{self.path.rpartition('/')[0]}/{holder}/{name}"
+
+    def borrow(self, part: str, holders: list[str | None]) -> None:
+        """Note that the content of ``part`` lies in the versions ``holders``, which must stay as long as this does."""
+        self.notes.setdefault(_HOLDERS, {})[part] = holders
+
+    def borrowed(self, part: str) -> list[str | None]:
+        if part not in self.notes.get(_HOLDERS, {}):
+            raise SetupError(f"{self.path} holds no {part}")
+        return self.notes[_HOLDERS][part]
+
+    def needs(self) -> set[str]:
+        """The names of the versions that reading this one takes, its own included."""
+        return {self.name}.union(*self.notes.get(_HOLDERS, {}).values()) - {None}
+
     def store(self, rows: DataFrame, name: str = TABLE) -> DataFrame:
         """Write ``rows`` as the Parquet table ``name`` of this version, and return them from there."""
         return write_and_read(rows, self.part(name))
@@ -51,7 +73,8 @@ class VersionedFolder:
     """An output folder whose newest finished version is its content.
 
     A long-running writer, such as a stream, keeps the last ``keep`` versions that it published and removes
-    its older ones. Versions of earlier runs are never removed; ``stale`` lists them.
+    its older ones, unless those still borrow from them. Versions of earlier runs are never removed; ``stale``
+    lists them.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 10) -> None:
@@ -59,8 +82,8 @@ class VersionedFolder:
             raise ValueError("the current version and the one before it must be kept")
         self._spark = spark
         self._path = path.rstrip("/")
-        self._keep = keep
-        self._published: deque[OwnFolder] = deque()
+        self._recent: deque[Version] = deque(maxlen=keep)
+        self._published: dict[str, OwnFolder] = {}
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -92,15 +115,18 @@ class VersionedFolder:
         if self.current() != replaced:
             raise SetupError(f"another run published to {self._path} in the meantime")
         StorePath(self._spark, version.part(_MARKER)).write_text(json.dumps(version.notes))
-        self._published.append(folder)
-        if len(self._published) > self._keep:
-            self._published.popleft().remove()
+        self._recent.append(version)
+        self._published[version.name] = folder
+        for name in set(self._published).difference(*(recent.needs() for recent in self._recent)):
+            self._published.pop(name).remove()
 
     def stale(self) -> list[str]:
-        """Folders older than the current version, which can go once nobody reads them."""
-        version = self.current()
+        """Folders older than the current version and not needed by it, which can go once nobody reads them."""
+        if (version := self.current()) is None:
+            return []
         paths = [self._version_path(number) for number in self._numbers()]
-        return paths[: paths.index(version.path)] if version else []
+        needed = {f"{self._path}/{name}" for name in version.needs()}
+        return [path for path in paths[: paths.index(version.path)] if path not in needed]
 
     def _numbers(self) -> list[int]:
         names = StorePath(self._spark, self._path).child_names("v[0-9]*")

@@ -43,6 +43,20 @@ def totals_by_name(institutions: DataFrame, totals: DataFrame, spread: KeySpread
     )
 
 
+def registry_entries(institutions: DataFrame) -> DataFrame:
+    """Each id under each of its names and tax ids, with the number of ``registry_rows`` that say so."""
+    return registered(institutions).groupBy(INSTITUTION, *NAME).agg(F.count("*").alias("registry_rows"))
+
+
+def totals_by_entry(entries: DataFrame, totals: DataFrame) -> DataFrame:
+    """``totals_by_name`` for a registry that has been reduced to its ``registry_entries``."""
+    repeats = F.col("registry_rows")
+    return lookup_join(entries, totals, INSTITUTION).groupBy(*NAME).agg(
+        F.sum(F.col("execution_rows") * repeats).alias("execution_rows"),
+        money_sum(F.col("overrun") * repeats).alias("overrun"),
+    )
+
+
 def by_name(institutions: DataFrame, executions: DataFrame) -> DataFrame:
     """``nome``, ``cnpj`` and ``overrun`` of everyone who was paid more in total than contracted."""
     named = totals_by_name(institutions, institution_totals(executions))

@@ -9,65 +9,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallygrove.operators.joins import match_ids
 from tallygrove.schemas import EXECUTION_REVISIONS, EXECUTIONS
 from tallygrove.spending.totals import INSTITUTION, counting, money_sum, or_zero
 
 EXECUTION = "id_execucao"
 
+_STAMP = ("revised_at", "revision_id")
+# An execution with the revision that it comes from, null if none; and the part of that which totals depend on.
+STATE = StructType([*EXECUTIONS, *(EXECUTION_REVISIONS[name] for name in _STAMP)])
+CONTRIBUTION = StructType([STATE[name] for name in (EXECUTION, INSTITUTION, "valor_contrato", "valor_total", *_STAMP)])
+
 
 def unusable_revisions(revisions: DataFrame) -> DataFrame:
     """Revisions that do not say which execution they revise."""
     return revisions.where(F.col(EXECUTION).isNull())
 
 
-def winning_revisions(revisions: DataFrame, earlier_winners: DataFrame | None = None) -> DataFrame:
-    """The winner of each revised execution. ``newly_revised`` marks those that had no earlier winner."""
-    candidates = revisions.select(*EXECUTION_REVISIONS.names, F.lit(True).alias("is_new"))
-    if earlier_winners is not None:
-        candidates = candidates.union(earlier_winners.select(*EXECUTION_REVISIONS.names, F.lit(False)))
-    state = F.struct(*(name for name in EXECUTION_REVISIONS.names if name != EXECUTION))
-    winners = candidates.where(F.col(EXECUTION).isNotNull()).groupBy(EXECUTION).agg(
-        F.max_by(state, F.struct("revised_at", "revision_id")).alias("state"),
-        F.bool_and("is_new").alias("newly_revised"),
-    )
-    return winners.select(EXECUTION, "state.*", "newly_revised")
-
+def unrevised(executions: DataFrame) -> DataFrame:
+    """Original executions as rows of ``STATE``."""
+    return executions.withColumns({name: F.lit(None).cast(STATE[name].dataType) for name in _STAMP}).select(STATE.names)
 
-def revised_executions(originals: DataFrame, winners: DataFrame) -> DataFrame:
-    """The current executions, with the ``revision_id`` that each comes from or null."""
-    untouched = match_ids(originals, winners.select(EXECUTION), "left_anti")
-    return winners.select(*EXECUTIONS.names, "revision_id").unionByName(
-        untouched.select(EXECUTIONS.names), allowMissingColumns=True
-    )
 
+def winning_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winner for each execution among ``revisions`` and the revised rows of ``stored``, in the latter's columns."""
+    candidates = revisions.select(stored.columns).union(stored.where(F.col("revision_id").isNotNull()))
+    winner = F.max_by(F.struct(*stored.columns), F.struct(*_STAMP))
+    return candidates.groupBy(EXECUTION).agg(winner.alias("winner")).select("winner.*")
 
-def changes_to_totals(originals: DataFrame, earlier_winners: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """What must be added to ``institution_totals`` when ``winners`` take the place of ``earlier_winners``.
 
-    Of the originals, only the rows that are revised for the first time are summed again.
-    """
+def changes_to_totals(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """What must be added to ``institution_totals`` when the rows ``added`` take the place of those ``withdrawn``."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return counting(rows).select(EXECUTION, INSTITUTION, "difference", F.lit(sign).alias("sign"))
-
-    newly_revised = winners.where("newly_revised").select(EXECUTION)
-    superseded = match_ids(signed(originals, -1), newly_revised, "left_semi")
-    entries = signed(winners, 1).unionByName(superseded)
-    if earlier_winners is not None:
-        entries = entries.union(signed(earlier_winners, -1))
-    return entries.groupBy(INSTITUTION).agg(
+        return counting(rows).select(INSTITUTION, "difference", F.lit(sign).alias("sign"))
+
+    changes = signed(added, 1).union(signed(withdrawn, -1)).groupBy(INSTITUTION).agg(
         F.sum("sign").alias("execution_rows"), money_sum(F.col("difference") * F.col("sign")).alias("overrun")
     )
+    return changes.where("execution_rows != 0 OR overrun != 0")
 
 
-def report_movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Ids that ``entered`` the report, ``left`` it or ``changed`` on it between two sets of totals."""
-    paired = before.select(INSTITUTION, F.col("overrun").alias("earlier")).join(
-        after.select(INSTITUTION, F.col("overrun").alias("later")), INSTITUTION, "full"
-    )
-    earlier, later = or_zero("earlier"), or_zero("later")
+def report_movements(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Ids that ``entered`` the report, ``left`` it or ``changed`` on it when ``changes`` were added to totals."""
+    paired = changes.select(INSTITUTION, F.col("overrun").alias("change")).join(before, INSTITUTION, "left")
+    earlier = or_zero("overrun")
+    later = earlier + F.col("change")
     movement = F.when(earlier <= 0, "entered").when(later <= 0, "left").otherwise("changed")
     return paired.where((earlier != later) & (F.greatest(earlier, later) > 0)).select(
         INSTITUTION, earlier.alias("overrun_before"), later.alias("overrun_after"), movement.alias("movement")

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.jobs.revisions import RevisedTotals
 from tallygrove.jobs.stored_totals import StoredTotals
 from tallygrove.schemas import EXECUTIONS
+from tallygrove.sources.buckets import BucketedTable
 from tallygrove.sources.versions import TABLE, VersionedFolder
 from tallygrove.spending.breakdowns import by_signing_month
-from tallygrove.spending.reports import registry_spread, totals_by_name
-from tallygrove.spending.totals import NAME, institution_totals
+from tallygrove.spending.reports import registry_entries, totals_by_entry
+from tallygrove.spending.totals import INSTITUTION, NAME, institution_totals
 from tallygrove.streaming.runner import start
 
 
@@ -22,7 +23,8 @@ class LiveReportByName:
     """The report by name over a stream of executions and a registry that stands still.
 
     A stream cannot aggregate, join and aggregate again, and joining first would send all executions of an
-    institution to one task. So each batch is summed like a batch report and added to stored totals.
+    institution to one task. So each batch is summed like a batch report and added to stored totals. The registry
+    is reduced and stored at the first start, in buckets of which a batch reads only those of its own ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,13 +33,20 @@ class LiveReportByName:
         self._totals = StoredTotals(spark, NAME)
 
     def start(self, executions: DataFrame, institutions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        spread = registry_spread(institutions)
+        entries = registry_entries(institutions)
+        registry = BucketedTable(entries.sparkSession, "entries", INSTITUTION, entries.schema)
+        stored = VersionedFolder(entries.sparkSession, f"{self._folder}/registry")
+        if stored.current() is None:
+            with stored.publish() as first:
+                registry.create(entries, first)
+        reduced = stored.require()
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             earlier = self._versions.current()
             # A stop between publishing and the checkpoint makes Spark deliver the same batch again.
             if earlier is None or earlier.notes["batch_id"] < batch_id:
-                changes = totals_by_name(institutions, institution_totals(batch), spread)
+                concerned = registry.read(reduced, registry.buckets_of(batch, reduced))
+                changes = totals_by_entry(concerned, institution_totals(batch))
                 with self._versions.publish(batch_id=batch_id) as version:
                     self._totals.add(changes, earlier, version)
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallygrove.errors import SetupError
 from tallygrove.schemas import TABLES
+from tallygrove.sources.deliveries import holds_deliveries
 from tallygrove.sources.filesystem import StorePath
 from tallygrove.sources.tables import table_path
-from tallygrove.sources.versions import resolve_table
+from tallygrove.sources.versions import VersionedFolder, resolve_table
 
 # A backlog is worked off in batches of this size, which is the most that a stop can cost.
 MAX_BATCH_BYTES = 1 << 40
@@ -24,20 +26,22 @@ MAX_BATCH_BYTES = 1 << 40
 def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files at ``path``, those already there and those that arrive later.
 
-    Every file that the stream has not seen adds its rows. So if ``path`` is a published output, each version
-    must hold new rows only, and the stream must be run once for each.
+    Every file that the stream has not seen adds its rows, so the table must only grow, as it does under the loads'
+    ``append``. A published table, which each run replaces, is refused.
     """
-    path = resolve_table(spark, path)
+    if VersionedFolder(spark, path).has_versions():
+        raise SetupError(f"the table in {path} is replaced by each run, so no stream can follow it; load with --append")
     if StorePath(spark, path).is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = folder + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=holds_deliveries(spark, path))
+    return reader.schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables declared in ``schemas.TABLES``, as a stream."""
-    return read_stream(spark, table_path(data_dir, name), TABLES[name])
+    """One of the tables declared in ``schemas.TABLES``, for a single run of a stream; if published, as it is now."""
+    return read_stream(spark, resolve_table(spark, table_path(data_dir, name)), TABLES[name])
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -2,20 +2,25 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallygrove.errors import SetupError
 from tallygrove.jobs.revisions import ExecutionStore, RevisedTotals
+from tallygrove.jobs.stored_totals import StoredTotals
 from tallygrove.plans.reconciliation import UPSERT_EXECUTION_REVISIONS_SQL
+from tallygrove.sources import buckets
 from tallygrove.sources.tables import read_table, table_path
+from tallygrove.sources.versions import VersionedFolder
 from tallygrove.spending.totals import institution_totals
 from tests.datasets import deliver, execution, frame, odd_tables, revision
-from tests.support import SimulatedStop, assert_matches_sql, assert_rows, stop_at_publishing
+from tests.support import SimulatedStop, assert_matches_sql, assert_rows, executed_plan, stop_at_publishing
 
 ORIGINALS = [execution(1, 10, 100, 150), execution(1, 10, 100, 150), execution(2, 20, 100, 90), execution(3, 30, 0, 5)]
 
 
-def test_any_batches_in_any_order_give_the_same_table_and_totals(spark, odd_data, tmp_path):
+def test_any_batches_in_any_order_give_the_same_table_and_totals(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 5_000)
     revisions = odd_tables(seed=1)["execution_revisions"]
     random.Random(5).shuffle(revisions)
     store = ExecutionStore(spark, str(tmp_path / "store"))
@@ -34,6 +39,40 @@ def test_any_batches_in_any_order_give_the_same_table_and_totals(spark, odd_data
     assert_rows(store.rejected().select("revision_id"), without_id)
 
 
+def rows_in(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_few_revisions_rewrite_a_small_part_and_the_table_is_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2_000)
+    path = deliver(tmp_path, "executions", [execution(number, number % 2000, 1, 2) for number in range(6_000)])
+    batch = frame(spark, "execution_revisions", [revision(at, 1, execution(1999 * at, 7, 1, 9)) for at in range(3)])
+    store, totals = ExecutionStore(spark, f"{tmp_path}/store"), RevisedTotals(spark, path, f"{tmp_path}/totals")
+    store.start_from(spark.read.parquet(path))
+    store.merge(batch)
+    totals.apply(batch)
+
+    assert rows_in(tmp_path / "store" / "v000002") < 1_200
+    assert rows_in(tmp_path / "totals" / "v000002" / "contributions") < 1_500
+    assert rows_in(tmp_path / "totals" / "v000002" / "totals") == 4
+    assert "Exchange" not in executed_plan(store.table())
+    assert_rows(totals.totals(), institution_totals(store.table()))
+
+
+def test_totals_keep_few_layers_and_the_versions_that_hold_them(spark, tmp_path):
+    folder, totals = VersionedFolder(spark, str(tmp_path), keep=2), StoredTotals(spark, ("id_instituicao",))
+    figures = "id AS id_instituicao", "1L AS execution_rows", "CAST(2 AS decimal(38,2)) AS overrun"
+    for size in [5_000] + [2] * 6:
+        earlier = folder.current()
+        with folder.publish() as version:
+            totals.add(spark.range(size, numPartitions=1).selectExpr(*figures), earlier, version)
+    assert "v000001" in version.needs()
+    assert len(version.needs()) <= 4
+    assert f"{tmp_path}/v000001" not in folder.stale()
+    assert not (tmp_path / "v000002").exists()
+    assert_rows(totals.read(version), [(0, 7, 14), (1, 7, 14), *((number, 1, 2) for number in range(2, 5_000))])
+
+
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_rerun(spark, tmp_path):
     store = ExecutionStore(spark, str(tmp_path))
     store.start_from(frame(spark, "executions", ORIGINALS))
@@ -52,12 +91,12 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_rerun(spark, tmp_pa
 def test_a_refresh_reports_movements_and_a_rerun_changes_nothing(spark, tmp_path):
     paths = deliver(tmp_path, "executions", ORIGINALS), str(tmp_path / "totals")
     moves = [revision(1, 5, execution(1, 20, 100, 130)), revision(2, 5, execution(9, 30, 0, 1))]
-    movements = RevisedTotals(spark, *paths).apply(frame(spark, "execution_revisions", moves))
+    movements = RevisedTotals(spark, *paths).refresh(frame(spark, "execution_revisions", moves))
     assert_rows(movements, [(10, 100, 0, "left"), (20, -10, 20, "entered"), (30, 5, 6, "changed")])
 
     outdated = revision(3, 4, execution(1, 10, 0, 999))
     totals = RevisedTotals(spark, *paths)
-    assert_rows(totals.apply(frame(spark, "execution_revisions", [*moves, outdated])), [])
+    assert_rows(totals.refresh(frame(spark, "execution_revisions", [*moves, outdated])), [])
     assert_rows(totals.report(), [(20, 2, 20), (30, 2, 6)])
 
 

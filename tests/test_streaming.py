@@ -6,15 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallygrove.jobs.loading import load_executions
 from tallygrove.jobs.scoring import publish_classifier
 from tallygrove.plans import streams
 from tallygrove.schemas import TABLES
+from tallygrove.sources import buckets
 from tallygrove.sources.tables import read_table, table_path
 from tallygrove.streaming.landing import ExecutionLanding
 from tallygrove.streaming.overruns import LiveMonthlyTotals, LiveReportByName, LiveRevisedReport
 from tallygrove.streaming.runner import read_stream, wait_for
 from tallygrove.streaming.scoring import LiveProspectScores
-from tests.datasets import archive, deliver, execution, frame, revision
+from tests.datasets import archive, deliver, execution, frame, revision, write_text
 from tests.support import assert_matches_sql, assert_rows, stop_at_publishing
 
 either_side_of_the_commit = pytest.mark.parametrize("after_marker", [False, True])
@@ -80,6 +82,21 @@ def test_a_running_stream_picks_up_new_revisions(spark, tmp_path):
         query.stop()
 
 
+def test_a_running_stream_picks_up_a_new_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100)
+    registry = frame(spark, "institutions", [{"id_instituicao": at, "nome": f"n{at % 2}"} for at in range(9)])
+    table, live = f"{tmp_path}/executions", LiveReportByName(spark, f"{tmp_path}/out")
+    load_executions(spark, write_text(tmp_path / "first.csv", ["1;1;1;0;0;5;6"]), table, append=True)
+    query = live.start(read_stream(spark, table, TABLES["executions"]), registry, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        load_executions(spark, write_text(tmp_path / "second.csv", ["2;1;3;0;0;5;9"]), table, append=True)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(live.report(), [("n1", None, 2, 5)])
+
+
 def test_every_line_is_stored_once_after_a_failed_batch(spark, odd_data, tmp_path):
     landing = ExecutionLanding(spark, str(tmp_path))
     lines = file_by_file(spark, odd_data, "execution_lines")
