@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import text_chunks
 from tallygrove.llm.columns import valid_text
 from tallygrove.llm.html_tree import HEADINGS, Block, Element, parse_page
-from tallygrove.llm.runtime import Batches, map_batches
+from tallygrove.llm.runtime import ship_library
 
 # Elements, and words in a class, id or role, that mark the furniture of a page.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -49,13 +48,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     equal scores the first wins. Each row gives one row; input columns named like the new ones are replaced.
     """
 
-    def extract(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, "html"):
-            texts = pa.array(map(main_text, chunk["html"].to_pylist()), chunk["html"].type)
-            yield chunk.set_column(chunk.schema.get_field_index("html"), "text", texts)
+    @F.arrow_udf("string")
+    def extract(column: pa.Array) -> pa.Array:
+        return pa.array([main_text(html.as_py()) for html in column], column.type)
 
-    pages = pages.drop("text", "n_chars").withColumn("html", valid_text("html"))
-    extracted = map_batches(pages, extract, pages.withColumnRenamed("html", "text").schema)
+    ship_library(pages.sparkSession)
+    extracted = pages.withColumn("text", extract(valid_text("html"))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -71,7 +69,7 @@ def main_text(html: str) -> str:
     if not winner.score:
         return ""
     best = _widen(winner)
-    kept = _with_descendants(elements, {best, *_companions(best, _SIBLING_SHARE * winner.score)})
+    kept = _with_descendants(elements, {best, *_companions(best, _SIBLING_SHARE * winner.points)})
     link_lists = _with_descendants(elements, {element for element in kept - {best} if _is_link_list(element)})
     return "\n".join(block.text for block in blocks if block.element in kept and block.element not in link_lists)
 
@@ -114,24 +112,38 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> Iterator[Element
 
 def _score(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
-        length = len(block.text)
+        length, link_length = len(block.text), min(block.link_length, len(block.text))
         points = min(length / _FULL_PARAGRAPH, 1) + len(_COMMA.findall(block.text)) + min(length / 100, 3)
+        points *= 1 - link_length / length
         block.element.length += length
-        block.element.link_length += min(block.link_length, length)
+        block.element.link_length += link_length
         # An element without inner blocks is a paragraph, whatever its tag.
         lineage = block.element.lineage(with_self=bool(block.element.children) or _is_marked_article(block.element))
         containers = (element for element in islice(lineage, 16) if element.tag not in _PARAGRAPH_TAGS)
         for container, share in zip(containers, _LEVEL_SHARES, strict=False):
-            container.score += share * points
-    with_title = _with_ancestors(elements, {block.element for block in blocks if block.element.tag == "h1"})
+            container.points += share * points
+            container.own_points += points if share == 1 else 0
     for element in reversed(elements):
-        if element.score:
-            marks = _is_marked_article(element) + (element.tag in _ARTICLE_TAGS and element in with_title)
-            marks += any(child.tag == "h1" and child.length for child in element.children)
-            element.score = (element.score * (1 + marks / 2) + 10 * marks) * (1 - element.link_density)
-        if element.parent:
-            element.parent.length += element.length
-            element.parent.link_length += element.link_length
+        element.has_title |= element.tag == "h1" and element.length > 0
+        if element.points:
+            marks = _is_marked_article(element) + (element.tag in _ARTICLE_TAGS and element.has_title)
+            marks += any(child.length < element.length and _is_title(child) for child in element.children)
+            element.score = (element.points * (1 + marks / 2) + 10 * marks) * (1 - element.link_density)
+        if parent := element.parent:
+            parent.length += element.length
+            parent.link_length += element.link_length
+            parent.has_title |= element.has_title
+
+
+def _innermost(element: Element) -> Element:
+    """The deepest element that has all the text of ``element``."""
+    while inner := next((child for child in element.children if child.length == element.length), None):
+        element = inner
+    return element
+
+
+def _is_title(element: Element) -> bool:
+    return element.has_title and _innermost(element).tag == "h1"
 
 
 def _widen(best: Element) -> Element:
@@ -142,15 +154,16 @@ def _widen(best: Element) -> Element:
     return best
 
 
-def _companions(best: Element, good_score: float) -> Iterator[Element]:
+def _companions(best: Element, good_points: float) -> Iterator[Element]:
     """The siblings of ``best`` that belong to the same article. One that is marked up as such has only its title."""
     for sibling in best.parent.children if best.parent else ():
-        if sibling.tag == "h1":
+        if _is_title(sibling) and not best.has_title:
             yield sibling
         elif best.tag not in _ARTICLE_TAGS and sibling.link_density < 0.25:
             is_prose = sibling.tag in _PARAGRAPH_TAGS and (sibling.length >= _PROSE_LENGTH or not sibling.link_length)
             is_alike = sibling.tag == best.tag and sibling.names == best.names and (best.names or best.tag == "section")
-            if is_prose or is_alike or sibling.score >= good_score:
+            # Only its own paragraphs count here, which tells the rest of an article from a list of comments.
+            if is_prose or is_alike or _innermost(sibling).own_points >= good_points:
                 yield sibling
 
 

@@ -42,6 +42,9 @@ class Element:
     children: list[Element] = field(default_factory=list, repr=False)
     length: int = 0
     link_length: int = 0
+    has_title: bool = False
+    points: float = 0.0
+    own_points: float = 0.0
     score: float = 0.0
 
     @property
