@@ -1,8 +1,8 @@
 """A text classifier on averaged subword embeddings.
 
 Words, pairs of words and runs of three to five bytes are hashed into a table of learned vectors. A document is
-the mean of its vectors, and a softmax layer turns that into class probabilities. See Joulin et al., "Bag of tricks
-for efficient text classification", EACL 2017.
+the mean of its vectors, in which the three kinds weigh alike, and a softmax layer turns that into class
+probabilities. See Joulin et al., "Bag of tricks for efficient text classification", EACL 2017.
 
 Training is stochastic gradient descent in NumPy, on a sample of at most ``Settings.max_examples`` labelled documents
 that streams through one task. Scoring reads every document whole and shuffles nothing.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import Texts, hash_words, run_bounds, text_chunks
+from tallygrove.llm.arrays import Texts, hash_words, text_chunks
 from tallygrove.llm.columns import id_and_text
 from tallygrove.llm.runtime import Batches, map_batches
 from tallygrove.sources.filesystem import StorePath
@@ -119,16 +119,17 @@ def classify(docs: DataFrame, model: SubwordModel) -> DataFrame:
         by_class, bias = shared.value
         for chunk in text_chunks(batches, limit=_CHUNK_BYTES):
             means = [
-                [scores.take(buckets).mean(dtype=np.float64) for scores in by_class]
-                for buckets in _features(chunk["text"], bucket_bits)
+                sum(by_class.take(buckets, axis=1).sum(axis=1) / len(buckets) for buckets in kinds) / len(kinds)
+                for kinds in _features(chunk["text"], bucket_bits)
             ]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "probabilities": list(_softmax(np.array(means) + bias))})
+            probabilities = _softmax(np.array(means, np.float64) + bias)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "probabilities": list(probabilities)})
 
     return map_batches(id_and_text(docs), score, "doc_id long, probabilities array<double>")
 
 
-def _features(column: pa.Array, bucket_bits: int) -> Iterator[np.ndarray]:
-    """The buckets of all features of each text. Marks at both ends give even an empty text some."""
+def _features(column: pa.Array, bucket_bits: int) -> Iterator[list[np.ndarray]]:
+    """For each text the buckets of each kind of feature that it has. Marks at both ends give even an empty text some."""
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
         return ((hashes * _SPREAD) >> np.uint64(64 - bucket_bits)).view(np.int64)
@@ -142,7 +143,15 @@ def _features(column: pa.Array, bucket_bits: int) -> Iterator[np.ndarray]:
     for row in range(len(column)):
         (start, end), (first, last) = texts.bounds[row : row + 2], word_bounds[row : row + 2]
         runs = [buckets[start : end - size + 1] for size, buckets in grams.items()]
-        yield np.concatenate([words[first:last], pairs[first : max(first, last - 1)], *runs])
+        yield list(filter(len, [words[first:last], pairs[first : max(first, last - 1)], np.concatenate(runs)]))
+
+
+def _shares(kinds: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text, and the share of each in its mean."""
+    counted = [np.unique(buckets.astype(np.int32), return_counts=True) for buckets in kinds]
+    buckets, places = np.unique(np.concatenate([found for found, _ in counted]), return_inverse=True)
+    shares = np.bincount(places, np.concatenate([counts / counts.sum() for _, counts in counted])) / len(kinds)
+    return buckets, shares.astype(np.float32)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -150,16 +159,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _descend(examples: Iterable[tuple[np.ndarray, int]], steps: int, settings: Settings) -> SubwordModel:
+def _descend(examples: Iterable[tuple[list[np.ndarray], int]], steps: int, settings: Settings) -> SubwordModel:
     """One step down the cross-entropy per example, at a rate that falls to zero over ``steps``."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.classes, settings.dimensions)).astype(np.float32)
     bias = np.zeros(settings.classes, np.float32)
-    for step, (features, label) in enumerate(examples):
-        features = np.sort(features.astype(np.int32))
-        runs = run_bounds(features)
-        buckets, shares = features[runs[:-1]], (np.diff(runs) / len(features)).astype(np.float32)
+    for step, (kinds, label) in enumerate(examples):
+        buckets, shares = _shares(kinds)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = _softmax(output @ hidden + bias)
