@@ -14,6 +14,7 @@ from tallygrove.llm import (
     packing,
     ppm,
     quality_rules,
+    spot_signatures,
     token_files,
     unigrams,
 )
@@ -47,6 +48,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, where two are linked if 75% of their spot signatures are common to both."""
+    return spot_signatures.match_documents(read_documents(spark, data_dir))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by partial matching and by word counts, both learned from six sevenths."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
