@@ -34,15 +34,19 @@ def divide_records(records: DataFrame, chances: Mapping[str, float], seed: int =
     return records.withColumn("side", choose(uniform_draw(RECORD, seed=seed), chances))
 
 
+def side_of_copy(chances: Mapping[str, float], seed: int = SEED) -> Column:
+    """A side that is drawn for each copy of a record on its own."""
+    return choose(uniform_draw(RECORD, "copy_no", seed=seed), chances)
+
+
 def divide_copies(copies: DataFrame, chances: Mapping[str, float], seed: int = SEED) -> DataFrame:
-    """Add a ``side`` that is drawn for each copy of a record on its own."""
-    return copies.withColumn("side", choose(uniform_draw(RECORD, "copy_no", seed=seed), chances))
+    """Add the ``side`` of each copy."""
+    return copies.withColumn("side", side_of_copy(chances, seed))
 
 
 def oversample(labelled: Labelled) -> DataFrame:
     """Records of label 0 once and those of label 1 ``ratio`` times, numbered by ``copy_no``."""
-    ratio = labelled.balance.ratio
-    return repeat_rows(labelled.records, F.when(F.col("label") == 1, ratio).otherwise(1), most=ratio)
+    return repeat_rows(labelled.records, labelled.balance.times(), most=labelled.balance.ratio)
 
 
 def find_leaks(divided: DataFrame) -> DataFrame:

@@ -4,38 +4,43 @@ The values of each category are indexed from 0, commonest first. A vector holds
 then for each category one indicator per value except the last. This is the layout of MLlib's
 ``StringIndexer``, ``OneHotEncoder`` and ``VectorAssembler``, produced here by one projection of built-in
 expressions. Unlike those stages, it accepts empty text and categories that have a single value.
+
+The commonest values of each field travel inside the query plan. A field that has more keeps its other values in
+the dictionary table, and rows are joined with that.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from itertools import accumulate, pairwise
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.records import RECORD, are_filled
-from tallygrove.errors import SetupError, TrainingDataError
-from tallygrove.functions.constants import constant_array, look_up
+from tallygrove.errors import SetupError
+from tallygrove.functions.constants import look_up
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
 from tallygrove.sources.filesystem import StorePath
+from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
 from tallygrove.sources.versions import Version
 
 ENCODER = "encoder"
 
-# The dictionaries travel inside the query plan and set the width of every vector.
-MAX_DICTIONARY_ENTRIES = 10_000
+MAX_PLAN_VALUES = 1_000
 # Looking a value's indicators up is fastest, but the table grows with the square of their number.
 MAX_READY_MADE_INDICATORS = 100
 
+_FIELDS = (*CATEGORIES, OUTCOME)
 _DICTIONARY = "field string, category string, frequency bigint, category_index int"
 _NO_SLOT = -1
 
 
 def category_frequencies(rows: DataFrame) -> DataFrame:
     """The ``frequency`` of every value of the categories and the outcome, in one pass over usable rows."""
-    cells = rows.unpivot([], (*CATEGORIES, OUTCOME), "field", "category")
+    cells = rows.unpivot([], _FIELDS, "field", "category")
     return cells.groupBy("field", "category").agg(F.count("*").alias("frequency"))
 
 
@@ -45,23 +50,23 @@ def category_dictionary(rows: DataFrame) -> DataFrame:
     return category_frequencies(rows).withColumn("category_index", F.row_number().over(commonest_first) - 1)
 
 
-class Slot(NamedTuple):
-    """One position of the feature vector. ``category`` is None for a numeric."""
-
-    field: str
-    category: str | None
-
-
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted dictionaries: for each category and the outcome, its values and frequencies in index order."""
+    """Fitted dictionaries of the categories and the outcome.
+
+    ``frequencies`` has up to ``MAX_PLAN_VALUES`` values of each field in index order, and ``sizes`` the number of all
+    its values. If that leaves any out, ``stored`` is the whole ``category_dictionary``.
+    """
 
     frequencies: dict[str, dict[str, int]]
+    sizes: dict[str, int]
+    stored: DataFrame | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Encoder:
         """Fit on usable rows."""
-        return cls._from_frequencies(category_frequencies(rows))
+        few = cls._if_few(category_frequencies(rows))
+        return few or cls._from_table(Scratch(rows.sparkSession).materialize(category_dictionary(rows), ENCODER))
 
     @staticmethod
     def is_saved(spark: SparkSession, version: Version) -> bool:
@@ -71,41 +76,77 @@ class Encoder:
     def load(cls, spark: SparkSession, version: Version) -> Encoder:
         if not cls.is_saved(spark, version):
             raise SetupError(f"{version.path} holds no encoder")
-        return cls._from_frequencies(spark.read.schema(_DICTIONARY).parquet(version.part(ENCODER)))
+        stored = spark.read.schema(_DICTIONARY).parquet(version.part(ENCODER))
+        return cls._if_few(stored) or cls._from_table(stored)
 
     @classmethod
-    def _from_frequencies(cls, counted: DataFrame) -> Encoder:
-        entries = counted.take(MAX_DICTIONARY_ENTRIES + 1)
-        if len(entries) > MAX_DICTIONARY_ENTRIES:
-            raise TrainingDataError(f"the categories have over {MAX_DICTIONARY_ENTRIES} values; is one free text?")
-        frequencies: dict[str, dict[str, int]] = {field: {} for field in (*CATEGORIES, OUTCOME)}
-        for entry in sorted(entries, key=lambda entry: (-entry.frequency, entry.category)):
-            frequencies[entry.field][entry.category] = entry.frequency
-        return cls(frequencies)
+    def _if_few(cls, counted: DataFrame) -> Encoder | None:
+        entries = counted.take(MAX_PLAN_VALUES + 1)
+        if len(entries) > MAX_PLAN_VALUES:
+            return None
+        frequencies = _by_field(entries)
+        return cls(frequencies, {field: len(values) for field, values in frequencies.items()})
 
-    def save(self, spark: SparkSession, version: Version) -> None:
-        """Store the dictionaries as the table that ``category_dictionary`` returns."""
+    @classmethod
+    def _from_table(cls, stored: DataFrame) -> Encoder:
+        commonest = stored.where(F.col("category_index") < MAX_PLAN_VALUES).collect()
+        return cls(_by_field(commonest), dict(stored.groupBy("field").count().collect()), stored)
+
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        """All values, as ``category_dictionary`` returns them."""
+        if self.stored is not None:
+            return self.stored
         entries = [
             (field, category, frequency, index)
             for field, values in self.frequencies.items()
             for index, (category, frequency) in enumerate(values.items())
         ]
-        version.store(small_table(spark, entries, _DICTIONARY), ENCODER)
+        return small_table(spark, entries, _DICTIONARY)
+
+    def save(self, spark: SparkSession, version: Version) -> None:
+        version.store(self.dictionary(spark), ENCODER)
 
     def values(self, field: str) -> list[str]:
         return list(self.frequencies[field])
 
     def varying_categories(self) -> list[str]:
         """The categories with several values; the others get no indicator."""
-        return [field for field in CATEGORIES if len(self.frequencies[field]) > 1]
+        return [field for field in CATEGORIES if self.sizes[field] > 1]
+
+    @property
+    def layout(self) -> dict[str, range]:
+        """The slots of the vector that belong to each field."""
+        bounds = accumulate([0, *(1 for _ in NUMERICS), *map(self._width, CATEGORIES)])
+        return {field: range(*ends) for field, ends in zip((*NUMERICS, *CATEGORIES), pairwise(bounds), strict=True)}
 
     @property
-    def slots(self) -> list[Slot]:
-        indicators = [Slot(field, value) for field in CATEGORIES for value in self.values(field)[:-1]]
-        return [Slot(field, None) for field in NUMERICS] + indicators
+    def width(self) -> int:
+        return len(NUMERICS) + sum(map(self._width, CATEGORIES))
+
+    def indicator_slots(self, spark: SparkSession) -> DataFrame:
+        """The ``slot``, ``field``, ``category`` and ``frequency`` of each indicator."""
+        layout = {field: [slots.start, slots.stop] for field, slots in self.layout.items()}
+        ends = look_up("field", layout, "array<int>")
+        placed = self.dictionary(spark).withColumn("slot", ends[0] + F.col("category_index"))
+        return placed.where(F.col("slot") < ends[1]).select("slot", "field", "category", "frequency")
+
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """Each ``slot`` of the vector with its ``field``, and its ``category`` unless it is a numeric."""
+        numerics = small_table(spark, enumerate(NUMERICS), "slot int, field string")
+        return numerics.unionByName(self.indicator_slots(spark).drop("frequency"), allowMissingColumns=True)
+
+    def indexed(self, rows: DataFrame, fields: tuple[str, ...] = CATEGORIES) -> DataFrame:
+        """``rows`` as the columns of this encoder need them: joined with the rare values of ``fields``, if any."""
+        for field in filter(self._has_rare_values, fields):
+            rare = self.stored.where((F.col("field") == field) & (F.col("category_index") >= MAX_PLAN_VALUES))
+            rows = rows.join(rare.select("category", "category_index").toDF(field, f"_{field}_index"), field, "left")
+        return rows
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        return self.indexed(rows).select(*rows.columns, self.features())
 
     def features(self, keep_unknown: bool = True) -> Column:
-        """The column ``features``, an array of doubles.
+        """The column ``features`` of ``indexed`` rows, an array of doubles.
 
         A value that was never seen sets no indicator; without ``keep_unknown`` it makes the array null.
         """
@@ -119,8 +160,8 @@ class Encoder:
         """The columns ``slots`` and ``slot_values``, found without spelling out the zeros between them."""
         slots = [F.when(F.col(field) != 0, slot).otherwise(_NO_SLOT) for slot, field in enumerate(NUMERICS)]
         for field in self.varying_categories():
-            own = {slot.category: number for number, slot in enumerate(self.slots) if slot.field == field}
-            slots.append(F.coalesce(look_up(field, own, "int"), F.lit(_NO_SLOT)))
+            own = self.layout[field]
+            slots.append(F.coalesce(own.start + F.nullif(self._index(field), F.lit(len(own))), F.lit(_NO_SLOT)))
         filled = F.array_remove(F.array(*slots), _NO_SLOT)
         numbers = F.array_remove(F.array(*NUMERICS), 0.0)
         ones = F.array_repeat(F.lit(1.0), F.size(filled) - F.size(numbers))
@@ -128,32 +169,52 @@ class Encoder:
 
     def label(self) -> Column:
         """The column ``label``: the index of the outcome, which exceeds 1 for its rarer spellings."""
-        return look_up(OUTCOME, self._indexes(OUTCOME), "int").alias("label")
+        return self._index(OUTCOME).alias("label")
 
-    def _indexes(self, field: str) -> dict[str, int]:
-        return {value: index for index, value in enumerate(self.frequencies[field])}
+    def _has_rare_values(self, field: str) -> bool:
+        return self.sizes[field] > len(self.frequencies[field])
+
+    def _index(self, field: str) -> Column:
+        common = look_up(field, {value: index for index, value in enumerate(self.frequencies[field])}, "int")
+        return F.coalesce(f"_{field}_index", common) if self._has_rare_values(field) else common
 
     def _width(self, field: str) -> int:
-        return max(len(self.frequencies[field]) - 1, 0)
+        return max(self.sizes[field] - 1, 0)
 
     def _indicators(self, field: str) -> Column:
         """The indicators of a row's value, or null if the value has no index."""
-        width, indexes = self._width(field), self._indexes(field)
-        if width <= MAX_READY_MADE_INDICATORS:
-            patterns = {value: [float(slot == index) for slot in range(width)] for value, index in indexes.items()}
+        width = self._width(field)
+        if width <= MAX_READY_MADE_INDICATORS and not self._has_rare_values(field):
+            values = enumerate(self.frequencies[field])
+            patterns = {value: [float(slot == index) for slot in range(width)] for index, value in values}
             return look_up(field, patterns, "array<double>")
-        # Every pattern of indicators is a slice of one constant array: zeros, a single 1, zeros.
-        ribbon = constant_array([0.0] * width + [1.0] + [0.0] * width, "double")
-        return F.slice(ribbon, width + 1 - look_up(field, indexes, "int"), width)
+        zero = F.lit(0.0)
+        marked = F.concat(F.array_repeat(zero, self._index(field)), F.array(F.lit(1.0)), F.array_repeat(zero, width))
+        return F.slice(marked, 1, width)
 
     def _attributes(self) -> dict[str, Any]:
         """Column metadata that names the slots and tells MLlib which of them are indicators."""
-        attributes: dict[str, list] = {"numeric": [], "binary": []}
-        for index, (field, category) in enumerate(self.slots):
-            kind, name = ("numeric", field) if category is None else ("binary", f"{field}={category}")
-            attributes[kind].append({"idx": index, "name": name})
+        layout = self.layout
+        attributes = {"numeric": [{"idx": layout[field].start, "name": field} for field in NUMERICS], "binary": []}
+        for field in CATEGORIES:
+            values = self.values(field)
+            for index, slot in enumerate(layout[field]):
+                name = f"{field}={values[index]}" if index < len(values) else f"{field}#{index}"
+                attributes["binary"].append({"idx": slot, "name": name})
         present = {kind: entries for kind, entries in attributes.items() if entries}
-        return {"ml_attr": {"attrs": present, "num_attrs": len(self.slots)}}
+        return {"ml_attr": {"attrs": present, "num_attrs": self.width}}
+
+
+def _by_field(entries: list[Row]) -> dict[str, dict[str, int]]:
+    frequencies: dict[str, dict[str, int]] = {field: {} for field in _FIELDS}
+    for entry in sorted(entries, key=lambda entry: (-entry.frequency, entry.category)):
+        frequencies[entry.field][entry.category] = entry.frequency
+    return frequencies
+
+
+def training_table(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """``features`` and ``label`` of usable rows."""
+    return encoder.indexed(rows, _FIELDS).select(encoder.features(), encoder.label().cast("double").alias("label"))
 
 
 def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
@@ -162,7 +223,7 @@ def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
     Only those that are ``ok`` get ``features``.
     """
     complete = F.col("complete")
-    encoded = prospects.withColumn("complete", are_filled(*NUMERICS, *CATEGORIES)).withColumn(
+    encoded = encoder.indexed(prospects).withColumn("complete", are_filled(*NUMERICS, *CATEGORIES)).withColumn(
         "features", F.when(complete, encoder.features(keep_unknown=False))
     )
     status = F.when(~complete, "incomplete").when(F.col("features").isNull(), "unseen").otherwise("ok")
@@ -171,21 +232,17 @@ def encode_prospects(prospects: DataFrame, encoder: Encoder) -> DataFrame:
 
 def sparse_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Per record, the non-zero ``slots`` of its vector and the ``slot_values`` there."""
-    size = F.lit(len(encoder.slots)).alias("vector_size")
-    return rows.select(RECORD, size, *encoder.nonzero_entries(), encoder.label())
+    size = F.lit(encoder.width).alias("vector_size")
+    return encoder.indexed(rows, _FIELDS).select(RECORD, size, *encoder.nonzero_entries(), encoder.label())
 
 
 def describe_slots(rows: DataFrame) -> DataFrame:
     """Each slot of the vector that is fitted on the usable ``rows``, and how these rows fill it."""
-    encoder = Encoder.fit(rows)
-    row_count = sum(encoder.frequencies[OUTCOME].values())
-    numerics, indicators = [], []
-    for slot, (field, category) in enumerate(encoder.slots):
-        if category is None:
-            numerics.append(f"struct({slot}, '{field}', string(NULL), count_if({field} != 0), avg({field}))")
-        else:
-            frequency = encoder.frequencies[field][category]
-            indicators.append((slot, field, category, frequency, frequency / row_count))
+    spark = rows.sparkSession
+    row_count, *figures = rows.selectExpr(
+        "count(*)", *(f"struct(count_if({field} != 0), avg({field}))" for field in NUMERICS)
+    ).first()
+    numerics = [(slot, field, None, *figures[slot]) for slot, field in enumerate(NUMERICS)]
+    indicators = Encoder.fit(rows).indicator_slots(spark).withColumn("mean", F.col("frequency") / max(row_count, 1))
     layout = "slot int, field string, category string, nonzero_rows bigint, mean_value double"
-    measured = rows.selectExpr(f"array({', '.join(numerics)}) AS slots").select(F.inline("slots"))
-    return small_table(rows.sparkSession, indicators, layout).union(measured)
+    return small_table(spark, numerics, layout).union(indicators)

@@ -14,11 +14,12 @@ from math import ceil
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.balancing import SEED
 from tallygrove.campaign.records import RECORD
+from tallygrove.operators.repetition import repeat_in_order
 from tallygrove.sources.versions import Version
 
 Forest = RandomForestClassificationModel
@@ -29,6 +30,7 @@ SETTINGS_COLUMNS = "threshold double, max_depth int, max_bins int, num_trees int
 # Each task ships statistics for every open node, so a task should not have too few rows either.
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 1_000_000
+_SMALL_TASKS = 32
 
 # Declaring both labels saves MLlib a pass, and gives two probabilities even if one label is absent.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,6 +45,10 @@ class ForestSettings:
     max_bins: int = 32
     num_trees: int = 20
 
+    @classmethod
+    def of(cls, forest: Forest) -> ForestSettings:
+        return cls(forest.getThresholds()[1], forest.getMaxDepth(), forest.getMaxBins(), forest.getNumTrees)
+
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -68,30 +74,35 @@ def _blank_row(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label", metadata=_TWO_LABELS))
 
 
-def _as_training_vectors(rows: DataFrame) -> DataFrame:
-    if has_plain_features(rows):
-        # An indicator splits the same way as a number, and deep fits are a quarter faster on numbers. Like any
-        # number, it gets no split if it is constant in the 10,000 or so rows from which MLlib takes its bins.
-        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": _width(rows)}})
-    # The assembler makes the vectors sparse, which halves the cache and shortens MLlib's passes over it.
+def as_sparse_vectors(rows: DataFrame) -> DataFrame:
+    """``as_vectors`` without the zeros, which halves a cache and shortens MLlib's passes over it.
+
+    The description of the slots stays. Were an indicator fitted as a number, it would get no split whenever the
+    10,000 or so rows from which MLlib takes its bins held too few of its ones.
+    """
     dense = as_vectors(rows).withColumnRenamed("features", "dense")
-    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense)
+    return sparse.select(rows.columns).withMetadata("features", rows.schema["features"].metadata)
 
 
 @contextmanager
-def training_set(copies: DataFrame, size: float, features: Column | str = "features") -> Iterator[DataFrame]:
-    """Lay about ``size`` copies out for training, and keep them cached inside the block.
-
-    MLlib draws its bootstrap by a row's position. Placing and ordering copies by their identity makes the
-    forest independent of the input's layout, and makes a recomputed partition equal to the lost one.
-    ``features`` is computed only then, so that the shuffle carries the fields and not their wider vector.
+def training_set(
+    records: DataFrame,
+    size: float,
+    features: Column | str = "features",
+    times: Column | int = 1,
+    chosen: Column | bool = True,
+) -> Iterator[DataFrame]:
+    """Lay out the ``chosen`` of ``times`` copies of each record, about ``size`` in all, cached inside the block.
+
+    MLlib draws its bootstrap by a row's position. Placing and ordering copies by their identity makes the forest
+    independent of the input's layout and of the cluster, and makes a recomputed partition equal to the lost one.
+    Copies and ``features`` are made only then, so that the shuffle carries each record's fields once.
     """
-    cores = copies.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(size / _MAX_TASK_ROWS), min(cores, ceil(size / _MIN_TASK_ROWS)), 1)
-    identity = (RECORD, "copy_no")
-    placed = copies.repartition(tasks, *identity).sortWithinPartitions(*identity)
+    tasks = max(ceil(size / _MAX_TASK_ROWS), min(_SMALL_TASKS, ceil(size / _MIN_TASK_ROWS)), 1)
+    placed = repeat_in_order(records, F.lit(times), RECORD, tasks).where(F.lit(chosen))
     label = F.col("label").cast("double").alias("label", metadata=_TWO_LABELS)
-    rows = _as_training_vectors(placed.select(features, label)).persist()
+    rows = as_sparse_vectors(placed.select(features, label)).persist()
     try:
         yield rows if rows.count() else _blank_row(rows)
     finally:
@@ -123,3 +134,22 @@ def save_forest(forest: Forest, version: Version) -> None:
 
 def load_forest(version: Version) -> Forest:
     return Forest.load(version.part(FOREST))
+
+
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of the forest saved at ``path``, which is the only place where Python can reach them.
+
+    A fork sends a row ``left`` if its ``slot`` is at most ``bound`` or, for an indicator, equal to it. A leaf has -1
+    for both children. ``id`` counts the nodes of a ``tree`` in pre-order.
+    """
+    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree",
+        "id",
+        "greatest(split.featureIndex, 0) AS slot",
+        "split.numCategories > 0 AS is_indicator",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS bound",
+        "leftChild AS left",
+        "rightChild AS right",
+        "prediction",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS probability",
+    )

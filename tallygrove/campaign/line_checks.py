@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallygrove.campaign.records import faulty_fields, is_usable
 from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import CONTACT_FIELDS
-from tallygrove.sources.delimited import split_fields
-from tallygrove.sources.lines import PLACE, is_blank, parse_lines
+from tallygrove.sources.delimited import is_blank, parse_lines, split_fields
+from tallygrove.sources.lines import PLACE
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -24,10 +24,10 @@ def check_headers(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(F.count_if(~is_header & ~is_blank(F.col("line_text"))).alias("data_lines"))
     headers = lines.where(is_header).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
     folded = F.translate("header", ascii_uppercase + ".", ascii_lowercase + "_")
-    found = headers.select("file_name", split_fields(folded, CONTACT_FIELDS).alias("found"))
+    found = split_fields(headers.select("file_name", folded.alias("line_text")), CONTACT_FIELDS)
 
     def if_different(name: str) -> Column:
-        return F.when(~F.col("found")[name].eqNullSafe(name), name)
+        return F.when(~F.col(name).eqNullSafe(name), name)
 
     differing = F.array_compact(F.array(*map(if_different, CONTACT_FIELDS.names)))
     return files.join(found, "file_name", "left").select(

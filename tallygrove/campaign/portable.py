@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.records import RECORD
-from tallygrove.operators.repetition import repeat_rows
 from tallygrove.schemas import CATEGORIES, NUMERICS, OUTCOME
-from tallygrove.sources.tables import small_table
 
 HANDLE_INVALID = ("error", "skip")
 
@@ -60,9 +56,9 @@ def nonzero_features(rows: DataFrame, stages: PipelineModel) -> DataFrame:
 
 
 def _rows_in_index_order(spark: SparkSession, encoder: Encoder) -> DataFrame:
-    """Rows in which each value is commoner than the next, so that an indexer numbers them like ``encoder``."""
-    fields = (*CATEGORIES, OUTCOME)
-    by_index = list(zip_longest(*map(encoder.values, fields)))
-    rows = [(*values, len(by_index) - index) for index, values in enumerate(by_index)]
-    values = small_table(spark, rows, "".join(f"{field} string, " for field in fields) + "times int")
-    return repeat_rows(values.withColumns(dict.fromkeys(NUMERICS, F.lit(0.0))), F.col("times"), most=len(rows))
+    """Few rows in which the values rank as in the contacts, so that an indexer numbers them like ``encoder``."""
+    times = F.dense_rank().over(Window.partitionBy("field").orderBy("frequency"))
+    entries = encoder.dictionary(spark).withColumn("times", times)
+    cells = [F.when(F.col("field") == field, F.col("category")).alias(field) for field in (*CATEGORIES, OUTCOME)]
+    rows = entries.select(*cells, F.explode(F.sequence(F.lit(1), "times")))
+    return rows.withColumns(dict.fromkeys(NUMERICS, F.lit(0.0)))

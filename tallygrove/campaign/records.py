@@ -38,6 +38,10 @@ class Balance:
     def copies(self) -> int:
         return self.negatives + self.ratio * self.positives
 
+    def times(self) -> Column:
+        """How often a row is taken, by its ``label``."""
+        return F.when(F.col("label") == 1, self.ratio).otherwise(1)
+
 
 @dataclass(frozen=True)
 class Labelled:
@@ -51,8 +55,8 @@ class Labelled:
         """Label usable ``rows`` whose outcomes have been counted; the first two outcomes become 0 and 1."""
         (negative, negatives), (positive, positives) = [*frequencies.items(), (None, 0), (None, 0)][:2]
         outcome = F.col(OUTCOME)
-        records = rows.where(outcome.isin(negative, positive)).withColumn("label", (outcome != negative).cast("int"))
-        return cls(records, Balance(negatives, positives))
+        records = rows.where(outcome.isin(negative, positive))
+        return cls(records.withColumn("label", outcome.eqNullSafe(positive).cast("int")), Balance(negatives, positives))
 
 
 def are_filled(*fields: str) -> Column:

@@ -14,10 +14,9 @@ from tallygrove.campaign.balancing import (
     TRAIN,
     TWO_SIDES,
     RecordSplit,
-    divide_copies,
     find_leaks,
     on_side,
-    oversample,
+    side_of_copy,
     split_before_oversampling,
 )
 from tallygrove.campaign.classifier import Classifier
@@ -25,6 +24,7 @@ from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.evaluation import CONFUSION_COLUMNS, Confusion, call_gains, sweep_thresholds
 from tallygrove.campaign.forest import fit_forest, training_set, with_scores
 from tallygrove.campaign.records import RECORD
+from tallygrove.operators.repetition import repeat_rows
 from tallygrove.session import side_by_side
 from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.tables import small_table
@@ -64,21 +64,21 @@ def compare_balancing(contacts: DataFrame, seed: int = SEED) -> DataFrame:
     """Test results without balancing, with balancing before the split, and with balancing after it."""
     split = split_before_oversampling(contacts, seed=seed)
     labelled, training = split.labelled(), split.labelled(TRAIN).balance
-    once = labelled.records.withColumn("copy_no", F.lit(1).cast("bigint"))
+    overall = labelled.balance
+    # How often each record is taken, the side of each copy, and the size of the training side.
     variants = {
-        "none": (once, training.rows),
-        "before_split": (
-            divide_copies(oversample(labelled), TWO_SIDES, seed),
-            labelled.balance.copies * TWO_SIDES[TRAIN],
-        ),
-        "after_split": (split.training_rows().unionByName(once.where(on_side(TEST))), training.copies),
+        "none": (F.lit(1), F.col("side"), training.rows),
+        "before_split": (overall.times(), side_of_copy(TWO_SIDES, seed), overall.copies * TWO_SIDES[TRAIN]),
+        "after_split": (F.when(on_side(TRAIN), training.times()).otherwise(1), F.col("side"), training.copies),
     }
-    features = Encoder.fit(labelled.records).features()
+    encoder = Encoder.fit(labelled.records)
+    records, features = encoder.indexed(labelled.records), encoder.features()
 
     def test(balancing: str) -> tuple:
-        copies, training_size = variants[balancing]
-        with training_set(copies.where(on_side(TRAIN)), training_size, features) as rows:
+        times, side, training_size = variants[balancing]
+        with training_set(records, training_size, features, times, chosen=side == TRAIN) as rows:
             forest = fit_forest(rows, seed=seed)
+        copies = repeat_rows(records, times, max(overall.ratio, training.ratio)).withColumn("side", side)
         confusion = Confusion.count(with_scores(copies.where(on_side(TEST)).select("label", features), forest))
         return balancing, labelled.balance.rows, find_leaks(copies).where("leaked").count(), *astuple(confusion)
 

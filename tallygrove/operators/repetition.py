@@ -17,10 +17,28 @@ def repeat_rows(rows: DataFrame, times: Column, most: int, block_copies: int = B
 
     A row with more copies than one task should make is first cut into blocks, which are spread out.
     """
-    first, last = F.lit(1).cast("bigint"), times.cast("bigint")
-    if most > block_copies:
-        blocks = F.explode(F.sequence(first, last, F.lit(block_copies).cast("bigint")))
-        # The number is stated because adaptive execution would merge these few rows into one partition.
-        rows = rows.withColumn(_FIRST, blocks).repartition(shuffle_partitions(rows.sparkSession), _FIRST, *rows.columns)
-        first, last = F.col(_FIRST), F.least(F.col(_FIRST) + (block_copies - 1), last)
-    return rows.withColumn("copy_no", F.explode(F.sequence(first, last))).drop(_FIRST)
+    if most <= block_copies:
+        return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1).cast("bigint"), times.cast("bigint"))))
+    # The number is stated because adaptive execution would merge these few rows into one partition.
+    partitions = shuffle_partitions(rows.sparkSession)
+    blocks = _blocks(rows, times, block_copies).repartition(partitions, _FIRST, *rows.columns)
+    return _copies(blocks, times, block_copies)
+
+
+def repeat_in_order(rows: DataFrame, times: Column, key: str, partitions: int) -> DataFrame:
+    """``repeat_rows`` into ``partitions`` whose content and order follow from the unique ``key`` alone.
+
+    Only one row per block of copies is shuffled.
+    """
+    blocks = _blocks(rows, times, BLOCK_COPIES).repartition(partitions, key, _FIRST)
+    return _copies(blocks.sortWithinPartitions(key, _FIRST), times, BLOCK_COPIES)
+
+
+def _blocks(rows: DataFrame, times: Column, block_copies: int) -> DataFrame:
+    first, last, step = (F.lit(value).cast("bigint") for value in (1, times, block_copies))
+    return rows.withColumn(_FIRST, F.explode(F.sequence(first, last, step)))
+
+
+def _copies(blocks: DataFrame, times: Column, block_copies: int) -> DataFrame:
+    last = F.least(F.col(_FIRST) + (block_copies - 1), times.cast("bigint"))
+    return blocks.withColumn("copy_no", F.explode(F.sequence(_FIRST, last))).drop(_FIRST)

@@ -15,8 +15,7 @@ from pyspark.sql.types import DataType, DecimalType, LongType
 from tallygrove.functions.parsing import INTEGER, NUMBER, matches, parse_as, parse_integer, without_commas
 from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import EXECUTIONS, INSTITUTIONS, WHOLE_UNITS
-from tallygrove.sources.delimited import SEPARATOR, split_fields
-from tallygrove.sources.lines import is_blank
+from tallygrove.sources.delimited import SEPARATOR, is_blank, split_fields
 from tallygrove.spending.totals import INSTITUTION
 
 FAULT = ("field_no", "reason")
@@ -91,9 +90,8 @@ def _verdict(text: Column, kind: DataType) -> Column:
 
 def field_audit(execution_lines: DataFrame) -> DataFrame:
     """Per file and field, how many values the report by name reads, and why it takes the others for null."""
-    line = F.col("line_text")
-    split = execution_lines.where(~is_blank(line)).select("file_name", split_fields(line, EXECUTIONS).alias("fields"))
-    verdicts = [_verdict(F.col("fields")[field.name], field.dataType).alias(field.name) for field in EXECUTIONS]
+    split = split_fields(execution_lines.where(~is_blank(F.col("line_text"))), EXECUTIONS)
+    verdicts = [_verdict(F.col(field.name), field.dataType).alias(field.name) for field in EXECUTIONS]
     # Lines fall into few combinations of verdicts; counting those first avoids ten rows for every line.
     combinations = split.groupBy("file_name", *verdicts).count()
     counts = [

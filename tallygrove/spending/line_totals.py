@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrove.operators.exact_sum import exact_net, tally
 from tallygrove.operators.projection import computed_once
 from tallygrove.schemas import WHOLE_UNITS, WHOLE_UNITS_TOTAL, executions_in
-from tallygrove.sources.lines import parse_lines
+from tallygrove.sources.delimited import parse_lines
 from tallygrove.sources.scratch import Scratch
 from tallygrove.spending.line_checks import FAULT, check_execution_lines, is_rejected
 from tallygrove.spending.totals import INSTITUTION, institution_overruns, names_someone, or_zero

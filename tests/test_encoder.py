@@ -8,10 +8,10 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from tallygrove.campaign import encoder as encoder_module
-from tallygrove.campaign.encoder import Encoder, encode_prospects
+from tallygrove.campaign.encoder import Encoder, describe_slots, encode_prospects, sparse_entries
 from tallygrove.campaign.portable import as_mllib_stages
 from tallygrove.campaign.records import usable
-from tallygrove.errors import RejectedInputError, TrainingDataError
+from tallygrove.errors import RejectedInputError
 from tallygrove.jobs.preparation import REJECTED, load_encoder, prepare, publish_encoder
 from tallygrove.schemas import CATEGORIES, NUMERICS
 from tallygrove.sources.tables import read_table
@@ -22,10 +22,12 @@ from tests.support import assert_rows
 ONES = [1.0] * len(NUMERICS)
 
 
-@pytest.fixture(params=["narrow", "wide"])
+@pytest.fixture(params=["narrow", "wide", "joined"])
 def narrow_or_wide(request, monkeypatch):
     if request.param == "wide":
         monkeypatch.setattr(encoder_module, "MAX_READY_MADE_INDICATORS", 0)
+    if request.param == "joined":
+        monkeypatch.setattr(encoder_module, "MAX_PLAN_VALUES", 1)
 
 
 def with_jobs(spark, jobs):
@@ -40,7 +42,7 @@ def test_values_go_by_frequency_then_by_code_points(spark):
 @pytest.mark.usefixtures("narrow_or_wide")
 def test_the_last_value_and_unknown_values_set_no_indicator(spark):
     encoder = Encoder.fit(with_jobs(spark, "baccd"))
-    vectors = with_jobs(spark, "cabdz").select("job", encoder.features())
+    vectors = encoder.with_features(with_jobs(spark, "cabdz")).select("job", "features")
     blocks = {"c": [1, 0, 0], "a": [0, 1, 0], "b": [0, 0, 1], "d": [0, 0, 0], "z": [0, 0, 0]}
     assert_rows(vectors, [(job, ONES + block) for job, block in blocks.items()])
 
@@ -93,10 +95,22 @@ def test_exported_stages_label_contacts_and_need_no_outcome_for_prospects(spark,
     )
 
 
-def test_free_text_in_a_category_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(encoder_module, "MAX_DICTIONARY_ENTRIES", 20)
-    with pytest.raises(TrainingDataError, match="free text"):
-        Encoder.fit(with_jobs(spark, map(str, range(30))))
+def test_ten_thousand_stray_outcomes_are_saved_loaded_and_labelled(spark, tmp_path):
+    outcomes = ["no", "no", "no", "yes", "yes", *(f"stray {number:05}" for number in range(10_001))]
+    contacts = frame(spark, "bank_contacts", map(contact, range(len(outcomes)), outcomes))
+    publish_encoder(contacts, str(tmp_path))
+    encoder = load_encoder(spark, str(tmp_path))
+    assert len(encoder.frequencies["y"]) == encoder_module.MAX_PLAN_VALUES
+    assert_rows(encode_prospects(frame(spark, "bank_prospects", [contact(1)]), encoder), [(1, "ok", ONES)])
+    labels = [0, 0, 0, 1, 1, *range(2, 10_003)]
+    assert_rows(sparse_entries(contacts, encoder).select("record_id", "label"), enumerate(labels))
+
+
+def test_a_category_of_free_text_gets_a_slot_for_every_value_but_the_last(spark):
+    contacts = with_jobs(spark, (f"{number:04}" for number in range(1_500)))
+    entries = sparse_entries(contacts, Encoder.fit(contacts)).selectExpr("record_id", "vector_size", "get(slots, 9)")
+    assert_rows(entries, [*((number, 1_508, 9 + number) for number in range(1_499)), (1_499, 1_508, None)])
+    assert_rows(describe_slots(contacts).where("slot > 1506"), [(1_507, "job", "1498", 1, 1 / 1_500)])
 
 
 def test_a_saved_encoder_replaces_the_earlier_one(spark, tmp_path):

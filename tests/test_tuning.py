@@ -9,11 +9,12 @@ from tallygrove.campaign import subforests
 from tallygrove.campaign.balancing import oversample
 from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.evaluation import Confusion
-from tallygrove.campaign.forest import ForestSettings, as_vectors, fit_forest, training_set, with_scores
+from tallygrove.campaign.forest import ForestSettings, as_vectors, fit_forest, saved_nodes, training_set, with_scores
 from tallygrove.campaign.records import label_contacts
+from tallygrove.campaign.studies import field_importances
 from tallygrove.campaign.subforests import subforest_scores
 from tallygrove.campaign.tuning import DEFAULT_GRID, Grid, GridResult, judge_grid
-from tests.datasets import frame, learnable_contacts
+from tests.datasets import contact, deliver, frame, learnable_contacts
 from tests.support import assert_rows
 
 
@@ -46,6 +47,30 @@ def test_a_cut_forest_equals_the_forest_fitted_to_that_depth(fitting, validation
             )
 
 
+def test_splits_on_indicators_are_followed_whichever_value_goes_left(spark, fitting, validation, tmp_path):
+    forest = fit_forest(fitting, ForestSettings(max_depth=6, num_trees=5))
+    forest.save(f"{tmp_path}/forest")
+    left_values = saved_nodes(spark, f"{tmp_path}/forest").where("is_indicator").select("bound").distinct()
+    assert_rows(left_values, [(0.0,), (1.0,)])
+    with subforest_scores(validation, forest, [6], [5]) as scores:
+        assert_rows(scores.select("probability"), with_scores(validation, forest).select("probability"))
+
+
+@pytest.fixture(scope="module")
+def one_rare_value_matters(tmp_path_factory):
+    rows = (
+        contact(at, "yes" if at % 1000 == 0 or at % 8 == 1 else "no", loan="a" if at % 1000 else "b")
+        for at in range(20_000)
+    )
+    return deliver(tmp_path_factory.mktemp("rare"), "bank_contacts", rows)
+
+
+@pytest.mark.parametrize("seed", [42, 1, 2])
+def test_a_value_too_rare_for_the_binning_sample_is_still_split_on(spark, one_rare_value_matters, seed):
+    ranking = field_importances(spark.read.parquet(one_rare_value_matters), seed)
+    assert_rows(ranking.where("place = 1"), [("loan", 1.0, 1)])
+
+
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(fitting, validation):
     forest = fit_forest(fitting, ForestSettings(num_trees=5))
     vectors = as_vectors(validation).orderBy("record_id", "copy_no")
