@@ -14,9 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.campaign.portable import HANDLE_INVALID
 from tallygrove.catalog import named_queries
 from tallygrove.errors import TallygroveError
-from tallygrove.jobs import loading, overrun_reports, preparation, revisions, scoring, splitting, training
+from tallygrove.jobs import (
+    history,
+    loading,
+    overrun_reports,
+    preparation,
+    promotion,
+    revisions,
+    scoring,
+    splitting,
+    training,
+)
 from tallygrove.schemas import BANK_CONTACTS, BANK_PROSPECTS, EXECUTION_REVISIONS, EXECUTIONS, INSTITUTIONS, LINES
 from tallygrove.session import build_session
+from tallygrove.sources.editions import Editions, attachments_of
 from tallygrove.sources.tables import read_parquet
 from tallygrove.sources.versions import VersionedFolder, publish_table
 from tallygrove.streaming.landing import ExecutionLanding
@@ -48,6 +59,21 @@ def train_leak_free(spark: SparkSession, contacts_path: str, model_folder: str,
     return training.train_leak_free(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed=seed)
 
 
+def train_calibrated(spark: SparkSession, contacts_path: str, model_folder: str, seed: int) -> DataFrame:
+    """Fit and save encoder and forest, with a calibration that turns scores into real chances."""
+    return scoring.publish_calibrated(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed)
+
+
+def retrain(spark: SparkSession, contacts_path: str, model_folder: str, seed: int) -> DataFrame:
+    """Tune a new forest, and let it replace the serving one if it does better on the newest contacts."""
+    return promotion.retrain_and_promote(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, seed=seed)
+
+
+def export_rules(spark: SparkSession, contacts_path: str, model_folder: str, output_folder: str) -> DataFrame:
+    """Publish a saved forest as readable rules, with the contacts that each covers."""
+    return scoring.publish_rules(read_parquet(spark, contacts_path, BANK_CONTACTS), model_folder, output_folder)
+
+
 def score(spark: SparkSession, prospects_path: str, model_folder: str, output_folder: str) -> DataFrame:
     """Score prospects with a saved encoder and forest, and publish them in calling order."""
     return scoring.publish_call_list(read_parquet(spark, prospects_path, BANK_PROSPECTS), model_folder, output_folder)
@@ -95,16 +121,22 @@ def stream_scores(
     return live.scores()
 
 
-def versions(spark: SparkSession, output_folder: str) -> None:
+def versions(spark: SparkSession, output_folder: str, keep: int) -> None:
     """Print the current version of an output, and the older ones that can be removed."""
-    folder = VersionedFolder(spark, output_folder)
-    print("current", folder.require().path)
-    for path in folder.stale():
+    if attachments_of(spark, output_folder):
+        current, stale = output_folder, Editions(spark, output_folder, keep).stale()
+    else:
+        folder = VersionedFolder(spark, output_folder)
+        current, stale = folder.require().path, folder.stale()
+    print("current", current)
+    for path in stale:
         print("stale", path)
 
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": {"action": "store_true", "help": "stop at rejected input instead of setting it aside"},
+    "append": {"action": "store_true", "help": "add a delivery to a table that streams can follow"},
+    "keep": {"type": int, "default": history.KEPT_EDITIONS, "help": "how many of the newest editions to keep"},
     "use_sql": {"action": "store_true", "help": "run the report as a SQL statement"},
     "keep_cents": {"action": "store_true", "help": "do not round amounts to whole units"},
     "seed": {"type": int, "default": training.SEED, "help": "seed of the splits and the forest"},
@@ -122,13 +154,20 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "load-lines": loading.load_lines,
     "merge-revisions": revisions.merge_revisions,
     "refresh-totals": revisions.refresh_totals,
+    "record-history": history.record_history,
+    "executions-as-of": history.executions_as_of,
+    "publish-editions": history.publish_quarterly_reports,
     "prepare": preparation.prepare,
+    "publish-vectors": preparation.publish_vectors,
     "export-encoder": preparation.export_encoder,
     "split": split,
     "train": training.train,
     "build-model": training.build_model,
     "train-leak-free": train_leak_free,
     "train-untuned": train_untuned,
+    "train-calibrated": train_calibrated,
+    "retrain": retrain,
+    "export-rules": export_rules,
     "score": score,
     "stream-landing": stream_landing,
     "stream-by-name": stream_by_name,

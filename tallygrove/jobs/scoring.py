@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.campaign.balancing import SEED
+from tallygrove.campaign.balancing import SEED, TEST, TRAIN, on_side, split_before_oversampling
+from tallygrove.campaign.calibration import CALIBRATION, Calibration
 from tallygrove.campaign.classifier import Classifier, with_call_order
 from tallygrove.campaign.forest import DEFAULT_SETTINGS, ForestSettings
+from tallygrove.campaign.records import RECORD, label_contacts
+from tallygrove.campaign.rules import forest_rules
 from tallygrove.sources.scratch import Scratch
 from tallygrove.sources.versions import VersionedFolder, publish_table
 
+_CALIBRATION_SIDES = {TRAIN: 0.64, CALIBRATION: 0.16, TEST: 0.2}
+
 
 def publish_classifier(
     contacts: DataFrame,
@@ -29,15 +34,44 @@ def publish_classifier(
     return classifier
 
 
+def publish_calibrated(
+    contacts: DataFrame, model_folder: str, seed: int = SEED, *, allow_empty: bool = False
+) -> DataFrame:
+    """Fit a forest on 64% of the records and its calibration on 16%, and publish both with the encoder.
+
+    Returns every record with its ``side``, the forest's ``score`` and the calibrated ``chance``.
+    """
+    spark, split = contacts.sparkSession, split_before_oversampling(contacts, _CALIBRATION_SIDES, seed)
+    classifier = Classifier.fit(split.labelled(TRAIN), seed=seed)
+    scored = classifier.score(split.labelled().records).select(RECORD, "label", "side", "probability")
+    with VersionedFolder(spark, model_folder).publish() as version:
+        classifier.save(spark, version, allow_empty)
+        scored = version.store(scored, "predictions")
+        calibration = Calibration.fit(scored.where(on_side(CALIBRATION)))
+        calibration.save(version)
+    return calibration.with_chances(scored).withColumnRenamed("probability", "score")
+
+
+def publish_rules(contacts: DataFrame, model_folder: str, output_folder: str) -> DataFrame:
+    """Publish the saved forest as readable rules, with the labelled contacts that each covers."""
+    version = VersionedFolder(contacts.sparkSession, model_folder).require()
+    return publish_table(forest_rules(label_contacts(contacts).records, version), output_folder)
+
+
 def load_classifier(spark: SparkSession, model_folder: str) -> Classifier:
     """The encoder and forest that are current in ``model_folder``."""
     return Classifier.load(spark, VersionedFolder(spark, model_folder).require())
 
 
 def publish_call_list(prospects: DataFrame, model_folder: str, output_folder: str) -> DataFrame:
-    """Score prospects with the saved classifier, put them in calling order and publish the list."""
+    """Score prospects with the saved classifier, put them in calling order and publish the list.
+
+    If the classifier was saved with a calibration, the list also has each prospect's ``chance``.
+    """
     spark = prospects.sparkSession
+    version = VersionedFolder(spark, model_folder).require()
+    scored, calibration = Classifier.load(spark, version).score_prospects(prospects), Calibration.load(spark, version)
     with Scratch(spark) as scratch:
         # Ranking reads its input twice, and the forest should be walked only once.
-        scored = scratch.materialize(load_classifier(spark, model_folder).score_prospects(prospects), "scores")
+        scored = scratch.materialize(calibration.with_chances(scored) if calibration.curve else scored, "scores")
         return publish_table(with_call_order(scored), output_folder)

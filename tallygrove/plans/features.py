@@ -181,3 +181,9 @@ PREPARE_TRAINING_TABLE_SQL = f"""
 WITH {sql.PARSED_CONTACTS}, {sql.dictionary_of('parsed')}
 SELECT features, label::DOUBLE AS label FROM {sql.with_features('indexed')}
 """
+
+
+def publish_training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the campaign files as vectors for MLlib, and correlate the stored slots with each other and the label."""
+    files = delivered_files(spark, data_dir, "bank_contact_lines")
+    return preparation.publish_vectors(spark, files, scratch_path(spark, "vectors"))

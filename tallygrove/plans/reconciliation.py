@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.jobs import revisions
+from tallygrove.jobs import history, revisions
 from tallygrove.plans import sql
 from tallygrove.sources.scratch import scratch_path
 from tallygrove.sources.tables import read_spending, read_table, table_path
@@ -130,5 +130,56 @@ FROM overruns FULL JOIN later USING (id_instituicao) WHERE overrun_before <> ove
 """
 
 
+def execution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every state that an execution has had, with the period in which it held."""
+    return history.record_history(spark, *_revision_paths(spark, data_dir))
+
+
+EXECUTION_HISTORY_SQL = """
+WITH counted AS (
+    SELECT * FROM execution_revisions WHERE id_execucao IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_execucao, revised_at ORDER BY revision_id DESC) = 1
+)
+SELECT *, 0::BIGINT AS version_no, NULL::BIGINT AS revision_id, NULL::TIMESTAMP AS valid_from,
+       (SELECT min(revised_at) FROM counted WHERE counted.id_execucao = executions.id_execucao) AS valid_to
+FROM executions
+UNION ALL
+SELECT * EXCLUDE (revision_id, revised_at), row_number() OVER timeline, revision_id, revised_at,
+       lead(revised_at) OVER timeline
+FROM counted WINDOW timeline AS (PARTITION BY id_execucao ORDER BY revised_at)
+"""
+
+
+def publish_overrun_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report by name quarter by quarter at one fixed path, and read the newest three editions back."""
+    executions, revised, store = _revision_paths(spark, data_dir)
+    history.record_history(spark, executions, revised, store)
+    institutions = table_path(data_dir, "institutions")
+    return history.publish_quarterly_reports(spark, institutions, store, scratch_path(spark, "report"))
+
+
+PUBLISH_OVERRUN_EDITIONS_SQL = """
+WITH usable AS (SELECT * FROM execution_revisions WHERE id_execucao IS NOT NULL), days AS (
+    SELECT (date_trunc('quarter', revised_at) + INTERVAL 3 MONTH - INTERVAL 1 DAY)::DATE AS as_of FROM usable
+    UNION SELECT NULL
+), editions AS (
+    SELECT (row_number() OVER (ORDER BY as_of NULLS FIRST) - 1)::INTEGER AS edition, as_of,
+           edition = count(*) OVER () - 1 AS is_current
+    FROM days ORDER BY edition DESC LIMIT 3
+), winners AS (
+    SELECT * FROM editions JOIN usable ON revised_at::DATE <= as_of
+    QUALIFY row_number() OVER (PARTITION BY edition, id_execucao ORDER BY revised_at DESC, revision_id DESC) = 1
+), states AS (
+    SELECT edition, id_instituicao, valor_contrato, valor_total FROM winners
+    UNION ALL
+    SELECT edition, id_instituicao, valor_contrato, valor_total
+    FROM (SELECT * FROM editions, executions) ANTI JOIN winners USING (edition, id_execucao)
+)
+SELECT edition, as_of, nome, cnpj, sum(valor_total::DECIMAL(38, 2) - valor_contrato) AS overrun, is_current
+FROM states JOIN institutions USING (id_instituicao) JOIN editions USING (edition)
+WHERE id_instituicao <> -1 GROUP BY ALL HAVING overrun > 0
+"""
+
+
 def _revision_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     return table_path(data_dir, "executions"), table_path(data_dir, "execution_revisions"), scratch_path(spark, "store")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -81,6 +81,20 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert_rows(actual, expected.fetchall())
 
 
+def assert_listed_columns(rows: DataFrame, query: str) -> None:
+    """``rows`` have the column names and types that QUERIES.md promises for ``query``."""
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8").splitlines()
+    (listed,) = (line.split(" | ")[2].strip("`| ") for line in lines if line.startswith(f"| `{query}` |"))
+    assert ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) == listed
+
+
+def checked(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of a named query, which must have the listed columns."""
+    result = query(spark, data_dir)
+    assert_listed_columns(result, query.__name__)
+    return result
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was finally run."""
     rows.collect()

@@ -13,7 +13,7 @@ from tallygrove.plans import classes
 from tallygrove.sources.tables import read_table
 from tallygrove.sources.versions import read_published
 from tests.datasets import contact, frame
-from tests.support import assert_rows, assert_share
+from tests.support import assert_rows, assert_share, checked
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -43,8 +43,8 @@ def test_chances_must_add_up(spark):
 
 
 def test_copies_are_divided_independently_and_leaks_are_marked(spark, data_dir):
-    copies = classes.split_after_oversampling(spark, data_dir).collect()
-    assert_rows([copy[:3] for copy in copies], classes.oversample_minority(spark, data_dir))
+    copies = checked(classes.split_after_oversampling, spark, data_dir).collect()
+    assert_rows([copy[:3] for copy in copies], checked(classes.oversample_minority, spark, data_dir))
     for label in (0, 1):
         assert_share([copy.side == "train" for copy in copies if copy.label == label], 0.8)
 
@@ -58,7 +58,7 @@ def test_copies_are_divided_independently_and_leaks_are_marked(spark, data_dir):
 
 
 def test_only_the_training_side_is_repeated(spark, data_dir, tmp_path):
-    usage = classes.split_before_oversampling(spark, data_dir).collect()
+    usage = checked(classes.split_before_oversampling, spark, data_dir).collect()
     for label in (0, 1):
         assert_share([row.side == "train" for row in usage if row.label == label], 0.8)
     training = Counter(row.label for row in usage if row.side == "train")

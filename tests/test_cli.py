@@ -50,10 +50,23 @@ def test_loaded_tables_form_a_data_folder(spark, registry, spending, tmp_path, c
     assert f"current {tmp_path}/top/v000001" in capsys.readouterr().out
 
 
-def test_archived_lines_can_be_streamed(spending, tmp_path, capsys):
-    main(["load-lines", spending, f"{tmp_path}/lines"])
-    main(["stream-landing", f"{tmp_path}/lines", f"{tmp_path}/landing"])
-    assert "|12|3|" in capsys.readouterr().out.replace(" ", "")
+def test_each_delivery_is_streamed_once_however_often_it_is_loaded(spark, spending, tmp_path, capsys):
+    second = write_text(tmp_path / "second.csv", ["1;1;1;0;0;5;6", "unreadable"])
+    for delivery in (spending, second, second):
+        assert main(["load-lines", delivery, f"{tmp_path}/lines", "--append"]) == 0
+        capsys.readouterr()
+        assert main(["stream-landing", f"{tmp_path}/lines", f"{tmp_path}/landing"]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|12|3|" in shown
+    assert "|1|1|5.00|6.00|" in shown
+    assert spark.read.parquet(f"{tmp_path}/lines").select("line_id").distinct().count() == 17
+
+
+def test_a_stream_refuses_a_table_that_is_replaced(spending, tmp_path, caplog):
+    main(["load-executions", spending, f"{tmp_path}/executions"])
+    assert main(["stream-by-month", f"{tmp_path}/executions", f"{tmp_path}/months"]) == 1
+    assert "--append" in caplog.text
+    assert main(["load-executions", spending, f"{tmp_path}/executions", "--append"]) == 1
 
 
 def test_merged_revisions_can_be_published_for_the_reports(spark, odd_data, tmp_path):

@@ -13,7 +13,7 @@ from tallygrove.plans.features import contact_numeric_quantiles_approx
 from tallygrove.schemas import NUMERICS
 from tallygrove.sources.tables import read_table
 from tallygrove.spending.estimates import overpaid_parties
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, checked
 
 
 @pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
@@ -42,7 +42,7 @@ def test_ratio_quantiles_have_the_promised_ranks(spark, data_dir):
         if row.id_instituicao not in (None, -1) and row.valor_total is not None and (row.valor_contrato or 0) > 0:
             year = row.data_assinatura and row.data_assinatura.year
             groups[year].append(float(row.valor_total - row.valor_contrato) / float(row.valor_contrato))
-    assert_quantiles(overrun_quantiles_approx(spark, data_dir), groups, [1, 5, 25, 50, 75, 95, 99])
+    assert_quantiles(checked(overrun_quantiles_approx, spark, data_dir), groups, [1, 5, 25, 50, 75, 95, 99])
 
 
 def test_cut_points_have_the_promised_ranks(spark, data_dir):
@@ -51,7 +51,7 @@ def test_cut_points_have_the_promised_ranks(spark, data_dir):
         for name in NUMERICS:
             if row[name] is not None and math.isfinite(row[name]):
                 groups[name].append(row[name])
-    assert_quantiles(contact_numeric_quantiles_approx(spark, data_dir), groups, range(5, 100, 5))
+    assert_quantiles(checked(contact_numeric_quantiles_approx, spark, data_dir), groups, range(5, 100, 5))
 
 
 def test_quantiles_keep_their_ranks_when_many_summaries_are_merged(spark):
@@ -69,7 +69,7 @@ def test_party_counts_are_exact_while_they_are_small(spark, data_dir):
     FROM (SELECT *, year(data_assinatura) AS signed_year FROM executions WHERE valor_total > valor_contrato)
     GROUP BY ROLLUP (signed_year)
     """
-    assert_matches_sql(overrun_parties_approx(spark, data_dir), exact, data_dir)
+    assert_matches_sql(checked(overrun_parties_approx, spark, data_dir), exact, data_dir)
 
 
 def test_large_party_counts_are_close_and_unmoved_by_repeats(spark):

@@ -3,8 +3,8 @@
 import pytest
 
 from tallygrove.catalog import named_queries
-from tallygrove.operators import components, joins
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tallygrove.operators import joins
+from tests.support import AS_IF_LARGE, assert_listed_columns, assert_matches_sql, settings
 
 EXACT = {name: query for name, query in named_queries().items() if query.sql}
 
@@ -12,12 +12,13 @@ pytestmark = pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
 
 
 def test_on_the_sample_tables(spark, medium_data, query):
-    assert_matches_sql(query.run(spark, medium_data), query.sql, medium_data)
+    result = query.run(spark, medium_data)
+    assert_listed_columns(result, query.run.__name__)
+    assert_matches_sql(result, query.sql, medium_data)
 
 
 def test_on_odd_rows_with_hot_keys_split(spark, odd_data, monkeypatch, query):
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(components, "LAST_STEP_EDGES", 4)
     with settings(spark, AS_IF_LARGE):
         assert_matches_sql(query.run(spark, odd_data), query.sql, odd_data)
 
