@@ -14,6 +14,7 @@ from dataclasses import dataclass, field, replace
 from itertools import islice, pairwise
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +138,18 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048,
     return packed.where("NOT leftover").select("sequence_id", *_WINDOW.names).unionByName(merged)
 
 
+def with_input_ids(sequences: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Replace ``token_ids`` by ``input_ids``, an array that is padded to ``length`` after its ``n_tokens``."""
+
+    @F.arrow_udf("array<int>")
+    def padded(column: pa.Array) -> pa.Array:
+        filler = pad_id.to_bytes(_ID_BYTES, "little") * length
+        ids = np.frombuffer(b"".join(packed + filler[len(packed) :] for packed in column.to_pylist()), "<i4")
+        return pa.FixedSizeListArray.from_arrays(ids, length)
+
+    return sequences.withColumn("input_ids", padded("token_ids")).drop("token_ids")
+
+
 def _as_batch(windows: Iterable[Window]) -> pa.RecordBatch:
     rows = []
     for window in windows:

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallygrove.llm.packing import Piece, best_fit, pack_documents
+from tallygrove.llm.packing import Piece, best_fit, pack_documents, with_input_ids
 from tallygrove.llm.token_files import SequenceFile, read_token_documents, write_token_files
 from tallygrove.llm.tokenizing import TOKEN_TYPE, Vocabulary
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -76,6 +76,11 @@ def test_every_token_is_packed_once_with_little_padding(spark, encode):
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences) < 1.03 * packed.total() / 256
 
 
+def test_input_ids_are_padded_to_the_length(spark):
+    sequences = spark.range(1).selectExpr("X'0500000050C30000' AS token_ids")
+    assert with_input_ids(sequences, length=4, pad_id=9).first().input_ids == [5, 50_000, 9, 9]
+
+
 @pytest.mark.parametrize("end_id", [0, 70_000], ids=["two bytes", "four bytes"])
 def test_token_files_hold_the_documents_in_order_and_map_without_copying(spark, encode, tmp_path, end_id):
     docs, folder = with_clashing_columns(documents(spark, ROWS)), tmp_path / "token files"
