@@ -63,8 +63,8 @@ class Mix:
 
         def words_before(point: Column) -> Column:
             ring = F.greatest("source_size", F.lit(1))
-            last_round = F.least(F.greatest(point % ring - F.col("position"), F.lit(0)), "size")
-            return whole_quotient(point, ring) * F.col("size") + last_round
+            last_lap = F.least(F.greatest(point % ring - F.col("position"), F.lit(0)), "size")
+            return whole_quotient(point, ring) * F.col("size") + last_lap
 
         taken = words_before(F.col("taken_to")) - words_before(F.col("taken_from"))
         return self._placed.select(
@@ -76,11 +76,11 @@ class Mix:
 
         Where the first or the last block of a source ends inside a document, the row has only the words taken.
         """
-        rounds = F.sequence(F.lit(0), whole_quotient(F.col("taken_to"), F.greatest("source_size", F.lit(1))))
-        start = F.col("round") * F.col("source_size") + F.col("position")
+        laps = F.sequence(F.lit(0), whole_quotient(F.col("taken_to"), F.greatest("source_size", F.lit(1))))
+        start = F.col("lap") * F.col("source_size") + F.col("position")
         first = F.greatest(F.col("taken_from") - start, F.lit(0))
         count = F.least(F.col("taken_to") - start, "size") - first
-        copies = self._placed.withColumn("round", F.explode(rounds)).where(count > 0)
+        copies = self._placed.withColumn("lap", F.explode(laps)).where(count > 0)
         spaced_words = F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0)
         part = F.array_join(F.slice(spaced_words, (first + 1).cast("int"), count.cast("int")), "")
         return with_new_text(copies, F.when(count == F.col("size"), F.col("row.text")).otherwise(part))

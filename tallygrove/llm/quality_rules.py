@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.constants import constant_array
@@ -23,6 +24,8 @@ from tallygrove.operators.projection import computed_once
 _CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，""", "!?")
 _SMALL_OR_SPACE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _SYMBOLS = "#*$%&|<>"
+_LANES = 5
+_WHOLE = 10**7
 _WINDOW_WORDS = 3
 _POSITION_MASK = (1 << 32) - 1
 _REFERENCE = (
@@ -65,35 +68,43 @@ def fit_references(
 ) -> list[LanguageReference]:
     """A reference for each of the ``max_languages`` most frequent values of ``lang``; null counts as one.
 
-    All documents of at least ``min_words`` words count, each equally. Character shares are medians, which a
-    minority of junk cannot move. They are taken in thousandths, so that a task's summary of them stays small.
+    All documents of at least ``min_words`` words count, each equally. They are dealt into five lanes by their length,
+    and a share is the median over the lanes, so that no group of copies can move it, however large. Within a lane
+    character shares are medians too, taken in thousandths so that a task's summary of them stays small.
     """
-    lang, text = text_or_empty("lang").alias("lang"), text_or_empty()
+    lang, text, size = text_or_empty("lang").alias("lang"), text_or_empty(), F.size("words")
     split = docs.select(lang, text.alias("text"), F.explode(F.array(words(F.lower(text)))).alias("words"))
-    long_enough = split.where(F.size("words") >= max(min_words, 1))
+    long_enough = split.where(size >= max(min_words, 1)).withColumn("lane", F.floor(4 * F.log2(size)) % _LANES)
 
-    shares = _with_char_shares(long_enough).select("lang", F.explode(F.array("char_shares")).alias("shares"))
+    shares = _with_char_shares(long_enough).select("lang", "lane", F.explode(F.array("char_shares")).alias("shares"))
     medians = F.array(*(F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_CLASSES) + 3)))
-    by_language = shares.groupBy("lang").agg(F.count("*").alias("n_documents"), medians.alias("medians"))
+    by_lane = shares.groupBy("lang", "lane").agg(F.count("*").alias("n_documents"), medians.alias("medians"))
+    by_language = by_lane.groupBy("lang").agg(
+        F.sum("n_documents").alias("n_documents"), F.collect_list(F.struct(*by_lane.columns)).alias("lanes")
+    )
 
     # Whole numbers add up to the same total in any order.
-    weighted = long_enough.select("lang", (1e9 / F.size("words")).cast("bigint").alias("weight"), "words")
-    totals = weighted.select("lang", "weight", F.explode("words").alias("word")).groupBy("lang", "word").sum("weight")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(weight)"), "word"))
-    top = totals.withColumn("place", place).where(F.col("place") <= common_words).groupBy("lang")
-    top = top.agg(F.sort_array(F.collect_list(F.struct("place", "word", "sum(weight)"))).alias("top"))
-
-    found = by_language.join(top, "lang").orderBy(F.desc("n_documents"), "lang").limit(max_languages).collect()
-    return [
-        LanguageReference(
-            row.lang,
-            row.n_documents,
-            [median / (sum(row.medians) or 1) for median in row.medians],
-            [word for _, word, _ in row.top],
-            [weight / 1e9 / row.n_documents for _, _, weight in row.top],
-        )
-        for row in found
-    ]
+    weighted = long_enough.select("lang", "lane", (_WHOLE / size).cast("bigint").alias("weight"), "words")
+    sums = F.array(*(F.sum(F.when(F.col("lane") == lane, F.col("weight")).otherwise(0)) for lane in range(_LANES)))
+    totals = weighted.withColumn("word", F.explode("words")).groupBy("lang", "word").agg(sums.alias("sums"))
+    commonest_first = F.sort_array("sums")[_LANES // 2].desc(), F.array_max("sums").desc(), "word"
+    ranked = totals.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*commonest_first)))
+    top = ranked.where(F.col("place") <= common_words).groupBy("lang")
+    top = top.agg(F.sort_array(F.collect_list(F.struct("place", "word", "sums"))).alias("top"))
+
+    found = by_language.join(top, "lang").orderBy(F.desc("n_documents"), "lang").limit(max_languages)
+    return list(map(_median_over_lanes, found.collect()))
+
+
+def _median_over_lanes(language: Row) -> LanguageReference:
+    chars = list(map(median, zip(*(lane.medians for lane in language.lanes), strict=True)))
+    return LanguageReference(
+        language.lang,
+        language.n_documents,
+        [share / (sum(chars) or 1) for share in chars],
+        [entry.word for entry in language.top],
+        [median(entry.sums[one.lane] / one.n_documents for one in language.lanes) / _WHOLE for entry in language.top],
+    )
 
 
 def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], rules: Rules = Rules()) -> DataFrame:

@@ -35,7 +35,9 @@ def plain_measures(text):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(with_clashing_columns(documents(spark, CLEAN + JUNK + odd_rows())))
+    """Fitted on a corpus of which most is near copies of one piece of junk."""
+    copies = [(1000 + number, f"{JUNK[0][1]} {number}") for number in range(200)]
+    return fit_references(with_clashing_columns(documents(spark, CLEAN + JUNK + copies + odd_rows())))
 
 
 def test_the_distance_is_the_root_of_the_divergence_in_bits(spark):
