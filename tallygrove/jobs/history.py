@@ -78,11 +78,14 @@ def publish_quarterly_reports(
     history = ExecutionHistory(spark, store_folder).table()
     quarter_end = F.last_day(F.add_months(F.trunc(F.col("valid_from").cast("date"), "quarter"), 2))
     ends = history.where(F.col("version_no") > 0).select(quarter_end).distinct().collect()
-    days: list[date | None] = [None, *sorted(day for (day,) in ends)]
+    days: list[date | None] = sorted(day for (day,) in ends)
 
     editions = Editions(spark, output_path, keep)
-    for number in range(editions.next_number(), len(days)):
-        day = days[number]
+    if not (published := editions.kept()):
+        days.insert(0, None)
+    elif latest := editions.edition(published[-1]).notes["as_of"]:
+        days = [day for day in days if day > date.fromisoformat(latest)]
+    for day in days:
         executions = executions_at(history, datetime.combine(day, time.max)) if day else history.where("version_no = 0")
         editions.publish(by_name(institutions, executions), as_of=day and day.isoformat())
 

@@ -52,9 +52,6 @@ class Editions:
         if (newest := max(self._numbers(), default=None)) != self._current_number():
             self._make_current(newest)
 
-    def next_number(self) -> int:
-        return max(self._numbers(), default=-1) + 1
-
     def kept(self) -> list[int]:
         return self._numbers()[-self._keep :]
 
@@ -71,7 +68,7 @@ class Editions:
 
     def publish(self, rows: DataFrame, attach: Callable[[Version], None] | None = None, **notes: Any) -> None:
         """Make ``rows`` the next edition. ``attach`` may store further parts, which then change together with it."""
-        number = self.next_number()
+        number = max(self._numbers(), default=-1) + 1
         draft = f"{self._archive}/_draft-{uuid.uuid4().hex}"
         folder = OwnFolder(self._spark, draft)
         rows.write.mode("append").parquet(draft)

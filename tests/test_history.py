@@ -1,19 +1,19 @@
 """The stored history of executions, and editions at a fixed path."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallygrove.errors import SetupError
-from tallygrove.jobs.history import ExecutionHistory
+from tallygrove.jobs.history import ExecutionHistory, publish_quarterly_reports
 from tallygrove.plans.reconciliation import EXECUTION_HISTORY_SQL
 from tallygrove.sources import buckets
 from tallygrove.sources.editions import Editions
 from tallygrove.sources.filesystem import StorePath
 from tallygrove.sources.tables import read_table
-from tests.datasets import execution, frame, odd_tables, revision
+from tests.datasets import deliver, execution, frame, odd_tables, revision
 from tests.support import SimulatedStop, assert_matches_sql, assert_rows
 
 
@@ -43,6 +43,19 @@ def test_any_batches_in_any_order_give_the_same_history(spark, odd_data, tmp_pat
     assert_matches_sql(history.table(), EXECUTION_HISTORY_SQL, odd_data)
 
 
+def test_a_later_run_adds_only_the_quarters_after_the_newest_edition(spark, tmp_path):
+    def publish():
+        return publish_quarterly_reports(spark, registry, f"{tmp_path}/history", f"{tmp_path}/report", keep=2)
+
+    registry = deliver(tmp_path, "institutions", [{"id_instituicao": 10, "nome": "Alfa"}])
+    history = ExecutionHistory(spark, f"{tmp_path}/history")
+    history.start_from(frame(spark, "executions", [execution(1, 10, 0, 100)]))
+    assert_rows(publish(), [(0, None, "Alfa", None, 100, True)])
+    history.extend(frame(spark, "execution_revisions", [revision(5, 9, execution(1, 10, 0, 109))]))
+    for _ in range(2):
+        assert_rows(publish(), [(0, None, "Alfa", None, 100, False), (1, date(2025, 3, 31), "Alfa", None, 109, True)])
+
+
 def test_any_reader_finds_the_newest_edition_and_only_own_old_ones_are_removed(spark, tmp_path):
     path = str(tmp_path / "report")
     Editions(spark, path, keep=2).publish(spark.range(9))
