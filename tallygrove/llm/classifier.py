@@ -29,6 +29,8 @@ from tallygrove.sources.scratch import Scratch
 _GRAM_BYTES = (3, 4, 5)
 _CHUNK_BYTES = 1 << 18
 _MAX_EPOCHS = 50
+# A feature has a tiny share in its mean and so a tiny gradient, which its rate makes up for.
+_EMBEDDING_GAIN = 1000
 # 2 ** 64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,7 +131,7 @@ def classify(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 
 def _features(column: pa.Array, bucket_bits: int) -> Iterator[list[np.ndarray]]:
-    """For each text the buckets of each kind of feature that it has. Marks at both ends give even an empty text some."""
+    """For each text the buckets of each kind of feature that it has. End marks give even an empty text some."""
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
         return ((hashes * _SPREAD) >> np.uint64(64 - bucket_bits)).view(np.int64)
@@ -172,8 +174,8 @@ def _descend(examples: Iterable[tuple[list[np.ndarray], int]], steps: int, setti
         error = _softmax(output @ hidden + bias)
         error[label] -= 1
         error *= settings.learning_rate * (1 - step / steps)
-        # Scaled so that the mean moves equally far for a long text, whose features each have a tiny share.
-        embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), error @ output)
-        output -= np.outer(error, hidden)
+        embeddings[buckets] = vectors - np.outer(_EMBEDDING_GAIN * shares, error @ output)
+        # Damped, or under noisy labels the two layers would drive each other to ever larger steps.
+        output -= np.outer(error, hidden) / (1 + hidden @ hidden)
         bias -= error
     return SubwordModel(embeddings, output, bias)
