@@ -78,8 +78,7 @@ def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
     """Replace ``line`` by its distinct ``tokens`` in rising order. Runs grow by doubling, in few passes."""
 
     def extended(width: int, by: str, by_width: int) -> Column:
-        count = F.size("runs") - by_width
-        return join_runs(F.slice("runs", 1, count), F.slice(by, width + 1, count), by_width)
+        return join_runs(F.col("runs"), F.slice(by, width + 1, F.size(by)), by_width)
 
     filler = F.array_repeat(F.lit(0).cast("bigint"), token_words - F.size("words"))
     lines = lines.withColumn("words", hash_each(words(F.lower("line")))).withColumn("words", F.concat("words", filler))
@@ -88,7 +87,8 @@ def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
         lines, width = lines.withColumn("runs", extended(width, "runs", width)), 2 * width
         if digit == "1":
             lines, width = lines.withColumn("runs", extended(width, "words", 1)), width + 1
-    return lines.withColumn("tokens", F.sort_array(F.array_distinct("runs"))).drop("line", "words", "runs")
+    complete = F.slice("runs", 1, F.size("runs") - (token_words - 1))
+    return lines.withColumn("tokens", F.sort_array(F.array_distinct(complete))).drop("line", "words", "runs")
 
 
 def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) -> DataFrame:
@@ -133,8 +133,7 @@ def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> Da
 
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
     """The ``set_id`` of each line that matches an earlier one."""
-    prefixes = rare_prefixes(lines, threshold, work).join(lines.select("set_id", "place"), "set_id")
-    prefixes = work.materialize(prefixes.withColumnRenamed("token", "key"), "prefixes")
+    prefixes = work.materialize(rare_prefixes(lines, threshold, work), "prefixes")
     is_candidate = may_match(F.col("one.traits"), F.col("other.traits"), threshold)
     is_candidate &= F.col("other.place") < F.col("one.place")
 

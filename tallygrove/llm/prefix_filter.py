@@ -7,13 +7,14 @@ detection", WWW 2008.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.jaccard import Threshold, differing_bits
 from tallygrove.llm.runtime import Workspace
 
 _BITMAP_WORDS = 4
+_TOKEN_BITS = 54
 
 
 def shared_tokens(tokens: DataFrame, work: Workspace) -> DataFrame:
@@ -22,32 +23,35 @@ def shared_tokens(tokens: DataFrame, work: Workspace) -> DataFrame:
     Counting begins inside each task, and the counts are stored so that Spark can split a hot token's join.
     """
     counts = work.materialize(tokens.groupBy("token").count().where(F.col("count") > 1), "counts")
-    return tokens.join(counts, "token")
+    return tokens.join(counts.hint("shuffle_hash"), "token")
 
 
 def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
-    """A row for each ``token`` in the prefix of each set, given ``set_id`` and its distinct 64-bit ``tokens``.
+    """A row for each token in the prefix of each set, given ``set_id`` and its distinct 64-bit ``tokens``.
 
-    Tokens of a single set come first in it and match nothing, so they take up places but get no rows. ``traits`` is
-    what ``may_match`` needs. ``centrality`` is high for a set whose tokens many others share, such as the original
-    of many edited copies.
+    A token is known by its ``key``, which has the logarithm of its count above its hash, so that sorting plain
+    numbers orders a set by rarity. Tokens of a single set come first in it and match nothing, so they take up places
+    but get no rows. ``traits`` is what ``may_match`` needs. ``centrality`` is high for a set whose tokens many others
+    share, such as the original of many edited copies. The other columns of ``sets`` are carried along.
     """
-    tokens = sets.select("set_id", F.size("tokens").cast("bigint").alias("size"), F.explode("tokens").alias("token"))
-    from_the_end = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("token"))
-    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scrambled = F.xxhash64("token")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), scrambled.bitwiseAND(63).cast("int"))
-    word = F.pmod(F.shiftright(scrambled, 6), F.lit(_BITMAP_WORDS))
-    bitmap = [F.bit_xor(F.when(word == index, bit).otherwise(0)).over(whole) for index in range(_BITMAP_WORDS)]
-    traits = F.struct(
-        "size",
-        F.row_number().over(from_the_end).cast("bigint").alias("remaining"),
-        (F.col("size") - F.count("*").over(whole)).alias("private"),
-        F.array(*bitmap).alias("bitmap"),
+    rarity = F.shiftleft(F.floor(8 * F.log2("count")), _TOKEN_BITS)
+    key = rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64("token"), 64 - _TOKEN_BITS)).alias("key")
+    shared = shared_tokens(sets.select("set_id", F.explode("tokens").alias("token")), work).select("set_id", key)
+    word, bit = f"(key >> 6) % {_BITMAP_WORDS}", "1L << int(key & 63)"
+    bitmap = [f"bit_xor(if({word} = {index}, {bit}, 0))" for index in range(_BITMAP_WORDS)]
+    # A task holds hardly two tokens of the same set, so there is nothing to gather before the shuffle.
+    ordered = shared.repartition("set_id").groupBy("set_id").agg(
+        F.sort_array(F.collect_list("key")).alias("keys"),
+        F.sum(F.shiftright("key", _TOKEN_BITS)).alias("commonness"),
+        F.array(*map(F.expr, bitmap)).alias("bitmap"),
     )
-    centrality = F.sum(F.log("count")).over(whole) / F.col("size")
-    ranked = shared_tokens(tokens, work).withColumns({"centrality": centrality, "traits": traits}).drop("size", "count")
-    return ranked.where(F.col("traits.remaining") >= threshold.smallest_partner(F.col("traits.size")))
+    size, count = F.col("size"), F.size("keys").cast("bigint")
+    prefix_length = F.greatest(count - threshold.smallest_partner(size) + 1, F.lit(0)).cast("int")
+    sized = sets.withColumn("size", F.size("tokens").cast("bigint")).drop("tokens")
+    prefixes = sized.join(ordered, "set_id").select("*", F.posexplode(F.slice("keys", 1, prefix_length)))
+    traits = F.struct("size", (count - F.col("pos")).alias("remaining"), (size - count).alias("private"), "bitmap")
+    found = {"key": F.col("col"), "centrality": F.col("commonness") / size, "traits": traits}
+    return prefixes.withColumns(found).select(*sets.drop("tokens").columns, *found)
 
 
 def may_match(one: Column, other: Column, threshold: Threshold) -> Column:

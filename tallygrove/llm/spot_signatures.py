@@ -138,7 +138,7 @@ def match_documents(docs: DataFrame, threshold: Threshold = Threshold(), spots:
         lengths = (threshold.smallest_partner(size), size, threshold.largest_partner(size))
         lowest, own, highest = (length_partition(length, threshold) for length in lengths)
         probes, postings = (
-            prefixes.withColumn("partition", partition).withColumn("key", F.xxhash64("token", "partition"))
+            prefixes.withColumn("partition", partition).withColumn("key", F.xxhash64("key", "partition"))
             for partition in (F.explode(F.sequence(lowest, highest)), own)
         )
 
