@@ -88,16 +88,19 @@ def _with_ancestors(elements: list[Element], found: set[Element]) -> set[Element
     return found
 
 
+def _claims_article(element: Element) -> bool:
+    return element.tag in _ARTICLE_TAGS or not element.names.isdisjoint(_ARTICLE_WORDS)
+
+
 def _is_marked_article(element: Element) -> bool:
-    marked = element.tag in _ARTICLE_TAGS or not element.names.isdisjoint(_ARTICLE_WORDS)
-    return marked and element.names.isdisjoint(_FURNITURE_WORDS)
+    return _claims_article(element) and element.names.isdisjoint(_FURNITURE_WORDS)
 
 
 def _furniture(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
     """Elements marked as furniture, except a wrapper around the whole article and the title in its own header."""
     with_title = _with_ancestors(elements, {block.element for block in blocks if block.element.tag == "h1"})
     with_main = _with_ancestors(elements, {element for element in elements if element.tag == "main"})
-    with_article = _with_ancestors(elements, set(filter(_is_marked_article, with_title)))
+    with_article = _with_ancestors(elements, set(filter(_claims_article, with_title)))
     in_article = _with_descendants(elements, set(filter(_is_marked_article, elements)))
     for element in elements:
         is_header = element.tag == "header" or "header" in element.names
@@ -126,15 +129,26 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
     for element in reversed(elements):
         element.has_title |= element.tag == "h1" and element.length > 0
         if element.points:
-            marks = _is_marked_article(element) + (element.tag in _ARTICLE_TAGS and element.has_title)
-            marks += any(child.length < element.length and _is_title(child) for child in element.children)
-            element.score = (element.points * (1 + marks / 2) + 10 * marks) * (1 - element.link_density)
+            element.score = _merit(element) * (1 - element.link_density)
         if parent := element.parent:
             parent.length += element.length
             parent.link_length += element.link_length
             parent.has_title |= element.has_title
 
 
+def _merit(element: Element) -> float:
+    """The points, raised for being marked up as an article and for paragraphs that stand right below the title.
+
+    A list of many small containers without a title, such as a discussion, is worth no more than two of them.
+    """
+    marks = _is_marked_article(element) + (element.tag in _ARTICLE_TAGS and element.has_title)
+    if not (marks or element.has_title):
+        best_child = max((child.points for child in element.children), default=0)
+        return min(element.points, element.own_points + 2 * best_child)
+    is_titled = any(child.length < element.length and _is_title(child) for child in element.children)
+    return element.points + marks * (10 + element.points / 2) + is_titled * 4 * element.own_points
+
+
 def _innermost(element: Element) -> Element:
     """The deepest element that has all the text of ``element``."""
     while inner := next((child for child in element.children if child.length == element.length), None):
@@ -157,13 +171,17 @@ def _widen(best: Element) -> Element:
 def _companions(best: Element, good_points: float) -> Iterator[Element]:
     """The siblings of ``best`` that belong to the same article. One that is marked up as such has only its title."""
     for sibling in best.parent.children if best.parent else ():
-        if _is_title(sibling) and not best.has_title:
-            yield sibling
+        if _is_title(sibling):
+            if not best.has_title:
+                yield sibling
         elif best.tag not in _ARTICLE_TAGS and sibling.link_density < 0.25:
             is_prose = sibling.tag in _PARAGRAPH_TAGS and (sibling.length >= _PROSE_LENGTH or not sibling.link_length)
-            is_alike = sibling.tag == best.tag and sibling.names == best.names and (best.names or best.tag == "section")
+            is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
             # Only its own paragraphs count here, which tells the rest of an article from a list of comments.
-            if is_prose or is_alike or _innermost(sibling).own_points >= good_points:
+            scores_well = _innermost(sibling).own_points >= good_points
+            # What already has its title is continued only by its own kind.
+            may_continue = is_alike or not best.has_title or _is_marked_article(sibling)
+            if is_prose or (is_alike and (best.classes or best.tag == "section")) or (scores_well and may_continue):
                 yield sibling
 
 

@@ -38,6 +38,7 @@ class Element:
     tag: str
     parent: Element | None = field(default=None, repr=False)
     names: frozenset[str] = frozenset()
+    classes: str = ""
     hidden: bool = False
     children: list[Element] = field(default_factory=list, repr=False)
     length: int = 0
@@ -126,6 +127,7 @@ class _PageReader(HTMLParser):
         if attributes:
             labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             element.names = frozenset(map(str.lower, _NAME.findall(labels)))
+            element.classes = attributes.get("class") or ""
             element.hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         self._current.children.append(element)
         self.elements.append(element)

@@ -40,6 +40,10 @@ LAYOUTS = {
     "table": "<table><tr><td>{links}<td>{title}{breaks}<tr><td>{note}</table>",
     "wrapper": '<form><div class="has-sidebar"><div class="entry">{title}{divs}</div><div class="sidebar">{note}</div>',
     "wrapped paragraphs": "<div>{links}</div><div>{title}{wrapped}</div><div>{note}</div>",
+    "opaque classes": "<div class=c1>{links}</div><div class=c2>{title}{first}</div><div class=c3><p>{note}<p>{note}"
+    "</div><div class=c2>{second}</div><div class=c4>{talk}</div>",
+    "misleading class": '<div class="ad">{note}</div><article class="post comments-open">{title}{body}</article>',
+    "site name": "<h1>Site</h1><div>{note}</div><div>{title}{body}</div><div>{note}</div>",
     "bare": "{title}{body}",
 }
 
@@ -50,6 +54,11 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS]
 
 
+def test_a_short_article_outweighs_a_long_discussion_below_it():
+    page = "<div>{title}{first}</div><div>{talk}</div>".format(**PARTS)
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS[:2]]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t<i>c</i>d&#233;<!-- e --> <a href=/>f</a> <ul><li>g<li>h</ul><pre>i\n j"
     assert main_text(page) == "a&b <p> cdé f\ng\nh\ni j"
