@@ -4,7 +4,7 @@ Sets are put into bands by size, and each band hashes all shingles into its own
 in at most H shingles and H + 1 points are spread over the segments, no more than two on each, then some segment has
 fewer differences than points. With one point the two subsets there are equal; with two, one may also be the other
 less a shingle. So subsets and their one-deletion neighbourhoods are indexed, and each set puts its points where the
-inverted lists are shortest, which steers it round boilerplate. See Deng, Li, Wen and Feng, "An efficient partition
+inverted lists are shortest, which steers it past boilerplate. See Deng, Li, Wen and Feng, "An efficient partition
 based method for exact set similarity joins", VLDB 2015.
 
 Equal texts are merged beforehand, and a set is not indexed if its private shingles alone rule out every match.
@@ -17,7 +17,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.arrays import bounds_of, mix, ranges, text_chunks
@@ -77,7 +77,7 @@ def _distinct_text_components(docs: DataFrame, threshold: Threshold, width: int)
             sets = work.materialize(texts.drop("text"), "sets")
             private = early.materialize(private_counts(texts, width), "private")
             suspects = work.materialize(_suspects(texts, private, threshold, width), "suspects")
-        lookups = work.materialize(_allocate(suspects, threshold, width, work), "lookups")
+        lookups = work.materialize(_lookups(suspects, threshold, width, work), "lookups")
         probes, postings = (
             lookups.select(F.explode(keys).alias("key"), "set_id", "traits", "centrality")
             for keys in ("probed", "posted")
@@ -120,20 +120,11 @@ def _band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _band_top() -> Column:
-    return F.pow(2, "band").cast("bigint") - 1
-
-
-def _segments(threshold: Threshold) -> Column:
-    """One more than the differences that the band's largest set may have with any match."""
-    return whole_quotient((100 - threshold.percent) * _band_top(), threshold.percent) + 1
-
-
 def _signatures(suspects: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     """For each band in which a set may have a match, the ``signature`` of each segment's subset and neighbours.
 
     A signature is a sum of hashes, so that of a neighbour is that of the ``whole`` subset less one of them. A set
-    is ``indexed`` in its own band only.
+    is ``indexed`` in its own band only. Of the two points per segment, it may leave ``spare`` unspent.
     """
 
     def sign(batches: Batches) -> Batches:
@@ -150,69 +141,80 @@ def _signatures(suspects: DataFrame, threshold: Threshold, width: int) -> DataFr
                     "signature": np.concatenate([subsets, subsets[homes] - hashes]).view(np.int64),
                     "whole": np.arange(len(places)) < len(subsets),
                     "segment": segments[places].astype(np.int32),
-                    **{name: chunk[name].take(rows[places]) for name in ("set_id", "band", "indexed")},
+                    **{name: chunk[name].take(rows[places]) for name in ("set_id", "band", "indexed", "spare")},
                 }
             )
 
     size = F.col("traits.size")
     largest = F.greatest(threshold.largest_partner(size, F.col("traits.private")), size)
     banded = suspects.withColumn("band", F.explode(F.sequence(_band(threshold.smallest_partner(size)), _band(largest))))
-    plans = banded.withColumns({"segments": _segments(threshold), "indexed": F.col("band") == _band(size)})
-    columns = "signature long, whole boolean, segment int, set_id long, band int, indexed boolean"
+    top = F.pow(2, "band").cast("bigint") - 1
+    # One more than the differences that the band's largest set may have with any match.
+    segments = whole_quotient((100 - threshold.percent) * top, threshold.percent) + 1
+    points = threshold.most_differences(size + F.least(largest, top)) + 1
+    plans = banded.withColumns(
+        {"segments": segments, "indexed": F.col("band") == _band(size), "spare": (2 * segments - points).cast("int")}
+    )
+    columns = "signature long, whole boolean, segment int, set_id long, band int, indexed boolean, spare int"
     return map_batches(plans.drop("traits"), sign, columns)
 
 
-def _allocate(suspects: DataFrame, threshold: Threshold, width: int, work: Workspace) -> DataFrame:
-    """For each point that a set could give, the keys of the lists that it has ``probed`` for it and is ``posted`` in.
+def _lookups(suspects: DataFrame, threshold: Threshold, width: int, work: Workspace) -> DataFrame:
+    """For each set the keys of the lists that it has ``probed`` and of those that it is ``posted`` in.
 
-    The list of the sets with a given subset has the signature as its key, and the list of those with that neighbour
-    has its complement. Lists in which a set would meet only itself are left out, and points on them cost nothing.
+    Lists in which a set would meet only itself are left out.
     """
     signatures = _signatures(suspects, threshold, width)
-    whole, indexed, signature = F.col("whole"), F.col("indexed"), F.col("signature")
+    whole, indexed = F.col("whole"), F.col("indexed")
     lists = signatures.groupBy("signature").agg(
         F.count_if(indexed & whole).alias("subsets"),
         F.count_if(indexed & ~whole).alias("neighbours"),
         (F.bool_or(whole) & F.bool_or(indexed) & (F.count("*") > 1)).alias("is_met"),
     )
-    met = signatures.join(work.materialize(lists.where("is_met").drop("is_met"), "lists"), "signature")
-
-    # The first point looks up the subset among subsets. The second also looks it up among neighbours, and its
-    # neighbours among subsets.
-    first_cost = F.when(whole, F.col("subsets") - indexed.cast("int")).otherwise(0)
-    second_cost = F.when(whole, F.col("neighbours")).otherwise(F.col("subsets"))
-    complement = F.bitwise_not(signature)
-    segments = met.repartition("set_id").groupBy("set_id", "band", "segment").agg(
-        F.sum(first_cost).alias("first_cost"),
-        F.sum(second_cost).alias("second_cost"),
-        F.max(F.when(indexed, F.log1p(first_cost))).alias("company"),
-        F.collect_list(F.when(first_cost > 0, signature)).alias("first_keys"),
-        F.collect_list(F.when(second_cost > 0, F.when(whole, complement).otherwise(signature))).alias("second_keys"),
-        F.collect_list(F.when(indexed, F.when(whole, signature).otherwise(complement))).alias("posted"),
-    )
+    lists = work.materialize(lists.where("is_met").drop("is_met"), "lists")
+    met = signatures.join(lists.hint("shuffle_hash"), "signature").groupBy("set_id")
+    chosen = met.applyInArrow(_choose_lists, "set_id long, probed array<long>, posted array<long>, centrality double")
+    return chosen.join(suspects.select("set_id", "traits"), "set_id")
+
 
-    # A second point is priced with the first, so it is never chosen without it; a free one comes with the first.
-    first, second = F.col("first_cost"), F.col("second_cost")
-    is_first = F.col("step") == 1
-    points = segments.withColumn("step", F.explode(F.lit([1, 2]))).where(is_first | (second > 0)).select(
-        *("set_id", "band", "segment", "step"),
-        F.when(is_first, first).otherwise(first + second).alias("cost"),
-        F.when(~is_first, 1).when(first == 0, 0).when(second == 0, 2).otherwise(1).alias("gain"),
-        F.when(is_first, F.col("first_keys")).otherwise(F.col("second_keys")).alias("keys"),
-        *(F.when(is_first, F.col(name)).alias(name) for name in ("posted", "company")),
+def _choose_lists(met: pa.Table) -> pa.Table:
+    """Spend the points of one set, each at the cost of the lists that it makes the set probe.
+
+    A segment's first point looks its subset up among subsets. The second also looks it up among neighbours, whose
+    lists have the complement of the signature as their key, and its neighbours among subsets.
+    """
+    signature, whole, indexed, segment, band, spare, subsets, neighbours = (
+        met[name].to_numpy()
+        for name in ("signature", "whole", "indexed", "segment", "band", "spare", "subsets", "neighbours")
     )
-    size = F.col("traits.size")
-    partner = F.least(threshold.largest_partner(size, F.col("traits.private")), _band_top())
-    spare = 2 * _segments(threshold) - (threshold.most_differences(size + partner) + 1)
-    dearest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("cost"), "segment", "step")
-    is_needed = F.sum("gain").over(dearest_first) > spare
-    return points.join(suspects.select("set_id", "traits"), "set_id").select(
-        *("set_id", "traits", "posted"),
-        F.when(is_needed, F.col("keys")).alias("probed"),
-        (F.sum("company").over(Window.partitionBy("set_id")) / F.pow(2, _band(size))).alias("centrality"),
+    first_cost, second_cost = np.where(whole, subsets - indexed, 0), np.where(whole, neighbours, subsets)
+    points = np.zeros(len(met), np.int64)
+    for rows in (np.flatnonzero(band == number) for number in np.unique(band)):
+        costs = (np.bincount(segment[rows], cost[rows]) for cost in (first_cost, second_cost))
+        points[rows] = allocate_points(*costs, spare[rows[0]])[segment[rows]]
+    first_keys = signature[(points > 0) & (first_cost > 0)]
+    second_keys = np.where(whole, ~signature, signature)[(points > 1) & (second_cost > 0)]
+    return pa.table(
+        {
+            "set_id": met["set_id"][:1],
+            "probed": [np.concatenate([first_keys, second_keys])],
+            "posted": [np.where(whole, signature, ~signature)[indexed]],
+            "centrality": [np.sum(np.log1p(first_cost) / 2.0**band, where=indexed)],
+        }
     )
 
 
+def allocate_points(first_costs: np.ndarray, second_costs: np.ndarray, spare: int) -> np.ndarray:
+    """The points, 0 to 2, on each segment once the ``spare`` dearest are left out. Further segments cost nothing.
+
+    A second point that is cheaper than its first can only be had with it, so both are then priced at their mean.
+    """
+    mean = (first_costs + second_costs) / 2
+    prices = np.column_stack([np.minimum(first_costs, mean), np.maximum(second_costs, mean)]).ravel()
+    spent = np.argsort(prices, kind="stable")[: max(len(prices) - spare, 0)]
+    return np.bincount(spent // 2, minlength=len(mean))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     def keep_matches(batches: Batches) -> Batches:
         # Pairs arrive in order of their second set, so the shingles of a popular one are made once.

@@ -1,7 +1,7 @@
 """From the inverted lists of a similarity join to verified links, without pairing up all members of a large group.
 
 Probes and postings have a list's ``key``, a ``set_id`` and the set's ``traits``; postings also have its
-``centrality``. A set first meets only the most central set of each list that it probes. That settles a group of
+``centrality``. A set first meets only the most central sets of the lists that it probes. That settles a group of
 near copies in linear time, and only the sets that it leaves open go on to meet whole lists.
 """
 
@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.llm.runtime import Workspace
 from tallygrove.operators.components import connected_components
 
+# A set that matches none of these is not lost, but goes on to meet whole lists.
+_CENTRES_TRIED = 3
+
 
 def central_postings(postings: DataFrame, *classes: Column) -> DataFrame:
     """The posting of the most central set in each list, or in each of its ``classes``."""
@@ -22,10 +25,10 @@ def central_postings(postings: DataFrame, *classes: Column) -> DataFrame:
     return postings.groupBy("key", *classes).agg(best.alias("best")).select("best.*")
 
 
-def candidate_pairs(probes: DataFrame, postings: DataFrame, condition: Column) -> DataFrame:
+def candidate_pairs(probes: DataFrame, postings: DataFrame, condition: Column, *carried: str) -> DataFrame:
     """The distinct ``one`` and ``other`` that meet in a list. ``condition`` calls the two sides by those names."""
     met = probes.alias("one").join(postings.alias("other"), "key").where(condition)
-    return met.select(F.col("one.set_id").alias("one"), F.col("other.set_id").alias("other")).distinct()
+    return met.select(F.col("one.set_id").alias("one"), F.col("other.set_id").alias("other"), *carried).distinct()
 
 
 def with_both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -50,7 +53,9 @@ def link_sets(
     """
     plausible = may_match(F.col("one.traits"), F.col("other.traits")) & (F.col("one.set_id") != F.col("other.set_id"))
     centres = work.materialize(central_postings(postings), "centres")
-    spokes = work.materialize(verify(candidate_pairs(probes, centres, plausible)), "spokes")
+    most_central = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("centrality"), F.desc("other")))
+    offered = candidate_pairs(probes, centres, plausible, "other.centrality").withColumn("place", most_central)
+    spokes = work.materialize(verify(offered.where(F.col("place") <= _CENTRES_TRIED).select("one", "other")), "spokes")
     stars = work.materialize(_stars(spokes, work), "stars")
 
     def with_star(rows: DataFrame) -> DataFrame:

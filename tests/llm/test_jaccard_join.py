@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallygrove.llm import jaccard_join
 from tallygrove.llm.jaccard import Threshold
-from tallygrove.llm.jaccard_join import drop_near_duplicates, similarity_components
+from tallygrove.llm.jaccard_join import allocate_points, drop_near_duplicates, similarity_components
 from tallygrove.llm.shingles import private_counts, shingle_hashes, shingle_set
 from tallygrove.sources.tables import small_table
 from tests.llm.corpora import (
@@ -48,6 +49,10 @@ def test_private_shingles_are_counted_exactly(spark):
     assert_rows(found, [row for row in expected if row[1]])
 
 
+def test_points_avoid_the_long_lists():
+    assert list(allocate_points(np.array([900, 1, 4, 3]), np.array([0, 700, 0, 5]), spare=4)) == [0, 1, 2, 1]
+
+
 @pytest.mark.parametrize(("percent", "width"), [(75, 5), (60, 2)])
 def test_components_equal_those_of_all_pairs(spark, percent, width):
     # The lengths put sets on both sides of the limits of the size bands.
