@@ -8,20 +8,22 @@ Tokens and lines are known by 64-bit hashes.
 2. A screen sets aside the lines of which too few tokens are in any other line. These are most.
 3. The tokens of the others are ordered by rarity and joined under the prefix, positional and length filters.
 4. Each candidate's Jaccard similarity is verified. One earlier match is enough to remove a line, so a line first
-   tries the most central line of each of its lists, and meets whole lists only if that fails.
+   tries the likeliest earlier line of its lists, and meets whole lists only if that fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import has_word, hash_each, join_runs, text_or_empty, whole_quotient, with_new_text, words
 from tallygrove.llm.jaccard import Threshold
-from tallygrove.llm.linking import candidate_pairs, central_postings, with_both_sides
-from tallygrove.llm.prefix_filter import may_match, rare_prefixes, shared_tokens
+from tallygrove.llm.linking import candidate_pairs, with_both_sides
+from tallygrove.llm.prefix_filter import fewest_differences, list_length, may_match, rare_prefixes, shared_tokens
 from tallygrove.llm.runtime import Workspace
 
+_LANE_LINES = 1024
+
 
 def deduplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 5) -> DataFrame:
     """For each row its ``doc_id``, the ``text`` that remains, and ``n_lines`` and ``n_removed``.
@@ -134,15 +136,29 @@ def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> Da
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
     """The ``set_id`` of each line that matches an earlier one."""
     prefixes = work.materialize(rare_prefixes(lines, threshold, work), "prefixes")
+
+    def matched(candidates: DataFrame) -> DataFrame:
+        pairs = with_both_sides(candidates, lines, "tokens")
+        matches = pairs.where(threshold.is_reached_by(F.col("one_tokens"), F.col("other_tokens")))
+        return work.materialize(matches.select(F.col("one").alias("set_id")), "matched")
+
+    settled = matched(_likeliest_pairs(prefixes, threshold))
     is_candidate = may_match(F.col("one.traits"), F.col("other.traits"), threshold)
     is_candidate &= F.col("other.place") < F.col("one.place")
+    probes = prefixes.join(settled, "set_id", "left_anti")
+    return settled.union(matched(candidate_pairs(probes, prefixes, is_candidate)))
 
-    def matched(probes: DataFrame, postings: DataFrame) -> DataFrame:
-        pairs = with_both_sides(candidate_pairs(probes, postings, is_candidate), lines, "tokens")
-        matches = pairs.where(threshold.is_reached_by(F.col("one_tokens"), F.col("other_tokens")))
-        return work.materialize(matches.select(F.col("one").alias("set_id")).distinct(), "matched")
 
-    # A passage that is broken into lines in several ways has a centre for each length.
-    length_class = F.floor(4 * F.log2("traits.size"))
-    settled = matched(prefixes, work.materialize(central_postings(prefixes, length_class), "centres"))
-    return settled.union(matched(prefixes.join(settled, "set_id", "left_anti"), prefixes))
+def _likeliest_pairs(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
+    """At most one candidate per line: from one of its lists, the most central line so far or the one just before.
+
+    Lists are divided by the length of their lines, and long ones also into lanes, so no task gets much of any.
+    """
+    lane = F.pmod(F.xxhash64("set_id"), F.ceil(list_length(F.col("key")) / _LANE_LINES))
+    in_order = Window.partitionBy("key", F.floor(2 * F.log2("traits.size")), lane).orderBy("place")
+    line = F.struct("centrality", "set_id", "traits")
+    earlier = F.array(F.max(line).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lag(line).over(in_order))
+    offers = prefixes.withColumn("earlier", earlier).select("set_id", "traits", F.explode("earlier").alias("other"))
+    plausible = offers.where(may_match(F.col("traits"), F.col("other.traits"), threshold))
+    likeliest = F.min_by("other.set_id", fewest_differences(F.col("traits"), F.col("other.traits"))).alias("other")
+    return plausible.groupBy(F.col("set_id").alias("one")).agg(likeliest)

@@ -19,10 +19,10 @@ from tallygrove.operators.components import connected_components
 _CENTRES_TRIED = 3
 
 
-def central_postings(postings: DataFrame, *classes: Column) -> DataFrame:
-    """The posting of the most central set in each list, or in each of its ``classes``."""
+def _central_postings(postings: DataFrame) -> DataFrame:
+    """The posting of the most central set in each list."""
     best = F.max_by(F.struct(*postings.columns), F.struct("centrality", "set_id"))
-    return postings.groupBy("key", *classes).agg(best.alias("best")).select("best.*")
+    return postings.groupBy("key").agg(best.alias("best")).select("best.*")
 
 
 def candidate_pairs(probes: DataFrame, postings: DataFrame, condition: Column, *carried: str) -> DataFrame:
@@ -52,7 +52,7 @@ def link_sets(
     sets are already known to be connected, so the components are those of all matching pairs.
     """
     plausible = may_match(F.col("one.traits"), F.col("other.traits")) & (F.col("one.set_id") != F.col("other.set_id"))
-    centres = work.materialize(central_postings(postings), "centres")
+    centres = work.materialize(_central_postings(postings), "centres")
     most_central = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("centrality"), F.desc("other")))
     offered = candidate_pairs(probes, centres, plausible, "other.centrality").withColumn("place", most_central)
     spokes = work.materialize(verify(offered.where(F.col("place") <= _CENTRES_TRIED).select("one", "other")), "spokes")

@@ -15,6 +15,7 @@ from tallygrove.llm.runtime import Workspace
 
 _BITMAP_WORDS = 4
 _TOKEN_BITS = 54
+_STEPS_PER_DOUBLING = 8
 
 
 def shared_tokens(tokens: DataFrame, work: Workspace) -> DataFrame:
@@ -34,7 +35,7 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> Dat
     but get no rows. ``traits`` is what ``may_match`` needs. ``centrality`` is high for a set whose tokens many others
     share, such as the original of many edited copies. The other columns of ``sets`` are carried along.
     """
-    rarity = F.shiftleft(F.floor(8 * F.log2("count")), _TOKEN_BITS)
+    rarity = F.shiftleft(F.floor(_STEPS_PER_DOUBLING * F.log2("count")), _TOKEN_BITS)
     key = rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64("token"), 64 - _TOKEN_BITS)).alias("key")
     shared = shared_tokens(sets.select("set_id", F.explode("tokens").alias("token")), work).select("set_id", key)
     word, bit = f"(key >> 6) % {_BITMAP_WORDS}", "1L << int(key & 63)"
@@ -54,10 +55,19 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> Dat
     return prefixes.withColumns(found).select(*sets.drop("tokens").columns, *found)
 
 
+def list_length(key: Column) -> Column:
+    """About how many sets hold the token with this ``key``."""
+    return F.pow(2, F.shiftright(key, _TOKEN_BITS) / _STEPS_PER_DOUBLING)
+
+
+def fewest_differences(one: Column, other: Column) -> Column:
+    """A lower bound of the tokens that only one of two sets with these ``traits`` has."""
+    return one["private"] + other["private"] + differing_bits(one["bitmap"], other["bitmap"], _BITMAP_WORDS)
+
+
 def may_match(one: Column, other: Column, threshold: Threshold) -> Column:
     """Whether two sets with these ``traits`` can match if the token at hand is the first that they share."""
     both_sizes = one["size"] + other["size"]
     lengths_fit = threshold.is_reached(F.least(one["size"], other["size"]), both_sizes)
     positions_fit = threshold.is_reached(F.least(one["remaining"], other["remaining"]), both_sizes)
-    differences = one["private"] + other["private"] + differing_bits(one["bitmap"], other["bitmap"], _BITMAP_WORDS)
-    return lengths_fit & positions_fit & (differences <= threshold.most_differences(both_sizes))
+    return lengths_fit & positions_fit & (fewest_differences(one, other) <= threshold.most_differences(both_sizes))
