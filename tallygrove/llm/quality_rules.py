@@ -72,11 +72,13 @@ def fit_references(
     and a share is the median over the lanes, so that no group of copies can move it, however large. Within a lane
     character shares are medians too, taken in thousandths so that a task's summary of them stays small.
     """
-    lang, text, size = text_or_empty("lang").alias("lang"), text_or_empty(), F.size("words")
-    split = docs.select(lang, text.alias("text"), F.explode(F.array(words(F.lower(text)))).alias("words"))
-    long_enough = split.where(size >= max(min_words, 1)).withColumn("lane", F.floor(4 * F.log2(size)) % _LANES)
+    size = F.size("words")
 
-    shares = _with_char_shares(long_enough).select("lang", "lane", F.explode(F.array("char_shares")).alias("shares"))
+    def long_enough(spelling: Column) -> DataFrame:
+        split = docs.select(_inputs()).withColumn("words", F.explode(F.array(words(spelling))))
+        return split.where(size >= max(min_words, 1)).withColumn("lane", F.floor(4 * F.log2(size)) % _LANES)
+
+    shares = _with_char_shares(long_enough(F.col("text"))).withColumn("shares", F.explode(F.array("char_shares")))
     medians = F.array(*(F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_CLASSES) + 3)))
     by_lane = shares.groupBy("lang", "lane").agg(F.count("*").alias("n_documents"), medians.alias("medians"))
     by_language = by_lane.groupBy("lang").agg(
@@ -84,7 +86,7 @@ def fit_references(
     )
 
     # Whole numbers add up to the same total in any order.
-    weighted = long_enough.select("lang", "lane", (_WHOLE / size).cast("bigint").alias("weight"), "words")
+    weighted = long_enough(F.lower("text")).withColumn("weight", (_WHOLE / size).cast("bigint"))
     sums = F.array(*(F.sum(F.when(F.col("lane") == lane, F.col("weight")).otherwise(0)) for lane in range(_LANES)))
     totals = weighted.withColumn("word", F.explode("words")).groupBy("lang", "word").agg(sums.alias("sums"))
     commonest_first = F.sort_array("sums")[_LANES // 2].desc(), F.array_max("sums").desc(), "word"
@@ -155,7 +157,9 @@ def _with_rest(shares: Column) -> Column:
 
 def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rules) -> DataFrame:
     n_words, nearest = F.col("n_words"), F.col("nearest")
-    measured = _with_char_shares(rows.withColumn("words", F.explode(F.array(words(F.col("text")))))).withColumns(
+    # A generator splits the text in compiled code; inside a function on arrays Spark would interpret that.
+    split = F.struct(words(F.col("text")).alias("words"), words(F.lower("text")).alias("small_words"))
+    measured = _with_char_shares(rows.select("*", F.inline(F.array(split)))).withColumns(
         {
             "n_words": F.size("words").cast("bigint"),
             "n_symbols": _count_of(_SYMBOLS),
@@ -233,7 +237,7 @@ def _word_counts(vocabulary: Sequence[str]) -> Column:
         )
         return F.map_from_arrays(F.array_distinct(ordered), lengths)
 
-    return let(F.sort_array(F.filter(words(F.lower("text")), lambda word: word.isin(*vocabulary))), count_runs)
+    return let(F.sort_array(F.filter("small_words", lambda word: word.isin(*vocabulary))), count_runs)
 
 
 def _nearest_reference(references: Sequence[LanguageReference], rules: Rules) -> Column:
