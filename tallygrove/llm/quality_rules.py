@@ -159,14 +159,15 @@ def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rule
     n_words, nearest = F.col("n_words"), F.col("nearest")
     # A generator splits the text in compiled code; inside a function on arrays Spark would interpret that.
     split = F.struct(words(F.col("text")).alias("words"), words(F.lower("text")).alias("small_words"))
-    measured = _with_char_shares(rows.select("*", F.inline(F.array(split)))).withColumns(
+    rows = rows.select("*", F.inline(F.array(split))).withColumn("windows", _sorted_windows(F.col("words")))
+    measured = _with_char_shares(rows).withColumns(
         {
             "n_words": F.size("words").cast("bigint"),
             "n_symbols": _count_of(_SYMBOLS),
             "n_dup_lines": let(
                 F.filter(F.split("text", "\n"), has_word), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
             ),
-            "n_repeat_words": _repeated_words(F.col("words")).cast("bigint"),
+            "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")).cast("bigint"),
         }
     )
     measured = measured.withColumn("nearest", _nearest_reference(references, rules))
@@ -202,26 +203,27 @@ def _with_char_shares(rows: DataFrame) -> DataFrame:
     return rows.withColumn("char_shares", F.array(*(count / F.greatest(length, F.lit(1)) for count in counts)))
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting by hash finds the few windows that may be repeated; sorting those by their words decides."""
+def _sorted_windows(text_words: Column) -> Column:
+    """Each run of three words as one number, its hash above its position, in rising order."""
+    hashes = let(hash_each(text_words), lambda word_hashes: window_hashes(word_hashes, _WINDOW_WORDS))
+    return F.sort_array(F.transform(hashes, lambda window, at: window.bitwiseAND(~_POSITION_MASK).bitwiseOR(at)))
+
 
-    def beside_an_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
-        def keep(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
-            )
+def _repeated_words(text_words: Column, windows: Column) -> Column:
+    """The order by hash shows the few ``windows`` that may be repeated; sorting those by their words decides."""
 
-        return let(F.sort_array(entries), keep)
+    def beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        return F.filter(
+            ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+        )
 
     def spelled_out(entry: Column) -> Column:
         at = entry.bitwiseAND(_POSITION_MASK).cast("int")
         window = F.concat_ws(" ", *(F.get(text_words, at + offset) for offset in range(_WINDOW_WORDS)))
         return F.struct(window.alias("window"), at.alias("at"))
 
-    hashes = let(hash_each(text_words), lambda word_hashes: window_hashes(word_hashes, _WINDOW_WORDS))
-    placed = F.transform(hashes, lambda window, at: window.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
-    suspects = F.transform(beside_an_equal(placed, lambda entry: F.shiftright(entry, 32)), spelled_out)
-    repeated = beside_an_equal(suspects, lambda entry: entry["window"])
+    suspects = F.transform(beside_an_equal(windows, lambda entry: F.shiftright(entry, 32)), spelled_out)
+    repeated = let(F.sort_array(suspects), lambda ordered: beside_an_equal(ordered, lambda entry: entry["window"]))
     covered = F.transform(repeated, lambda entry: F.sequence(entry["at"], entry["at"] + (_WINDOW_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
