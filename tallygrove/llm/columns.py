@@ -27,7 +27,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def words(text: Column) -> Column:
     # Five replacements and a split at one character take half as long as one regular expression.
     spaced = reduce(lambda column, space: F.replace(column, F.lit(space), F.lit(" ")), _OTHER_SPACES, text)
-    return F.array_remove(F.split(F.when(text.rlike(f"[{_OTHER_SPACES}]"), spaced).otherwise(text), " "), "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:
@@ -35,21 +35,21 @@ def word_count(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(r"\S")
+    return F.ltrim(text, F.lit(f" {_OTHER_SPACES}")) != ""
 
 
 def hash_each(values: Column) -> Column:
     return F.transform(values, lambda value: F.xxhash64(value))
 
 
-def join_runs(runs: Column, following: Column, following_width: int = 1) -> Column:
+def join_runs(runs: Column, following: Column, shift: int = 1) -> Column:
     """The hashes of longer runs of words, from those of ``runs`` and of the run that follows each; 0 without one.
 
     That the result has no nulls lets Spark sort it as plain numbers.
     """
     none = F.lit(0).cast("bigint")
     return F.zip_with(
-        runs, following, lambda run, after: F.coalesce(F.shiftleft(run, following_width).bitwiseXOR(after), none)
+        runs, following, lambda run, after: F.coalesce(F.shiftleft(run, shift).bitwiseXOR(after), none)
     )
 
 

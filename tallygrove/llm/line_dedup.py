@@ -52,7 +52,7 @@ def _without_duplicates(docs: DataFrame, threshold: Threshold, token_words: int)
     if not 1 <= token_words <= 16:
         raise ValueError("a token has between 1 and 16 words")
     kept = _kept_lines(docs, threshold, token_words)
-    joined = docs.select(F.struct("*").alias("row"), _document()).join(kept, "doc", "left")
+    joined = docs.select(F.struct("*").alias("row"), _document()).join(kept.hint("shuffle_hash"), "doc", "left")
     joined = joined.withColumn("lines", F.explode(F.array(F.split("row.text", "\n"))))
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~has_word(line), line_no)))
     left = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
@@ -77,20 +77,23 @@ def _kept_lines(docs: DataFrame, threshold: Threshold, token_words: int) -> Data
 
 
 def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
-    """Replace ``line`` by its distinct ``tokens`` in rising order. Runs grow by doubling, in few passes."""
+    """Replace ``line`` by its distinct ``tokens`` in rising order.
 
-    def extended(width: int, by: str, by_width: int) -> Column:
-        return join_runs(F.col("runs"), F.slice(by, width + 1, F.size(by)), by_width)
-
-    filler = F.array_repeat(F.lit(0).cast("bigint"), token_words - F.size("words"))
-    lines = lines.withColumn("words", hash_each(words(F.lower("line")))).withColumn("words", F.concat("words", filler))
-    lines, width = lines.withColumn("runs", F.col("words")), 1
-    for digit in f"{token_words:b}"[1:]:
-        lines, width = lines.withColumn("runs", extended(width, "runs", width)), 2 * width
-        if digit == "1":
-            lines, width = lines.withColumn("runs", extended(width, "words", 1)), width + 1
-    complete = F.slice("runs", 1, F.size("runs") - (token_words - 1))
-    return lines.withColumn("tokens", F.sort_array(F.array_distinct(complete))).drop("line", "words", "runs")
+    Runs grow by joining each with a later one, so they double in a pass. Spark interprets all that stands inside a
+    function on arrays, so the arrays are made beforehand, in compiled code.
+    """
+    filler = F.array_repeat(F.lit(""), token_words - F.size("runs"))
+    lines = lines.withColumn("runs", words(F.lower("line"))).withColumn("runs", F.concat("runs", filler))
+    if token_words == 1:
+        lines = lines.withColumn("runs", hash_each(F.col("runs")))
+    width = 1
+    while width < token_words:
+        step = min(width, token_words - width)
+        pairs = F.zip_with("runs", "later", lambda word, after: F.xxhash64(word, after))
+        longer = pairs if width == 1 else join_runs(F.col("runs"), F.col("later"), width)
+        lines = lines.withColumn("later", F.slice("runs", step + 1, F.size("runs")))
+        lines, width = lines.withColumn("runs", F.slice(longer, 1, F.size("later"))), width + step
+    return lines.withColumn("tokens", F.sort_array(F.array_distinct("runs"))).drop("line", "runs", "later")
 
 
 def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) -> DataFrame:
@@ -121,14 +124,14 @@ def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) ->
 
 def _screen(lines: DataFrame, work: Workspace) -> DataFrame:
     shared = shared_tokens(lines.select("set_id", F.explode("lowest").alias("token")), work).groupBy("set_id").count()
-    suspects = lines.join(shared, "set_id").where(F.col("count") >= F.col("needs"))
+    suspects = lines.join(shared.hint("shuffle_hash"), "set_id").where(F.col("count") >= F.col("needs"))
     return work.materialize(suspects.select("set_id", "place"), "screened")
 
 
 def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> DataFrame:
     """All ``tokens`` of the suspects, made from their documents, as storing those of all lines would cost more."""
     wanted = suspects.groupBy("place.doc").agg(F.collect_list(F.struct("set_id", "place")).alias("wanted"))
-    found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("lines"))
+    found = texts.join(wanted.hint("shuffle_hash"), "doc").select("wanted", F.split("text", "\n").alias("lines"))
     lines = found.select("lines", F.inline("wanted")).withColumn("line", F.get("lines", "place.line_no"))
     return _with_tokens(lines.drop("lines").dropDuplicates(["set_id"]), token_words)
 
