@@ -8,7 +8,7 @@ Tokens and lines are known by 64-bit hashes.
 2. A screen sets aside the lines of which too few tokens are in any other line. These are most.
 3. The tokens of the others are ordered by rarity and joined under the prefix, positional and length filters.
 4. Each candidate's Jaccard similarity is verified. One earlier match is enough to remove a line, so a line first
-   tries the likeliest earlier line of its lists, and meets whole lists only if that fails.
+   tries the likeliest earlier line of its lists, then ever larger parts of them until it has a match or met all.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tallygrove.llm.prefix_filter import fewest_differences, list_length, may_ma
 from tallygrove.llm.runtime import Workspace
 
 _LANE_LINES = 1024
+_TURN_GROWTH = 8
 
 
 def deduplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 5) -> DataFrame:
@@ -141,15 +142,27 @@ def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> D
     prefixes = work.materialize(rare_prefixes(lines, threshold, work), "prefixes")
 
     def matched(candidates: DataFrame) -> DataFrame:
-        pairs = with_both_sides(candidates, lines, "tokens")
+        pairs = with_both_sides(work.materialize(candidates, "candidates"), lines, "tokens")
         matches = pairs.where(threshold.is_reached_by(F.col("one_tokens"), F.col("other_tokens")))
         return work.materialize(matches.select(F.col("one").alias("set_id")), "matched")
 
     settled = matched(_likeliest_pairs(prefixes, threshold))
     is_candidate = may_match(F.col("one.traits"), F.col("other.traits"), threshold)
     is_candidate &= F.col("other.place") < F.col("one.place")
-    probes = prefixes.join(settled, "set_id", "left_anti")
-    return settled.union(matched(candidate_pairs(probes, prefixes, is_candidate)))
+    length = F.ceil(list_length(F.col("key")))
+    own_turn, last_turn = _turn_at(F.pmod(F.xxhash64("set_id"), length)), _turn_at(length)
+    for turn in range(prefixes.agg(F.max(last_turn) + 1).first()[0] or 0):
+        probes = prefixes.where(last_turn >= turn).join(settled, "set_id", "left_anti")
+        settled = settled.union(matched(candidate_pairs(probes, prefixes.where(own_turn == turn), is_candidate)))
+    return settled
+
+
+def _turn_at(depth: Column) -> Column:
+    """The turn in which a list offers the line at this ``depth``: 64 lines at first, then eight times more each time.
+
+    A line with many matches finds one in an early turn and stops, so it is paired with few of them.
+    """
+    return F.floor(F.log(float(_TURN_GROWTH), F.greatest(depth / _TURN_GROWTH, F.lit(1.0))))
 
 
 def _likeliest_pairs(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
