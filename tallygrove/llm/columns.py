@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OTHER_SPACES = "\t\n\x0b\x0c\r"
+_RARE_SPACES = "\t\x0b\x0c\r"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -24,10 +25,24 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text())
 
 
+def _with_plain_spaces(text: Column) -> Column:
+    # Replacing and splitting at one character take half as long as a regular expression, and looking first less still.
+    replaced = reduce(lambda column, space: F.replace(column, F.lit(space), F.lit(" ")), _RARE_SPACES, text)
+    has_rare = reduce(or_, map(text.contains, _RARE_SPACES))
+    return F.replace(F.when(has_rare, replaced).otherwise(text), F.lit("\n"), F.lit(" "))
+
+
 def words(text: Column) -> Column:
-    # Five replacements and a split at one character take half as long as one regular expression.
-    spaced = reduce(lambda column, space: F.replace(column, F.lit(space), F.lit(" ")), _OTHER_SPACES, text)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
+
+
+def small_words(text: Column) -> Column:
+    """The words in lower case."""
+    return F.array_remove(F.split(F.lower(_with_plain_spaces(text)), " "), "")
+
+
+def space_count(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(_with_plain_spaces(text), F.lit(" ")))
 
 
 def word_count(text: Column) -> Column:
@@ -35,7 +50,7 @@ def word_count(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return F.ltrim(text, F.lit(f" {_OTHER_SPACES}")) != ""
+    return F.ltrim(text, F.lit(f" \n{_RARE_SPACES}")) != ""
 
 
 def hash_each(values: Column) -> Column:

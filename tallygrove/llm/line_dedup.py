@@ -16,11 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.columns import has_word, hash_each, join_runs, text_or_empty, whole_quotient, with_new_text, words
+from tallygrove.llm.columns import (
+    has_word,
+    hash_each,
+    join_runs,
+    small_words,
+    text_or_empty,
+    whole_quotient,
+    with_new_text,
+)
 from tallygrove.llm.jaccard import Threshold
 from tallygrove.llm.linking import candidate_pairs, with_both_sides
 from tallygrove.llm.prefix_filter import fewest_differences, list_length, may_match, rare_prefixes, shared_tokens
 from tallygrove.llm.runtime import Workspace
+from tallygrove.operators.projection import computed_once
 
 _LANE_LINES = 1024
 _TURN_GROWTH = 8
@@ -84,7 +93,7 @@ def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
     function on arrays, so the arrays are made beforehand, in compiled code.
     """
     filler = F.array_repeat(F.lit(""), token_words - F.size("runs"))
-    lines = lines.withColumn("runs", words(F.lower("line"))).withColumn("runs", F.concat("runs", filler))
+    lines = lines.withColumn("runs", small_words(F.col("line"))).withColumn("runs", F.concat("runs", filler))
     if token_words == 1:
         lines = lines.withColumn("runs", hash_each(F.col("runs")))
     width = 1
@@ -107,7 +116,8 @@ def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) ->
     def margin(size: Column) -> Column:
         return 2 + whole_quotient(size, 32)
 
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Compiled code puts off a column until it is used, which beside a generator is once for each generated row.
+    lines = computed_once(texts).select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(has_word(F.col("line"))).select(F.struct("doc", "line_no").alias("place"), "line")
     size = F.size("tokens")
     overlap = threshold.smallest_partner(size)
@@ -133,8 +143,9 @@ def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> Da
     """All ``tokens`` of the suspects, made from their documents, as storing those of all lines would cost more."""
     wanted = suspects.groupBy("place.doc").agg(F.collect_list(F.struct("set_id", "place")).alias("wanted"))
     found = texts.join(wanted.hint("shuffle_hash"), "doc").select("wanted", F.split("text", "\n").alias("lines"))
-    lines = found.select("lines", F.inline("wanted")).withColumn("line", F.get("lines", "place.line_no"))
-    return _with_tokens(lines.drop("lines").dropDuplicates(["set_id"]), token_words)
+    lines = computed_once(found).select("lines", F.inline("wanted"))
+    lines = lines.select("set_id", "place", F.get("lines", "place.line_no").alias("line"))
+    return _with_tokens(lines.dropDuplicates(["set_id"]), token_words)
 
 
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:

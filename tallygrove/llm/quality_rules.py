@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.constants import constant_array
-from tallygrove.llm.columns import has_word, hash_each, let, text_or_empty, window_hashes, words
+from tallygrove.llm.columns import has_word, hash_each, let, small_words, text_or_empty, window_hashes, words
 from tallygrove.operators.projection import computed_once
 
 # The character classes besides small letters, white space and all the rest: capitals, digits, the punctuation
@@ -74,11 +74,11 @@ def fit_references(
     """
     size = F.size("words")
 
-    def long_enough(spelling: Column) -> DataFrame:
-        split = docs.select(_inputs()).withColumn("words", F.explode(F.array(words(spelling))))
+    def long_enough(splitter: Callable[[Column], Column]) -> DataFrame:
+        split = docs.select(_inputs()).withColumn("words", F.explode(F.array(splitter(F.col("text")))))
         return split.where(size >= max(min_words, 1)).withColumn("lane", F.floor(4 * F.log2(size)) % _LANES)
 
-    shares = _with_char_shares(long_enough(F.col("text"))).withColumn("shares", F.explode(F.array("char_shares")))
+    shares = _with_char_shares(long_enough(words)).withColumn("shares", F.explode(F.array("char_shares")))
     medians = F.array(*(F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_CLASSES) + 3)))
     by_lane = shares.groupBy("lang", "lane").agg(F.count("*").alias("n_documents"), medians.alias("medians"))
     by_language = by_lane.groupBy("lang").agg(
@@ -86,7 +86,7 @@ def fit_references(
     )
 
     # Whole numbers add up to the same total in any order.
-    weighted = long_enough(F.lower("text")).withColumn("weight", (_WHOLE / size).cast("bigint"))
+    weighted = computed_once(long_enough(small_words).withColumn("weight", (_WHOLE / size).cast("bigint")))
     sums = F.array(*(F.sum(F.when(F.col("lane") == lane, F.col("weight")).otherwise(0)) for lane in range(_LANES)))
     totals = weighted.withColumn("word", F.explode("words")).groupBy("lang", "word").agg(sums.alias("sums"))
     commonest_first = F.sort_array("sums")[_LANES // 2].desc(), F.array_max("sums").desc(), "word"
@@ -158,7 +158,7 @@ def _with_rest(shares: Column) -> Column:
 def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rules) -> DataFrame:
     n_words, nearest = F.col("n_words"), F.col("nearest")
     # A generator splits the text in compiled code; inside a function on arrays Spark would interpret that.
-    split = F.struct(words(F.col("text")).alias("words"), words(F.lower("text")).alias("small_words"))
+    split = F.struct(words(F.col("text")).alias("words"), small_words(F.col("text")).alias("small_words"))
     rows = rows.select("*", F.inline(F.array(split))).withColumn("windows", _sorted_windows(F.col("words")))
     measured = _with_char_shares(rows).withColumns(
         {
