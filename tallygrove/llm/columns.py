@@ -41,10 +41,6 @@ def small_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(_with_plain_spaces(text)), " "), "")
 
 
-def space_count(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(_with_plain_spaces(text), F.lit(" ")))
-
-
 def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
