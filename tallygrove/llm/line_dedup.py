@@ -1,7 +1,6 @@
 """Remove every line that matches an earlier one, by an exact set-similarity join in built-in functions only.
 
-A line's tokens are its runs of five words, without regard to case or spacing; a shorter line is a single token.
-Runs are used because single words recur in proportion to the corpus, and the join's work with the square of it.
+A line's tokens are its words, without regard to case or spacing, so one changed word changes only one token.
 Tokens and lines are known by 64-bit hashes.
 
 1. Lines with the same tokens are merged, beginning inside each task, and only the first is carried on.
@@ -35,20 +34,21 @@ _LANE_LINES = 1024
 _TURN_GROWTH = 8
 
 
-def deduplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 5) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 1) -> DataFrame:
     """For each row its ``doc_id``, the ``text`` that remains, and ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. A line goes if any earlier line matches it, even one that goes itself. Documents come
     in rising ``doc_id``, null first, and those with the same id by a hash of their texts. Rows with the same id and
     text are one document and get the same result. Lines without a word always stay, a null text stays null and has
-    no lines, and lines may be of any length. Other columns are ignored. ``token_words=1`` compares sets of words.
+    no lines, and lines may be of any length. Other columns are ignored. Lines are compared as sets of words, or as
+    sets of runs of ``token_words`` words, in which case a shorter line is a single token.
     """
     return _without_duplicates(docs, threshold, token_words).select(
         "doc.doc_id", "text", "n_lines", (F.col("n_lines") - F.col("n_left")).alias("n_removed")
     )
 
 
-def remove_duplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 5) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, threshold: Threshold = Threshold(), token_words: int = 1) -> DataFrame:
     """``docs``, with all their columns, after ``deduplicate_lines``. A row that has lost its last word is dropped."""
     rebuilt = _without_duplicates(docs, threshold, token_words)
     return with_new_text(rebuilt.where(F.col("kept").isNotNull() | ~has_word(text_or_empty("row.text"))), F.col("text"))
