@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from statistics import median
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.constants import constant_array
 from tallygrove.llm.columns import has_word, hash_each, let, small_words, text_or_empty, window_hashes, words
+from tallygrove.llm.runtime import Workspace
 from tallygrove.operators.projection import computed_once
 
 # The character classes besides small letters, white space and all the rest: capitals, digits, the punctuation
@@ -26,11 +26,15 @@ _SMALL_OR_SPACE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _SYMBOLS = "#*$%&|<>"
 _LANES = 5
 _WHOLE = 10**7
+# Texts of one language use about as many of its common words as chance has it; those of two languages use half.
+_MIN_AGREEMENT = 0.75
+# In a script without spaces even the commonest words make up less of a text than this, and tell nothing about it.
+_MIN_COVERAGE = 0.04
 _WINDOW_WORDS = 3
 _POSITION_MASK = (1 << 32) - 1
 _REFERENCE = (
     "struct<lang:string, n_documents:bigint, char_shares:array<double>,"
-    " common_words:array<string>, word_shares:array<double>>"
+    " common_words:array<string>, word_shares:array<double>, agreement:double>"
 )
 
 
@@ -39,8 +43,11 @@ class Rules:
     """A text fails outright below ``min_words``, or with more than ``max_repeat_percent`` of its words repeated.
 
     A text of n words may be ``sqrt(distance ** 2 + noise / n)`` away from a reference, because sampling alone adds
-    a divergence in proportion to 1 / n. A reference made from fewer than ``min_reference_documents`` serves only
-    the documents of its own language.
+    a divergence in proportion to 1 / n. For a short text that is further than a total lack of common words would put
+    it, so a text must also hold more than ``min_common_percent`` of the common words that are usual for its length.
+
+    A reference serves only the documents with its own ``lang`` if that is null, if its documents are of mixed
+    languages or have no common words, or if they are fewer than ``min_reference_documents``.
     """
 
     min_words: int = 50
@@ -50,17 +57,22 @@ class Rules:
     word_distance: float = 0.3
     word_noise: float = 4.0
     min_reference_documents: int = 10
+    min_common_percent: int = 25
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The usual share of each character class, and of each of the most common words, in one language."""
+    """The usual share of each character class, and of each of the most common words, in one language.
+
+    ``agreement`` is how many of the common words a typical document uses, over how many it would by their shares.
+    """
 
     lang: str
     n_documents: int
     char_shares: list[float]
     common_words: list[str]
     word_shares: list[float]
+    agreement: float
 
 
 def fit_references(
@@ -71,6 +83,7 @@ def fit_references(
     All documents of at least ``min_words`` words count, each equally. They are dealt into five lanes by their length,
     and a share is the median over the lanes, so that no group of copies can move it, however large. Within a lane
     character shares are medians too, taken in thousandths so that a task's summary of them stays small.
+    A common word has a letter, so the separators of lists and menus are none.
     """
     size = F.size("words")
 
@@ -78,35 +91,61 @@ def fit_references(
         split = docs.select(_inputs()).withColumn("words", F.explode(F.array(splitter(F.col("text")))))
         return split.where(size >= max(min_words, 1)).withColumn("lane", F.floor(4 * F.log2(size)) % _LANES)
 
-    shares = _with_char_shares(long_enough(words)).withColumn("shares", F.explode(F.array("char_shares")))
-    medians = F.array(*(F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_CLASSES) + 3)))
-    by_lane = shares.groupBy("lang", "lane").agg(F.count("*").alias("n_documents"), medians.alias("medians"))
-    by_language = by_lane.groupBy("lang").agg(
-        F.sum("n_documents").alias("n_documents"), F.collect_list(F.struct(*by_lane.columns)).alias("lanes")
-    )
+    with Workspace(docs.sparkSession) as work:
+        common = work.materialize(_common_words(long_enough(small_words), common_words), "common")
+        found = _profiles(long_enough(words), common).join(common, "lang")
+        found = found.orderBy(F.desc("n_documents"), "lang").limit(max_languages)
+        return [LanguageReference(**row.asDict()) for row in found.collect()]
+
 
-    # Whole numbers add up to the same total in any order.
-    weighted = computed_once(long_enough(small_words).withColumn("weight", (_WHOLE / size).cast("bigint")))
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """For each ``lang`` its ``common_words`` and their ``word_shares``."""
+    word, is_total = F.col("word"), F.col("word") == ""
+    # Whole numbers add up to the same total in any order. The empty word weighs a whole document, so it ranks first.
+    weighted = computed_once(texts.withColumn("weight", (_WHOLE / F.size("words")).cast("bigint")))
+    weighted = weighted.withColumn("word", F.explode(F.array_append("words", "")))
+    weighted = weighted.withColumn("weight", F.when(is_total, _WHOLE).otherwise(F.col("weight")))
     sums = F.array(*(F.sum(F.when(F.col("lane") == lane, F.col("weight")).otherwise(0)) for lane in range(_LANES)))
-    totals = weighted.withColumn("word", F.explode("words")).groupBy("lang", "word").agg(sums.alias("sums"))
+    totals = computed_once(weighted.groupBy("lang", "word").agg(sums.alias("sums")))
+    totals = totals.where(is_total | word.rlike(r"\p{L}"))
     commonest_first = F.sort_array("sums")[_LANES // 2].desc(), F.array_max("sums").desc(), "word"
     ranked = totals.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*commonest_first)))
-    top = ranked.where(F.col("place") <= common_words).groupBy("lang")
+    top = ranked.where(F.col("place") <= count + 1).groupBy("lang")
     top = top.agg(F.sort_array(F.collect_list(F.struct("place", "word", "sums"))).alias("top"))
+    whole, entries = F.col("top")[0]["sums"], F.slice("top", 2, count)
+    shares = F.transform(entries, lambda entry: _median(F.zip_with(entry["sums"], whole, F.try_divide)))
+    return top.select("lang", entries["word"].alias("common_words"), shares.alias("word_shares"))
+
+
+def _profiles(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """For each ``lang`` its ``n_documents``, ``char_shares`` and ``agreement`` with its ``common`` words."""
+    by_chance = _total(F.transform("word_shares", lambda share: 1 - F.pow(1 - share, F.size("words"))))
+    measured = _with_char_shares(texts.join(common, "lang"))
+    measured = measured.withColumn("used", F.explode(F.array(F.size(F.array_intersect("words", "common_words")))))
+    measured = measured.select("lang", "lane", "char_shares", F.try_divide("used", by_chance).alias("agreement"))
+    classes = range(len(_CLASSES) + 3)
+    by_lane = computed_once(measured).groupBy("lang", "lane").agg(
+        F.count("*").alias("n_documents"),
+        F.array(*(F.median(F.round(F.col("char_shares")[index], 3)) for index in classes)).alias("medians"),
+        F.median(F.round("agreement", 2)).alias("agreement"),
+    )
+    by_language = by_lane.groupBy("lang").agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.array(*(F.median(F.col("medians")[index]) for index in classes)).alias("medians"),
+        F.coalesce(F.median("agreement"), F.lit(0.0)).alias("agreement"),
+    )
+    shares = F.transform("medians", lambda share: F.coalesce(F.try_divide(share, _total(F.col("medians"))), share))
+    return by_language.select("lang", "n_documents", shares.alias("char_shares"), "agreement")
 
-    found = by_language.join(top, "lang").orderBy(F.desc("n_documents"), "lang").limit(max_languages)
-    return list(map(_median_over_lanes, found.collect()))
 
+def _median(values: Column) -> Column:
+    """The median of the ``values`` that are not null."""
 
-def _median_over_lanes(language: Row) -> LanguageReference:
-    chars = list(map(median, zip(*(lane.medians for lane in language.lanes), strict=True)))
-    return LanguageReference(
-        language.lang,
-        language.n_documents,
-        [share / (sum(chars) or 1) for share in chars],
-        [entry.word for entry in language.top],
-        [median(entry.sums[one.lane] / one.n_documents for one in language.lanes) / _WHOLE for entry in language.top],
-    )
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - back, 1)) for back in (1, 0))
+        return (lower + upper) / 2
+
+    return let(F.sort_array(F.array_compact(values)), middle)
 
 
 def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], rules: Rules = Rules()) -> DataFrame:
@@ -178,6 +217,7 @@ def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rule
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     chars_fit = within(nearest["char_distance"], rules.char_distance, rules.char_noise)
     words_fit = within(nearest["word_distance"], rules.word_distance, rules.word_noise)
+    words_fit &= ~F.coalesce(nearest["lacks_common_words"], F.lit(False))
     is_foreign = ~F.col("lang").isin([reference.lang for reference in references])
     verdict = ~F.col("base_failed") & chars_fit & (words_fit | is_foreign)
     return measured.withColumn("base_failed", failed).withColumn("kept", verdict)
@@ -242,11 +282,21 @@ def _word_counts(vocabulary: Sequence[str]) -> Column:
     return let(F.sort_array(F.filter("small_words", lambda word: word.isin(*vocabulary))), count_runs)
 
 
+def _serves_other_languages(reference: LanguageReference, rules: Rules) -> bool:
+    return (
+        reference.lang != ""
+        and reference.n_documents >= rules.min_reference_documents
+        and reference.agreement >= _MIN_AGREEMENT
+        and sum(reference.word_shares) >= _MIN_COVERAGE
+    )
+
+
 def _nearest_reference(references: Sequence[LanguageReference], rules: Rules) -> Column:
     vocabulary = sorted({word for reference in references for word in reference.common_words})
+    for_all = [reference.lang for reference in references if _serves_other_languages(reference, rules)]
     eligible = F.filter(
         constant_array(map(asdict, references), _REFERENCE),
-        lambda entry: (entry["n_documents"] >= rules.min_reference_documents) | (entry["lang"] == F.col("lang")),
+        lambda entry: entry["lang"].isin(for_all) | (entry["lang"] == F.col("lang")),
     )
 
     def distances(text: Column, reference: Column) -> Column:
@@ -256,8 +306,13 @@ def _nearest_reference(references: Sequence[LanguageReference], rules: Rules) ->
         )
         by_words = jensen_shannon_distance(_with_rest(shares), _with_rest(reference["word_shares"]))
         by_chars = jensen_shannon_distance(text["char_shares"], reference["char_shares"])
+        usual = _total(reference["word_shares"])
+        expects_some = (usual >= _MIN_COVERAGE) | (reference["lang"] == "")
         return F.struct(
-            by_words.alias("word_distance"), by_chars.alias("char_distance"), reference["lang"].alias("nearest_lang")
+            by_words.alias("word_distance"),
+            by_chars.alias("char_distance"),
+            reference["lang"].alias("nearest_lang"),
+            (expects_some & (100 * _total(shares) <= rules.min_common_percent * usual)).alias("lacks_common_words"),
         )
 
     size = F.greatest("n_words", F.lit(1)).alias("n_words")

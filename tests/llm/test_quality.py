@@ -63,6 +63,28 @@ def test_prose_is_kept_under_any_language_label_and_junk_is_not(spark, reference
     assert_rows(kept.select("doc_id", "text", "lang", "kept"), [(*row, "kept") for row in CLEAN + mislabelled])
 
 
+def without_common_words(seed, length):
+    """Made-up gibberish with the letters and punctuation of prose."""
+    return " ".join([word for word in prose(seed, 4 * length).split() if len(word) > 5][:length])
+
+
+def test_a_text_without_common_words_fails_at_every_length(spark, references):
+    bare = [(length, without_common_words(length, length)) for length in (50, 55, 60, 80, 120, 185, 400)]
+    strays = [(-length, f"{text} the") for length, text in bare]
+    assert_rows(keep_good_documents(documents(spark, bare + strays), references), [])
+
+
+@pytest.mark.parametrize("label", [None, "mixed"])
+def test_a_null_or_mixed_group_is_a_reference_only_for_its_own_documents(spark, label):
+    group = [(at, prose(at, 100 + at % 100 * 9, lang), label) for at, lang in enumerate(["en", "de"] * 8, start=600)]
+    bilingual = (700, f"{prose(700, 200)} {prose(701, 200, 'de')}")
+    docs = documents(spark, [*CLEAN, *group, bilingual, (701, without_common_words(701, 50), label)])
+    judged = {row.doc_id: row for row in judge_documents(docs, fit_references(docs)).collect()}
+    assert judged[700].nearest_lang in ("en", "de")
+    assert not judged[701].kept
+    assert all(judged[row[0]].kept for row in CLEAN + group)
+
+
 def test_the_classifier_is_right_on_held_out_documents_and_survives_saving(spark, tmp_path):
     truth = {row[0]: int(row in CLEAN) for row in CLEAN + JUNK}
     known = [(doc_id, label) for doc_id, label in truth.items() if doc_id % 5]
