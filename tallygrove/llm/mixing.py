@@ -2,7 +2,9 @@
 
 1. The weights become targets in words. No source is repeated beyond a limit; what it cannot give is reshared.
 2. Each source's documents are laid end to end in a seeded order, on a ring that is cut into equal blocks.
-3. The k-th block of a source bids target / (2k - 1), and the highest quotients win the seats of the mix.
+   Only the block in which a source reaches its limit is shorter.
+3. The k-th block of a source bids target / (2k - 1), and the highest quotients win the seats of the mix. The divisor
+   is twice the distance to the block's middle, so a shorter block bids more and a small source is not crowded out.
    Consecutive seats form a shard. The method never takes a seat back as the house grows, so the first n shards
    are a fair apportionment for every n, and training may stop after any of them.
 4. A source fills its seats with consecutive blocks from a seeded one on. So all its documents are used equally
@@ -46,7 +48,8 @@ class Mix:
     """The apportionment of a corpus.
 
     ``sources`` has each ``source`` with its ``source_size``, ``weight``, ``target`` and ``seats``. ``blocks`` has a
-    row per ``seat`` with its ``shard``, ``source`` and ``block_start``, in words from the start of the source's ring.
+    row per ``seat`` with its ``shard``, ``source``, ``block_size`` and ``block_start``, in words from the start of the
+    source's ring.
     """
 
     sources: DataFrame
@@ -114,14 +117,14 @@ def mix_sources(
     sources, total, count, largest = _with_targets(sources, share)
     block_words = max(1, min(block_words, int(total / max(count, 1) / _MIN_BLOCKS_PER_SOURCE)))
 
-    seats = _highest_quotients(sources, round(total / block_words), block_words, largest // block_words)
-    won = seats.groupBy("source_no").agg(F.count("*").alias("seats"))
+    seats = _highest_quotients(sources, total, block_words, largest)
+    won = seats.groupBy("source_no").agg(F.count("*").alias("seats"), F.sum("block_size").alias("words_won"))
     ring_blocks = F.greatest(whole_quotient(F.col("source_size"), block_words), F.lit(1))
     sources = (
         sources.join(won, "source_no", "left")
-        .fillna({"seats": 0})
+        .fillna({"seats": 0, "words_won": 0})
         .withColumn("taken_from", F.pmod(F.xxhash64(F.lit(seed), "source"), ring_blocks) * block_words)
-        .withColumn("taken_to", F.col("taken_from") + F.col("seats") * block_words)
+        .withColumn("taken_to", F.col("taken_from") + F.col("words_won"))
     )
     sources = scratch.materialize(sources, "seats")
     blocks = seats.join(sources, "source_no").select(
@@ -129,6 +132,7 @@ def mix_sources(
         whole_quotient(F.col("seat") - 1, shard_blocks).alias("shard"),
         "source",
         ((F.col("taken_from") + (F.col("copy_no") - 1) * block_words) % F.col("source_size")).alias("block_start"),
+        "block_size",
     )
     placed = _place(drawn, lanes, sources, scratch)
     return Mix(sources.select("source", "source_size", "weight", "target", "seats"), blocks, block_words, placed)
@@ -179,14 +183,21 @@ def _with_targets(sources: DataFrame, share: float) -> tuple[DataFrame, float, i
         rate, full_before = max(rate, (share * sums.words - sums.given) / sums.open_weight), sums.full
 
 
-def _highest_quotients(sources: DataFrame, seats: int, block_words: int, most_blocks: int) -> DataFrame:
-    """The ``seat``, ``source_no`` and ``copy_no``, which counts within the source, of each winning block."""
-    available = whole_quotient(F.col("limit"), block_words)
-    bidders = sources.where((F.col("target") > 0) & (available > 0)).select("source_no", "target", "limit")
-    bids = repeat_rows(bidders, available, most_blocks).select(
-        "source_no", "copy_no", (F.col("target") / (2 * F.col("copy_no") - 1)).alias("quotient")
+def _highest_quotients(sources: DataFrame, total: int, block_words: int, largest_limit: int) -> DataFrame:
+    """The ``seat``, ``source_no``, ``block_size`` and ``copy_no``, counted within the source, of each winning block.
+
+    A block wins if its middle lies within the ``total`` words of the mix.
+    """
+    available = whole_quotient(F.col("limit") + (block_words - 1), block_words)
+    bidders = sources.where(F.col("target") > 0).select("source_no", "target", "limit")
+    before = F.col("copy_no") - 1
+    size = F.least(F.col("limit") - before * block_words, F.lit(block_words))
+    quotient = F.col("target") / (2 * before + size / block_words)
+    bids = repeat_rows(bidders, available, largest_limit // block_words + 1).select(
+        "source_no", "copy_no", size.alias("block_size"), quotient.alias("quotient")
     )
-    return rank_rows(bids, [F.desc("quotient"), F.asc("source_no")], "seat").where(F.col("seat") <= seats)
+    ranked = rank_rows(bids, [F.desc("quotient"), F.asc("source_no")], "seat", "block_size")
+    return ranked.where(2 * F.col("cumulative_block_size") - F.col("block_size") <= 2 * total)
 
 
 def _place(drawn: DataFrame, lanes: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
