@@ -50,7 +50,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where two are linked if 75% of their spot signatures are common to both."""
-    return spot_signatures.match_documents(read_documents(spark, data_dir))
+    docs = read_documents(spark, data_dir)
+    return spot_signatures.match_documents(docs, spots=spot_signatures.fit_spots(docs))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,23 @@
 """Document fingerprints from spot signatures.
 
 A signature is a common word, the anchor, with the chain of content words that follows it. Common words mark running
-prose, so menus and lists leave few signatures and a page is known by its article. See Theobald, Siddharth and
+prose, so short menus leave few signatures and a page is known by its article. See Theobald, Siddharth and
 Paepcke, "SpotSigs: robust and efficient near duplicate detection in large web collections", SIGIR 2008.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.llm.arrays import hash_words, mix, sorted_sets, text_chunks
@@ -24,7 +25,7 @@ from tallygrove.llm.columns import valid_text
 from tallygrove.llm.jaccard import Threshold
 from tallygrove.llm.linking import link_sets, with_both_sides, with_leaders
 from tallygrove.llm.prefix_filter import may_match, rare_prefixes
-from tallygrove.llm.runtime import Workspace, ship_library
+from tallygrove.llm.runtime import Batches, Workspace, map_batches, ship_library
 
 # Articles and the most frequent verbs, conjunctions and prepositions of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -35,6 +36,7 @@ COMMON_WORDS = tuple(
 )
 
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _HEX_DIGITS = 12
 
 
@@ -42,25 +44,28 @@ _HEX_DIGITS = 12
 class Spots:
     """After each of the ``anchors``, every ``spacing``-th content word is taken until there are ``chain``.
 
-    Case and ASCII punctuation do not count. A text without any anchor takes every word for one, so only a text
-    without words has no signature.
+    Case and ASCII punctuation do not count. In a stretch without anchors that has ``long_stretch`` words, or half of
+    the text's content words, every word is taken for one. So lists and unknown languages are covered too, and only a
+    text without words has no signature.
     """
 
     anchors: Sequence[str] = COMMON_WORDS
     chain: int = 3
     spacing: int = 1
+    long_stretch: int = 20
 
     def of(self, column: pa.Array) -> pa.ListArray:
         """The distinct signatures of each text, as 48-bit hashes in rising order."""
         words, bounds = hash_words(pc.utf8_lower(column), _SEPARATORS)
         anchors, _ = hash_words(pc.utf8_lower(pa.array(self.anchors, pa.string())), _SEPARATORS)
         is_common = pc.is_in(words, pa.array(anchors)).to_numpy(zero_copy_only=False)
-        lacks_anchors = np.diff(np.searchsorted(np.flatnonzero(is_common), bounds)) == 0
-        spots = np.flatnonzero(is_common | np.repeat(lacks_anchors, np.diff(bounds)))
+        content_before = np.concatenate([[0], np.cumsum(~is_common)])
+        is_spot = is_common.copy()
+        is_spot[~is_common] = self._in_long_stretch(content_before[:-1][is_common], content_before[bounds])
+        spots = np.flatnonzero(is_spot)
         spot_bounds = np.searchsorted(spots, bounds)
 
         content = np.append(words[~is_common], np.uint64(0))
-        content_before = np.concatenate([[0], np.cumsum(~is_common)])
         following = content_before[spots + 1]
         text_ends = np.repeat(content_before[bounds[1:]], np.diff(spot_bounds))
         hashes = words[spots]
@@ -70,6 +75,43 @@ class Spots:
         values, offsets = sorted_sets(mix(hashes) >> np.uint64(64 - 4 * _HEX_DIGITS), spot_bounds)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
 
+    def _in_long_stretch(self, anchors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether each content word is in one, given where among these the ``anchors`` and texts' ``bounds`` lie."""
+        edges = np.sort(np.concatenate([anchors, bounds]))
+        stretch, text = (np.repeat(np.diff(places), np.diff(places)) for places in (edges, bounds))
+        return (stretch >= self.long_stretch) | (2 * stretch >= text)
+
+
+def fit_spots(docs: DataFrame, spots: Spots = Spots(), per_language: int = 16, min_documents: int = 10) -> Spots:
+    """``spots`` with the commonest words of every ``lang`` of ``docs`` added to its anchors.
+
+    A word counts only where a document repeats it, as prose does and a menu does not, and only if ``min_documents``
+    do. All documents are read. Null is a language, and without the column all are of one. Fingerprints can be
+    compared only if they were made with the same result.
+    """
+
+    def count_repeated(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            uses, users = Counter(), Counter()
+            texts = pc.utf8_lower(chunk["text"]).cast(pa.large_binary()).to_pylist()
+            for lang, text in zip(chunk["lang"].to_pylist(), texts, strict=True):
+                counts = Counter(text.translate(_TO_SPACES).split())
+                repeated = {(lang, word): count for word, count in counts.items() if count > 1}
+                uses.update(repeated)
+                users.update(repeated.keys())
+            if uses:
+                rows = [(lang, word.decode(), count, users[lang, word]) for (lang, word), count in uses.items()]
+                yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["lang", "word", "uses", "users"])
+
+    lang = valid_text("lang") if "lang" in map(str.lower, docs.columns) else F.lit("").alias("lang")
+    schema = "lang string, word string, uses bigint, users bigint"
+    counts = map_batches(docs.select(lang, valid_text()), count_repeated, schema).groupBy("lang", "word")
+    counts = counts.agg(F.sum("uses").alias("uses"), F.sum("users").alias("users"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    ranked = counts.where(F.col("users") >= min_documents).withColumn("place", place)
+    commonest = ranked.where(F.col("place") <= per_language).select("word").distinct().collect()
+    return replace(spots, anchors=tuple(sorted({*spots.anchors, *(row.word for row in commonest)})))
+
 
 def with_signatures(rows: DataFrame, spots: Spots = Spots(), **text_columns: str) -> DataFrame:
     """Add, under each keyword, the signatures of the text column that it names. A null text is empty."""

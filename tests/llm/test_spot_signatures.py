@@ -2,20 +2,24 @@ from __future__ import annotations
 
 import re
 import string
-from itertools import product
+from itertools import groupby, product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrove.llm.spot_signatures import Spots, compare_versions, likeness, match_documents
+from tallygrove.llm.spot_signatures import Spots, compare_versions, fit_spots, likeness, match_documents
 from tests.llm.corpora import component_ids, documents, families, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
 
 def plain_signatures(text, spots=Spots()):
     words = re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+", (text or "").lower())
-    anchors = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
+    anchors, n_content = [], sum(word not in spots.anchors for word in words)
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in spots.anchors):
+        places = list(run)
+        if is_anchor or len(places) >= min(spots.long_stretch, n_content / 2):
+            anchors += places
 
     def chain(at):
         content = [word for word in words[at + 1 : at + 99] if word not in spots.anchors]
@@ -37,6 +41,28 @@ def test_a_menu_before_an_article_leaves_its_fingerprint_alone():
     assert bare == framed
 
 
+@pytest.mark.parametrize("length", [14, 200])
+def test_a_stray_anchor_does_not_shrink_the_fingerprint_of_a_list(length):
+    items = " ".join(f"item{at}" for at in range(length))
+    bare, stray = map(set, Spots().of(pa.array([items, f"{items} a"])).to_pylist())
+    assert len(bare) == length and bare < stray
+
+
+def test_a_long_list_beside_prose_is_part_of_the_fingerprint():
+    items = " ".join(f"item{at}" for at in range(25))
+    alone, appended = map(set, Spots().of(pa.array([items, f"{prose(1, 300)} {items}"])).to_pylist())
+    assert alone < appended
+
+
+def test_anchors_are_learned_for_a_language_that_the_list_lacks(spark):
+    # A made-up language, whose only common words are "ja" and "että".
+    texts = [" ".join(f"Ja sana{number}x{at}, että muu{number}x{at}" for at in range(5)) for number in range(12)]
+    rows = [*((1, f"Koti | Uutiset\n{text}", "xx") for text in texts), *((2, prose(at, 900)) for at in range(60))]
+    anchors = set(fit_spots(with_clashing_columns(documents(spark, rows + odd_rows()))).anchors)
+    assert {"ja", "että", *Spots().anchors} <= anchors
+    assert not {"koti", "uutiset"} & anchors
+
+
 def test_versions_are_compared_by_the_jaccard_of_their_signatures(spark):
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("cut_text", F.left("text", F.lit(200)))
     for row in compare_versions(docs, ["cut"]).collect():
