@@ -9,7 +9,7 @@ short texts are noisy, so very short ones are rejected unseen and the limits are
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,10 +75,24 @@ class LanguageReference:
     agreement: float
 
 
+@dataclass(frozen=True)
+class References:
+    """The references of the ``frequent`` languages, which travel in the plan, and a table of any ``further`` ones."""
+
+    frequent: Sequence[LanguageReference]
+    further: DataFrame | None = None
+
+
+AnyReferences = References | Sequence[LanguageReference]
+
+
 def fit_references(
     docs: DataFrame, min_words: int = Rules.min_words, common_words: int = 16, max_languages: int = 256
-) -> list[LanguageReference]:
-    """A reference for each of the ``max_languages`` most frequent values of ``lang``; null counts as one.
+) -> References:
+    """A reference for each value of ``lang``; null counts as one.
+
+    Those of the ``max_languages`` most frequent are collected. The others stay in a table, and each is joined to the
+    documents with its ``lang``.
 
     All documents of at least ``min_words`` words count, each equally. They are dealt into five lanes by their length,
     and a share is the median over the lanes, so that no group of copies can move it, however large. Within a lane
@@ -94,8 +108,11 @@ def fit_references(
     with Workspace(docs.sparkSession) as work:
         common = work.materialize(_common_words(long_enough(small_words), common_words), "common")
         found = _profiles(long_enough(words), common).join(common, "lang")
-        found = found.orderBy(F.desc("n_documents"), "lang").limit(max_languages)
-        return [LanguageReference(**row.asDict()) for row in found.collect()]
+        found = Workspace(docs.sparkSession).materialize(found, "references")
+    first = found.orderBy(F.desc("n_documents"), "lang").limit(max_languages + 1).collect()
+    frequent = [LanguageReference(**row.asDict()) for row in first[:max_languages]]
+    further = found.where(~F.col("lang").isin([reference.lang for reference in frequent]))
+    return References(frequent, further if len(first) > max_languages else None)
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -148,8 +165,8 @@ def _median(values: Column) -> Column:
     return let(F.sort_array(F.array_compact(values)), middle)
 
 
-def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], rules: Rules = Rules()) -> DataFrame:
-    """For each row its ``doc_id``, its measures and the verdict ``kept``, in one pass without a shuffle.
+def judge_documents(docs: DataFrame, references: AnyReferences, rules: Rules = Rules()) -> DataFrame:
+    """For each row its ``doc_id``, its measures and the verdict ``kept``, in one pass.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in runs of
     three that the text holds more than once. ``base_failed`` tells that it is too short or too repetitive.
@@ -167,7 +184,7 @@ def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], ru
     )
 
 
-def keep_good_documents(docs: DataFrame, references: Sequence[LanguageReference], rules: Rules = Rules()) -> DataFrame:
+def keep_good_documents(docs: DataFrame, references: AnyReferences, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, unchanged and with all their columns."""
     judged = _judge(docs.select(F.struct("*").alias("row"), *_inputs()), references, rules)
     return computed_once(judged.select("row", "kept")).where("kept").select("row.*")
@@ -194,7 +211,19 @@ def _with_rest(shares: Column) -> Column:
     return let(shares, lambda known: F.concat(known, F.array(F.greatest(1 - _total(known), F.lit(0.0)))))
 
 
-def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rules) -> DataFrame:
+def _with_own_reference(rows: DataFrame, further: DataFrame | None) -> DataFrame:
+    """Add ``own``, an array of the reference that ``further`` has for the row's ``lang``; empty without one."""
+    none = constant_array([], _REFERENCE)
+    if further is None:
+        return rows.withColumn("own", none)
+    own = F.array(F.struct(*(field.name for field in fields(LanguageReference)))).alias("own")
+    return rows.join(further.select("lang", own), "lang", "left").withColumn("own", F.coalesce("own", none))
+
+
+def _judge(rows: DataFrame, references: AnyReferences, rules: Rules) -> DataFrame:
+    if not isinstance(references, References):
+        references = References(references)
+    rows = _with_own_reference(rows, references.further)
     n_words, nearest = F.col("n_words"), F.col("nearest")
     # A generator splits the text in compiled code; inside a function on arrays Spark would interpret that.
     split = F.struct(words(F.col("text")).alias("words"), small_words(F.col("text")).alias("small_words"))
@@ -218,7 +247,7 @@ def _judge(rows: DataFrame, references: Sequence[LanguageReference], rules: Rule
     chars_fit = within(nearest["char_distance"], rules.char_distance, rules.char_noise)
     words_fit = within(nearest["word_distance"], rules.word_distance, rules.word_noise)
     words_fit &= ~F.coalesce(nearest["lacks_common_words"], F.lit(False))
-    is_foreign = ~F.col("lang").isin([reference.lang for reference in references])
+    is_foreign = ~F.col("lang").isin([reference.lang for reference in references.frequent]) & (F.size("own") == 0)
     verdict = ~F.col("base_failed") & chars_fit & (words_fit | is_foreign)
     return measured.withColumn("base_failed", failed).withColumn("kept", verdict)
 
@@ -268,8 +297,14 @@ def _repeated_words(text_words: Column, windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _word_counts(vocabulary: Sequence[str]) -> Column:
-    """A map from each word of ``vocabulary`` that the text holds, in any case, to how often it does."""
+def _word_counts(references: References) -> Column:
+    """A map from each common word of ``references`` that the text holds, in any case, to how often it does."""
+    vocabulary = sorted({word for reference in references.frequent for word in reference.common_words})
+
+    def is_common(word: Column) -> Column:
+        if references.further is None:
+            return word.isin(vocabulary)
+        return word.isin(vocabulary) | F.array_contains(F.get("own", 0)["common_words"], word)
 
     def count_runs(ordered: Column) -> Column:
         marks = F.transform(ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at + 1)), at + 1))
@@ -279,7 +314,7 @@ def _word_counts(vocabulary: Sequence[str]) -> Column:
         )
         return F.map_from_arrays(F.array_distinct(ordered), lengths)
 
-    return let(F.sort_array(F.filter("small_words", lambda word: word.isin(*vocabulary))), count_runs)
+    return let(F.sort_array(F.filter("small_words", is_common)), count_runs)
 
 
 def _serves_other_languages(reference: LanguageReference, rules: Rules) -> bool:
@@ -291,11 +326,10 @@ def _serves_other_languages(reference: LanguageReference, rules: Rules) -> bool:
     )
 
 
-def _nearest_reference(references: Sequence[LanguageReference], rules: Rules) -> Column:
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
-    for_all = [reference.lang for reference in references if _serves_other_languages(reference, rules)]
+def _nearest_reference(references: References, rules: Rules) -> Column:
+    for_all = [reference.lang for reference in references.frequent if _serves_other_languages(reference, rules)]
     eligible = F.filter(
-        constant_array(map(asdict, references), _REFERENCE),
+        F.concat(constant_array(map(asdict, references.frequent), _REFERENCE), "own"),
         lambda entry: entry["lang"].isin(for_all) | (entry["lang"] == F.col("lang")),
     )
 
@@ -316,5 +350,5 @@ def _nearest_reference(references: Sequence[LanguageReference], rules: Rules) ->
         )
 
     size = F.greatest("n_words", F.lit(1)).alias("n_words")
-    profile = F.struct(_word_counts(vocabulary).alias("word_counts"), "char_shares", size)
+    profile = F.struct(_word_counts(references).alias("word_counts"), "char_shares", size)
     return let(profile, lambda text: F.array_min(F.transform(eligible, lambda reference: distances(text, reference))))

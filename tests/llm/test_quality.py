@@ -85,6 +85,13 @@ def test_a_null_or_mixed_group_is_a_reference_only_for_its_own_documents(spark,
     assert all(judged[row[0]].kept for row in CLEAN + group)
 
 
+def test_languages_beyond_the_collected_ones_are_judged_by_their_own_reference(spark):
+    bare = (800, " ".join(word for word in prose(800, 900, "de").split() if len(word) > 5), "de")
+    docs = with_clashing_columns(documents(spark, [*CLEAN, bare]))
+    judged = judge_documents(docs, fit_references(docs, max_languages=1)).collect()
+    assert {row.doc_id: row.nearest_lang for row in judged if row.kept} == {row[0]: row[2] for row in CLEAN}
+
+
 def test_the_classifier_is_right_on_held_out_documents_and_survives_saving(spark, tmp_path):
     truth = {row[0]: int(row in CLEAN) for row in CLEAN + JUNK}
     known = [(doc_id, label) for doc_id, label in truth.items() if doc_id % 5]
