@@ -36,6 +36,14 @@ class Threshold:
         """The most members that a match has, if ``private`` members of this set are in no other."""
         return whole_quotient(100 * (size.cast("bigint") - private), self.percent) - private
 
+    def fewest_shared(self, both_sizes: Column) -> Column:
+        """The fewest members that two matching sets have in common."""
+        return whole_quotient(self.percent * both_sizes.cast("bigint") + 99 + self.percent, 100 + self.percent)
+
+    def most_members(self, overlap: Column) -> Column:
+        """The most that the sizes of two matching sets add up to, if they have ``overlap`` members in common."""
+        return whole_quotient((100 + self.percent) * overlap.cast("bigint"), self.percent)
+
     def most_differences(self, both_sizes: Column) -> Column:
         """The most members that only one of two matching sets can have."""
         return whole_quotient((100 - self.percent) * both_sizes.cast("bigint"), 100 + self.percent)

@@ -4,10 +4,10 @@ A line's tokens are its words, without regard to case or spacing, so one changed
 Tokens and lines are known by 64-bit hashes.
 
 1. Lines with the same tokens are merged, beginning inside each task, and only the first is carried on.
-2. A screen sets aside the lines of which too few tokens are in any other line. These are most.
-3. The tokens of the others are ordered by rarity and joined under the prefix, positional and length filters.
+2. Tokens are ordered by rarity, and each line is listed under pairs of tokens from its prefix.
+3. Most lines are alone in all their lists. The others are joined under the positional and length filters.
 4. Each candidate's Jaccard similarity is verified. One earlier match is enough to remove a line, so a line first
-   tries the likeliest earlier line of its lists, then ever larger parts of them until it has a match or met all.
+   tries the likeliest earlier line of its long lists, then ever larger parts of them until it has a match or met all.
 """
 
 from __future__ import annotations
@@ -15,18 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.columns import (
-    has_word,
-    hash_each,
-    join_runs,
-    small_words,
-    text_or_empty,
-    whole_quotient,
-    with_new_text,
-)
+from tallygrove.llm.columns import has_word, hash_each, join_runs, small_words, text_or_empty, with_new_text
 from tallygrove.llm.jaccard import Threshold
 from tallygrove.llm.linking import candidate_pairs, with_both_sides
-from tallygrove.llm.prefix_filter import fewest_differences, list_length, may_match, rare_prefixes, shared_tokens
+from tallygrove.llm.pair_prefixes import join_prefixes, sift
+from tallygrove.llm.prefix_filter import fewest_differences, may_match
 from tallygrove.llm.runtime import Workspace
 from tallygrove.operators.projection import computed_once
 
@@ -79,9 +72,8 @@ def _kept_lines(docs: DataFrame, threshold: Threshold, token_words: int) -> Data
     """For each ``doc`` that keeps a line with a word, the numbers of those lines as ``kept``."""
     texts = docs.select(_document(), "text")
     with Workspace(docs.sparkSession) as work:
-        lines = work.materialize(_distinct_lines(texts, threshold, token_words), "lines")
-        suspects = work.materialize(_tokens_again(_screen(lines, work), texts, token_words), "suspects")
-        left = lines.join(_later_matches(suspects, threshold, work), "set_id", "left_anti")
+        lines = work.materialize(_distinct_lines(texts, token_words), "lines")
+        left = lines.join(_later_matches(lines, threshold, work), "set_id", "left_anti")
         kept = left.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept"))
         return Workspace(docs.sparkSession).materialize(kept, "kept")
 
@@ -106,61 +98,32 @@ def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
     return lines.withColumn("tokens", F.sort_array(F.array_distinct("runs"))).drop("line", "runs", "later")
 
 
-def _distinct_lines(texts: DataFrame, threshold: Threshold, token_words: int) -> DataFrame:
-    """The first ``place`` of each set of tokens, its ``lowest`` tokens, and how many of them a match ``needs``.
-
-    If two matching sets each show m tokens more than they may lack of the other, they show m tokens in common.
-    One would do; a few more keep a stock phrase from making a line a suspect.
-    """
-
-    def margin(size: Column) -> Column:
-        return 2 + whole_quotient(size, 32)
-
+def _distinct_lines(texts: DataFrame, token_words: int) -> DataFrame:
+    """Each set of ``tokens`` with a ``set_id`` and its first ``place``."""
     # Compiled code puts off a column until it is used, which beside a generator is once for each generated row.
     lines = computed_once(texts).select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(has_word(F.col("line"))).select(F.struct("doc", "line_no").alias("place"), "line")
-    size = F.size("tokens")
-    overlap = threshold.smallest_partner(size)
-    described = _with_tokens(lines, token_words).select(
-        F.xxhash64("tokens").alias("digest"),
-        "place",
-        F.least(margin(overlap), overlap).alias("needs"),
-        F.slice("tokens", 1, (size - overlap + margin(size)).cast("int")).alias("lowest"),
-    )
-    merged = described.groupBy("digest").agg(
-        F.min("place").alias("place"), F.first("needs").alias("needs"), F.first("lowest").alias("lowest")
-    )
+    equal = _with_tokens(lines, token_words).groupBy(F.xxhash64("tokens").alias("digest"))
+    merged = equal.agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
     return merged.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _screen(lines: DataFrame, work: Workspace) -> DataFrame:
-    shared = shared_tokens(lines.select("set_id", F.explode("lowest").alias("token")), work).groupBy("set_id").count()
-    suspects = lines.join(shared.hint("shuffle_hash"), "set_id").where(F.col("count") >= F.col("needs"))
-    return work.materialize(suspects.select("set_id", "place"), "screened")
-
-
-def _tokens_again(suspects: DataFrame, texts: DataFrame, token_words: int) -> DataFrame:
-    """All ``tokens`` of the suspects, made from their documents, as storing those of all lines would cost more."""
-    wanted = suspects.groupBy("place.doc").agg(F.collect_list(F.struct("set_id", "place")).alias("wanted"))
-    found = texts.join(wanted.hint("shuffle_hash"), "doc").select("wanted", F.split("text", "\n").alias("lines"))
-    lines = computed_once(found).select("lines", F.inline("wanted"))
-    lines = lines.select("set_id", "place", F.get("lines", "place.line_no").alias("line"))
-    return _with_tokens(lines.dropDuplicates(["set_id"]), token_words)
-
-
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
     """The ``set_id`` of each line that matches an earlier one."""
-    prefixes = work.materialize(rare_prefixes(lines, threshold, work), "prefixes")
+    pairs, prefixes = join_prefixes(lines, threshold, work)
+    wanted = prefixes.select("set_id").union(pairs.select(F.explode(F.array("one", "other"))))
+    suspects = work.materialize(sift(lines, wanted), "suspects").withColumn("line", F.struct("place", "tokens"))
 
     def matched(candidates: DataFrame) -> DataFrame:
-        pairs = with_both_sides(work.materialize(candidates, "candidates"), lines, "tokens")
-        matches = pairs.where(threshold.is_reached_by(F.col("one_tokens"), F.col("other_tokens")))
-        return work.materialize(matches.select(F.col("one").alias("set_id")), "matched")
+        both = with_both_sides(work.materialize(candidates, "candidates"), suspects, "line")
+        matches = both.where(threshold.is_reached_by(F.col("one_line.tokens"), F.col("other_line.tokens")))
+        later = F.when(F.col("one_line.place") > F.col("other_line.place"), F.col("one")).otherwise(F.col("other"))
+        return work.materialize(matches.select(later.alias("set_id")).distinct(), "matched")
 
-    settled = matched(_likeliest_pairs(prefixes, threshold))
+    length = F.col("length")
+    settled = matched(pairs.union(_likeliest_pairs(prefixes, threshold)))
     is_candidate = may_match(F.col("one.traits"), F.col("other.traits"), threshold)
     is_candidate &= F.col("other.place") < F.col("one.place")
-    length = F.ceil(list_length(F.col("key")))
     own_turn, last_turn = _turn_at(F.pmod(F.xxhash64("set_id"), length)), _turn_at(length)
     for turn in range(prefixes.agg(F.max(last_turn) + 1).first()[0] or 0):
         probes = prefixes.where(last_turn >= turn).join(settled, "set_id", "left_anti")
@@ -181,7 +144,7 @@ def _likeliest_pairs(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
 
     Lists are divided by the length of their lines, and long ones also into lanes, so no task gets much of any.
     """
-    lane = F.pmod(F.xxhash64("set_id"), F.ceil(list_length(F.col("key")) / _LANE_LINES))
+    lane = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("length") / _LANE_LINES))
     in_order = Window.partitionBy("key", F.floor(2 * F.log2("traits.size")), lane).orderBy("place")
     line = F.struct("centrality", "set_id", "traits")
     earlier = F.array(F.max(line).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lag(line).over(in_order))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallygrove.llm.jaccard import Threshold, differing_bits
 from tallygrove.llm.runtime import Workspace
 
-_BITMAP_WORDS = 4
+BITMAP_WORDS = 4
+
 _TOKEN_BITS = 54
 _STEPS_PER_DOUBLING = 8
 
@@ -38,13 +39,11 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> Dat
     rarity = F.shiftleft(F.floor(_STEPS_PER_DOUBLING * F.log2("count")), _TOKEN_BITS)
     key = rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64("token"), 64 - _TOKEN_BITS)).alias("key")
     shared = shared_tokens(sets.select("set_id", F.explode("tokens").alias("token")), work).select("set_id", key)
-    word, bit = f"(key >> 6) % {_BITMAP_WORDS}", "1L << int(key & 63)"
-    bitmap = [f"bit_xor(if({word} = {index}, {bit}, 0))" for index in range(_BITMAP_WORDS)]
     # A task holds hardly two tokens of the same set, so there is nothing to gather before the shuffle.
     ordered = shared.repartition("set_id").groupBy("set_id").agg(
         F.sort_array(F.collect_list("key")).alias("keys"),
         F.sum(F.shiftright("key", _TOKEN_BITS)).alias("commonness"),
-        F.array(*map(F.expr, bitmap)).alias("bitmap"),
+        bitmap_of("key").alias("bitmap"),
     )
     size, count = F.col("size"), F.size("keys").cast("bigint")
     prefix_length = F.greatest(count - threshold.smallest_partner(size) + 1, F.lit(0)).cast("int")
@@ -55,14 +54,15 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, work: Workspace) -> Dat
     return prefixes.withColumns(found).select(*sets.drop("tokens").columns, *found)
 
 
-def list_length(key: Column) -> Column:
-    """About how many sets hold the token with this ``key``."""
-    return F.pow(2, F.shiftright(key, _TOKEN_BITS) / _STEPS_PER_DOUBLING)
+def bitmap_of(hashes: str) -> Column:
+    """An aggregate in which each value of the column ``hashes`` flips one bit."""
+    word, bit = f"({hashes} >>> 6) % {BITMAP_WORDS}", f"1L << int({hashes} & 63)"
+    return F.array(*(F.expr(f"bit_xor(if({word} = {index}, {bit}, 0))") for index in range(BITMAP_WORDS)))
 
 
 def fewest_differences(one: Column, other: Column) -> Column:
     """A lower bound of the tokens that only one of two sets with these ``traits`` has."""
-    return one["private"] + other["private"] + differing_bits(one["bitmap"], other["bitmap"], _BITMAP_WORDS)
+    return one["private"] + other["private"] + differing_bits(one["bitmap"], other["bitmap"], BITMAP_WORDS)
 
 
 def may_match(one: Column, other: Column, threshold: Threshold) -> Column:
