@@ -1,11 +1,14 @@
 """The shortcuts of the grid search against forests that are fitted and evaluated one by one."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 
-from tallygrove.campaign import subforests
+from tallygrove import session
+from tallygrove.campaign import subforests, tuning
 from tallygrove.campaign.balancing import oversample
 from tallygrove.campaign.encoder import Encoder
 from tallygrove.campaign.evaluation import Confusion
@@ -99,6 +102,20 @@ def test_a_grid_too_deep_to_share_fits_is_fitted_shape_by_shape(fitting, validat
     assert judge_grid(fitting, validation, grid) == shared
 
 
+def test_fits_take_turns_only_when_memory_cannot_hold_them_all(fitting, validation, monkeypatch):
+    grid, threads = Grid(threshold_pcts=(60,), depths=(2,), bins=(5, 10), tree_counts=(3,)), []
+
+    def noted_fit(*arguments):
+        threads.append(threading.get_ident())
+        return fit_forest(*arguments)
+
+    monkeypatch.setattr(tuning, "fit_forest", noted_fit)
+    together = judge_grid(fitting, validation, grid)
+    monkeypatch.setattr(session, "cache_bytes", lambda spark: 100_000)
+    assert judge_grid(fitting, validation, grid) == together
+    assert (len(set(threads[:2])), len(set(threads[2:]))) == (2, 1)
+
+
 def test_the_default_grid_has_162_settings_and_three_fits():
     assert len(set(DEFAULT_GRID.settings())) == 162
     assert len(DEFAULT_GRID.fits()) == 3
