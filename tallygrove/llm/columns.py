@@ -25,11 +25,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text())
 
 
-def _with_plain_spaces(text: Column) -> Column:
+def _without_rare_spaces(text: Column) -> Column:
     # Replacing and splitting at one character take half as long as a regular expression, and looking first less still.
     replaced = reduce(lambda column, space: F.replace(column, F.lit(space), F.lit(" ")), _RARE_SPACES, text)
     has_rare = reduce(or_, map(text.contains, _RARE_SPACES))
-    return F.replace(F.when(has_rare, replaced).otherwise(text), F.lit("\n"), F.lit(" "))
+    return F.when(has_rare, replaced).otherwise(text)
+
+
+def _with_plain_spaces(text: Column) -> Column:
+    return F.replace(_without_rare_spaces(text), F.lit("\n"), F.lit(" "))
 
 
 def words(text: Column) -> Column:
@@ -53,6 +57,15 @@ def hash_each(values: Column) -> Column:
     return F.transform(values, lambda value: F.xxhash64(value))
 
 
+def word_set(line: Column) -> Column:
+    """The distinct hashes of the ``small_words`` of a text without line feeds.
+
+    The gaps between two spaces are hashed too and taken out last, so that the array of words is never copied.
+    """
+    pieces = F.split(F.lower(_without_rare_spaces(line)), " ")
+    return F.array_remove(F.array_distinct(hash_each(pieces)), F.xxhash64(F.lit("")))
+
+
 def join_runs(runs: Column, following: Column, shift: int = 1) -> Column:
     """The hashes of longer runs of words, from those of ``runs`` and of the run that follows each; 0 without one.
 

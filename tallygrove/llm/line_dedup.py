@@ -3,7 +3,7 @@
 A line's tokens are its words, without regard to case or spacing, so one changed word changes only one token.
 Tokens and lines are known by 64-bit hashes.
 
-1. Lines with the same tokens are merged, beginning inside each task, and only the first is carried on.
+1. Lines with the same tokens in the same order are merged, beginning inside each task. Only the first is carried on.
 2. Tokens are ordered by rarity, and each line is listed under pairs of tokens from its prefix.
 3. Most lines are alone in all their lists. The others are joined under the positional and length filters.
 4. Each candidate's Jaccard similarity is verified. One earlier match is enough to remove a line, so a line first
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.columns import has_word, hash_each, join_runs, small_words, text_or_empty, with_new_text
+from tallygrove.llm.columns import has_word, join_runs, small_words, text_or_empty, with_new_text, word_set
 from tallygrove.llm.jaccard import Threshold
 from tallygrove.llm.linking import candidate_pairs, with_both_sides
 from tallygrove.llm.pair_prefixes import join_prefixes, sift
@@ -73,21 +73,25 @@ def _kept_lines(docs: DataFrame, threshold: Threshold, token_words: int) -> Data
     texts = docs.select(_document(), "text")
     with Workspace(docs.sparkSession) as work:
         lines = work.materialize(_distinct_lines(texts, token_words), "lines")
-        left = lines.join(_later_matches(lines, threshold, work), "set_id", "left_anti")
-        kept = left.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept"))
-        return Workspace(docs.sparkSession).materialize(kept, "kept")
+        lost = _later_matches(lines, threshold, work).select("doc_id", "text_hash", F.col("line_no").alias("lost"))
+        places = lines.select("place.doc.*", "place.line_no").unionByName(lost, allowMissingColumns=True)
+        # A task holds hardly two lines of the same document, and plain numbers sort faster than a struct.
+        by_document = places.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
+        kept = by_document.agg(F.array_except(F.collect_list("line_no"), F.collect_list("lost")).alias("kept"))
+        kept = kept.select(F.struct("doc_id", "text_hash").alias("doc"), "kept")
+        return Workspace(docs.sparkSession).materialize(kept.where(F.size("kept") > 0), "kept")
 
 
 def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
-    """Replace ``line`` by its distinct ``tokens`` in rising order.
+    """Replace ``line`` by its distinct ``tokens``.
 
     Runs grow by joining each with a later one, so they double in a pass. Spark interprets all that stands inside a
     function on arrays, so the arrays are made beforehand, in compiled code.
     """
+    if token_words == 1:
+        return lines.withColumn("tokens", word_set(F.col("line"))).drop("line")
     filler = F.array_repeat(F.lit(""), token_words - F.size("runs"))
     lines = lines.withColumn("runs", small_words(F.col("line"))).withColumn("runs", F.concat("runs", filler))
-    if token_words == 1:
-        lines = lines.withColumn("runs", hash_each(F.col("runs")))
     width = 1
     while width < token_words:
         step = min(width, token_words - width)
@@ -95,7 +99,7 @@ def _with_tokens(lines: DataFrame, token_words: int) -> DataFrame:
         longer = pairs if width == 1 else join_runs(F.col("runs"), F.col("later"), width)
         lines = lines.withColumn("later", F.slice("runs", step + 1, F.size("runs")))
         lines, width = lines.withColumn("runs", F.slice(longer, 1, F.size("later"))), width + step
-    return lines.withColumn("tokens", F.sort_array(F.array_distinct("runs"))).drop("line", "runs", "later")
+    return lines.withColumn("tokens", F.array_distinct("runs")).drop("line", "runs", "later")
 
 
 def _distinct_lines(texts: DataFrame, token_words: int) -> DataFrame:
@@ -109,25 +113,26 @@ def _distinct_lines(texts: DataFrame, token_words: int) -> DataFrame:
 
 
 def _later_matches(lines: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
-    """The ``set_id`` of each line that matches an earlier one."""
-    pairs, prefixes = join_prefixes(lines, threshold, work)
-    wanted = prefixes.select("set_id").union(pairs.select(F.explode(F.array("one", "other"))))
-    suspects = work.materialize(sift(lines, wanted), "suspects").withColumn("line", F.struct("place", "tokens"))
+    """The ``set_id``, ``doc_id``, ``text_hash`` and ``line_no`` of each line that matches an earlier one."""
+    pairs, prefixes, suspects = join_prefixes(lines, threshold, work)
 
-    def matched(candidates: DataFrame) -> DataFrame:
-        both = with_both_sides(work.materialize(candidates, "candidates"), suspects, "line")
+    def matched(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        both = with_both_sides(candidates, sets.withColumn("line", F.struct("set_id", "place", "tokens")), "line")
         matches = both.where(threshold.is_reached_by(F.col("one_line.tokens"), F.col("other_line.tokens")))
-        later = F.when(F.col("one_line.place") > F.col("other_line.place"), F.col("one")).otherwise(F.col("other"))
-        return work.materialize(matches.select(later.alias("set_id")).distinct(), "matched")
+        later = matches.selectExpr("if(one_line.place > other_line.place, one_line, other_line) AS line")
+        found = later.select("line.set_id", "line.place.doc.*", "line.place.line_no")
+        return work.materialize(found.distinct(), "matched")
 
     length = F.col("length")
-    settled = matched(pairs.union(_likeliest_pairs(prefixes, threshold)))
+    settled = matched(work.materialize(pairs.union(_likeliest_pairs(prefixes, threshold)), "candidates"), suspects)
     is_candidate = may_match(F.col("one.traits"), F.col("other.traits"), threshold)
     is_candidate &= F.col("other.place") < F.col("one.place")
     own_turn, last_turn = _turn_at(F.pmod(F.xxhash64("set_id"), length)), _turn_at(length)
     for turn in range(prefixes.agg(F.max(last_turn) + 1).first()[0] or 0):
         probes = prefixes.where(last_turn >= turn).join(settled, "set_id", "left_anti")
-        settled = settled.union(matched(candidate_pairs(probes, prefixes.where(own_turn == turn), is_candidate)))
+        met = work.materialize(candidate_pairs(probes, prefixes.where(own_turn == turn), is_candidate), "candidates")
+        named = sift(suspects, met.select(F.explode(F.array("one", "other")).alias("set_id")))
+        settled = settled.union(matched(met, named))
     return settled
 
 
